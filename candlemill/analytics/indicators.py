@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.analytics.series import bar_number, by_date, latest, per_symbol, previous, so_far
+from candlemill.analytics.series import Series, bar_number, by_date, latest, per_symbol, previous, so_far
 from candlemill.functions.rounding import MILLIONTHS, exact_sum, to_units
 from candlemill.schemas import BAR_KEY
 
@@ -14,11 +14,21 @@ YEAR_DAYS = 364
 
 
 def moving_average_bands(bars: DataFrame) -> DataFrame:
-    """The 20, 50 and 200 bar mean close, and bands two deviations around the first. Null until a window is full."""
-    means = {f"sma_{size}": F.when(bar_number() >= size, F.avg("close").over(latest(size))) for size in (20, 50, 200)}
-    averaged = bars.withColumns(means | {"width": 2 * F.stddev_pop("close").over(latest(20))})
-    middle, width = F.col("sma_20"), F.col("width")
-    return averaged.select(*BAR_KEY, "close", *means, (middle + width).alias("upper_band"), (middle - width).alias("lower_band"))
+    """The 20, 50 and 200 bar mean close, and bands two deviations around the first. Null until a window is full.
+
+    Spark adds up a sliding frame anew for every row, so the long mean is put together from four short ones.
+    """
+    means = {f"sma_{size}": F.when(bar_number() >= size, F.avg("close").over(latest(size))) for size in (20, 50)}
+    short, medium, width = F.col("sma_20"), F.col("sma_50"), F.col("width")
+    return bars.withColumns(means | {"width": 2 * F.stddev_pop("close").over(latest(20))}).select(
+        *BAR_KEY,
+        "close",
+        short,
+        medium,
+        ((medium + previous(medium, 50) + previous(medium, 100) + previous(medium, 150)) / 4).alias("sma_200"),
+        (short + width).alias("upper_band"),
+        (short - width).alias("lower_band"),
+    )
 
 
 def average_crossovers(bars: DataFrame, short: int = 20, long: int = 50) -> DataFrame:
@@ -49,27 +59,48 @@ def average_crossovers(bars: DataFrame, short: int = 20, long: int = 50) -> Data
 
 
 def year_high_low(bars: DataFrame) -> DataFrame:
-    """Each bar's highest high and lowest low over 52 calendar weeks, and whether it set a new one."""
-    earlier = Window.partitionBy("symbol").orderBy(F.unix_date("date")).rangeBetween(-YEAR_DAYS, -1)
-    extremes = bars.withColumns({"top": F.max("high").over(earlier), "bottom": F.min("low").over(earlier)})
-    return extremes.select(
-        *BAR_KEY,
-        F.greatest("high", "top").alias("high_52w"),
-        F.least("low", "bottom").alias("low_52w"),
-        (F.col("high") > F.col("top")).eqNullSafe(True).alias("new_high"),
-        (F.col("low") < F.col("bottom")).eqNullSafe(True).alias("new_low"),
+    """Each bar's highest high and lowest low over 52 calendar weeks, and whether it set a new one.
+
+    A sliding frame would cost a year of rows per bar. With the calendar cut into fixed blocks of 52 weeks,
+    a bar's past year is the start of its own block plus the end of the block before: two running extremes.
+    For the second, every bar lends a copy of itself to the next block.
+    """
+    day, lent = F.unix_date("date"), F.col("lent")
+    high, low, top, bottom = map(F.col, ("high", "low", "top", "bottom"))
+    own_start = Window.partitionBy("symbol", "block").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_end = Window.partitionBy("symbol", "borrower").orderBy(F.desc("place"))
+    return (
+        bars.repartition("symbol")
+        .withColumns({"block": F.floor(day / YEAR_DAYS), "place": F.pmod(day, F.lit(YEAR_DAYS))})
+        .withColumns({"top": F.max(high).over(own_start), "bottom": F.min(low).over(own_start)})
+        .withColumn("lent", F.explode(F.lit([False, True])))
+        .withColumn("borrower", F.col("block") + lent.cast("int"))
+        .withColumns(
+            {
+                "top": F.greatest(top, F.max(F.when(lent, high)).over(earlier_end)),
+                "bottom": F.least(bottom, F.min(F.when(lent, low)).over(earlier_end)),
+            }
+        )
+        .where(~lent)
+        .select(
+            *BAR_KEY,
+            F.greatest(high, top).alias("high_52w"),
+            F.least(low, bottom).alias("low_52w"),
+            (top.isNotNull() & (high > top)).alias("new_high"),
+            (bottom.isNotNull() & (low < bottom)).alias("new_low"),
+        )
     )
 
 
 def ema_macd(bars: DataFrame) -> DataFrame:
     """The 12 and 26 bar exponential averages of the close, their difference, and its 9 bar average."""
-    schema = "symbol string, date date, ema_12 double, ema_26 double, macd double, macd_signal double"
+    schema = "date date, ema_12 double, ema_26 double, macd double, macd_signal double"
     return per_symbol(bars.select(*BAR_KEY, "close"), _macd, schema)
 
 
 def rsi_atr(bars: DataFrame) -> DataFrame:
     """Wilder's relative strength index and average true range, from a symbol's fifteenth bar on."""
-    schema = "symbol string, date date, true_range double, atr double, rsi double"
+    schema = "date date, true_range double, atr double, rsi double"
     return per_symbol(bars.select(*BAR_KEY, "high", "low", "close"), _wilder, schema)
 
 
@@ -77,22 +108,25 @@ def _exponential_average(values: np.ndarray, weight: float) -> np.ndarray:
     return pd.Series(values).ewm(alpha=weight, adjust=False).mean().to_numpy()
 
 
-def _macd(series: pd.DataFrame) -> pd.DataFrame:
-    fast, slow = (_exponential_average(series["close"].to_numpy(), 2 / (span + 1)) for span in (12, 26))
+def _macd(series: Series) -> Series:
+    fast, slow = (_exponential_average(series["close"], 2 / (span + 1)) for span in (12, 26))
     signal = _exponential_average(fast - slow, 2 / (9 + 1))
-    return series[BAR_KEY].assign(ema_12=fast, ema_26=slow, macd=fast - slow, macd_signal=signal)
+    return {"date": series["date"], "ema_12": fast, "ema_26": slow, "macd": fast - slow, "macd_signal": signal}
 
 
-def _wilder(series: pd.DataFrame) -> pd.DataFrame:
-    if len(series) <= WILDER_BARS:
-        return pd.DataFrame()
+def _wilder(series: Series) -> Series | None:
+    if len(series["close"]) <= WILDER_BARS:
+        return None
 
     def smooth(values: np.ndarray) -> np.ndarray:
         return _exponential_average(np.append(values[:WILDER_BARS].mean(), values[WILDER_BARS:]), 1 / WILDER_BARS)
 
-    high, low, close = (series[name].to_numpy() for name in ("high", "low", "close"))
-    high, low, before, change = high[1:], low[1:], close[:-1], np.diff(close)
+    high, low, before, change = series["high"][1:], series["low"][1:], series["close"][:-1], np.diff(series["close"])
     true_range = np.maximum.reduce([high - low, np.abs(high - before), np.abs(low - before)])
     gain, loss = smooth(np.maximum(change, 0)), smooth(np.maximum(-change, 0))
-    rsi = np.divide(100 * gain, gain + loss, out=np.full_like(gain, 50), where=gain + loss > 0)
-    return series[BAR_KEY][WILDER_BARS:].assign(true_range=true_range[WILDER_BARS - 1 :], atr=smooth(true_range), rsi=rsi)
+    return {
+        "date": series["date"][WILDER_BARS:],
+        "true_range": true_range[WILDER_BARS - 1 :],
+        "atr": smooth(true_range),
+        "rsi": np.divide(100 * gain, gain + loss, out=np.full_like(gain, 50), where=gain + loss > 0),
+    }

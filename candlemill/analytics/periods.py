@@ -7,7 +7,7 @@ from candlemill.analytics.series import previous
 from candlemill.functions.periods import month_key, month_number, month_start
 from candlemill.functions.rounding import MILLIONTHS, exact_sum, from_units, to_units
 from candlemill.functions.statistics import median_of_sorted
-from candlemill.operators.gold import combined_totals, metrics, totals
+from candlemill.operators.gold import combined_totals, metrics, monthly_totals
 from candlemill.schemas import MONTH_KEY
 from candlemill.sources.scratch import materialize
 
@@ -34,9 +34,9 @@ def candles(bars: DataFrame) -> DataFrame:
 
 def metrics_rollup(bars: DataFrame) -> DataFrame:
     """The six metrics per symbol and year, per symbol, per year and overall, with every bar weighing the same."""
-    yearly = bars.groupBy("symbol", F.year("date").alias("year")).agg(*totals())
+    months = monthly_totals(bars).withColumn("year", F.year("start"))
     level = F.lit(["symbol_year", "symbol", "year", "all"])[F.grouping_id().cast("int")]
-    levels = yearly.cube("symbol", "year").agg(level.alias("level"), *combined_totals())
+    levels = months.cube("symbol", "year").agg(level.alias("level"), *combined_totals())
     return levels.select("level", "symbol", "year", "bars", *metrics())
 
 

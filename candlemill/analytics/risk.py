@@ -3,11 +3,19 @@
 import math
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.analytics.series import bar_number, latest, ordinary_returns, per_symbol, previous, relative_range, so_far
+from candlemill.analytics.series import (
+    Series,
+    bar_number,
+    latest,
+    ordinary_returns,
+    per_symbol,
+    previous,
+    relative_range,
+    so_far,
+)
 from candlemill.schemas import BAR_KEY
 
 TRADING_DAYS_PER_YEAR = 252
@@ -61,15 +69,15 @@ def value_at_risk(bars: DataFrame, min_days: int = 40) -> DataFrame:
 def return_outliers(bars: DataFrame, deviations: float = 4.0, min_returns: int = 30) -> DataFrame:
     """Extreme log returns, removed pass after pass so that a large error doesn't hide a smaller one."""
 
-    def clip(series: pd.DataFrame) -> pd.DataFrame:
-        close = series["close"].to_numpy()
-        returns = np.log(close[1:] / close[:-1])
+    def clip(series: Series) -> Series | None:
+        returns = np.log(series["close"][1:] / series["close"][:-1])
         if len(returns) < min_returns:
-            return pd.DataFrame()
+            return None
         removed_in = _clipping_passes(returns, deviations)
-        return series[BAR_KEY][1:].assign(log_return=returns, removed_in=removed_in)[removed_in > 0]
+        removed = removed_in > 0
+        return {"date": series["date"][1:][removed], "log_return": returns[removed], "removed_in": removed_in[removed]}
 
-    return per_symbol(bars.select(*BAR_KEY, "close"), clip, "symbol string, date date, log_return double, removed_in int")
+    return per_symbol(bars.select(*BAR_KEY, "close"), clip, "date date, log_return double, removed_in int")
 
 
 def _clipping_passes(values: np.ndarray, deviations: float) -> np.ndarray:

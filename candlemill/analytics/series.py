@@ -1,14 +1,17 @@
 """Working along each symbol's bars.
 
 Clean bars have one row per symbol and day, so the calendar bounds a symbol's series however often its
-messages were repeated. That makes a window or a pandas group per symbol safe at any table size.
+messages were repeated. That makes a window or an Arrow group per symbol safe at any table size.
 """
 
 from collections.abc import Callable
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from candlemill.schemas import BAR_KEY
 from candlemill.session import task_count
@@ -16,6 +19,8 @@ from candlemill.session import task_count
 # Larger one-day moves are taken for splits or bad ticks.
 RETURN_LIMIT = 0.4
 
+Series = dict[str, np.ndarray]
+
 
 def by_date() -> WindowSpec:
     return Window.partitionBy("symbol").orderBy("date")
@@ -54,7 +59,21 @@ def ordinary_returns(bars: DataFrame) -> DataFrame:
     return returns.where(F.abs("daily_return") <= RETURN_LIMIT)
 
 
-def per_symbol(rows: DataFrame, compute: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
-    """Apply `compute` to each symbol's rows in date order, for recurrences that no window can express."""
+def per_symbol(rows: DataFrame, compute: Callable[[Series], Series | None], schema: str) -> DataFrame:
+    """Apply `compute` to each symbol's columns in date order, for recurrences that no window can express.
+
+    It returns equally long arrays for the columns of `schema`, or None to leave the symbol out.
+    """
+    result_schema = StructType.fromDDL(f"symbol string, {schema}")
+    arrow_schema = to_arrow_schema(result_schema)
+
+    def compute_symbol(group: pa.Table) -> pa.Table:
+        ordered = group.drop_columns("symbol").sort_by("date")
+        result = compute({name: ordered[name].to_numpy() for name in ordered.column_names})
+        if result is None:
+            return arrow_schema.empty_table()
+        symbols = pa.repeat(group["symbol"][0], len(next(iter(result.values()))))
+        return pa.table({"symbol": symbols, **result}, arrow_schema)
+
     spread = rows.repartition(task_count(rows.sparkSession), "symbol")
-    return spread.groupBy("symbol").applyInPandas(lambda series: compute(series.sort_values("date", ignore_index=True)), schema)
+    return spread.groupBy("symbol").applyInArrow(compute_symbol, result_schema)

@@ -25,12 +25,12 @@ def distinct_bars(bronze: DataFrame) -> DataFrame:
             F.hll_sketch_agg(F.xxhash64("symbol", "date"), _SKETCH_BITS).alias("bars"),
         )
     )
-    labels = F.array(month_key(F.col("month")), F.lit("all"))
-    return (
-        monthly.withColumn("landing_month", F.explode(labels))
-        .groupBy("landing_month")
-        .agg(F.sum("rows").alias("row_count"), *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("symbols", "bars")])
-    )
+    labelled = monthly.withColumn("landing_month", F.explode(F.array(month_key(F.col("month")), F.lit("all"))))
+    # The overall row exists even if there are no months.
+    nothing = bronze.sparkSession.range(1).select(F.lit("all").alias("landing_month"), F.lit(0).alias("rows"))
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("symbols", "bars")]
+    by_label = labelled.unionByName(nothing, allowMissingColumns=True).groupBy("landing_month")
+    return by_label.agg(F.sum("rows").alias("row_count"), *estimates)
 
 
 def publish_latency(bronze: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:

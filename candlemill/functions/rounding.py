@@ -41,7 +41,7 @@ def round_cents(value: Column) -> Column:
 
 def exact_sum(units: Column) -> Column:
     """A sum of 64-bit integers that cannot overflow."""
-    return F.sum(units.cast("decimal(28,0)"))
+    return F.sum(units.cast("decimal(38,0)"))
 
 
 def rounded_quotient(total: Column, divisor: Column) -> Column:

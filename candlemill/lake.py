@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlemill import schemas
 from candlemill.functions.periods import month_key, utc_month
-from candlemill.schemas import BAR_KEY, DEAD_LETTER_TOPIC, MONTH_KEY, POSITION, PRICE_TOPIC
+from candlemill.schemas import ARRIVAL, BAR_KEY, DEAD_LETTER_TOPIC, MONTH_KEY, PRICE_TOPIC
 from candlemill.sources.bronze import BronzeLayer
 from candlemill.sources.csv import CsvHistory
 from candlemill.sources.scratch import scratch_folder
@@ -20,7 +20,7 @@ def silver_table(spark: SparkSession, path: str) -> MonthlyTable:
 
 
 def compacted_table(spark: SparkSession, path: str) -> MonthlyTable:
-    return MonthlyTable(spark, path, schemas.LANDED, POSITION, "landing_month", utc_month(F.col("kafka_timestamp")))
+    return MonthlyTable(spark, path, schemas.LANDED, ARRIVAL, "landing_month", utc_month(F.col("kafka_timestamp")))
 
 
 class Lake:

@@ -1,10 +1,9 @@
 """A GARCH(1,1) volatility model for each symbol, with its long-run variance fixed at the mean squared return."""
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
-from candlemill.analytics.series import ordinary_returns, per_symbol
+from candlemill.analytics.series import Series, ordinary_returns, per_symbol
 
 MAX_PERSISTENCE = 0.999
 
@@ -15,13 +14,13 @@ _ZOOM, _ZOOM_LEVELS = 4, 3
 def garch_volatility(bars: DataFrame, min_returns: int = 100) -> DataFrame:
     """Fit `alpha` and `beta` by maximum likelihood and forecast the volatility of the day after the last."""
 
-    def fit_symbol(series: pd.DataFrame) -> pd.DataFrame:
-        returns = series["daily_return"].to_numpy()
+    def fit_symbol(series: Series) -> Series | None:
+        returns = series["daily_return"]
         if len(returns) < min_returns or not returns.any():
-            return pd.DataFrame()
-        return pd.DataFrame([{"symbol": series["symbol"][0], **fit(returns)}])
+            return None
+        return {name: np.array([value]) for name, value in fit(returns).items()}
 
-    schema = "symbol string, alpha double, beta double, log_likelihood double, next_volatility double"
+    schema = "alpha double, beta double, log_likelihood double, next_volatility double"
     return per_symbol(ordinary_returns(bars), fit_symbol, schema)
 
 

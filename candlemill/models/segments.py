@@ -26,4 +26,5 @@ def segment_symbols(bars: DataFrame, segments: int = 4, min_bars: int = 20) -> D
         .drop("bars")
     )
     coordinates = standardized(profiles, FEATURES)
-    return profiles.withColumn("segment", nearest_center(coordinates, fit_centers(profiles, coordinates, segments)))
+    centers = fit_centers(profiles, coordinates, segments, attempts=2)
+    return profiles.withColumn("segment", nearest_center(coordinates, centers))

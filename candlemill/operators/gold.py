@@ -18,29 +18,33 @@ from candlemill.functions.rounding import (
 from candlemill.operators.silver import clean_bars
 from candlemill.schemas import GOLD, METRICS, MONTH_KEY
 
-_SUMS = ["bars", "close_millionths", "total_volume", "change_cents", "range_cents"]
+_SUMS = ["close_millionths", "total_volume", "change_cents", "range_cents"]
 
 
-def totals() -> list[Column]:
-    """The exact aggregates over bars from which `metrics` follow."""
-    return [
+def monthly_totals(bars: DataFrame) -> DataFrame:
+    """Per symbol and month `start`, the exact totals from which `metrics` follow.
+
+    A month has at most 31 bars, so its prices add up within 64 bits. Volumes have no such limit.
+    """
+    return bars.groupBy("symbol", month_start(F.col("date")).alias("start")).agg(
         F.count("*").alias("bars"),
-        exact_sum(to_units(F.col("close"), MILLIONTHS)).alias("close_millionths"),
+        F.sum(to_units(F.col("close"), MILLIONTHS)).alias("close_millionths"),
         exact_sum(F.col("volume")).alias("total_volume"),
-        exact_sum(to_units(F.col("price_change"), CENTS)).alias("change_cents"),
-        exact_sum(to_units(F.col("daily_range"), CENTS)).alias("range_cents"),
+        F.sum(to_units(F.col("price_change"), CENTS)).alias("change_cents"),
+        F.sum(to_units(F.col("daily_range"), CENTS)).alias("range_cents"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
-    ]
+    )
 
 
 def combined_totals() -> list[Column]:
-    """The aggregates that turn the `totals` of several groups into those of their union."""
-    return [*[F.sum(name).alias(name) for name in _SUMS], F.max("high").alias("high"), F.min("low").alias("low")]
+    """The aggregates that turn the totals of several groups into those of their union."""
+    sums = [exact_sum(F.col(name)).alias(name) for name in _SUMS]
+    return [F.sum("bars").alias("bars"), *sums, F.max("high").alias("high"), F.min("low").alias("low")]
 
 
 def metrics() -> list[Column]:
-    """The six metrics of a row of `totals`, rounded half away from zero.
+    """The six metrics of a row of totals, rounded half away from zero.
 
     The net change adds up each day's close minus its open, so it leaves out the gaps between days.
     """
@@ -58,8 +62,7 @@ def metrics() -> list[Column]:
 
 def monthly_metrics(bars: DataFrame) -> DataFrame:
     """One row per symbol and month that has bars: their number and the six metrics."""
-    months = bars.groupBy("symbol", month_start(F.col("date")).alias("start")).agg(*totals())
-    return months.select("symbol", month_key(F.col("start")).alias("month"), "bars", *metrics())
+    return monthly_totals(bars).select("symbol", month_key(F.col("start")).alias("month"), "bars", *metrics())
 
 
 def gold_rows(bars: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from candlemill.functions.rounding import round_cents
 from candlemill.functions.text import parse_date
 from candlemill.operators.ordering import keep_latest, union_feeds
 from candlemill.operators.validation import first_broken
-from candlemill.schemas import ARRIVAL, BAR_KEY, BRONZE, GENERATION, POSITION, PRICE_FIELDS, PRICES, SILVER, VALUES
+from candlemill.schemas import ARRIVAL, BAR_KEY, GENERATION, PRICE_FIELDS, PRICES, SILVER, VALUES
 
 # No share trades at this price, and staying below it lets the metrics be summed exactly.
 PRICE_LIMIT = 1e11
@@ -38,7 +38,7 @@ def valid_bars(bronze: DataFrame) -> DataFrame:
 
 def latest_bars(valid: DataFrame) -> DataFrame:
     """Per symbol and day, the message that arrived last. On a full tie the newer `generation` wins, if any."""
-    return keep_latest(valid, BAR_KEY, ARRIVAL + [GENERATION] * (GENERATION in valid.columns))
+    return keep_latest(valid, BAR_KEY, [*ARRIVAL, GENERATION] if GENERATION in valid.columns else ARRIVAL)
 
 
 def with_daily_changes(bars: DataFrame) -> DataFrame:
@@ -78,8 +78,8 @@ def merge_outcomes(stored: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def left_out(bronze: DataFrame) -> DataFrame:
     """Every message that isn't a clean bar, once, with the first `reason` that applies and its number of `copies`."""
-    content = [name for name in BRONZE.names if name not in POSITION]
-    messages = bronze.groupBy(*POSITION).agg(*[F.first(name).alias(name) for name in content], F.count("*").alias("copies"))
+    fields = [F.first(name).alias(name) for name in PRICE_FIELDS.names]
+    messages = bronze.groupBy(*ARRIVAL).agg(*fields, F.count("*").alias("copies"))
     unfilled = [F.col(name).isNull() for name in PRICE_FIELDS.names] + [F.isnan(name) for name in PRICES]
     reason = first_broken(
         [
@@ -90,8 +90,8 @@ def left_out(bronze: DataFrame) -> DataFrame:
             (F.lit(True), "superseded"),
         ]
     )
-    winners = latest_bars(valid_bars(bronze)).select(POSITION)
-    return messages.join(winners, POSITION, "left_anti").withColumn("reason", reason)
+    winners = latest_bars(valid_bars(bronze)).select(ARRIVAL)
+    return messages.join(winners, ARRIVAL, "left_anti").withColumn("reason", reason)
 
 
 def _is_positive() -> Column:

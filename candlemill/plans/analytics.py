@@ -138,7 +138,7 @@ def correlated_peers(spark: SparkSession, folder: str) -> DataFrame:
 
 def correlation_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of symbols that chains of strong correlation link."""
-    return correlation.clusters(bars(spark, folder))
+    return correlation.clusters(stored_bars(spark, folder, "close"))
 
 
 def approx_similar_symbols(spark: SparkSession, folder: str) -> DataFrame:

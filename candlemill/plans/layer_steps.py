@@ -13,7 +13,8 @@ from candlemill.operators.messages import decode_prices
 from candlemill.plans.inputs import FIXED_CLOCK, bars, bronze, gold, lake_with_gold, serving_table
 from candlemill.schemas import ARRIVAL, BAR_KEY, MONTH_KEY, POSITION, PRICE_FIELDS, VALUES
 from candlemill.sources.database import Database, serving_rows
-from candlemill.sources.tables import read_documents, stream_table
+from candlemill.sources.scratch import materialize
+from candlemill.sources.tables import read_documents, stream_documents
 
 
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,7 +30,7 @@ def flatten_message(spark: SparkSession, folder: str) -> DataFrame:
 def stream_parquet_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Land the price topic, and give the size and digest of the raw bytes that the sink kept of each message."""
     lake = Lake.scratch(spark)
-    land_messages(lake, stream_table(spark, folder, "price_messages"))
+    land_messages(lake, stream_documents(spark, folder, "price_messages"))
     return lake.bronze.landed().select(*ARRIVAL, F.length("raw_value").alias("raw_bytes"), F.md5("raw_value").alias("raw_md5"))
 
 
@@ -37,7 +38,7 @@ def stream_incremental_drain(spark: SparkSession, folder: str) -> DataFrame:
     """Drain the price topic twice from one checkpoint, and show what each partition has landed: every message once."""
     lake = Lake.scratch(spark)
     for _ in range(2):
-        land_messages(lake, stream_table(spark, folder, "price_messages"))
+        land_messages(lake, stream_documents(spark, folder, "price_messages"))
     landed = lake.bronze.landed().groupBy("msg_partition")
     return landed.agg(F.count("*").alias("messages"), F.max("msg_offset").alias("last_offset"))
 
@@ -147,7 +148,7 @@ def serving_projection(spark: SparkSession, folder: str) -> DataFrame:
 def jdbc_create_table(spark: SparkSession, folder: str, database: Database | None = None) -> DataFrame:
     """The first load of a database, which creates the reporting table."""
     table = serving_table(spark, database)
-    table.refresh(gold(spark, folder))
+    table.refresh(materialize(gold(spark, folder)))
     return table.read()
 
 

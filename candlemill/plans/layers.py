@@ -15,7 +15,8 @@ from candlemill.operators.gold import first_rows, metrics_as_of
 from candlemill.plans.inputs import bronze, gold, lake_with_bronze, lake_with_gold, lake_with_history, serving_table
 from candlemill.schemas import BAR_KEY, BRONZE, MONTH_KEY, POSITION
 from candlemill.sources.database import Database
-from candlemill.sources.tables import read_documents, stream_table
+from candlemill.sources.scratch import materialize
+from candlemill.sources.tables import read_documents, stream_documents
 
 AS_OF = datetime(2024, 10, 1, tzinfo=timezone.utc)
 
@@ -23,7 +24,7 @@ AS_OF = datetime(2024, 10, 1, tzinfo=timezone.utc)
 def bronze_job(spark: SparkSession, folder: str) -> DataFrame:
     """Land the price topic in an empty bronze layer, and return the landed rows."""
     lake = Lake.scratch(spark)
-    land_messages(lake, stream_table(spark, folder, "price_messages"))
+    land_messages(lake, stream_documents(spark, folder, "price_messages"))
     return lake.bronze.landed().select(BRONZE.names)
 
 
@@ -66,8 +67,8 @@ def end_to_end_job(spark: SparkSession, folder: str, database: Database | None =
 def daily_rerun_job(spark: SparkSession, folder: str, database: Database | None = None) -> DataFrame:
     """Serve bronze as it stands, run the daily load on the waiting messages, and return the reporting table."""
     table = serving_table(spark, database)
-    table.refresh(gold(spark, folder))
-    daily_load(lake_with_bronze(spark, folder), table, stream_table(spark, folder, "price_messages"))
+    table.refresh(materialize(gold(spark, folder)))
+    daily_load(lake_with_bronze(spark, folder), table, stream_documents(spark, folder, "price_messages"))
     return table.read()
 
 

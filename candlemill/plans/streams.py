@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.plans.inputs import new_consumer
 from candlemill.schemas import BAR_KEY, VALUES
-from candlemill.sources.tables import stream_table
+from candlemill.sources.tables import stream_documents, stream_table
 from candlemill.streaming import live_tables, monitors, recovery, traffic
 
 
@@ -46,22 +46,23 @@ def stream_partition_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_reject_rate(spark: SparkSession, folder: str) -> DataFrame:
     """The share of rejected rows in sliding hours, with alerts."""
-    return traffic.track_reject_rate(_prices(spark, folder), _letters(spark, folder), new_consumer(spark))
+    messages, letters = stream_table(spark, folder, "price_messages"), stream_table(spark, folder, "dead_letters")
+    return traffic.track_reject_rate(messages, letters, new_consumer(spark))
 
 
 def stream_publish_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The publisher's runs, as bursts of messages on each partition."""
-    return traffic.track_publish_runs(_prices(spark, folder), new_consumer(spark))
+    return traffic.track_publish_runs(stream_table(spark, folder, "price_messages"), new_consumer(spark))
 
 
 def stream_dlq_recovery(spark: SparkSession, folder: str) -> DataFrame:
     """Each dead letter with the first good message for its bar that followed within three days."""
-    return recovery.track_recoveries(_letters(spark, folder), _prices(spark, folder), new_consumer(spark))
+    return recovery.track_recoveries(_prices(spark, folder), _letters(spark, folder), new_consumer(spark))
 
 
 def _prices(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_table(spark, folder, "price_messages")
+    return stream_documents(spark, folder, "price_messages")
 
 
 def _letters(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_table(spark, folder, "dead_letters")
+    return stream_documents(spark, folder, "dead_letters")

@@ -25,8 +25,9 @@ class BronzeLayer:
         return self._scan(folder.path) if folder.exists() else empty_frame(self.spark, LANDED)
 
     def read(self) -> DataFrame:
-        """All rows. Their `generation` is greatest for the landed ones, and settles a full tie in arrival."""
-        return union_feeds(*map(self._scan, self.archives), self.landed())
+        """All rows. Their `generation` is greater for the landed ones, and settles a full tie in arrival."""
+        archived = [self._scan(*self.archives)] if self.archives else []
+        return union_feeds(*archived, self.landed())
 
-    def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(LANDED).parquet(path).select(LANDED.names)
+    def _scan(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(LANDED).parquet(*paths).select(LANDED.names)

@@ -18,6 +18,10 @@ class Folder:
     def exists(self) -> bool:
         return self._storage.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files at or under this path."""
+        return self._storage.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names of the entries in this folder; none if it doesn't exist."""
         if not self.exists():

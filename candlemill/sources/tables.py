@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill import schemas
+from candlemill.sources.filesystem import Folder
 
 SCHEMAS = {
     "watchlist": schemas.WATCHLIST,
@@ -14,6 +15,8 @@ SCHEMAS = {
     "bronze_bars": schemas.BRONZE,
 }
 
+_BYTES_PER_SPLIT = 16 * 2**20
+
 
 def table_path(folder: str, table: str) -> str:
     return f"{str(folder).rstrip('/')}/{table}.parquet"
@@ -25,11 +28,21 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The table as a stream from its beginning; files added to it later are picked up too."""
-    return spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True).parquet(table_path(folder, table))
+    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+    return reader.parquet(table_path(folder, table))
 
 
 def read_documents(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A table whose rows are costly to parse, spread over all cores if it is stored in too few pieces."""
-    rows = read_table(spark, folder, table)
+    """`read_table` for rows that are costly to parse: a table too small to give each core a split is spread out."""
+    return _spread(read_table(spark, folder, table), table_path(folder, table))
+
+
+def stream_documents(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """`stream_table`, spread out like `read_documents`."""
+    return _spread(stream_table(spark, folder, table), table_path(folder, table))
+
+
+def _spread(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if Folder(spark, path).size() < cores * _BYTES_PER_SPLIT else rows

@@ -58,16 +58,23 @@ class KafkaTopic:
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def source_options(self) -> dict[str, str]:
-        """Start from the earliest offset, and go on if retention has removed some in the meantime."""
-        wanted = {"startingOffsets": "earliest", "failOnDataLoss": "false", "includeHeaders": "true"}
-        return {"subscribe": self.name, **wanted, **self.options}
+        """Start from the earliest offset, go on if retention has removed some, and read with every core."""
+        return {
+            "subscribe": self.name,
+            "startingOffsets": "earliest",
+            "failOnDataLoss": "false",
+            "includeHeaders": "true",
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            **self.options,
+        }
 
     def sink_options(self) -> dict[str, str]:
         """Wait for all replicas, and keep the order of messages across the producer's retries."""
         return {"topic": self.name, "kafka.acks": "all", "kafka.enable.idempotence": "true", **self.options}
 
     def stream(self, **options: str | int) -> DataFrame:
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**self.source_options() | options).load())
+        reader = self.spark.readStream.format("kafka").options(**self.source_options() | options)
+        return from_kafka_records(reader.load())
 
     def publish(self, messages: DataFrame, label: str | None = None) -> int:
         records, count = counted(to_kafka_records(messages))

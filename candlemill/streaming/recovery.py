@@ -22,16 +22,19 @@ RECOVERY_TIME = timedelta(hours=72)
 EVENTS = columns(symbol=TEXT, date=DATE, time=TIMESTAMP, msg_offset=LONG)
 RECOVERIES = columns(msg_offset=LONG, symbol=TEXT, date=DATE, rejected_at=TIMESTAMP, recovered_at=TIMESTAMP)
 
+_MICROSECOND = timedelta(microseconds=1)
+_SALTS = 16
+
 
 def track_recoveries(
-    letters: DataFrame, messages: DataFrame, consumer: Consumer, within: timedelta = RECOVERY_TIME
+    messages: DataFrame, letters: DataFrame, consumer: Consumer, within: timedelta = RECOVERY_TIME
 ) -> DataFrame:
     """Give every dead letter the time of the first valid message for its bar that follows `within` that long.
 
     An outer join of two streams needs a watermark, which would drop late rows and hold back the newest
     letters. So events are logged, and each batch matches anew the bars that it mentions.
     """
-    spark = letters.sparkSession
+    spark, reach = letters.sparkSession, within // _MICROSECOND
     log = BatchFolder(spark, consumer.path("events"), EVENTS)
     recoveries = MonthlyTable(
         spark, consumer.path("recoveries"), RECOVERIES, ["msg_offset"], "rejected_month", utc_month(F.col("rejected_at"))
@@ -42,11 +45,16 @@ def track_recoveries(
 
     def match(batch: DataFrame, label: str) -> None:
         log.append(batch.distinct(), label)
-        known, arrived = log.read(), log.read_batch(log.batches()[-1])
-        rejected = known.where(F.col("msg_offset").isNotNull()).select(BAR_KEY).distinct()
-        open_bars = rejected.join(arrived.select(BAR_KEY).distinct(), BAR_KEY, "left_semi")
-        with cached(match_recoveries(known.join(open_bars, BAR_KEY, "left_semi"), within)) as matched:
-            recoveries.upsert(matched, ["msg_offset"])
+        arrived = log.read_batch(log.batches()[-1])
+        first, last = arrived.agg(F.min(F.unix_micros("time")), F.max(F.unix_micros("time"))).first()
+        if first is None:
+            return
+        # New sightings can change letters from `within` before them, and letters need those that long after.
+        since, until = (F.timestamp_micros(F.lit(micros)) for micros in (first - reach, last))
+        horizon = F.timestamp_micros(F.lit(last + reach))
+        with cached(_about_rejected_bars(log.read().where(F.col("time").between(since, horizon)), arrived)) as relevant:
+            with cached(match_recoveries(relevant, within).where(F.col("rejected_at") <= until)) as matched:
+                recoveries.upsert(matched, ["msg_offset"])
 
     consumer.each_batch(events, match)
     return recoveries.read()
@@ -58,7 +66,16 @@ def match_recoveries(events: DataFrame, within: timedelta = RECOVERY_TIME) -> Da
     backwards = {"countdown": -F.unix_micros(time), "is_letter": offset.isNotNull(), "tie": F.coalesce(offset, F.lit(0))}
     scanned = OrderedGroups.of(events.withColumns(backwards), BAR_KEY, list(backwards))
     scanned = scanned.with_running_min("following", F.when(offset.isNull(), time)).rows()
-    in_time = F.unix_micros(following) - F.unix_micros(time) <= within // timedelta(microseconds=1)
+    in_time = F.unix_micros(following) - F.unix_micros(time) <= within // _MICROSECOND
     return scanned.where("is_letter").select(
         offset, *BAR_KEY, time.alias("rejected_at"), F.when(in_time, following).alias("recovered_at")
     )
+
+
+def _about_rejected_bars(events: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The events of the bars that have a letter and occur in `arrived`. The join is salted against a flooded bar."""
+    rejected = events.where(F.col("msg_offset").isNotNull()).select(BAR_KEY).distinct()
+    wanted = rejected.join(arrived.select(BAR_KEY).distinct(), BAR_KEY, "left_semi")
+    salted = events.withColumn("salt", F.pmod(F.hash("time", "msg_offset"), F.lit(_SALTS)))
+    every_salt = wanted.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+    return salted.join(every_salt, [*BAR_KEY, "salt"], "left_semi").drop("salt")
