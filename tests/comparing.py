@@ -26,12 +26,13 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> None:
-    """The same columns, types and rows, in any order."""
+def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> int:
+    """Require the same columns, types and rows, in any order, and return the number of rows."""
     found, expected = _plain(actual.toArrow()), _plain(run_sql(folder, sql))
     assert found.schema.names == expected.schema.names
     assert found.schema.types == expected.schema.types
     assert_same_rows(zip(*found.to_pydict().values()), zip(*expected.to_pydict().values()))
+    return found.num_rows
 
 
 def assert_same_rows(actual: Iterable[Sequence] | DataFrame, expected: Iterable[Sequence] | DataFrame) -> None:
