@@ -41,8 +41,9 @@ def average_crossovers(bars: DataFrame, short: int = 20, long: int = 50) -> Data
         return F.col("total") - F.coalesce(previous("total", size), F.lit(0))
 
     lead, side = F.col("lead"), F.col("side")
+    total = F.expr(exact_sum(to_units("close", MILLIONTHS))).over(so_far())
     return (
-        bars.withColumns({"total": exact_sum(to_units(F.col("close"), MILLIONTHS)).over(so_far()), "number": bar_number()})
+        bars.withColumns({"total": total, "number": bar_number()})
         .withColumn("lead", window_sum(short) * long - window_sum(long) * short)
         .where((F.col("number") >= long) & (lead != 0))
         .withColumn("side", F.when(lead > 0, "above").otherwise("below"))

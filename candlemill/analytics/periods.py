@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.analytics.series import previous
+from candlemill.functions.binding import formulas
 from candlemill.functions.periods import month_key, month_number, month_start
 from candlemill.functions.rounding import MILLIONTHS, exact_sum, from_units, to_units
 from candlemill.functions.statistics import median_of_sorted
@@ -71,19 +72,17 @@ def top_movers(gold: DataFrame, count: int = 10) -> DataFrame:
 
 def change_split(bars: DataFrame) -> DataFrame:
     """Split each month's change of price, exactly, into what happened within days and what happened between them."""
-    opened, closed = F.col("opened"), F.col("closed")
-    units = bars.withColumns({"opened": to_units(F.col("open"), MILLIONTHS), "closed": to_units(F.col("close"), MILLIONTHS)})
     months = (
-        units.withColumn("gap", F.coalesce(opened - previous(closed), F.lit(0)))
+        bars.select("*", *formulas(opened=to_units("open", MILLIONTHS), closed=to_units("close", MILLIONTHS)))
+        .withColumn("gap", F.coalesce(F.col("opened") - previous("closed"), F.lit(0)))
         .groupBy("symbol", month_start(F.col("date")).alias("start"))
-        .agg(
-            exact_sum(closed - opened).alias("intraday"),
-            exact_sum(F.col("gap")).alias("overnight"),
-            F.max_by("close", "date").alias("last_close"),
-        )
-        .withColumn("total", F.col("intraday") + F.col("overnight"))
+        .agg(*formulas(moves=exact_sum("closed - opened"), gaps=exact_sum("gap"), last_close="max_by(close, date)"))
+    )
+    changes = formulas(
+        intraday_change=from_units("moves", MILLIONTHS),
+        overnight_change=from_units("gaps", MILLIONTHS),
+        total_change=from_units("moves + gaps", MILLIONTHS),
     )
-    changes = [from_units(F.col(part), MILLIONTHS).alias(f"{part}_change") for part in ("intraday", "overnight", "total")]
     return months.select("symbol", month_key(F.col("start")).alias("month"), *changes, "last_close")
 
 

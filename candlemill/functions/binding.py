@@ -1,4 +1,4 @@
-"""Two ways to keep Spark from computing a costly expression more than once per row."""
+"""Giving expressions a name, above all so that Spark doesn't compute a costly one more than once per row."""
 
 from collections.abc import Callable
 
@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def formulas(**named: str) -> list[Column]:
+    """A column for each formula in Spark SQL, under the name of its keyword."""
+    return [F.expr(f"{formula} AS `{name}`") for name, formula in named.items()]
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` evaluated once however often the body mentions it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from candlemill.functions.binding import let
-from candlemill.schemas import DOUBLE, TEXT
+from candlemill.schemas import DOUBLE, TEXT, columns
 
 TEXT_MAP = MapType(TEXT, TEXT)
 
@@ -53,19 +53,41 @@ def parse_members(text: Column) -> Column:
 
 
 def member_types(text: Column) -> Column:
-    """An array of `(member, json_type)` for the top-level members, telling `1`, `1.0` and `"1"` apart.
-
-    Read as text, a string and a number look alike, so every string gets a leading mark beforehand.
-    """
-    marked = F.regexp_replace(text, _STRING_TOKEN, f'"{_STRING_MARK}$1"')
+    """An array of `(member, json_type)` for the top-level members, telling `1`, `1.0` and `"1"` apart."""
     return F.transform(
-        F.map_entries(_last_of_each_name(parse_object(marked, TEXT_MAP))),
+        F.map_entries(_last_of_each_name(_marked_members(text))),
         lambda entry: F.struct(
             F.substr(entry["key"], F.lit(2)).alias("member"), _json_type(entry["value"]).alias("json_type")
         ),
     )
 
 
+def string_member(text: Column, name: str) -> Column:
+    """The top-level member of that name if it is a string, and null if it is anything else."""
+    member = _STRING_MARK + name
+    marked = parse_object(_mark_strings(text), columns(**{member: TEXT}))[member]
+    return let(marked, lambda value: F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(2))))
+
+
+def nested_objects(text: Column) -> Column:
+    """An array of `(key, value)` for the top-level members, where the value is an object's members or else null."""
+
+    def members_of(entry: Column, marked: Column) -> Column:
+        members = F.when(marked.startswith("{"), parse_object(entry["value"], TEXT_MAP))
+        return F.struct(entry["key"].alias("key"), members.alias("value"))
+
+    return F.zip_with(F.map_entries(parse_object(text, TEXT_MAP)), F.map_values(_marked_members(text)), members_of)
+
+
+def _mark_strings(text: Column) -> Column:
+    """Read as text, a string may look like a number or an object, so every string gets a leading mark beforehand."""
+    return F.regexp_replace(text, _STRING_TOKEN, f'"{_STRING_MARK}$1"')
+
+
+def _marked_members(text: Column) -> Column:
+    return parse_object(_mark_strings(text), TEXT_MAP)
+
+
 def _may_quote_non_finite(text: Column) -> Column:
     return text.contains('NaN"') | text.contains('Infinity"') | text.contains('INF"')
 

@@ -2,10 +2,9 @@
 
 Means of cent values often land exactly on a half cent, where a sum of doubles would round either way
 depending on the order of addition. Prices are therefore summed as whole units (cents or millionths).
-"""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+These are formulas in Spark SQL: each takes column names or other formulas, and returns text for `F.expr`.
+"""
 
 CENTS = 2
 MILLIONTHS = 6
@@ -14,7 +13,7 @@ MILLIONTHS = 6
 _SAFE_DIGITS = 15
 
 
-def to_units(value: Column, places: int) -> Column:
+def to_units(value: str, places: int) -> str:
     """`value` as a whole number of 10^-places, rounding its shortest decimal form half away from zero.
 
     So 1.005 is 101 cents, although the nearest double lies just below 1.005. Comparing with the double
@@ -22,29 +21,26 @@ def to_units(value: Column, places: int) -> Column:
     enough digits. Only larger values take the slow way through a decimal.
     """
     scale = 10**places
-    size = F.abs(value)
-    below = F.floor(size * scale)
-    units = below + (size >= (below + 0.5) / scale).cast("long")
-    return F.when(size < 10.0 ** (_SAFE_DIGITS - places - 1), F.signum(value).cast("long") * units).otherwise(
-        (value.try_cast(f"decimal(18,{places})") * scale).cast("long")
-    )
+    below = f"floor(abs({value}) * {scale})"
+    quick = f"bigint(sign({value})) * ({below} + bigint(abs({value}) >= ({below} + 0.5D) / {scale}))"
+    slow = f"bigint(try_cast({value} AS decimal(18, {places})) * {scale})"
+    return f"if(abs({value}) < 1e{_SAFE_DIGITS - places - 1}, {quick}, {slow})"
 
 
-def from_units(units: Column, places: int) -> Column:
-    return units.cast("double") / 10.0**places
+def from_units(units: str, places: int) -> str:
+    return f"(double({units}) / {10**places})"
 
 
-def round_cents(value: Column) -> Column:
+def round_cents(value: str) -> str:
     """The same double as `round(value, 2)`, at a fraction of the cost."""
     return from_units(to_units(value, CENTS), CENTS)
 
 
-def exact_sum(units: Column) -> Column:
+def exact_sum(units: str) -> str:
     """A sum of 64-bit integers that cannot overflow."""
-    return F.sum(units.cast("decimal(38,0)"))
+    return f"sum(cast({units} AS decimal(38, 0)))"
 
 
-def rounded_quotient(total: Column, divisor: Column) -> Column:
+def rounded_quotient(total: str, divisor: str) -> str:
     """An exact sum over a positive integer, rounded half away from zero to an integer."""
-    size = F.call_function("div", F.abs(total) * 2 + divisor, divisor * 2)
-    return F.when(total < 0, -size).otherwise(size)
+    return f"(if({total} < 0, -1, 1) * div(2 * abs({total}) + ({divisor}), 2 * ({divisor})))"

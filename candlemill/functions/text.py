@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 _DATE = r"\A *(?!0000)\d{4}-\d\d?-\d\d?(?:\z|[ T])"
 _NUMBER = r"\A *+(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:nan|[+-]?inf(?:inity)?)) *+\z"
 _UTC_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?\+00:00\z"
+_EXACT_INTEGER_LIMIT = 2.0**53
 _LONG_LIMIT = 2.0**63
 
 
@@ -37,6 +38,13 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
+def number_text(number: Column) -> Column:
+    """A double as text that reads back exactly. Whole numbers are spelled out, where a cast gives `3.0E7`."""
+    whole = number.try_cast("long")
+    spelled_out = (whole == number) & F.abs(number).between(1, _EXACT_INTEGER_LIMIT)
+    return F.when(spelled_out, F.concat(whole.cast("string"), F.lit(".0"))).otherwise(number.cast("string"))
+
+
 def parse_utc_instant(text: Column) -> Column:
     """A timestamp in exactly the form that the publisher writes, with or without a fraction."""
     return F.when(text.rlike(_UTC_INSTANT), text.try_cast("timestamp"))

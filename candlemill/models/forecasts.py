@@ -1,18 +1,13 @@
 """Forecasts from one model shared by all symbols.
 
-A model learns from the cases before a cutoff and is scored on the later ones, beside a naive baseline.
 Features use only earlier bars, don't depend on a symbol's price level, and are clipped so that bad ticks
-cannot steer the fit. With too few training cases, a rule of thumb stands in for the fitted weights.
+cannot steer the fit.
 """
 
-import logging
 from collections.abc import Mapping
-from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,43 +16,30 @@ from candlemill.analytics.periods import months_earlier
 from candlemill.analytics.series import bar_number, preceding, previous, relative_range
 from candlemill.functions.periods import month_key, month_number, month_start
 from candlemill.functions.rounding import exact_sum, rounded_quotient
+from candlemill.models.linear import Forecast, LinearModel, train
 from candlemill.schemas import BAR_KEY
-from candlemill.sources.scratch import materialize
-
-log = logging.getLogger(__name__)
 
 HISTORY_BARS = 20
-MIN_TRAINING_CASES = 100
 
 _MAX_MOVE = 0.1
 _MIN_RANGE, _MAX_RANGE = 1e-3, 0.5
 _MAX_LOG_ODDS = 5.0
 _MAX_LOG_GROWTH = 3.0
 
-
-@dataclass(frozen=True)
-class LinearModel:
-    weights: Mapping[str, float]
-    intercept: float = 0.0
-
-    def score(self) -> Column:
-        return sum((weight * F.col(name) for name, weight in self.weights.items()), F.lit(self.intercept))
-
-
-@dataclass(frozen=True)
-class Forecast:
-    """The scored cases, the model, and its mean loss on them beside the baseline's (None without cases)."""
-
-    rows: DataFrame = field(repr=False)
-    model: LinearModel
-    training_cases: int
-    loss: float | None
-    baseline_loss: float | None
+# How far one standard deviation of a feature is expected to move the log odds of a higher close.
+_PLAUSIBLE_LOG_ODDS = 0.1
 
 
 def next_day_direction(bars: DataFrame, cutoff: date) -> Forecast:
-    """The probability that a close is above the one before, by logistic regression. The loss is the log loss."""
-    move, went_up = F.col("move"), F.col("went_up")
+    """The probability that a close is above the one before, by logistic regression. The loss is the log loss.
+
+    Symbols move together, so a thousand cases of one day tell little more than one. The weights are
+    therefore shrunk by the number of training days, not of cases.
+    """
+    close, move, went_up = F.col("close"), F.col("move"), F.col("went_up")
+    moves = bars.withColumns(
+        {"move": _clip(close / previous(close) - 1, -_MAX_MOVE, _MAX_MOVE), "went_up": close > previous(close)}
+    )
     features = {
         "last_move": previous(move),
         "move_before": previous(move, 2),
@@ -65,19 +47,22 @@ def next_day_direction(bars: DataFrame, cutoff: date) -> Forecast:
         "month_move": F.avg(move).over(preceding(HISTORY_BARS)),
         "share_unchanged": F.avg((move == 0).cast("double")).over(preceding(3)),
     }
-    moves = bars.withColumn("move", _clip(F.col("close") / previous("close") - 1, -_MAX_MOVE, _MAX_MOVE))
-    labelled = moves.withColumn("went_up", F.col("close") > previous("close"))
-    training, later = _split(_daily_cases(labelled, features, ["went_up"]), cutoff)
-    rule_of_thumb = LinearModel({"last_move": -0.5, "month_move": 0.5, "share_unchanged": -2.0})
-    estimator = LogisticRegression(regParam=1e-3, tol=1e-7)
-    model, cases, share_up = _fit(estimator, training, list(features), went_up, rule_of_thumb)
+    training = train(
+        _daily_cases(moves, features, ["went_up"]),
+        cutoff,
+        list(features),
+        label=went_up,
+        estimator=lambda days: LogisticRegression(regParam=1 / (_PLAUSIBLE_LOG_ODDS**2 * days)),
+        rule_of_thumb=LinearModel({"last_move": -0.5, "month_move": 0.5, "share_unchanged": -2.0}),
+    )
 
     def log_loss(p_up: Column) -> Column:
         return -F.ln(F.when(went_up, p_up).otherwise(1 - p_up))
 
-    p_up = 1 / (1 + F.exp(-_clip(model.score(), -_MAX_LOG_ODDS, _MAX_LOG_ODDS)))
-    rows = later.select(*BAR_KEY, went_up, p_up.alias("p_up"))
-    return _evaluate("log loss", rows, model, cases, log_loss(F.col("p_up")), log_loss(F.lit(share_up if cases else 0.5)))
+    log_odds = _clip(training.model.score(), -_MAX_LOG_ODDS, _MAX_LOG_ODDS)
+    rows = training.later.select(*BAR_KEY, went_up, (1 / (1 + F.exp(-log_odds))).alias("p_up"))
+    share_up = training.mean_label if training.cases else 0.5
+    return training.evaluate(rows, "log loss", log_loss(F.col("p_up")), log_loss(F.lit(share_up)))
 
 
 def next_day_range(bars: DataFrame, cutoff: date) -> Forecast:
@@ -86,18 +71,26 @@ def next_day_range(bars: DataFrame, cutoff: date) -> Forecast:
     The regression is on logarithms, which aims at the median of this skewed measure, as that loss rewards.
     """
     size = F.col("size")
+    ranges = bars.withColumn("actual", relative_range()).withColumns(
+        {"baseline": previous("actual"), "size": F.ln(_clip(F.abs("actual"), _MIN_RANGE, _MAX_RANGE))}
+    )
     features = {
         "last_size": previous(size),
         "week_size": F.avg(size).over(preceding(5)),
         "month_size": F.avg(size).over(preceding(HISTORY_BARS)),
     }
-    ranges = bars.withColumn("actual", relative_range())
-    ranges = ranges.withColumns({"baseline": previous("actual"), "size": F.ln(_clip(F.abs("actual"), _MIN_RANGE, _MAX_RANGE))})
-    training, later = _split(_daily_cases(ranges, features, ["actual", "baseline", "size"]), cutoff)
-    model, cases, _ = _fit(_ridge(1e-4), training, list(features), size, LinearModel({"week_size": 0.4, "month_size": 0.6}))
-    rows = later.select(*BAR_KEY, "actual", "baseline", F.least(F.exp(model.score()), F.lit(_MAX_RANGE)).alias("predicted"))
+    training = train(
+        _daily_cases(ranges, features, ["actual", "baseline", "size"]),
+        cutoff,
+        list(features),
+        label=size,
+        estimator=lambda _: LinearRegression(regParam=1e-4, solver="normal"),
+        rule_of_thumb=LinearModel({"week_size": 0.4, "month_size": 0.6}),
+    )
+    predicted = F.least(F.exp(training.model.score()), F.lit(_MAX_RANGE))
+    rows = training.later.select(*BAR_KEY, "actual", "baseline", predicted.alias("predicted"))
     errors = [F.abs(F.col(name) - F.col("actual")) for name in ("predicted", "baseline")]
-    return _evaluate("absolute error", rows, model, cases, *errors)
+    return training.evaluate(rows, "absolute error", *errors)
 
 
 def next_month_volume(bars: DataFrame, cutoff: date) -> Forecast:
@@ -106,40 +99,33 @@ def next_month_volume(bars: DataFrame, cutoff: date) -> Forecast:
     The model learns how far volume moves toward three other levels: last month's without its spikes,
     that of its last ten days, and that of the half year before.
     """
-    log_volume, level = F.ln("volume"), F.ln("baseline")
-    months = (
-        bars.repartition("symbol")
-        .groupBy("symbol", month_start(F.col("date")).alias("start"))
-        .agg(
-            rounded_quotient(exact_sum(F.col("volume")), F.count("*")).alias("actual"),
-            F.avg(log_volume).alias("typical"),
-            F.coalesce(F.avg(F.when(F.dayofmonth("date") > 20, log_volume)), F.avg(log_volume)).alias("closing"),
-        )
-        .withColumns({"date": F.col("start"), "month_number": month_number(F.col("start"))})
-        .withColumn("baseline", months_earlier("actual", 1))
-    )
+
+    def growth_to(log_volume: Column) -> Column:
+        return _clip(log_volume - F.ln("baseline"), -_MAX_LOG_GROWTH, _MAX_LOG_GROWTH)
+
     half_year = Window.partitionBy("symbol").orderBy("month_number").rangeBetween(-6, -1)
-    levels = {
-        "to_typical": months_earlier("typical", 1),
-        "to_closing": months_earlier("closing", 1),
-        "to_half_year": F.avg("typical").over(half_year),
+    features = {
+        "to_typical": growth_to(months_earlier("typical", 1)),
+        "to_closing": growth_to(months_earlier("closing", 1)),
+        "to_half_year": growth_to(F.avg("typical").over(half_year)),
     }
-    features = {name: _clip(other - level, -_MAX_LOG_GROWTH, _MAX_LOG_GROWTH) for name, other in levels.items()}
-    training, later = _split(months.withColumns(features).where(F.col("baseline").isNotNull()), cutoff.replace(day=1))
-    growth = _clip(F.ln("actual") - level, -_MAX_LOG_GROWTH, _MAX_LOG_GROWTH)
-    model, cases, _ = _fit(_ridge(1e-2), training, list(features), growth, LinearModel({"to_typical": 0.3}, 0.02))
-    predicted = F.col("baseline") * F.exp(_clip(model.score(), -_MAX_LOG_GROWTH, _MAX_LOG_GROWTH))
-    rows = later.select("symbol", month_key(F.col("start")).alias("month"), "actual", "baseline", predicted.alias("predicted"))
+    training = train(
+        _monthly_volumes(bars).withColumns(features).where(F.col("baseline").isNotNull()),
+        cutoff.replace(day=1),
+        list(features),
+        label=growth_to(F.ln("actual")),
+        estimator=lambda _: LinearRegression(regParam=1e-2, solver="normal"),
+        rule_of_thumb=LinearModel({"to_typical": 0.3}, 0.02),
+    )
+    growth = F.exp(_clip(training.model.score(), -_MAX_LOG_GROWTH, _MAX_LOG_GROWTH))
+    month, predicted = month_key(F.col("date")).alias("month"), (F.col("baseline") * growth).alias("predicted")
+    rows = training.later.select("symbol", month, "actual", "baseline", predicted)
     errors = [F.abs(F.ln(F.col(name) / F.col("actual"))) for name in ("predicted", "baseline")]
-    return _evaluate("absolute log ratio", rows, model, cases, *errors)
+    return training.evaluate(rows, "absolute log ratio", *errors)
 
 
 def _clip(value: Column, low: float, high: float) -> Column:
-    return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(low)), F.lit(high)))
-
-
-def _ridge(penalty: float) -> LinearRegression:
-    return LinearRegression(regParam=penalty, solver="normal")
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
 def _daily_cases(bars: DataFrame, features: Mapping[str, Column], keep: list[str]) -> DataFrame:
@@ -147,24 +133,18 @@ def _daily_cases(bars: DataFrame, features: Mapping[str, Column], keep: list[str
     return cases.select(*BAR_KEY, *keep, *features)
 
 
-def _split(cases: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
-    stored = materialize(cases)
-    return stored.where(F.col("date") < cutoff), stored.where(F.col("date") >= cutoff)
-
-
-def _fit(
-    estimator: Estimator, training: DataFrame, features: list[str], label: Column, rule_of_thumb: LinearModel
-) -> tuple[LinearModel, int, float | None]:
-    """The model, the number of training cases and their mean label."""
-    examples = training.select(array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label"))
-    cases, mean, varies = examples.agg(F.count("*"), F.avg("label"), F.max("label") > F.min("label")).first()
-    if cases < MIN_TRAINING_CASES or not varies:
-        return rule_of_thumb, cases, mean
-    fitted = estimator.fit(examples)
-    return LinearModel(dict(zip(features, fitted.coefficients.toArray().tolist())), fitted.intercept), cases, mean
-
-
-def _evaluate(measure: str, rows: DataFrame, model: LinearModel, cases: int, loss: Column, baseline: Column) -> Forecast:
-    forecast = Forecast(rows, model, cases, *rows.agg(F.avg(loss), F.avg(baseline)).first())
-    log.info("trained on %d cases: %s %s, baseline %s", cases, measure, forecast.loss, forecast.baseline_loss)
-    return forecast
+def _monthly_volumes(bars: DataFrame) -> DataFrame:
+    """Per symbol and month, dated by its first day: the mean volume, last month's, and two mean logarithms."""
+    log_volume = F.ln("volume")
+    return (
+        bars.repartition("symbol")
+        .groupBy("symbol", month_start(F.col("date")).alias("start"))
+        .agg(
+            F.expr(rounded_quotient(exact_sum("volume"), "count(*)")).alias("actual"),
+            F.avg(log_volume).alias("typical"),
+            F.coalesce(F.avg(F.when(F.dayofmonth("date") > 20, log_volume)), F.avg(log_volume)).alias("closing"),
+        )
+        .withColumnRenamed("start", "date")
+        .withColumn("month_number", month_number(F.col("date")))
+        .withColumn("baseline", months_earlier("actual", 1))
+    )

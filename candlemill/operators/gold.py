@@ -2,9 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.functions.binding import formulas
 from candlemill.functions.periods import month_key, month_start
 from candlemill.functions.rounding import (
     CENTS,
@@ -26,21 +27,21 @@ def monthly_totals(bars: DataFrame) -> DataFrame:
 
     A month has at most 31 bars, so its prices add up within 64 bits. Volumes have no such limit.
     """
-    return bars.groupBy("symbol", month_start(F.col("date")).alias("start")).agg(
-        F.count("*").alias("bars"),
-        F.sum(to_units(F.col("close"), MILLIONTHS)).alias("close_millionths"),
-        exact_sum(F.col("volume")).alias("total_volume"),
-        F.sum(to_units(F.col("price_change"), CENTS)).alias("change_cents"),
-        F.sum(to_units(F.col("daily_range"), CENTS)).alias("range_cents"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
+    totals = formulas(
+        bars="count(*)",
+        close_millionths=f"sum({to_units('close', MILLIONTHS)})",
+        total_volume=exact_sum("volume"),
+        change_cents=f"sum({to_units('price_change', CENTS)})",
+        range_cents=f"sum({to_units('daily_range', CENTS)})",
+        high="max(high)",
+        low="min(low)",
     )
+    return bars.groupBy("symbol", month_start(F.col("date")).alias("start")).agg(*totals)
 
 
 def combined_totals() -> list[Column]:
     """The aggregates that turn the totals of several groups into those of their union."""
-    sums = [exact_sum(F.col(name)).alias(name) for name in _SUMS]
-    return [F.sum("bars").alias("bars"), *sums, F.max("high").alias("high"), F.min("low").alias("low")]
+    return formulas(bars="sum(bars)", **{name: exact_sum(name) for name in _SUMS}, high="max(high)", low="min(low)")
 
 
 def metrics() -> list[Column]:
@@ -48,21 +49,19 @@ def metrics() -> list[Column]:
 
     The net change adds up each day's close minus its open, so it leaves out the gaps between days.
     """
-    bars = F.col("bars")
-    close_cents = rounded_quotient(F.col("close_millionths"), bars * 10 ** (MILLIONTHS - CENTS))
-    return [
-        from_units(close_cents, CENTS).alias("avg_close"),
-        round_cents(F.col("high")).alias("max_high"),
-        round_cents(F.col("low")).alias("min_low"),
-        rounded_quotient(F.col("total_volume"), bars).alias("avg_volume"),
-        from_units(F.col("change_cents"), CENTS).alias("net_price_change"),
-        from_units(rounded_quotient(F.col("range_cents"), bars), CENTS).alias("avg_daily_range"),
-    ]
+    return formulas(
+        avg_close=from_units(rounded_quotient("close_millionths", f"bars * {10 ** (MILLIONTHS - CENTS)}"), CENTS),
+        max_high=round_cents("high"),
+        min_low=round_cents("low"),
+        avg_volume=rounded_quotient("total_volume", "bars"),
+        net_price_change=from_units("change_cents", CENTS),
+        avg_daily_range=from_units(rounded_quotient("range_cents", "bars"), CENTS),
+    )
 
 
 def monthly_metrics(bars: DataFrame) -> DataFrame:
     """One row per symbol and month that has bars: their number and the six metrics."""
-    return monthly_totals(bars).select("symbol", month_key(F.col("start")).alias("month"), "bars", *metrics())
+    return _to_metrics(monthly_totals(bars))
 
 
 def gold_rows(bars: DataFrame) -> DataFrame:
@@ -75,17 +74,16 @@ def affected_metrics(bars: DataFrame, arrivals: DataFrame) -> DataFrame:
 
     They are computed afresh from all of the month's bars, since a correction can take back a high or a low.
     """
-    start = month_start(F.col("date")).alias("start")
-    affected = arrivals.select("symbol", start).distinct()
-    return monthly_metrics(bars.select("*", start).join(affected, ["symbol", "start"], "left_semi").drop("start"))
+    affected = arrivals.select("symbol", month_start(F.col("date")).alias("start")).distinct()
+    return _to_metrics(monthly_totals(bars).join(affected, ["symbol", "start"], "left_semi"))
 
 
 def changed_metrics(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows of `new` that `old` lacks (`insert`) or has with other metrics (`update`)."""
     before = F.col("other")
     changed = _beside(new, old).where(~before.eqNullSafe(F.struct(*METRICS.names)))
-    action = F.when(before.isNull(), "insert").otherwise("update")
-    return changed.select(*MONTH_KEY, action.alias("action"), before["avg_close"].alias("old_avg_close"), *METRICS.names)
+    action = F.when(before.isNull(), "insert").otherwise("update").alias("action")
+    return changed.select(*MONTH_KEY, action, before["avg_close"].alias("old_avg_close"), *METRICS.names)
 
 
 def metrics_as_of(bronze: DataFrame, moment: datetime) -> DataFrame:
@@ -99,9 +97,8 @@ def metrics_as_of(bronze: DataFrame, moment: datetime) -> DataFrame:
     )
 
 
-def first_rows(rows: DataFrame, order: list[str], count: int) -> DataFrame:
-    """The first `count` rows in `order`, with their `position` from 1. Only those rows are ever gathered."""
-    return rows.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+def _to_metrics(totals: DataFrame) -> DataFrame:
+    return totals.select("symbol", month_key(F.col("start")).alias("month"), "bars", *metrics())
 
 
 def _beside(gold: DataFrame, other: DataFrame) -> DataFrame:

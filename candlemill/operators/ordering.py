@@ -14,8 +14,13 @@ def keep_latest(rows: DataFrame, keys: list[str], order: list[str], count: int =
     Spark applies a limit on `row_number` before the shuffle as well, so each task sends at most
     `count` rows per key, however many copies of it there are.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
-    return rows.withColumn("recency", F.row_number().over(newest_first)).where(F.col("recency") <= count).drop("recency")
+    recency = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order)))
+    return rows.withColumn("recency", recency).where(f"recency <= {count}").drop("recency")
+
+
+def first_rows(rows: DataFrame, order: list[str], count: int) -> DataFrame:
+    """The first `count` rows in `order`, with their `position` from 1. Only those rows are ever gathered."""
+    return rows.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
 
 
 def union_feeds(*feeds: DataFrame) -> DataFrame:

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from candlemill.functions.binding import once
 from candlemill.functions.rounding import round_cents
 from candlemill.functions.text import parse_date
-from candlemill.operators.ordering import keep_latest, union_feeds
-from candlemill.operators.validation import first_broken
-from candlemill.schemas import ARRIVAL, BAR_KEY, GENERATION, PRICE_FIELDS, PRICES, SILVER, VALUES
+from candlemill.operators.ordering import keep_latest
+from candlemill.schemas import ARRIVAL, BAR_KEY, BRONZE, GENERATION, PRICE_FIELDS, PRICES, SILVER, VALUES
 
 # No share trades at this price, and staying below it lets the metrics be summed exactly.
 PRICE_LIMIT = 1e11
 
+_POSITIVE = "close > 0 AND volume > 0"
+_IN_RANGE = f"greatest(abs(open), abs(high), abs(low), abs(close)) < {PRICE_LIMIT}D"
+_DAILY_CHANGES = {"daily_range": "high - low", "price_change": "close - open"}
+
 
 def drop_incomplete(bronze: DataFrame) -> DataFrame:
     """Leave out messages with a null or NaN in any field."""
@@ -23,12 +26,12 @@ def drop_incomplete(bronze: DataFrame) -> DataFrame:
 
 def keep_tradable(bronze: DataFrame) -> DataFrame:
     """Keep messages with a positive close and volume whose prices are all within the limit."""
-    return bronze.where(_is_positive() & _is_in_range())
+    return bronze.where(f"{_POSITIVE} AND {_IN_RANGE}")
 
 
 def parse_trade_date(rows: DataFrame) -> DataFrame:
     """Turn the text in `date` into a date, leaving out rows where it is unreadable."""
-    return rows.withColumn("date", once(parse_date(F.col("date")))).where(F.col("date").isNotNull())
+    return rows.withColumn("date", once(parse_date(F.col("date")))).where("date IS NOT NULL")
 
 
 def valid_bars(bronze: DataFrame) -> DataFrame:
@@ -36,6 +39,17 @@ def valid_bars(bronze: DataFrame) -> DataFrame:
     return parse_trade_date(keep_tradable(drop_incomplete(bronze)))
 
 
+def invalidity() -> Column:
+    """The first reason for which `valid_bars` leaves a message out, or null if it doesn't."""
+    unfilled = [f"{name} IS NULL" for name in PRICE_FIELDS.names] + [f"isnan({name})" for name in PRICES]
+    return (
+        F.when(F.expr(" OR ".join(unfilled)), "incomplete")
+        .when(parse_date(F.col("date")).isNull(), "bad_date")
+        .when(~F.expr(_IN_RANGE), "out_of_range")
+        .when(~F.expr(_POSITIVE), "non_positive")
+    )
+
+
 def latest_bars(valid: DataFrame) -> DataFrame:
     """Per symbol and day, the message that arrived last. On a full tie the newer `generation` wins, if any."""
     return keep_latest(valid, BAR_KEY, [*ARRIVAL, GENERATION] if GENERATION in valid.columns else ARRIVAL)
@@ -43,8 +57,7 @@ def latest_bars(valid: DataFrame) -> DataFrame:
 
 def with_daily_changes(bars: DataFrame) -> DataFrame:
     """Add the day's range and its change from open to close, in whole cents."""
-    differences = {"daily_range": F.col("high") - F.col("low"), "price_change": F.col("close") - F.col("open")}
-    return bars.withColumns(differences).withColumns({name: round_cents(F.col(name)) for name in differences})
+    return bars.withColumns({name: F.expr(round_cents(change)) for name, change in _DAILY_CHANGES.items()})
 
 
 def clean_bars(bronze: DataFrame) -> DataFrame:
@@ -57,13 +70,8 @@ def silver_rows(bronze: DataFrame, now: datetime) -> DataFrame:
     return clean_bars(bronze).withColumn("ingested_at", F.lit(now)).select(SILVER.names)
 
 
-def merge_bars(stored: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The bars that a rebuild from the messages behind both sides would give."""
-    return latest_bars(union_feeds(stored, candidates)).drop(GENERATION)
-
-
 def merge_outcomes(stored: DataFrame, candidates: DataFrame) -> DataFrame:
-    """What `merge_bars` does with each candidate (`insert`, `update`, `same` or `stale`) and the values after it."""
+    """What a merge does with each candidate bar (`insert`, `update`, `same` or `stale`), and the values after it."""
 
     def side(bars: DataFrame, name: str) -> DataFrame:
         return bars.select(*BAR_KEY, F.struct(*VALUES).alias(name), F.struct(*ARRIVAL).alias(f"{name}_arrival"))
@@ -71,32 +79,16 @@ def merge_outcomes(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     old, new = F.col("old"), F.col("new")
     stale = F.col("old_arrival") > F.col("new_arrival")
     action = F.when(old.isNull(), "insert").when(stale, "stale").when(old == new, "same").otherwise("update")
-    kept = [F.when(stale, old[name]).otherwise(new[name]).alias(name) for name in VALUES]
     pairs = side(candidates, "new").join(side(stored, "old"), BAR_KEY, "left")
-    return pairs.select(*BAR_KEY, action.alias("action"), old["close"].alias("old_close"), *kept)
+    merged = pairs.withColumns({"action": action, "old_close": old["close"], "kept": F.when(stale, old).otherwise(new)})
+    return merged.select(*BAR_KEY, "action", "old_close", "kept.*")
 
 
 def left_out(bronze: DataFrame) -> DataFrame:
     """Every message that isn't a clean bar, once, with the first `reason` that applies and its number of `copies`."""
     fields = [F.first(name).alias(name) for name in PRICE_FIELDS.names]
     messages = bronze.groupBy(*ARRIVAL).agg(*fields, F.count("*").alias("copies"))
-    unfilled = [F.col(name).isNull() for name in PRICE_FIELDS.names] + [F.isnan(name) for name in PRICES]
-    reason = first_broken(
-        [
-            (F.greatest(*unfilled), "incomplete"),
-            (parse_date(F.col("date")).isNull(), "bad_date"),
-            (~_is_in_range(), "out_of_range"),
-            (~_is_positive(), "non_positive"),
-            (F.lit(True), "superseded"),
-        ]
-    )
-    winners = latest_bars(valid_bars(bronze)).select(ARRIVAL)
-    return messages.join(winners, ARRIVAL, "left_anti").withColumn("reason", reason)
-
-
-def _is_positive() -> Column:
-    return (F.col("close") > 0) & (F.col("volume") > 0)
-
-
-def _is_in_range() -> Column:
-    return F.greatest(*map(F.abs, PRICES)) < PRICE_LIMIT
+    # There are nearly as many winners as messages, so they must never be broadcast.
+    winners = latest_bars(valid_bars(bronze)).select(ARRIVAL).hint("merge")
+    reason = F.coalesce(invalidity(), F.lit("superseded"))
+    return messages.join(winners, ARRIVAL, "left_anti").select(*BRONZE.names, reason.alias("reason"), "copies")

@@ -10,7 +10,7 @@ from candlemill.operators.gold import gold_rows
 from candlemill.operators.silver import clean_bars
 from candlemill.sources.database import Database, ServingTable, embedded_database
 from candlemill.sources.scratch import materialize, scratch_folder
-from candlemill.sources.tables import read_table, table_path
+from candlemill.sources.tables import read_documents, read_table, table_path
 from candlemill.streaming.consumer import Consumer
 
 # The views of single steps stamp this time instead of the present, so that their results can be compared.
@@ -51,7 +51,7 @@ def lake_with_gold(spark: SparkSession, folder: str) -> Lake:
 def lake_with_history(spark: SparkSession, folder: str) -> Lake:
     """A scratch lake whose CSV history holds the history table's rows, unchanged and with their line numbers."""
     lake = Lake.scratch(spark)
-    lake.history.replace(read_table(spark, folder, "history_rows"))
+    lake.history.replace(read_documents(spark, folder, "history_rows"))
     return lake
 
 

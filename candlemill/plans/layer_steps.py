@@ -8,8 +8,9 @@ from candlemill.jobs.bronze import bronze_rows, land_messages
 from candlemill.jobs.layers import refresh_serving, update_gold
 from candlemill.lake import Lake
 from candlemill.operators import silver
-from candlemill.operators.gold import first_rows, monthly_metrics
+from candlemill.operators.gold import monthly_metrics
 from candlemill.operators.messages import decode_prices
+from candlemill.operators.ordering import first_rows
 from candlemill.plans.inputs import FIXED_CLOCK, bars, bronze, gold, lake_with_gold, serving_table
 from candlemill.schemas import ARRIVAL, BAR_KEY, MONTH_KEY, POSITION, PRICE_FIELDS, VALUES
 from candlemill.sources.database import Database, serving_rows

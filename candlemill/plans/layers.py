@@ -11,11 +11,11 @@ from candlemill.jobs.bronze import compact_bronze, land_messages
 from candlemill.jobs.layers import rebuild_quarantine, rebuild_silver, refresh_serving, update_gold, update_silver
 from candlemill.jobs.loads import daily_load, full_load
 from candlemill.lake import Lake
-from candlemill.operators.gold import first_rows, metrics_as_of
+from candlemill.operators.gold import metrics_as_of
+from candlemill.operators.ordering import first_rows
 from candlemill.plans.inputs import bronze, gold, lake_with_bronze, lake_with_gold, lake_with_history, serving_table
 from candlemill.schemas import BAR_KEY, BRONZE, MONTH_KEY, POSITION
 from candlemill.sources.database import Database
-from candlemill.sources.scratch import materialize
 from candlemill.sources.tables import read_documents, stream_documents
 
 AS_OF = datetime(2024, 10, 1, tzinfo=timezone.utc)
@@ -65,9 +65,8 @@ def end_to_end_job(spark: SparkSession, folder: str, database: Database | None =
 
 
 def daily_rerun_job(spark: SparkSession, folder: str, database: Database | None = None) -> DataFrame:
-    """Serve bronze as it stands, run the daily load on the waiting messages, and return the reporting table."""
+    """Land the waiting messages on top of bronze, rebuild silver and gold, and return the refreshed table."""
     table = serving_table(spark, database)
-    table.refresh(materialize(gold(spark, folder)))
     daily_load(lake_with_bronze(spark, folder), table, stream_documents(spark, folder, "price_messages"))
     return table.read()
 

@@ -39,6 +39,9 @@ ARRIVAL = ["kafka_timestamp", *POSITION]
 # Where rows come from several feeds, this column ranks the feeds from old to new.
 GENERATION = "generation"
 
+# The text of a CSV line that doesn't fit its header; null for every other line.
+BAD_LINE = "bad_line"
+
 
 def columns(*bases: StructType, **types: DataType) -> StructType:
     """A schema made of the columns of `bases`, followed by the named ones."""

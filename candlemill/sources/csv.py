@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.schemas import HISTORY
+from candlemill.functions.csv_text import split_cells
+from candlemill.schemas import BAD_LINE, HISTORY, TEXT, columns
 from candlemill.sources.filesystem import Folder
 from candlemill.sources.frames import counted, empty_frame
 from candlemill.sources.snapshots import Snapshots
@@ -11,6 +12,8 @@ from candlemill.sources.snapshots import Snapshots
 LINE_NUMBER = "line_no"
 FILE_ORDER = "file_order"
 
+_MISFIT = "_corrupt_record"
+
 # Standard CSV that keeps every cell as it is: quotes are doubled and nothing is trimmed.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -19,18 +22,24 @@ _ROWS_PER_FILE = 1_000_000
 
 
 def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """A CSV file, or a folder of files with one header, as text columns plus a sortable `file_order`.
+    """A CSV file, or a folder of files with one header, as text columns plus `file_order` and `bad_line`.
 
-    Rows are ordered by their `line_no` column if there is one, and then by their place in the files.
+    `file_order` sorts rows by their `line_no` column if there is one, and then by their place in the files.
+    Short lines are padded with nulls. A line with surplus cells also keeps its whole text, as `bad_line`.
     Pass `multiline` if quoted cells may hold line breaks; a large file can then not be split.
     """
     if not Folder(spark, path).exists():
         raise FileNotFoundError(f"no CSV input at {path}")
-    rows = spark.read.options(**_DIALECT, multiLine=multiline).csv(path)
-    if not rows.columns:
+    options = {**_DIALECT, "multiLine": multiline, "columnNameOfCorruptRecord": _MISFIT}
+    header = spark.read.options(**options).csv(path).schema
+    if not header:
         return _no_rows(spark)
-    numbered = F.col(LINE_NUMBER).try_cast("long") if LINE_NUMBER in rows.columns else F.lit(0).cast("long")
-    return rows.withColumn(FILE_ORDER, _file_order(numbered, F.col("_metadata.file_name"), F.col("_metadata.file_block_start")))
+    rows = spark.read.options(**options).schema(columns(header, **{_MISFIT: TEXT})).csv(path)
+    line_number = F.col(LINE_NUMBER).try_cast("long") if LINE_NUMBER in header.names else F.lit(0).cast("long")
+    order = _file_order(line_number, F.col("_metadata.file_name"), F.col("_metadata.file_block_start"))
+    misfit = F.col(_MISFIT)
+    overlong = F.when(F.size(split_cells(misfit)) > len(header), misfit)
+    return rows.withColumns({FILE_ORDER: order, BAD_LINE: overlong}).drop(_MISFIT)
 
 
 def write_csv(rows: DataFrame, path: str) -> int:
@@ -48,9 +57,10 @@ class CsvHistory:
         self.snapshots = Snapshots(spark, path)
 
     def read(self) -> DataFrame:
-        """The cells as text, as `read_csv` gives them. No file means no history."""
+        """The cells as text, with their `file_order`. No file means no history."""
         paths = self.snapshots.paths()
-        return read_csv(self.spark, paths[0], multiline=True) if paths else _no_rows(self.spark)
+        rows = read_csv(self.spark, paths[0], multiline=True) if paths else _no_rows(self.spark)
+        return rows.drop(BAD_LINE)
 
     def replace(self, rows: DataFrame) -> int:
         version = self.snapshots.next_version()
@@ -70,4 +80,5 @@ def _file_order(line_number: Column, file_name: Column, block_start: Column) ->
 
 def _no_rows(spark: SparkSession) -> DataFrame:
     zero = F.lit(0).cast("long")
-    return empty_frame(spark, HISTORY).withColumn(FILE_ORDER, _file_order(zero, F.lit(""), zero))
+    nothing = empty_frame(spark, columns(HISTORY, **{BAD_LINE: TEXT}))
+    return nothing.withColumn(FILE_ORDER, _file_order(zero, F.lit(""), zero))

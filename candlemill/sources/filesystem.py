@@ -1,19 +1,21 @@
 """Folder operations on whatever storage Spark is configured for, through Hadoop's file system client."""
 
+from functools import cached_property
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class Folder:
     """A path on HDFS, an object store or, in local mode, the local disk."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parent: "Folder | None" = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._storage = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._parent = parent
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path}/{name}", self)
 
     def exists(self) -> bool:
         return self._storage.exists(self._path)
@@ -59,3 +61,13 @@ class Folder:
         finally:
             stream.close()
         draft.rename(self / name)
+
+    @cached_property
+    def _path(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _storage(self) -> JavaObject:
+        if self._parent:
+            return self._parent._storage
+        return self._path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
-    return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:

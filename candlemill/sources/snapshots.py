@@ -9,10 +9,13 @@ Nothing is ever deleted: `expired` lists what a retention rule may remove. One w
 import json
 import re
 from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from candlemill.operators.ordering import keep_latest, union_feeds
+from candlemill.schemas import GENERATION
 from candlemill.sources.filesystem import Folder
 from candlemill.sources.frames import counted, empty_frame
 
@@ -20,6 +23,8 @@ _MANIFEST = "_manifest.json"
 _VERSION = re.compile(r"v(\d{9})")
 _WHOLE = "all"
 
+Check = Callable[[DataFrame], None]
+
 
 class Snapshots:
     """The numbered versions of one table. A manifest maps each part of the table to the folder holding it."""
@@ -58,13 +63,20 @@ class Snapshots:
         return [name for name in self.root.names() if _VERSION.fullmatch(name)]
 
 
+class Upsert(NamedTuple):
+    """The part of a table that an upsert rewrote, as it was and as it is."""
+
+    before: DataFrame
+    after: DataFrame
+
+
 class Table:
-    """A Parquet table that is always written in full, sorted by `order`. It reads as empty until then."""
+    """A Parquet table that is always written in full, sorted by its unique `key`. It reads as empty until then."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, order: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = ()):
         self.spark = spark
         self.schema = schema
-        self.order = list(order)
+        self.key = list(key)
         self.snapshots = Snapshots(spark, path)
 
     def read(self) -> DataFrame:
@@ -73,20 +85,22 @@ class Table:
 
     def replace(self, rows: DataFrame) -> int:
         """Make `rows` the table's only rows and return their number. They may be derived from the table."""
-        version = self.snapshots.next_version()
         rows = rows.select(self.schema.names)
-        rows, count = counted(rows.orderBy(self.order) if self.order else rows)
+        return self._write(rows.orderBy(self.key) if self.key else rows)
+
+    def upsert(self, rows: DataFrame, newest: Sequence[str] = ()) -> Upsert:
+        """Insert `rows`, one per key. Each replaces the stored row with its key, unless that is greater in `newest`."""
+        before = self.read()
+        self._write(_merge(union_feeds(before, rows.select(self.schema.names)), self.key, newest))
+        return Upsert(before, self.read())
+
+    def _write(self, rows: DataFrame) -> int:
+        version = self.snapshots.next_version()
+        rows, count = counted(rows)
         rows.write.parquet((self.snapshots.root / version).path)
         self.snapshots.commit(version)
         return count()
 
-    def upsert(self, rows: DataFrame, keys: list[str]) -> None:
-        """Insert `rows`, in place of any stored rows with the same keys."""
-        self.replace(self._overlay(self.read(), rows, keys))
-
-    def _overlay(self, stored: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
-        return stored.join(rows.select(keys), keys, "left_anti").unionByName(rows.select(self.schema.names))
-
     def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             return empty_frame(self.spark, self.schema)
@@ -94,45 +108,49 @@ class Table:
 
 
 class MonthlyTable(Table):
-    """A Parquet table with one folder per month, so that an update reads and rewrites only its own months.
+    """A table with one folder per month, so that an upsert reads and rewrites only its own months.
 
-    `month` derives a row's month, the folders are named `<month_name>=<month>`, and each file is sorted by `order`.
+    `month` derives a row's month, and the folders are named `<month_name>=<month>`. Rows are cut into even
+    ranges of month and key: a small month takes one file, a large one many, and no two files overlap.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, order: Sequence[str], month_name: str, month: Column
+        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], month_name: str, month: Column
     ):
-        super().__init__(spark, path, schema, order)
+        super().__init__(spark, path, schema, [month_name, *key])
         self.month_name = month_name
-        self.month = month
-
-    def months_of(self, rows: DataFrame) -> list[str]:
-        """The months that `rows` fall into: a list that the calendar bounds, however many rows there are."""
-        return sorted(row[0] for row in rows.select(self.month).distinct().collect())
+        self.month = month.alias(month_name)
 
     def read(self, months: Iterable[str] | None = None) -> DataFrame:
+        """The current rows: all of them, or those of the given months."""
         return self._scan(self.snapshots.paths(months))
 
-    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> int:
+    def replace(self, rows: DataFrame, check: Check | None = None) -> int:
         """Replace the whole table. `check` sees the written rows first and may raise to keep the old ones."""
-        return self._write(rows, {}, check)
-
-    def replace_months(self, rows: DataFrame) -> int:
-        """Replace the months that occur in `rows` and keep the others as they are."""
-        return self._write(rows, self.snapshots.parts(), None)
-
-    def upsert(self, rows: DataFrame, keys: list[str]) -> None:
-        if months := self.months_of(rows):
-            self.replace_months(self._overlay(self.read(months), rows, keys))
-
-    def _write(self, rows: DataFrame, kept: dict[str, str], check: Callable[[DataFrame], None] | None) -> int:
+        return self._write_months(rows.select(*self.schema.names, self.month).orderBy(self.key), {}, check)
+
+    def upsert(self, rows: DataFrame, newest: Sequence[str] = ()) -> Upsert:
+        # The calendar bounds this list, however many rows there are.
+        months = sorted(month for (month,) in rows.select(self.month).distinct().collect())
+        before = self.read(months)
+        if months:
+            both = union_feeds(before, rows.select(self.schema.names)).select("*", self.month)
+            self._write_months(_merge(both, self.key, newest), self.snapshots.parts())
+        return Upsert(before, self.read(months))
+
+    def _write_months(self, rows: DataFrame, kept: dict[str, str], check: Check | None = None) -> int:
         version = self.snapshots.next_version()
-        folder, name = self.snapshots.root / version, self.month_name
-        # Rebalancing gathers a small month into one file and splits a large one over many tasks.
-        rows, count = counted(rows.select(*self.schema.names, self.month.alias(name)).hint("rebalance", name))
-        rows.sortWithinPartitions(name, *self.order).write.partitionBy(name).parquet(folder.path)
-        written = [entry for entry in folder.names() if entry.startswith(f"{name}=")]
+        folder = self.snapshots.root / version
+        rows, count = counted(rows)
+        rows.write.partitionBy(self.month_name).parquet(folder.path)
+        written = [entry for entry in folder.names() if entry.startswith(f"{self.month_name}=")]
         if check:
             check(self._scan([f"{folder.path}/{entry}" for entry in written]))
         self.snapshots.commit(version, kept | {entry.split("=")[1]: f"{version}/{entry}" for entry in written})
         return count()
+
+
+def _merge(feeds: DataFrame, key: list[str], newest: Sequence[str]) -> DataFrame:
+    """No key has more than two rows, so the one shuffle and sort that lay out the files also pick the winners."""
+    winners = keep_latest(feeds.repartitionByRange(*key), key, [*newest, GENERATION])
+    return winners.drop(GENERATION).sortWithinPartitions(key)

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.periods import run_time
-from candlemill.jobs.layers import upsert_bars
 from candlemill.lake import silver_table
 from candlemill.operators.gold import affected_metrics
 from candlemill.operators.messages import decode_prices
@@ -30,7 +29,7 @@ def maintain_silver(messages: DataFrame, consumer: Consumer) -> DataFrame:
 
     def upsert(batch: DataFrame, _: str) -> None:
         with cached(silver_rows(decode_prices(batch), run_time())) as candidates:
-            upsert_bars(silver, candidates)
+            silver.upsert(candidates, newest=ARRIVAL)
 
     consumer.each_batch(messages, upsert)
     return silver.read()
@@ -44,9 +43,9 @@ def maintain_gold(messages: DataFrame, consumer: Consumer) -> DataFrame:
 
     def upsert(batch: DataFrame, _: str) -> None:
         with cached(silver_rows(decode_prices(batch), run_time())) as candidates:
-            _, bars = upsert_bars(silver, candidates)
+            bars = silver.upsert(candidates, newest=ARRIVAL).after
             with cached(affected_metrics(bars, candidates)) as months:
-                gold.upsert(months, MONTH_KEY)
+                gold.upsert(months)
 
     consumer.each_batch(messages, upsert)
     return gold.read()

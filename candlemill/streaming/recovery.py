@@ -54,7 +54,7 @@ def track_recoveries(
         horizon = F.timestamp_micros(F.lit(last + reach))
         with cached(_about_rejected_bars(log.read().where(F.col("time").between(since, horizon)), arrived)) as relevant:
             with cached(match_recoveries(relevant, within).where(F.col("rejected_at") <= until)) as matched:
-                recoveries.upsert(matched, ["msg_offset"])
+                recoveries.upsert(matched)
 
     consumer.each_batch(events, match)
     return recoveries.read()

@@ -71,19 +71,20 @@ def test_rounding_at_and_beside_ties(spark, places):
     near = [math.nextafter(tie, direction) for tie in ties for direction in (0, INF)]
     values = [sign * value for value in [0.0, 1.005, 5e-324, 98765432109.8765, *ties, *near] for sign in (1, -1)]
     cases = {value: shortest_form_units(value, places) for value in values}
-    assert_maps(spark, lambda value: to_units(value, places), "double", cases)
+    assert_maps(spark, lambda _: F.expr(to_units("value", places)), "double", cases)
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)
 @given(strategies.lists(strategies.floats(-2e11, 2e11), min_size=50))
 def test_rounding_any_price(spark, values):
-    assert_maps(spark, round_cents, "double", {value: shortest_form_units(value, 2) / 100 for value in values})
+    cases = {value: shortest_form_units(value, 2) / 100 for value in values}
+    assert_maps(spark, lambda _: F.expr(round_cents("value")), "double", cases)
 
 
 def test_means_are_exact_beyond_64_bits(spark):
     groups = {"up": [1, 2], "down": [-1, -2], "third": [0, 0, 1], "huge": [2**63 - 1, 2**63 - 2]}
     rows = frame(spark, "name string, value long", [(name, value) for name in groups for value in groups[name]])
-    means = rows.groupBy("name").agg(rounded_quotient(exact_sum(F.col("value")), F.count("*")))
+    means = rows.groupBy("name").agg(F.expr(rounded_quotient(exact_sum("value"), "count(*)")))
     assert dict(means.collect()) == {"up": 2, "down": -2, "third": 0, "huge": 2**63 - 1}
 
 

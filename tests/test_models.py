@@ -16,6 +16,7 @@ from candlemill.models.garch import garch_volatility
 from candlemill.models.regimes import market_regimes
 from candlemill.models.segments import FEATURES, segment_symbols
 from candlemill.operators.gold import gold_rows
+from candlemill.operators.silver import with_daily_changes
 from candlemill.plans import inputs
 from candlemill.schemas import SILVER, VALUES
 from tests.awkward_tables import write_awkward_tables
@@ -119,7 +120,7 @@ def test_range_forecast_beats_yesterday(bars, table):
 
 
 def test_volume_forecast_keeps_up_with_last_month(bars):
-    volumes = {row[:2]: row.avg_volume for row in gold_rows(bars).collect()}
+    volumes = {row[:2]: row.avg_volume for row in gold_rows(with_daily_changes(bars)).collect()}
     cases = [(*key, volume, volumes.get((key[0], str(pd.Period(key[1]) - 1)))) for key, volume in volumes.items()]
     forecast = forecasts.next_month_volume(bars, CUTOFF)
     rows = forecast.rows.toPandas()

@@ -55,7 +55,7 @@ def test_an_upsert_rewrites_only_its_own_months(spark, tmp_path):
     table = MonthlyTable(spark, str(tmp_path), ROWS, ["key"], "month", F.col("period"))
     table.replace(frame(spark, ROWS, [("a", "2024-01", 1), ("b", "2024-02", 2), ("c", "2024-02", 3)]))
     january = table.snapshots.paths(["2024-01"])
-    table.upsert(frame(spark, ROWS, [("b", "2024-02", 20), ("d", "2024-03", 4)]), ["key"])
+    table.upsert(frame(spark, ROWS, [("b", "2024-02", 20), ("d", "2024-03", 4)]))
 
     assert_same_rows(table.read().select("key", "value"), [("a", 1), ("b", 20), ("c", 3), ("d", 4)])
     assert table.snapshots.paths(["2024-01"]) == january
@@ -87,7 +87,8 @@ def test_csv_keeps_every_cell(spark, tmp_path):
     cells = [" a ", " ", None, "a,b", 'q"q', "\\", "#x", "two\nlines", "two\r\nlines", "NA", "null", "007", "\uff21"]
     rows = [(cell, str(number), cell) for number, cell in enumerate(cells)]
     assert write_csv(frame(spark, "a string, `b.c` string, d string", rows), str(tmp_path / "csv")) == len(rows)
-    assert_same_rows(read_csv(spark, str(tmp_path / "csv"), multiline=True).drop(FILE_ORDER), rows)
+    read_back = read_csv(spark, str(tmp_path / "csv"), multiline=True)
+    assert_same_rows(read_back.drop(FILE_ORDER), [(*row, None) for row in rows])
 
 
 def test_file_order_holds_across_splits_and_files(spark, tmp_path):
