@@ -21,14 +21,39 @@ def missing_days(bars: DataFrame) -> DataFrame:
     return gaps.select("symbol", "gap_start", "gap_end", (following - number - 1).alias("missing_days"))
 
 
+def days_owed(bars: DataFrame) -> DataFrame:
+    """Per symbol, the market days without a bar from its first bar to the end of the calendar.
+
+    `missing_days` counts them. `since` is the earliest, and `days_back` its place from the end, counted from 1.
+    """
+    calendar = market_days(bars)
+    number, first_missing = F.col("day_number"), F.col("first_missing")
+    after_the_end = calendar.agg(F.max(number) + 1).scalar()
+    symbols = (
+        _numbered(bars, calendar)
+        .groupBy("symbol")
+        .agg(
+            (F.min(number) + F.count("*")).alias("reach"),
+            F.min(F.when(~F.col("next_number").eqNullSafe(number + 1), number + 1)).alias("first_missing"),
+        )
+    )
+    return _with_date(symbols, calendar, first_missing, "since").select(
+        "symbol",
+        (after_the_end - F.col("reach")).cast("int").alias("missing_days"),
+        "since",
+        (after_the_end - first_missing).alias("days_back"),
+    )
+
+
 def fill_closes(bars: DataFrame) -> DataFrame:
     """Every market day from a symbol's first bar to its last. A missing day has the last close and no volume."""
     calendar = market_days(bars)
     number, filled = F.col("day_number"), F.col("covered") > F.col("day_number")
     covered = F.sequence(number, F.coalesce(F.col("next_number") - 1, number))
     days = _numbered(bars, calendar).withColumnRenamed("date", "source_date").withColumn("covered", F.explode(covered))
+    volume = F.when(filled, 0).otherwise(F.col("volume"))
     return _with_date(days, calendar, F.col("covered"), "date").select(
-        "symbol", "date", "close", F.when(filled, 0).otherwise(F.col("volume")).alias("volume"), "source_date", filled.alias("filled")
+        "symbol", "date", "close", volume.alias("volume"), "source_date", filled.alias("filled")
     )
 
 
@@ -42,4 +67,4 @@ def _numbered(bars: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def _with_date(rows: DataFrame, calendar: DataFrame, number: Column, name: str) -> DataFrame:
     dates = calendar.select(F.col("day_number").alias("wanted"), F.col("date").alias(name))
-    return rows.withColumn("wanted", number).join(F.broadcast(dates), "wanted").drop("wanted")
+    return rows.withColumn("wanted", number).join(F.broadcast(dates), "wanted", "left").drop("wanted")

@@ -17,7 +17,9 @@ _BILLIONTHS = 1e9
 _ILL_CONDITIONED = 1e-4
 
 
-def closest_peers(bars: DataFrame, count: int = 5, min_days: int = MIN_DAYS, block_symbols: int | None = None) -> DataFrame:
+def closest_peers(
+    bars: DataFrame, count: int = 5, min_days: int = MIN_DAYS, block_symbols: int | None = None
+) -> DataFrame:
     """For every symbol, the `count` others whose returns correlate most with its own. Ties go to the lesser name."""
 
     def best_peers(left: Panel, right: Panel) -> pa.RecordBatch:
@@ -34,7 +36,9 @@ def closest_peers(bars: DataFrame, count: int = 5, min_days: int = MIN_DAYS, blo
     return ranked.select("symbol", "position", "peer", "correlation", "shared_days")
 
 
-def clusters(bars: DataFrame, threshold: float = 0.7, min_days: int = MIN_DAYS, block_symbols: int | None = None) -> DataFrame:
+def clusters(
+    bars: DataFrame, threshold: float = 0.7, min_days: int = MIN_DAYS, block_symbols: int | None = None
+) -> DataFrame:
     """Group all symbols by chains of correlations of at least `threshold`, naming each group by its least symbol.
 
     A tight cluster has a quadratic number of links, so links never leave the task that finds them. It
@@ -51,7 +55,8 @@ def clusters(bars: DataFrame, threshold: float = 0.7, min_days: int = MIN_DAYS,
         by_name = pc.sort_indices(symbols).to_numpy()
         place = np.argsort(by_name)
         leaders = by_name[_least_reachable(len(symbols), place[first], place[second])[place]]
-        return pa.record_batch({"symbol": symbols, "leader": symbols.take(leaders), "links": links}).filter(pa.array(links > 0))
+        rows = pa.record_batch({"symbol": symbols, "leader": symbols.take(leaders), "links": links})
+        return rows.filter(pa.array(links > 0))
 
     vectors = ReturnVectors.of(bars, min_days, block_symbols)
     found = materialize(vectors.compare_all(local_clusters, "symbol string, leader string, links long"))
@@ -88,7 +93,9 @@ def _billionths(correlation: np.ndarray) -> np.ndarray:
     return np.rint(correlation * _BILLIONTHS)
 
 
-def _best_of_each_row(own: Panel, peers: Panel, correlation: np.ndarray, shared: np.ndarray, count: int) -> pa.RecordBatch:
+def _best_of_each_row(
+    own: Panel, peers: Panel, correlation: np.ndarray, shared: np.ndarray, count: int
+) -> pa.RecordBatch:
     width = len(peers.symbols)
     keep = min(count, width)
     # Peers are sorted by name, so the column breaks ties. NaN sorts last.

@@ -93,8 +93,11 @@ def monthly_quantiles(bars: DataFrame, percents: Sequence[int] = (5, 25, 50, 75,
         F.count("*").alias("bars"),
         *[percentile_estimates(value, percents, _QUANTILE_RANK_ERROR).alias(name) for name, value in measures.items()],
     )
-    estimates = months.unpivot(["start", "bars"], list(measures), "measure", "estimates").select("*", F.inline("estimates"))
-    return estimates.select(month_key(F.col("start")).alias("month"), "measure", "percent", "bars", "estimate")
+    return (
+        months.unpivot(["start", "bars"], list(measures), "measure", "estimates")
+        .select("*", F.inline("estimates"))
+        .select(month_key(F.col("start")).alias("month"), "measure", "percent", "bars", "estimate")
+    )
 
 
 def _momentum_members(bars: DataFrame) -> DataFrame:

@@ -53,13 +53,15 @@ def period_changes(gold: DataFrame) -> DataFrame:
         for measure in ("close", "volume")
         for name, months in (("mom", 1), ("yoy", 12))
     ]
-    return gold.withColumn("month_number", month_number(F.col("month").cast("date"))).select(*MONTH_KEY, "avg_close", *changes)
+    numbered = gold.withColumn("month_number", month_number(F.col("month").cast("date")))
+    return numbered.select(*MONTH_KEY, "avg_close", *changes)
 
 
 def top_movers(gold: DataFrame, count: int = 10) -> DataFrame:
     """Each month's best and worst symbols by net change over mean close. Tasks shuffle only their own leaders."""
     change = F.col("relative_change")
-    extreme_first = Window.partitionBy("month", "side").orderBy(F.when(F.col("side") == "best", -change).otherwise(change), "symbol")
+    mildness = F.when(F.col("side") == "best", -change).otherwise(change)
+    extreme_first = Window.partitionBy("month", "side").orderBy(mildness, "symbol")
     return (
         gold.where(F.col("avg_close") > 0)
         .withColumn("relative_change", F.col("net_price_change") / F.col("avg_close"))

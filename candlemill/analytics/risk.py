@@ -62,7 +62,8 @@ def value_at_risk(bars: DataFrame, min_days: int = 40) -> DataFrame:
         .agg(F.count("*").alias("days"), F.sort_array(F.collect_list("daily_return")).alias("returns"))
         .where(days >= min_days)
         .withColumn("tail", F.slice("returns", 1, F.ceil(days / 20).cast("int")))
-        .select("symbol", "year", days, (0 - threshold).alias("var_95"), (0 - F.least(tail_mean, threshold)).alias("shortfall_95"))
+        .withColumns({"var_95": 0 - threshold, "shortfall_95": 0 - F.least(tail_mean, threshold)})
+        .drop("returns", "tail")
     )
 
 

@@ -44,9 +44,8 @@ def similar_pairs(
         similarity = left.unit_vectors @ right.unit_vectors.T
         close = similarity >= threshold
         first, second = np.nonzero(np.triu(close, 1) if left is right else close)
-        pairs = pa.record_batch(
-            {"first": left.symbols.take(first), "second": right.symbols.take(second), "similarity": similarity[first, second]}
-        )
+        names = {"first": left.symbols.take(first), "second": right.symbols.take(second)}
+        pairs = pa.record_batch({**names, "similarity": similarity[first, second]})
         return pairs.filter(pa.array(~_met_in_earlier_table(left, first, right, second))) if bits else pairs
 
     schema = "first string, second string, similarity double"
@@ -88,12 +87,11 @@ def _hash_buckets(vectors: ReturnVectors, bits: int, tables: int) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             calendar = calendar_of(batch)
-            # A hyperplane's component for a day is seeded by that day, so all tasks agree on it.
-            planes = np.array([np.random.default_rng([_SEED, int(day) % 2**32]).standard_normal(tables * bits) for day in calendar])
+            planes = _hyperplanes(calendar, tables * bits)
             sides = (Panel.of(batch, calendar).unit_vectors @ planes > 0).reshape(-1, tables, bits)
             yield batch.append_column("buckets", pa.array(list(sides @ 2 ** np.arange(bits)), pa.list_(pa.int32())))
 
-    signed = materialize(vectors.rows.mapInArrow(sign, "symbol string, days array<int>, returns array<double>, buckets array<int>"))
+    signed = materialize(vectors.rows.mapInArrow(sign, f"{vectors.rows.schema.toDDL()}, buckets array<int>"))
     copies = signed.select("*", F.posexplode("buckets").alias("table", "bucket"))
     sizes = copies.groupBy("table", "bucket").agg(F.ceil(F.count("*") / vectors.block_symbols).alias("blocks"))
     # Stored, so that Spark knows its size and broadcasts it only if it is small.
@@ -101,8 +99,16 @@ def _hash_buckets(vectors: ReturnVectors, bits: int, tables: int) -> DataFrame:
     return copies.join(crowded, ["table", "bucket"], "left").fillna({"blocks": 1})
 
 
+def _hyperplanes(calendar: np.ndarray, count: int) -> np.ndarray:
+    """One column per hyperplane. A day's components are seeded by that day, so all tasks agree on them."""
+    return np.array([np.random.default_rng([_SEED, int(day) % 2**32]).standard_normal(count) for day in calendar])
+
+
 def _met_in_earlier_table(left: Panel, first: np.ndarray, right: Panel, second: np.ndarray) -> np.ndarray:
     """Only the first table in which a pair shares a bucket reports it, so no duplicates are shuffled."""
     table = left.rows["table"][0].as_py()
-    earlier = [panel.rows["buckets"].flatten().to_numpy().reshape(len(panel.symbols), -1)[:, :table] for panel in (left, right)]
-    return (earlier[0][first] == earlier[1][second]).any(axis=1)
+
+    def earlier_buckets(panel: Panel) -> np.ndarray:
+        return panel.rows["buckets"].flatten().to_numpy().reshape(len(panel.symbols), -1)[:, :table]
+
+    return (earlier_buckets(left)[first] == earlier_buckets(right)[second]).any(axis=1)

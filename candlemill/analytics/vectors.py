@@ -57,7 +57,8 @@ class ReturnVectors:
 
     def compare_all(self, compare: "Comparison", schema: str) -> DataFrame:
         """What `compare` finds among all symbols."""
-        return compare_in_blocks(self.rows, [], F.lit(max(1, math.ceil(self.symbols / self.block_symbols))), compare, schema)
+        blocks = max(1, math.ceil(self.symbols / self.block_symbols))
+        return compare_in_blocks(self.rows, [], F.lit(blocks), compare, schema)
 
 
 @dataclass(frozen=True)
@@ -96,7 +97,9 @@ def calendar_of(rows: pa.RecordBatch) -> np.ndarray:
     return np.sort(pc.unique(rows["days"].flatten()).to_numpy())
 
 
-def compare_in_blocks(vectors: DataFrame, group: Sequence[str], blocks: Column, compare: Comparison, schema: str) -> DataFrame:
+def compare_in_blocks(
+    vectors: DataFrame, group: Sequence[str], blocks: Column, compare: Comparison, schema: str
+) -> DataFrame:
     """Cut each group into `blocks` blocks and call `compare` so that any two of its symbols meet exactly once.
 
     A panel is sorted by symbol. Symbols of the same panel meet in a call that gets it as both arguments.

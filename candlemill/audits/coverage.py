@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlemill.analytics.calendar import days_owed
 from candlemill.functions.periods import month_key
 from candlemill.functions.text import parse_number, whole_volume
 from candlemill.operators.groups import OrderedGroups
@@ -14,6 +15,9 @@ from candlemill.sources.scratch import materialize
 
 STALE_AFTER_DAYS = 5
 
+# The market days that the provider's short answer covers.
+RECENT_DAYS = 100
+
 
 def fetch_health(watchlist: DataFrame, payloads: DataFrame) -> DataFrame:
     """For every listed or fetched symbol: its attempts, its failures, and how many followed its last success."""
@@ -33,23 +37,59 @@ def fetch_health(watchlist: DataFrame, payloads: DataFrame) -> DataFrame:
         )
     )
     listed = watchlist.select("symbol").distinct().withColumn("listed", F.lit(True))
-    return listed.join(per_symbol, "symbol", "full").fillna({"listed": False, "attempts": 0, "failures": 0, "failures_since": 0})
+    absent = {"listed": False, "attempts": 0, "failures": 0, "failures_since": 0}
+    return listed.join(per_symbol, "symbol", "full").fillna(absent)
 
 
 def freshness(watchlist: DataFrame, bars: DataFrame, stale_after: int = STALE_AFTER_DAYS) -> DataFrame:
     """Each watched symbol's newest bar, measured against the newest bar of the whole market rather than the clock."""
-    newest = materialize(bars.groupBy("symbol").agg(F.max("date").alias("last_date"), F.max_by("close", "date").alias("last_close")))
-    behind = F.datediff(newest.agg(F.max("last_date")).scalar(), "last_date")
-    status = F.when(F.col("last_date").isNull(), "absent").when(F.col("days_behind") > stale_after, "stale").otherwise("fresh")
-    watched = watchlist.select("symbol").distinct().join(newest, "symbol", "left")
-    return watched.withColumn("days_behind", behind).withColumn("status", status)
+    last_bar = F.max("date").alias("last_date"), F.max_by("close", "date").alias("last_close")
+    newest = materialize(bars.groupBy("symbol").agg(*last_bar))
+    behind = F.col("days_behind")
+    return (
+        watchlist.select("symbol")
+        .distinct()
+        .join(newest, "symbol", "left")
+        .withColumn("days_behind", F.datediff(newest.agg(F.max("last_date")).scalar(), "last_date"))
+        .withColumn("status", F.when(behind.isNull(), "absent").when(behind > stale_after, "stale").otherwise("fresh"))
+    )
+
+
+def refetch_plan(watchlist: DataFrame, bars: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:
+    """What to ask the provider for: each watched symbol that lacks a market day after its first bar, or has no bar.
+
+    `since` is its earliest missing day. `extent` is `recent` if the short answer reaches back that far, else `full`.
+    """
+    owed = days_owed(bars)
+    extent = F.when(F.col("days_back") <= recent_days, "recent").otherwise("full")
+    watched = watchlist.select("symbol").distinct().join(owed, "symbol", "left")
+    incomplete = watched.where("missing_days IS NULL OR missing_days > 0")
+    return incomplete.select("symbol", "since", "missing_days", extent.alias("extent"))
+
+
+def spelling_variants(bars: DataFrame) -> DataFrame:
+    """The symbols that differ from a more frequent one only in case or surrounding spaces, and so split its history."""
+    plain = F.upper(F.trim("symbol")).alias("plain")
+    span = F.count("*").alias("bars"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
+    spellings = materialize(bars.groupBy("symbol").agg(*span).select("*", plain))
+    most_frequent = F.min_by(F.struct("symbol", "bars"), F.struct(-F.col("bars"), "symbol"))
+    usual = spellings.groupBy("plain").agg(most_frequent.alias("usual")).select("plain", "usual.*")
+    return (
+        spellings.join(usual.toDF("plain", "usual_symbol", "usual_bars"), "plain")
+        .where("symbol != usual_symbol")
+        .select("symbol", "bars", "first_date", "last_date", "usual_symbol", "usual_bars")
+    )
 
 
 def reconcile_history(history: DataFrame, bars: DataFrame, order: str = "line_no") -> DataFrame:
-    """Per symbol and month, count the days on which the history's last row and the clean bar agree, differ or stand alone."""
+    """Per symbol and month, count the days on which history and clean bars agree, differ or stand alone.
+
+    Of several history rows for one day, the last in `order` counts.
+    """
     rows = keep_latest(parse_trade_date(history.where(F.col("symbol") != "")), BAR_KEY, [order])
     numbers = rows.withColumns({name: parse_number(F.col(name)) for name in VALUES})
-    recorded = numbers.select(*BAR_KEY, F.struct(*PRICES, whole_volume(F.col("volume")).alias("volume")).alias("recorded"))
+    figures = F.struct(*PRICES, whole_volume(F.col("volume")).alias("volume"))
+    recorded = numbers.select(*BAR_KEY, figures.alias("recorded"))
     days = recorded.join(bars.select(*BAR_KEY, F.struct(*VALUES).alias("clean")), BAR_KEY, "full")
     return days.groupBy("symbol", month_key(F.col("date")).alias("month")).agg(
         F.count_if(F.col("recorded") == F.col("clean")).alias("matched"),

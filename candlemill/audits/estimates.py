@@ -42,8 +42,8 @@ def publish_latency(bronze: DataFrame, percents: Sequence[int] = (50, 95, 99)) -
         .groupBy("month", "msg_partition")
         .agg(F.count("delay").alias("row_count"), estimates.alias("estimates"))
         .where(F.col("row_count") > 0)
-        .select("*", F.inline("estimates"))
-        .select(month_key(F.col("month")).alias("landing_month"), "msg_partition", "percent", "row_count", F.col("estimate").alias("delay_us"))
+        .select("*", F.inline("estimates").alias("percent", "delay_us"))
+        .select(month_key(F.col("month")).alias("landing_month"), "msg_partition", "percent", "row_count", "delay_us")
     )
 
 
@@ -52,7 +52,8 @@ def heavy_symbols(bronze: DataFrame, one_in: int = 100) -> DataFrame:
 
     A flooding symbol shrinks to one count per task before the shuffle, so exact counts cost no more than a sketch.
     """
-    counts = bronze.where(F.col("symbol").isNotNull()).groupBy(_landing_month(), "symbol").agg(F.count("*").alias("estimated_rows"))
+    named = bronze.where(F.col("symbol").isNotNull())
+    counts = named.groupBy(_landing_month(), "symbol").agg(F.count("*").alias("estimated_rows"))
     # One row per calendar month.
     months = F.broadcast(counts.groupBy("month").agg(F.sum("estimated_rows").alias("month_rows")))
     heavy = counts.join(months, "month").where(F.col("estimated_rows") * one_in >= F.col("month_rows"))

@@ -1,4 +1,4 @@
-"""Checks on the price topic: lost offsets, stray partitions and a drifting message format."""
+"""Checks on the price topic: its backlog, lost offsets, stray partitions and a drifting message format."""
 
 from functools import reduce
 
@@ -7,12 +7,32 @@ from pyspark.sql import functions as F
 
 from candlemill.functions.json_text import member_types, utf8_text
 from candlemill.operators.groups import OrderedGroups
-from candlemill.schemas import ARRIVAL, PRICE_FIELDS
+from candlemill.operators.messages import decode_prices, decode_prices_leniently
+from candlemill.operators.silver import invalidity, valid_bars
+from candlemill.schemas import ARRIVAL, BAR_KEY, POSITION, PRICE_FIELDS, VALUES
+from candlemill.sources.scratch import materialize
 
 # Offsets that agree above these bits are searched together, from small blocks to large ones.
 _BLOCK_BITS = (16, 36)
 
 
+def landing_backlog(messages: DataFrame, bronze: DataFrame) -> DataFrame:
+    """For each partition with messages: the last offset that bronze holds, and what waits behind it."""
+    # Stored, so that Spark knows its size and broadcasts it instead of shuffling the topic by partition.
+    landed = materialize(bronze.groupBy("msg_partition").agg(F.max("msg_offset").alias("landed_offset")))
+    waits = F.expr("landed_offset IS NULL OR msg_offset > landed_offset")
+    return (
+        messages.join(landed, "msg_partition", "left")
+        .groupBy("msg_partition", "landed_offset")
+        .agg(
+            F.max("msg_offset").alias("newest_offset"),
+            F.count_if(waits).alias("waiting"),
+            F.coalesce(F.sum(F.when(waits, F.length("msg_value"))), F.lit(0)).alias("waiting_bytes"),
+            F.min(F.when(waits, F.col("kafka_timestamp"))).alias("waiting_since"),
+        )
+    )
+
+
 def offset_gaps(bronze: DataFrame) -> DataFrame:
     """Every range of offsets that is missing between two landed messages of a partition.
 
@@ -26,7 +46,8 @@ def offset_gaps(bronze: DataFrame) -> DataFrame:
     for block in [*[F.shiftright(above, bits) for bits in _BLOCK_BITS], F.lit(0)]:
         spans = spans.withColumn("block", block)
         in_block = Window.partitionBy("msg_partition", "block").orderBy(above)
-        gaps.append(spans.select("msg_partition", F.lag("last").over(in_block).alias("below"), "first").where(below < above - 1))
+        neighbors = spans.select("msg_partition", F.lag("last").over(in_block).alias("below"), "first")
+        gaps.append(neighbors.where(below < above - 1))
         spans = spans.groupBy("msg_partition", "block").agg(F.min("first").alias("first"), F.max("last").alias("last"))
     return reduce(DataFrame.union, gaps).select(
         "msg_partition",
@@ -68,3 +89,9 @@ def schema_drift(messages: DataFrame) -> DataFrame:
         )
         .withColumn("declared", F.col("member").isin(PRICE_FIELDS.names))
     )
+
+
+def salvageable_bars(messages: DataFrame) -> DataFrame:
+    """The sound bars that are lost only to the form of their message, such as a quoted number or a capital letter."""
+    dropped = decode_prices(messages).where(invalidity().isNotNull()).select(*POSITION, "msg_value")
+    return valid_bars(decode_prices_leniently(dropped)).select(*POSITION, *BAR_KEY, *VALUES)

@@ -5,6 +5,7 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,30 +14,49 @@ from candlemill.jobs import bronze, fetch, layers, loads, publish
 from candlemill.lake import Lake
 from candlemill.plans.catalog import named_queries
 from candlemill.session import build_session
+from candlemill.sources.csv import read_csv
 from candlemill.sources.database import Database, ServingTable
+from candlemill.sources.frames import stream_parquet
+from candlemill.sources.provider import QuoteProvider
 from candlemill.streaming import live_tables, monitors, publishing, recovery, traffic
 from candlemill.streaming.consumer import Consumer
 
+# Secrets come from the environment, where a listing of processes doesn't show them.
 PASSWORD_VARIABLE = "CANDLEMILL_DB_PASSWORD"
+QUOTE_URL_VARIABLE = "CANDLEMILL_QUOTE_URL"
 
+
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("expected KEY=VALUE")
+    return key, value
+
+
+_SETTINGS = {"action": "append", "default": [], "type": _setting, "metavar": "KEY=VALUE"}
 _OPTIONS = {
     "--lake": {"required": True, "help": "root folder of the lake"},
     "--kafka": {"help": "Kafka bootstrap servers; without them the topics are folders in the lake"},
+    "--kafka-option": {**_SETTINGS, "help": "option of Spark's Kafka connector"},
     "--bronze-archive": {"action": "append", "default": [], "help": "Parquet path with earlier bronze rows"},
-    "--payloads": {"required": True, "help": "Parquet table of quote documents"},
+    "--watchlist": {"required": True, "help": "Parquet table or .csv file with a symbol column"},
+    "--per-minute": {"type": float, "default": QuoteProvider.requests_per_minute, "help": "requests allowed"},
+    "--connections": {"type": int, "default": QuoteProvider.connections, "help": "tasks that ask at the same time"},
+    "--payloads": {"help": "Parquet table of quote documents, instead of those that the lake has fetched"},
     "--messages": {"required": True, "help": "Parquet table of new price messages"},
     "--files": {"required": True, "help": "Parquet table of whole CSV files"},
     "--csv": {"required": True, "help": "CSV file or folder with a header"},
     "--multiline": {"action": "store_true", "help": "quoted cells may hold line breaks"},
     "--jdbc-url": {"required": True, "help": "address of the reporting database"},
+    "--jdbc-option": {**_SETTINGS, "help": "connection property or option of Spark's JDBC source"},
     "--user": {"help": f"database login; the password is read from {PASSWORD_VARIABLE}"},
     "--table": {"default": schemas.SERVING_TABLE, "help": "name of the reporting table"},
     "--interval": {"help": "keep following at this interval, such as '1 minute', instead of stopping"},
     "--tables": {"required": True, "help": "folder of input tables"},
     "--out": {"help": "new Parquet folder for the result, which is otherwise shown"},
 }
-_LAKE = ("--lake", "--kafka", "--bronze-archive")
-_DATABASE = ("--jdbc-url", "--user", "--table")
+_LAKE = ("--lake", "--kafka", "--kafka-option", "--bronze-archive")
+_DATABASE = ("--jdbc-url", "--jdbc-option", "--user", "--table")
 
 _STREAMS: dict[str, Callable[[Lake, Consumer], DataFrame]] = {
     "prices": lambda lake, consumer: monitors.monitor_prices(lake.prices.stream(), consumer),
@@ -60,18 +80,31 @@ class _Run:
         self.spark = spark
         self.args = args
 
-    @property
+    @cached_property
     def lake(self) -> Lake:
-        return Lake(self.spark, self.args.lake, self.args.kafka, self.args.bronze_archive)
+        return Lake(self.spark, self.args.lake, self.args.kafka, dict(self.args.kafka_option), self.args.bronze_archive)
 
     @property
     def table(self) -> ServingTable:
         login = {"user": self.args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
-        database = Database(self.args.jdbc_url, {key: value for key, value in login.items() if value})
-        return ServingTable(self.spark, database, self.args.table)
+        properties = dict(self.args.jdbc_option) | {key: value for key, value in login.items() if value}
+        return ServingTable(self.spark, Database(self.args.jdbc_url, properties), self.args.table)
+
+    @property
+    def provider(self) -> QuoteProvider:
+        if QUOTE_URL_VARIABLE not in os.environ:
+            raise SystemExit(f"set {QUOTE_URL_VARIABLE} to the quote provider's address")
+        return QuoteProvider(os.environ[QUOTE_URL_VARIABLE], self.args.per_minute, self.args.connections)
+
+    @property
+    def watchlist(self) -> DataFrame:
+        path = self.args.watchlist
+        return read_csv(self.spark, path) if path.endswith(".csv") else self.spark.read.parquet(path)
 
     @property
     def payloads(self) -> DataFrame:
+        if not self.args.payloads:
+            return self.lake.payloads.read()
         return self.spark.read.schema(schemas.QUOTE_PAYLOADS).parquet(self.args.payloads)
 
     @property
@@ -107,6 +140,12 @@ def daily_load(run: _Run) -> dict[str, int]:
     return loads.daily_load(run.lake, run.table)
 
 
+@_command(*_LAKE, "--watchlist", "--per-minute", "--connections")
+def fetch_quotes(run: _Run) -> int:
+    """Ask the provider at CANDLEMILL_QUOTE_URL for each watched symbol, and keep its answers in the lake."""
+    return fetch.fetch_quotes(run.lake, run.provider, run.watchlist).count()
+
+
 @_command(*_LAKE, "--csv", "--multiline")
 def import_history(run: _Run) -> int:
     """Make an existing CSV file the lake's history."""
@@ -125,6 +164,12 @@ def publish_history(run: _Run) -> publish.PublishReport:
     return publish.publish_history(run.lake)
 
 
+@_command(*_LAKE)
+def publish_missing(run: _Run) -> publish.PublishReport:
+    """Publish only the history rows for which silver has no bar."""
+    return publish.publish_missing(run.lake)
+
+
 @_command(*_LAKE, "--csv", "--multiline")
 def publish_csv(run: _Run) -> publish.PublishReport:
     """Validate any CSV file and send its rows to the price or the dead-letter topic."""
@@ -134,7 +179,7 @@ def publish_csv(run: _Run) -> publish.PublishReport:
 @_command(*_LAKE, "--files", "--interval")
 def publish_files(run: _Run) -> None:
     """Publish the whole CSV files of a table that haven't been published yet."""
-    files = run.spark.readStream.schema(schemas.CSV_FILES).parquet(run.args.files, recursiveFileLookup=True)
+    files = stream_parquet(run.spark, run.args.files, schemas.CSV_FILES)
     publishing.publish_arriving_files(files, run.lake, run.consumer("publish-files"))
 
 
@@ -180,6 +225,12 @@ def compact(run: _Run) -> DataFrame:
     return bronze.compact_bronze(run.lake)
 
 
+@_command(*_LAKE)
+def expired(run: _Run) -> str:
+    """List the folders of replaced table versions, which can be removed once no job reads them."""
+    return "\n".join(run.lake.expired())
+
+
 @_command("stream", *_LAKE, "--interval", "--out")
 def follow(run: _Run) -> DataFrame:
     """Run a stream over the lake's topics, from where it last stopped."""

@@ -26,6 +26,14 @@ def has_unclosed_quote(line: Column) -> Column:
     return line.contains('"') & ~line.rlike(_CLOSED_LINE)
 
 
+def by_first_name(header: Column, values: Column) -> Column:
+    """A map from each name in `header` to the value in its place: null if there is none, the first if it repeats."""
+    names = F.array_distinct(header)
+    regular = (F.size(names) == F.size(header)) & (F.size(values) == F.size(header))
+    picked = F.transform(names, lambda name: F.get(values, F.array_position(header, name).cast("int") - 1))
+    return F.map_from_arrays(names, F.when(regular, values).otherwise(picked))
+
+
 def _unquote(cell: Column) -> Column:
     inside = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
     return F.when(cell.startswith('"'), F.concat(inside, F.regexp_extract(cell, _QUOTED_CELL, 2))).otherwise(cell)

@@ -10,7 +10,7 @@ from candlemill.schemas import DOUBLE, TEXT, columns
 TEXT_MAP = MapType(TEXT, TEXT)
 
 _STRICT = {"allowSingleQuotes": "false"}
-_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRING_MARK = "s"
 
 # How Spark spells a bare NaN or infinity when it is asked for a member's JSON text.
@@ -34,11 +34,8 @@ def parse_object(text: Column, schema: StructType | MapType) -> Column:
 
 def parse_record(text: Column, schema: StructType) -> Column:
     """The object's declared members. A missing or wrongly typed member is null and leaves the others alone."""
-    doubles = "|".join(field.name for field in schema if field.dataType == DOUBLE)
-    if doubles:
-        # Spark would take a quoted "NaN" or "Infinity" for a double, unlike any other quoted number.
-        quoted = rf'("(?:{doubles})"\s*:\s*)"(?:NaN|[+-]?(?:INF|Infinity))"'
-        text = let(text, lambda raw: F.when(_may_quote_non_finite(raw), F.regexp_replace(raw, quoted, "$1null")).otherwise(raw))
+    if doubles := [field.name for field in schema if field.dataType == DOUBLE]:
+        text = let(text, lambda raw: _without_quoted_non_finite(raw, doubles))
     return parse_object(text, schema)
 
 
@@ -81,15 +78,18 @@ def nested_objects(text: Column) -> Column:
 
 def _mark_strings(text: Column) -> Column:
     """Read as text, a string may look like a number or an object, so every string gets a leading mark beforehand."""
-    return F.regexp_replace(text, _STRING_TOKEN, f'"{_STRING_MARK}$1"')
+    return F.regexp_replace(text, _STRING_TOKEN, f'"{_STRING_MARK}$1')
 
 
 def _marked_members(text: Column) -> Column:
     return parse_object(_mark_strings(text), TEXT_MAP)
 
 
-def _may_quote_non_finite(text: Column) -> Column:
-    return text.contains('NaN"') | text.contains('Infinity"') | text.contains('INF"')
+def _without_quoted_non_finite(text: Column, names: list[str]) -> Column:
+    """Spark would take a quoted "NaN" or "Infinity" for a double, unlike any other quoted number."""
+    quoted = rf'("(?:{"|".join(names)})"\s*:\s*)"(?:NaN|[+-]?(?:INF|Infinity))"'
+    suspect = text.contains('NaN"') | text.contains('Infinity"') | text.contains('INF"')
+    return F.when(suspect, F.regexp_replace(text, quoted, "$1null")).otherwise(text)
 
 
 def _json_type(marked: Column) -> Column:

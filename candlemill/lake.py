@@ -1,6 +1,6 @@
 """Where each stage of the load keeps its data."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candlemill import schemas
 from candlemill.functions.periods import month_key, utc_month
 from candlemill.schemas import ARRIVAL, BAR_KEY, DEAD_LETTER_TOPIC, MONTH_KEY, PRICE_TOPIC
+from candlemill.sources.batches import BatchFolder
 from candlemill.sources.bronze import BronzeLayer
 from candlemill.sources.csv import CsvHistory
 from candlemill.sources.scratch import scratch_folder
@@ -16,10 +17,12 @@ from candlemill.sources.topics import FolderTopic, KafkaTopic, Topic
 
 
 def silver_table(spark: SparkSession, path: str) -> MonthlyTable:
+    """Clean bars by trade month, and within it by symbol and date."""
     return MonthlyTable(spark, path, schemas.SILVER, BAR_KEY, "trade_month", month_key(F.col("date")))
 
 
 def compacted_table(spark: SparkSession, path: str) -> MonthlyTable:
+    """Bronze messages by landing month, and within it in arrival order."""
     return MonthlyTable(spark, path, schemas.LANDED, ARRIVAL, "landing_month", utc_month(F.col("kafka_timestamp")))
 
 
@@ -27,18 +30,25 @@ class Lake:
     """The history, topics and layers under one root folder.
 
     The topics are on Kafka if `kafka_servers` is given, and otherwise folders in the lake.
+    `kafka_options` go to Spark's Kafka connector, for a login for instance.
     `bronze_archives` are Parquet paths with bronze rows from before this lake began.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, kafka_servers: str | None = None, bronze_archives: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        root: str,
+        kafka_servers: str | None = None,
+        kafka_options: Mapping[str, str] | None = None,
+        bronze_archives: Sequence[str] = (),
     ):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.payloads = BatchFolder(spark, self.path("payloads"), schemas.QUOTE_PAYLOADS)
         self.history = CsvHistory(spark, self.path("history"))
         self.fetch_errors = Table(spark, self.path("fetch_errors"), schemas.FETCH_ERRORS)
-        self.prices = self._topic(PRICE_TOPIC, kafka_servers)
-        self.dead_letters = self._topic(DEAD_LETTER_TOPIC, kafka_servers)
+        self.prices = self._topic(PRICE_TOPIC, kafka_servers, kafka_options)
+        self.dead_letters = self._topic(DEAD_LETTER_TOPIC, kafka_servers, kafka_options)
         self.bronze = BronzeLayer(spark, self.path("bronze"), bronze_archives)
         self.compacted_bronze = compacted_table(spark, self.path("compacted_bronze"))
         self.silver = silver_table(spark, self.path("silver"))
@@ -50,10 +60,19 @@ class Lake:
         """An empty lake in the cluster's shared folder that lasts as long as the application."""
         return cls(spark, scratch_folder(spark), bronze_archives=bronze_archives)
 
+    @property
+    def topics(self) -> tuple[Topic, Topic]:
+        return self.prices, self.dead_letters
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _topic(self, name: str, kafka_servers: str | None) -> Topic:
+    def expired(self) -> list[str]:
+        """The folders of replaced table versions, which a retention rule may remove once no job reads them."""
+        tables = [self.history, self.fetch_errors, self.compacted_bronze, self.silver, self.quarantine, self.gold]
+        return [path for table in tables for path in table.snapshots.expired()]
+
+    def _topic(self, name: str, kafka_servers: str | None, kafka_options: Mapping[str, str] | None) -> Topic:
         if kafka_servers:
-            return KafkaTopic(self.spark, kafka_servers, name)
+            return KafkaTopic(self.spark, kafka_servers, name, kafka_options)
         return FolderTopic(self.spark, self.path(f"topics/{name}"), name)

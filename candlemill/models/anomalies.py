@@ -8,8 +8,12 @@ from candlemill.schemas import BAR_KEY, PRICES
 
 ANOMALY_SCORE = 8.0
 
+_QUARTILES = [0.25, 0.5, 0.75]
+
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_QUARTILE_RANGE = 1.349
+
+# Floors that keep a symbol which hardly moves from turning every tick into an anomaly.
 _SMALLEST_PRICE_SPREAD = 0.002
 _SMALLEST_VOLUME_SPREAD = 0.1
 _SMALLEST_PRICE = 1e-9
@@ -29,9 +33,9 @@ def anomaly_scores(bars: DataFrame, limit: float = ANOMALY_SCORE) -> DataFrame:
     - `frozen`: all four prices repeat the day before, which counts for more the rarer it is for the symbol.
     """
     whole = Window.partitionBy("symbol")
-    measures = _measures(bars)
-    normals = {f"{name}_quartiles": F.percentile(name, [0.25, 0.5, 0.75]).over(whole) for name in ("move", "width", "volume_shift")}
-    learned = measures.withColumns(normals | {"frozen_share": F.avg(F.col("frozen").cast("double")).over(whole)})
+    normals = {f"{name}_quartiles": F.percentile(name, _QUARTILES) for name in ("move", "width", "volume_shift")}
+    normals["frozen_share"] = F.avg(F.col("frozen").cast("double"))
+    learned = _measures(bars).withColumns({name: normal.over(whole) for name, normal in normals.items()})
 
     def spread(name: str, smallest: float) -> Column:
         quartiles = F.col(f"{name}_quartiles")
@@ -48,7 +52,10 @@ def anomaly_scores(bars: DataFrame, limit: float = ANOMALY_SCORE) -> DataFrame:
         "volume": F.abs(from_median("volume_shift")) / spread("volume_shift", _SMALLEST_VOLUME_SPREAD),
         "frozen": F.when(F.col("frozen"), -4 * F.log2("frozen_share")),
     }
-    scores = [F.struct(F.greatest(score, F.lit(0.0)).alias("score"), F.lit(name).alias("signal")) for name, score in signals.items()]
+    scores = [
+        F.struct(F.greatest(score, F.lit(0.0)).alias("score"), F.lit(name).alias("signal"))
+        for name, score in signals.items()
+    ]
     strongest = learned.select(*BAR_KEY, F.greatest(*scores).alias("strongest"))
     return strongest.select(*BAR_KEY, "strongest.*").withColumn("is_anomaly", F.col("score") >= limit)
 
@@ -56,11 +63,13 @@ def anomaly_scores(bars: DataFrame, limit: float = ANOMALY_SCORE) -> DataFrame:
 def _measures(bars: DataFrame) -> DataFrame:
     open_, high, low, close = map(F.col, PRICES)
     opened, closed, traded = F.col("opened"), F.col("closed"), F.col("traded")
-    logs = bars.withColumns({"opened": F.ln(F.greatest(open_, F.lit(_SMALLEST_PRICE))), "closed": F.ln(close), "traded": F.ln("volume")})
+    positive_open = F.greatest(open_, F.lit(_SMALLEST_PRICE))
+    logs = bars.withColumns({"opened": F.ln(positive_open), "closed": F.ln(close), "traded": F.ln("volume")})
     # At either end of a series the two nearest bars on the other side stand in for the neighbors.
     before = F.coalesce(previous(closed), F.lead(closed, 2).over(by_date()))
     after = F.coalesce(F.lead(closed).over(by_date()), previous(closed, 2))
     around = by_date().rowsBetween(-5, 5)
+    traded_around = F.try_divide(F.sum(traded).over(around) - traded, F.count("*").over(around) - 1)
     prices = F.struct(*PRICES)
     return logs.select(
         *BAR_KEY,
@@ -69,6 +78,6 @@ def _measures(bars: DataFrame) -> DataFrame:
         F.least(F.abs(opened - previous(closed)), F.abs(opened - closed)).alias("gap"),
         F.sqrt(F.abs(relative_range())).alias("width"),
         (F.greatest(F.greatest(open_, close) - high, low - F.least(open_, close)) / close).alias("overshoot"),
-        (traded - F.try_divide(F.sum(traded).over(around) - traded, F.count("*").over(around) - 1)).alias("volume_shift"),
+        (traded - traded_around).alias("volume_shift"),
         prices.eqNullSafe(previous(prices)).alias("frozen"),
     )

@@ -35,7 +35,8 @@ def fit(returns: np.ndarray) -> dict[str, float]:
         alpha, beta = _best_point(squares, alpha + around, beta + around)
     variances = 1 + alpha * _past_surprises(squares, np.array([beta]))[0]
     likelihood = _log_likelihood(squares, variances[:-1]) - len(returns) * np.log(long_run) / 2
-    return {"alpha": alpha, "beta": beta, "log_likelihood": likelihood, "next_volatility": np.sqrt(long_run * variances[-1])}
+    next_volatility = np.sqrt(long_run * variances[-1])
+    return {"alpha": alpha, "beta": beta, "log_likelihood": likelihood, "next_volatility": next_volatility}
 
 
 def _best_point(squares: np.ndarray, alphas: np.ndarray, betas: np.ndarray) -> tuple[float, float]:

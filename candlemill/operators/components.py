@@ -13,8 +13,8 @@ from candlemill.sources.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """`(node, component, size)` for every node with an edge to another. A component is named by its least node."""
     first, second = map(F.col, edges.columns)
-    downward = edges.where(first != second).select(F.greatest(first, second).alias("high"), F.least(first, second).alias("low"))
-    stars = materialize(downward.distinct())
+    downward = edges.select(F.greatest(first, second).alias("high"), F.least(first, second).alias("low"))
+    stars = materialize(downward.where("high != low").distinct())
     while not _all_stars(stars):
         stars = _small_star(_large_star(stars))
     sizes = materialize(stars.groupBy("low").agg((F.count("*") + 1).alias("size")))
@@ -24,9 +24,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _all_stars(edges: DataFrame) -> bool:
     """True once every node either points to one center or is a center."""
-    ends = F.array(F.struct(F.col("high").alias("node"), F.lit(1).alias("points")), F.struct(F.col("low").alias("node"), F.lit(0).alias("points")))
-    nodes = edges.select(F.inline(ends)).groupBy("node").agg(F.max("points").alias("points"), F.count("*").alias("degree"))
-    return nodes.where((F.col("points") == 1) & (F.col("degree") > 1)).isEmpty()
+    ends = edges.unpivot([], ["high", "low"], "side", "node")
+    nodes = ends.groupBy("node").agg(F.bool_or(F.col("side") == "high").alias("points"), F.count("*").alias("degree"))
+    return nodes.where("points AND degree > 1").isEmpty()
 
 
 def _least_neighbors(edges: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """Whole CSV files held one per row, each with a header of its own."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.binding import once
-from candlemill.functions.csv_text import has_unclosed_quote, split_cells, split_lines
+from candlemill.functions.csv_text import by_first_name, has_unclosed_quote, split_cells, split_lines
+from candlemill.schemas import BAD_LINE
 
 LINE_KEY = ["file_id", "row_no"]
 
@@ -12,10 +13,13 @@ LINE_KEY = ["file_id", "row_no"]
 def data_lines(files: DataFrame) -> DataFrame:
     """One row per non-empty line after the first: `file_id`, `row_no` from 1, the `header` names and the `line`."""
     lines = F.col("lines")
-    split = files.select("file_id", once(split_lines(F.col("content"))).alias("lines")).where(F.size(lines) > 1)
-    with_header = split.withColumn("header", split_cells(lines[0]))
-    numbered = with_header.select("file_id", "header", F.posexplode(F.slice(lines, 2, F.size(lines))).alias("index", "line"))
-    return numbered.select("file_id", (F.col("index") + 1).cast("long").alias("row_no"), "header", "line")
+    return (
+        files.select("file_id", once(split_lines(F.col("content"))).alias("lines"))
+        .where(F.size(lines) > 1)
+        .withColumn("header", split_cells(lines[0]))
+        .select("file_id", "header", F.posexplode(F.slice(lines, 2, F.size(lines))).alias("index", "line"))
+        .select("file_id", (F.col("index") + 1).cast("long").alias("row_no"), "header", "line")
+    )
 
 
 def bind_cells(lines: DataFrame) -> DataFrame:
@@ -26,12 +30,5 @@ def bind_cells(lines: DataFrame) -> DataFrame:
     """
     header, line, values = F.col("header"), F.col("line"), F.col("values")
     malformed = (F.size(values) > F.size(header)) | has_unclosed_quote(line)
-    bound = {"cells": _by_first_name(header, values), "bad_line": F.when(malformed, line)}
+    bound = {"cells": by_first_name(header, values), BAD_LINE: F.when(malformed, line)}
     return lines.withColumn("values", split_cells(line)).withColumns(bound).drop("header", "line", "values")
-
-
-def _by_first_name(header: Column, values: Column) -> Column:
-    names = F.array_distinct(header)
-    regular = (F.size(names) == F.size(header)) & (F.size(values) == F.size(header))
-    picked = F.transform(names, lambda name: F.get(values, F.array_position(header, name).cast("int") - 1))
-    return F.map_from_arrays(names, F.when(regular, values).otherwise(picked))

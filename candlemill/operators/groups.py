@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from candlemill.session import shuffle_partitions
 from candlemill.sources.scratch import materialize
 
 CROWDED_ROWS_SETTING = "spark.candlemill.crowdedGroupRows"
@@ -97,7 +98,9 @@ class OrderedGroups:
             .where(F.col(_CARRIED).isNotNull())
         )
         own = within(Window.partitionBy(*piece).orderBy(*self.order))
-        crowded = self.crowded.join(F.broadcast(carried), piece, "left").withColumn(name, combine(own, F.col(_CARRIED)))
+        # A fixed number of partitions keeps adaptive execution from merging the slices again.
+        apart = self.crowded.repartition(shuffle_partitions(self.crowded.sparkSession), *piece)
+        crowded = apart.join(F.broadcast(carried), piece, "left").withColumn(name, combine(own, F.col(_CARRIED)))
         return replace(self, calm=calm, crowded=crowded.drop(_CARRIED))
 
 

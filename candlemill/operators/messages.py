@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from candlemill.functions.binding import fields_once, once
+from candlemill.functions.binding import fields_once, let, once
+from candlemill.functions.csv_text import by_first_name
 from candlemill.functions.json_text import TEXT_MAP, parse_members, parse_record, utf8_text
 from candlemill.functions.periods import iso_text
-from candlemill.schemas import CSV_SOURCE, PRICE_FIELDS, PRICE_PARTITIONS, TEXT, VALUES, columns
+from candlemill.functions.text import parse_number, whole_volume
+from candlemill.schemas import BAD_LINE, CSV_SOURCE, PRICE_FIELDS, PRICE_PARTITIONS, TEXT, VALUES, columns
 
 _PRICE_TEXTS = [field.name for field in PRICE_FIELDS if field.dataType == TEXT]
 
@@ -28,8 +30,8 @@ def stamp_provenance(valid: DataFrame, now: datetime) -> DataFrame:
 def stamp_rejection(rejected: DataFrame, now: datetime) -> DataFrame:
     """Add `error` and `timestamp` to the cells of rejected rows, and the text of a line that didn't fit."""
     cells = _with_members(F.col("cells"), error=F.col("error"), timestamp=F.lit(iso_text(now)))
-    if "bad_line" in rejected.columns:
-        line = F.col("bad_line")
+    if BAD_LINE in rejected.columns:
+        line = F.col(BAD_LINE)
         cells = F.when(line.isNull(), cells).otherwise(_with_members(cells, bad_line=line))
     return rejected.withColumn("cells", cells)
 
@@ -42,7 +44,7 @@ def encode_prices(valid: DataFrame, now: datetime, headers: Sequence[str] = ())
     extras = F.map_filter("cells", lambda name, _: ~name.isin(PRICE_FIELDS.names))
     texts = F.to_json(F.map_concat(_map_of({name: F.col(name) for name in _PRICE_TEXTS}), extras))
     # `to_json` would put NaN and the infinities in quotes, and a quoted number is no number.
-    numbers = [F.concat(F.lit(f'"{name}":'), F.coalesce(F.col(name).cast("string"), F.lit("null"))) for name in VALUES]
+    numbers = [F.expr(f"""'"{name}":' || coalesce(string({name}), 'null')""") for name in VALUES]
     value = F.concat(F.lit("{"), F.concat_ws(",", *numbers, F.substr(texts, F.lit(2))))
     symbol = F.col("symbol")
     return _envelope(stamp_provenance(valid, now), symbol, value, partition_of(symbol), now, headers)
@@ -62,6 +64,19 @@ def decode_prices(messages: DataFrame, fields: Sequence[str] = tuple(PRICE_FIELD
     return _decode(messages, {name: declared.get(name, TEXT) for name in fields})
 
 
+def decode_prices_leniently(messages: DataFrame) -> DataFrame:
+    """Like `decode_prices`, but names match in any case, numbers may be quoted and a volume may have a fraction."""
+
+    def in_lower_case(members: Column) -> Column:
+        return by_first_name(F.transform(F.map_keys(members), F.lower), F.map_values(members))
+
+    cells = F.col("cells")
+    members = let(parse_members(utf8_text(F.col("msg_value"))), in_lower_case)
+    fields = {name: parse_number(cells[name]) if name in VALUES else cells[name] for name in PRICE_FIELDS.names}
+    fields["volume"] = whole_volume(fields["volume"])
+    return messages.withColumn("cells", once(members)).withColumns(fields).drop("cells")
+
+
 def decode_dead_letters(letters: DataFrame, fields: Sequence[str] = ("symbol", "date", "error")) -> DataFrame:
     """Add the given members of each dead letter as text columns; nulls if the value isn't one JSON object."""
     return _decode(letters, dict.fromkeys(fields, TEXT))

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.binding import once
-from candlemill.functions.text import blank_to_null, is_blank, parse_number, whole_volume
-from candlemill.schemas import PRICE_TOPIC, PRICES, VALUES
+from candlemill.functions.text import blank_to_null, parse_number, whole_volume
+from candlemill.schemas import BAD_LINE, PRICE_TOPIC, PRICES, VALUES
 
 # The columns that a row must have, in the order in which they are checked. The date is not among them.
 REQUIRED = ["symbol", "open", "high", "low", "close", "volume"]
@@ -34,20 +34,16 @@ def validate(rows: DataFrame) -> DataFrame:
         {name: blank_to_null(cells[name]) for name in ("symbol", "date")}
         | {name: parse_number(cells[name]) for name in VALUES}
     ).withColumn("volume", whole_volume(F.col("volume")))
-    rules = [
-        *[(~F.map_contains_key(cells, name), f"missing_field:{name}") for name in REQUIRED],
-        (F.col("bad_line").isNotNull() if "bad_line" in rows.columns else F.lit(False), "bad_line"),
-        (F.col("symbol").isNull(), "bad_symbol"),
-        *[(F.col(name).isNull() & ~is_blank(cells[name]), f"bad_number:{name}") for name in PRICES],
-        (F.col("volume").isNull(), "bad_number:volume"),
-    ]
-    checked = typed.withColumn("error", once(first_broken(rules)))
-    return checked.withColumns({name: F.when(F.col("error").isNull(), F.col(name)) for name in VALUES})
-
-
-def first_broken(rules: list[tuple[Column, str]]) -> Column:
-    """The reason of the first `(is_broken, reason)` that holds, or null."""
-    return F.coalesce(*[F.when(broken, reason) for broken, reason in rules])
+    faults = {
+        **{f"missing_field:{name}": f"NOT map_contains_key(cells, '{name}')" for name in REQUIRED},
+        "bad_line": f"{BAD_LINE} IS NOT NULL" if BAD_LINE in rows.columns else "false",
+        "bad_symbol": "symbol IS NULL",
+        **{f"bad_number:{name}": f"{name} IS NULL AND cells['{name}'] != ''" for name in PRICES},
+        "bad_number:volume": "volume IS NULL",
+    }
+    first_fault = F.coalesce(*[F.when(F.expr(fault), error) for error, fault in faults.items()])
+    checked = typed.withColumn("error", once(first_fault))
+    return checked.withColumns({name: F.expr(f"if(error IS NULL, {name}, NULL)") for name in VALUES})
 
 
 def split_valid(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -59,6 +55,9 @@ def split_valid(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
 def summarize_files(files: DataFrame, checked: DataFrame) -> DataFrame:
     """Total, sent and failed lines for every file, with zeros for one that has no data lines."""
     counts = checked.groupBy("file_id").agg(F.count("*").alias("total"), F.count("error").alias("failed"))
-    summary = files.select("file_id", "file_name").join(counts, "file_id", "left").fillna(0, ["total", "failed"])
-    sent = F.col("total") - F.col("failed")
-    return summary.select("file_id", "file_name", "total", sent.alias("sent"), "failed", F.lit(PRICE_TOPIC).alias("topic"))
+    return (
+        files.join(counts, "file_id", "left")
+        .fillna(0, ["total", "failed"])
+        .withColumns({"sent": F.col("total") - F.col("failed"), "topic": F.lit(PRICE_TOPIC)})
+        .select("file_id", "file_name", "total", "sent", "failed", "topic")
+    )

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.audits import coverage, dead_letters, estimates, landing, topic
-from candlemill.plans.inputs import bars, bronze
+from candlemill.audits import coverage, dead_letters, estimates, landing, suppliers, topic
+from candlemill.plans.inputs import bars, bronze, stored_bars
 from candlemill.sources.tables import read_documents, read_table
 
 
@@ -39,6 +39,11 @@ def dlq_unresolved_bars(spark: SparkSession, folder: str) -> DataFrame:
     return dead_letters.unresolved_bars(read_table(spark, folder, "dead_letters"), bars(spark, folder))
 
 
+def topic_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the landing in bronze is behind each partition of the price topic."""
+    return topic.landing_backlog(read_table(spark, folder, "price_messages"), bronze(spark, folder))
+
+
 def topic_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The ranges of offsets that never reached bronze."""
     return topic.offset_gaps(bronze(spark, folder))
@@ -54,9 +59,25 @@ def message_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     return topic.schema_drift(read_documents(spark, folder, "price_messages"))
 
 
+def salvageable_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The sound bars on the price topic that the fixed schema loses to quoted numbers or capitalised names."""
+    return topic.salvageable_bars(read_documents(spark, folder, "price_messages"))
+
+
+def provider_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """The values that the provider changed from one fetch of a bar to the next."""
+    return suppliers.restated_values(read_documents(spark, folder, "quote_payloads"))
+
+
+def repeated_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files that were handed in more than once."""
+    return suppliers.repeated_files(read_table(spark, folder, "csv_files"))
+
+
 def fetch_health(spark: SparkSession, folder: str) -> DataFrame:
     """How each symbol's fetches have fared."""
-    return coverage.fetch_health(read_table(spark, folder, "watchlist"), read_documents(spark, folder, "quote_payloads"))
+    payloads = read_documents(spark, folder, "quote_payloads")
+    return coverage.fetch_health(read_table(spark, folder, "watchlist"), payloads)
 
 
 def symbol_freshness(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,6 +85,16 @@ def symbol_freshness(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.freshness(read_table(spark, folder, "watchlist"), bars(spark, folder))
 
 
+def refetch_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The watched symbols to request again, from which day, and whether the provider's short answer will do."""
+    return coverage.refetch_plan(read_table(spark, folder, "watchlist"), stored_bars(spark, folder))
+
+
+def symbol_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Symbols that are another one in a different case or with stray spaces."""
+    return coverage.spelling_variants(bars(spark, folder))
+
+
 def history_silver_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV history against silver, to find bars lost or altered on the way."""
     return coverage.reconcile_history(read_table(spark, folder, "history_rows"), bars(spark, folder))

@@ -122,14 +122,14 @@ def topic_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 def dlq_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the history's rows, and read the dead-letter topic back."""
-    fields = [*HISTORY_COLUMNS, "error", "timestamp"]
-    return messages.decode_dead_letters(_published(spark, folder).dead_letters.read(), fields).select("msg_offset", *fields)
+    topic, fields = _published(spark, folder).dead_letters.read(), [*HISTORY_COLUMNS, "error", "timestamp"]
+    return messages.decode_dead_letters(topic, fields).select("msg_offset", *fields)
 
 
 def topic_source(spark: SparkSession, folder: str) -> DataFrame:
     """Subscribe to the price topic from its beginning, and list every message received with its text."""
-    stream = stream_table(spark, folder, "price_messages")
-    return new_consumer(spark).append(stream.select(*ARRIVAL, utf8_text(F.col("msg_value")).alias("message")), "received")
+    stream = stream_table(spark, folder, "price_messages").withColumn("message", utf8_text(F.col("msg_value")))
+    return new_consumer(spark).append(stream.select(*ARRIVAL, "message"), "received")
 
 
 def _fetched(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,7 +137,8 @@ def _fetched(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _history_cells(spark: SparkSession, folder: str) -> DataFrame:
-    return as_cells(read_table(spark, folder, "history_rows"), keep=["line_no"]).withColumn("sequence", F.col("line_no"))
+    rows = read_table(spark, folder, "history_rows")
+    return as_cells(rows, keep=["line_no"]).withColumn("sequence", F.col("line_no"))
 
 
 def _checked(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,7 +32,8 @@ def stream_parquet_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Land the price topic, and give the size and digest of the raw bytes that the sink kept of each message."""
     lake = Lake.scratch(spark)
     land_messages(lake, stream_documents(spark, folder, "price_messages"))
-    return lake.bronze.landed().select(*ARRIVAL, F.length("raw_value").alias("raw_bytes"), F.md5("raw_value").alias("raw_md5"))
+    raw = F.col("raw_value")
+    return lake.bronze.landed().select(*ARRIVAL, F.length(raw).alias("raw_bytes"), F.md5(raw).alias("raw_md5"))
 
 
 def stream_incremental_drain(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ def stream_dlq_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_price_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """One alert per symbol, day and direction when the close is more than five percent from the open."""
-    return monitors.alert_on_moves(_prices(spark, folder), new_consumer(spark))
+    return monitors.alert_on_moves(_prices(spark, folder), new_consumer(spark)).drop("raised_at")
 
 
 def stream_silver_upsert(spark: SparkSession, folder: str) -> DataFrame:

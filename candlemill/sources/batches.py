@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from candlemill.sources.filesystem import Folder
-from candlemill.sources.frames import counted, empty_frame
+from candlemill.sources.frames import counted, empty_frame, stream_parquet
 
 
 class BatchFolder:
@@ -22,12 +22,11 @@ class BatchFolder:
             return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(self.root.path)
 
-    def stream(self, **options: str | int) -> DataFrame:
-        """Every row from the beginning. `options` go to the file source, `maxBytesPerTrigger` for one."""
+    def stream(self) -> DataFrame:
+        """Every row from the beginning."""
         if not self.root.exists():
             self.root.create()
-        reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, **options)
-        return reader.parquet(self.root.path)
+        return stream_parquet(self.spark, self.root.path, self.schema)
 
     def batches(self) -> list[str]:
         """The names of the finished appends, oldest first."""
@@ -36,11 +35,20 @@ class BatchFolder:
     def read_batch(self, name: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet((self.root / name).path)
 
+    def latest(self) -> DataFrame:
+        """The rows of the newest append."""
+        batches = self.batches()
+        return self.read_batch(batches[-1]) if batches else empty_frame(self.spark, self.schema)
+
     def append(self, rows: DataFrame, label: str | None = None) -> int:
-        """Add `rows` and return their number, unless an append with this label has already finished."""
+        """Add `rows` and return their number, unless an append with this label has already finished.
+
+        Such rows are still computed, since a stream stores its state only while its batch is being read.
+        """
         label = label or uuid.uuid4().hex
         done = self.batches()
         if any(name.partition("-")[2] == label for name in done):
+            rows.write.format("noop").mode("append").save()
             return 0
         # Spark's readers skip names that start with an underscore.
         pending = self.root / f"_pending-{uuid.uuid4().hex}"

@@ -20,6 +20,9 @@ class Folder:
     def exists(self) -> bool:
         return self._storage.exists(self._path)
 
+    def is_local(self) -> bool:
+        return self._storage.getUri().getScheme() == "file"
+
     def size(self) -> int:
         """The bytes of all files at or under this path."""
         return self._storage.getContentSummary(self._path).getLength()

@@ -7,12 +7,24 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_BATCH_BYTES_PER_CORE = 2**30
+
+# By default a stream skips a file that is a week older than the newest, as a copied backfill may well be.
+_ANY_AGE = "36500d"
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
+def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All files at or under `path`, present and future. A backlog comes in bounded batches, so a stop loses little."""
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+    return reader.option("maxFileAge", _ANY_AGE).parquet(path)
+
+
 def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
     """`rows`, and a function that tells how many there were once they have been written."""
     observation = Observation()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill import schemas
 from candlemill.sources.filesystem import Folder
+from candlemill.sources.frames import stream_parquet
 
 SCHEMAS = {
     "watchlist": schemas.WATCHLIST,
@@ -28,8 +29,7 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The table as a stream from its beginning; files added to it later are picked up too."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
-    return reader.parquet(table_path(folder, table))
+    return stream_parquet(spark, table_path(folder, table), SCHEMAS[table])
 
 
 def read_documents(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -14,11 +14,18 @@ from candlemill.schemas import MESSAGES
 from candlemill.sources.batches import BatchFolder
 from candlemill.sources.frames import counted
 
+_BATCH_MESSAGES_PER_CORE = 10_000_000
+
 
 class Topic(Protocol):
+    """What the jobs need of a topic."""
+
     name: str
 
-    def stream(self, **options: str | int) -> DataFrame:
+    def read(self) -> DataFrame:
+        """The messages that the topic holds now."""
+
+    def stream(self) -> DataFrame:
         """Every message from the earliest one kept, as a stream."""
 
     def publish(self, messages: DataFrame, label: str | None = None) -> int:
@@ -72,9 +79,13 @@ class KafkaTopic:
         """Wait for all replicas, and keep the order of messages across the producer's retries."""
         return {"topic": self.name, "kafka.acks": "all", "kafka.enable.idempotence": "true", **self.options}
 
-    def stream(self, **options: str | int) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self.source_options() | options)
-        return from_kafka_records(reader.load())
+    def read(self) -> DataFrame:
+        return from_kafka_records(self.spark.read.format("kafka").options(**self.source_options()).load())
+
+    def stream(self) -> DataFrame:
+        batch_messages = _BATCH_MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        reader = self.spark.readStream.format("kafka").option("maxOffsetsPerTrigger", batch_messages)
+        return from_kafka_records(reader.options(**self.source_options()).load())
 
     def publish(self, messages: DataFrame, label: str | None = None) -> int:
         records, count = counted(to_kafka_records(messages))

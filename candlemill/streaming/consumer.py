@@ -3,12 +3,16 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from candlemill.session import SHUFFLE_PARTITIONS, changed_settings, task_count
 from candlemill.sources.filesystem import Folder
 from candlemill.sources.frames import empty_frame
 
+_FILE_MANAGER_SETTING = "spark.sql.streaming.checkpointFileManagerClass"
+_PLAIN_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
 
 @dataclass(frozen=True)
 class Consumer:
@@ -27,13 +31,13 @@ class Consumer:
     def append(self, stream: DataFrame, name: str) -> DataFrame:
         """Append every row of `stream` to the Parquet folder `name`, exactly once, and return all its rows."""
         spark, path = stream.sparkSession, self.path(name)
-        self._run(stream.writeStream.format("parquet").option("path", path))
+        self._run(spark, stream.writeStream.format("parquet").option("path", path))
         if not Folder(spark, path).exists():
             return empty_frame(spark, stream.schema)
         return spark.read.schema(stream.schema).parquet(path)
 
-    def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, str], None], mode: str = "append") -> None:
-        """Call `handle(batch, label)` for each micro-batch.
+    def each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, str], object], mode: str = "append") -> None:
+        """Call `handle(batch, label)` for each micro-batch. An aggregate needs the `mode` "update" or "complete".
 
         After a stop, the unfinished batch comes again with the same rows and the same label, and no
         other batch of any stream has that label.
@@ -43,12 +47,25 @@ class Consumer:
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(batch, f"{stream_id}-{number}")
 
-        self._run(stream.writeStream.outputMode(mode).foreachBatch(labelled))
+        writer = stream.writeStream.outputMode(mode).foreachBatch(labelled)
+        self._run(stream.sparkSession, writer, has_state=mode != "append")
 
-    def _run(self, writer: DataStreamWriter) -> None:
+    def _run(self, spark: SparkSession, writer: DataStreamWriter, has_state: bool = False) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        query = writer.option("checkpointLocation", self.path("checkpoint")).trigger(**trigger).start()
+        # A stream takes its own copy of the settings when it starts.
+        with changed_settings(spark, self._settings(spark, has_state)):
+            query = writer.option("checkpointLocation", self.path("checkpoint")).trigger(**trigger).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+    def _settings(self, spark: SparkSession, has_state: bool) -> dict[str, str]:
+        settings = {}
+        if has_state:
+            # Every partition of the state writes a file per batch, so there are only a few per core.
+            settings[SHUFFLE_PARTITIONS] = str(task_count(spark))
+        if Folder(spark, self.home).is_local() and not spark.conf.get(_FILE_MANAGER_SETTING, None):
+            # On a plain disk the default manager starts several shell processes for each rename.
+            settings[_FILE_MANAGER_SETTING] = _PLAIN_FILE_MANAGER
+        return settings

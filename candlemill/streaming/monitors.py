@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from candlemill.operators.messages import decode_dead_letters, decode_prices
 from candlemill.operators.silver import valid_bars
-from candlemill.schemas import BAR_KEY, POSITION
+from candlemill.schemas import BAR_KEY, DATE, POSITION, TEXT, TIMESTAMP, columns
+from candlemill.sources.batches import BatchFolder
 from candlemill.streaming.consumer import Consumer
 
 ALERT_ABOVE, ALERT_BELOW = 1.05, 0.95
 
-_ALERT_SALTS = 64
+ALERTS = columns(symbol=TEXT, date=DATE, direction=TEXT, raised_at=TIMESTAMP)
 
 
 def monitor_prices(messages: DataFrame, consumer: Consumer) -> DataFrame:
@@ -29,15 +30,19 @@ def alert_on_moves(
 ) -> DataFrame:
     """Emit one alert per symbol, day and direction when a valid message's close over open passes a bound.
 
-    A bar can be sent again at any age, so raised alerts are remembered for good. Streams drop duplicates
-    only after the shuffle; a first, salted step keeps a flood of one bar from reaching a single task.
+    A bar can be sent again at any age, so raised alerts are remembered for good, in one row of state each.
+    A stream's `dropDuplicates` would shuffle every copy of a flooded bar to one task. An aggregate combines
+    them first, and an alert is new while its first and its latest trigger belong to the same batch.
     """
     move = F.try_divide(F.col("close"), F.col("open"))
     direction = F.when(move > above, "up").when(move < below, "down")
-    salt = F.pmod(F.xxhash64(*POSITION), F.lit(_ALERT_SALTS))
-    triggers = (
+    triggered = (
         valid_bars(decode_prices(messages))
         .where((F.col("open") > 0) & direction.isNotNull())
-        .select(*BAR_KEY, direction.alias("direction"), salt.alias("salt"))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*BAR_KEY, direction.alias("direction"))
+        .agg(F.min("batch_time").alias("raised_at"), F.max("batch_time").alias("triggered_at"))
     )
-    return consumer.append(triggers.dropDuplicates().drop("salt").dropDuplicates(), "alerts")
+    alerts = BatchFolder(messages.sparkSession, consumer.path("alerts"), ALERTS)
+    consumer.each_batch(triggered.where("raised_at = triggered_at"), alerts.append, mode="update")
+    return alerts.read()

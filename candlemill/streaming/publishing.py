@@ -12,7 +12,7 @@ from candlemill.jobs.publish import publish_files
 from candlemill.lake import Lake
 from candlemill.operators.messages import decode_cells, encode_prices
 from candlemill.operators.validation import validate
-from candlemill.schemas import BYTES, LONG, TEXT, TIMESTAMP, columns
+from candlemill.schemas import BAD_LINE, BYTES, LONG, TEXT, TIMESTAMP, columns
 from candlemill.sources.batches import BatchFolder
 from candlemill.sources.frames import cached
 from candlemill.sources.topics import Topic
@@ -33,7 +33,7 @@ def revalidate(letters: DataFrame) -> DataFrame:
     """Check dead letters by today's rules; `outcome` is `replayed`, `rejected` or `unreadable`. Nothing is repaired."""
     cells, error = F.col("cells"), F.col("error")
     outcome = F.when(cells.isNull(), "unreadable").when(error.isNull(), "replayed").otherwise("rejected")
-    checked = validate(decode_cells(letters).withColumn("bad_line", cells["bad_line"]))
+    checked = validate(decode_cells(letters).withColumn(BAD_LINE, cells[BAD_LINE]))
     return checked.withColumns({"outcome": outcome, "error": F.when(cells.isNotNull(), error)})
 
 

@@ -36,16 +36,15 @@ def track_recoveries(
     """
     spark, reach = letters.sparkSession, within // _MICROSECOND
     log = BatchFolder(spark, consumer.path("events"), EVENTS)
-    recoveries = MonthlyTable(
-        spark, consumer.path("recoveries"), RECOVERIES, ["msg_offset"], "rejected_month", utc_month(F.col("rejected_at"))
-    )
+    month = utc_month(F.col("rejected_at"))
+    recoveries = MonthlyTable(spark, consumer.path("recoveries"), RECOVERIES, ["msg_offset"], "rejected_month", month)
     time = F.col("kafka_timestamp").alias("time")
     events = identified_letters(letters).select(*BAR_KEY, time, "msg_offset")
     events = events.unionByName(valid_bars(decode_prices(messages)).select(*BAR_KEY, time), allowMissingColumns=True)
 
     def match(batch: DataFrame, label: str) -> None:
         log.append(batch.distinct(), label)
-        arrived = log.read_batch(log.batches()[-1])
+        arrived = log.latest()
         first, last = arrived.agg(F.min(F.unix_micros("time")), F.max(F.unix_micros("time"))).first()
         if first is None:
             return
@@ -63,7 +62,7 @@ def track_recoveries(
 def match_recoveries(events: DataFrame, within: timedelta = RECOVERY_TIME) -> DataFrame:
     """Find each letter's next sighting by scanning its bar's events backwards, which never pairs them up."""
     time, offset, following = F.col("time"), F.col("msg_offset"), F.col("following")
-    backwards = {"countdown": -F.unix_micros(time), "is_letter": offset.isNotNull(), "tie": F.coalesce(offset, F.lit(0))}
+    backwards = {"age": -F.unix_micros(time), "is_letter": offset.isNotNull(), "tie": F.coalesce(offset, F.lit(0))}
     scanned = OrderedGroups.of(events.withColumns(backwards), BAR_KEY, list(backwards))
     scanned = scanned.with_running_min("following", F.when(offset.isNull(), time)).rows()
     in_time = F.unix_micros(following) - F.unix_micros(time) <= within // _MICROSECOND

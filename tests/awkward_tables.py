@@ -23,6 +23,7 @@ FAULTS = [
     *[{"processed_at": text} for text in ("", "2024-02-30T00:00:00+00:00", "2024-03-05T21:14:07.1+00:00")],
 ]
 CELLS = ["", None, " ", "--", "1,5", "1.5d", "0x10", "1_000", " 7 ", "+.5", "5.", "1E3", "nan", "-NaN", "-inf", "1e30"]
+ERRORS = ["bad_symbol", "bad_symbol ", "bad_number:open", "bad_number:", "missing_field:a:\nb", "timed\nout", "", None]
 
 
 def write_awkward_tables(folder: Path) -> str:
@@ -61,16 +62,14 @@ def _bars(dice: random.Random) -> list[dict]:
                 close = round(opened * (1 + market[place] + dice.gauss(0, 0.02)) * 200) / 200
             high, low = max(opened, close) + 0.005 * dice.randrange(9), min(opened, close) - 0.005 * dice.randrange(9)
             if dice.random() > 0.04 and not (number == 1 and day.month == 5):
-                volume = int(dice.lognormvariate(8, 0.7))
-                bars.append(fields(symbol=symbol, date=str(day), open=opened, high=high, low=low, close=close, volume=volume))
+                prices = {"open": opened, "high": high, "low": low, "close": close}
+                bars.append(fields(symbol=symbol, date=str(day), volume=int(dice.lognormvariate(8, 0.7)), **prices))
     return bars
 
 
 def _bronze(bars: list[dict], dice: random.Random) -> list[dict]:
-    extremes = [
-        fields(symbol="HUGE", date=f"2024-01-0{day}", high=9.9e10, low=-9.9e10, close=9.87654321005e10, volume=2**63 - day)
-        for day in (2, 3, 4)
-    ]
+    huge = fields(symbol="HUGE", high=9.9e10, low=-9.9e10, close=9.87654321005e10)
+    extremes = [huge | {"date": f"2024-01-0{day}", "volume": 2**63 - day} for day in (2, 3, 4)]
     revisions = [bars[0] | {"close": dice.choice([20.0, 20.0, 21.0])} for _ in range(200)]
     faulty = [dice.choice(bars) | fault for fault in FAULTS]
     rows, offsets = [], [-70_000, 0, 2**16 - 400, 2**36 - 400]
@@ -93,10 +92,12 @@ def _evening_of(day: str | None) -> datetime:
 
 def _price_messages(bars: list[dict], bronze: list[dict], dice: random.Random) -> list[dict]:
     sound = json.dumps(fields())
+    resent = dice.choices(bars[::40], k=150)
+    mistyped = [{"open": "10"}, {"close": "NaN"}, {"volume": 5.0}, {"symbol": 700}, {"Close": 1}]
     values = [
-        *[bar | {"close": round(bar["close"] * dice.choice([1, 1, 0.9, 1.1]), 4)} for bar in dice.choices(bars[::40], k=150)],
+        *[bar | {"close": round(bar["close"] * dice.choice([1, 1, 0.9, 1.1]), 4)} for bar in resent],
         *[dice.choice(bars) | fault for fault in FAULTS],
-        *[fields(**change) for change in ({"open": "10"}, {"close": "NaN"}, {"volume": 5.0}, {"symbol": 700}, {"Close": 1})],
+        *[fields(**change) for change in mistyped],
         *[fields(symbol="NEW", extra=extra) for extra in ([1], {"close": 0}, True, None, "s", '"', 1e30)],
         *[None, "", "null", "[1]", f"[{sound}]", sound[:-9], sound + sound, sound + " x", f" {sound}\n", "{}"],
         sound.encode().replace(b"AAA", b"\xff"),
@@ -116,9 +117,9 @@ def _cell_rows(bars: list[dict], dice: random.Random) -> list[dict]:
 
 
 def _dead_letters(bars: list[dict], dice: random.Random) -> list[dict]:
-    errors = ["bad_symbol", "bad_symbol ", "bad_number:open", "bad_number:", "missing_field:a:\nb", "timed\nout", "", None]
-    letters = [row | {"error": dice.choice(errors), "timestamp": "then"} for row in _cell_rows(bars, dice)]
-    values = [*letters, *bars[::400], fields(open=NAN, close=-INF), {"symbol": "AAA"}, {}, None, "[]", '{"symbol"', b"\xc3("]
+    letters = [row | {"error": dice.choice(ERRORS), "timestamp": "then"} for row in _cell_rows(bars, dice)]
+    broken = [{"symbol": "AAA"}, {}, None, "[]", '{"symbol"', b"\xc3("]
+    values = [*letters, *bars[::400], fields(open=NAN, close=-INF), *broken]
     return [message(2 * n, value, at(minutes=30 * dice.randrange(400))) for n, value in enumerate(values)]
 
 
@@ -148,7 +149,7 @@ def _csv_contents() -> list[str | None]:
     header, line = ",".join(HISTORY_COLUMNS), "2024-01-02,1,2,0.5,1.5,10.9,AAA"
     lines = [line, line, "", " ", ",,,,,,", line + ",", line[:-4], '2024-01-02,1,2,0.5,1.5,10,"A,""B"""', line + '"x']
     return [
-        *[None, "", "\n\r\n", header, header + "\n"],
+        *[None, "", "\n\r\n", header, header + "\n", header, ""],
         "\n".join([header, *lines, '2024-01-02,1,2,0.5,1.5,10,"open', '"2024-01-02"x,"",2,1,1,1," "', header]),
         "\r\n".join(["", header, *lines, ""]),
         "symbol,volume,close,low,high,open,close,note\nAAA,1,2,3,4,5,bad,hello",

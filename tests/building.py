@@ -2,14 +2,15 @@
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +20,7 @@ from candlemill.schemas import SILVER
 from candlemill.sources.topics import FolderTopic
 
 START = datetime(2024, 6, 1, tzinfo=timezone.utc)
+WRITE_FAILURES = (PySparkException, Py4JJavaError)
 
 
 class Stopped(Exception):
@@ -91,21 +93,6 @@ def bars_from_closes(spark: SparkSession, closes: Mapping[str, Sequence[float]])
     return frame(spark, SILVER, rows)
 
 
-@contextmanager
-def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def _arrow(schema: StructType, rows: Iterable[Mapping | Sequence]) -> pa.Table:
     records = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))

@@ -5,16 +5,15 @@ from pyspark.sql import SparkSession
 
 from candlemill.lake import Lake
 from candlemill.operators.groups import CROWDED_ROWS_SETTING
-from candlemill.session import build_session
+from candlemill.session import build_session, changed_settings
 from candlemill.sources.database import ServingTable, embedded_database
-from tests.building import settings
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """Its time zone is 5:45 from UTC, which exposes any result that depends on the zone."""
+    """Its time zone is 5:45 from UTC, which exposes any result that depends on the zone. Tasks get two attempts."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -38,5 +37,6 @@ def serving_table(spark) -> ServingTable:
 @pytest.fixture
 def tiny_slices(spark) -> Iterator[None]:
     """Treat groups of a few rows as crowded, and keep their slices from being merged again."""
-    with settings(spark, {CROWDED_ROWS_SETTING: "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    changes = {CROWDED_ROWS_SETTING: "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with changed_settings(spark, changes):
         yield

@@ -5,6 +5,7 @@ import pytest
 from candlemill import cli
 from candlemill.plans.statements import statement
 from candlemill.sources.tables import table_path
+from tests.building import payload
 from tests.comparing import assert_matches_sql, assert_same_rows, data_folder
 
 
@@ -42,3 +43,17 @@ def test_the_stages_run_one_by_one(run, lake, serving_table):
     assert "old_avg_close" in run("merge", *place, "--messages", table_path(folder, "price_messages"))
     run("serve", *place, "--jdbc-url", serving_table.database.url)
     assert_same_rows(serving_table.read(), lake.gold.read())
+
+
+def test_a_full_load_starts_from_the_provider(run, lake, serving_table, tmp_path, monkeypatch):
+    (tmp_path / "watchlist.csv").write_text("symbol\nAAA\nBBB\n")
+    (tmp_path / "AAA.json").write_text(payload({"2024-01-02": [1, 3, 0.5, 2, 10]}))
+    monkeypatch.setenv(cli.QUOTE_URL_VARIABLE, f"{tmp_path.as_uri()}/{{symbol}}.json")
+    place = ("--lake", lake.root)
+
+    assert int(run("fetch-quotes", *place, "--watchlist", str(tmp_path / "watchlist.csv"), "--per-minute", "6000")) == 2
+    run("full-load", *place, "--jdbc-url", serving_table.database.url, "--jdbc-option", "batchsize=10")
+    assert serving_table.read().collect() == [("AAA", "2024-01", 2.0, 3.0, 0.5, 10, 1.0, 2.5)]
+    assert "total=0" in run("publish-missing", *place)
+    run("gold", *place)
+    assert run("expired", *place).split() == [lake.path("gold/v000000001")]

@@ -16,7 +16,7 @@ from candlemill.functions.json_text import member_types, parse_members, parse_re
 from candlemill.functions.periods import month_key, utc_day
 from candlemill.functions.rounding import exact_sum, round_cents, rounded_quotient, to_units
 from candlemill.functions.statistics import median_of_sorted
-from candlemill.functions.text import parse_date, parse_number, parse_utc_instant, whole_volume
+from candlemill.functions.text import number_text, parse_date, parse_number, parse_utc_instant, whole_volume
 from candlemill.schemas import DOUBLE, LONG, TEXT, columns
 from tests.building import frame
 
@@ -42,6 +42,11 @@ def test_numbers(spark):
     assert_maps(spark, parse_number, "string", readable | dict.fromkeys(unreadable))
 
 
+def test_numbers_as_text(spark):
+    cases = {3e7: "30000000.0", -12.0: "-12.0", 1.25: "1.25", -0.0: "-0.0", 1e30: "1.0E30", NAN: "NaN", None: None}
+    assert_maps(spark, number_text, "double", cases)
+
+
 def test_volumes_are_truncated_and_must_fit(spark):
     fitting = {12.9: 12, -12.9: -12, 0.9: 0, -(2.0**63): -(2**63), 2.0**62: 2**62}
     assert_maps(spark, whole_volume, "double", fitting | dict.fromkeys([2.0**63, -1e19, INF, NAN, None]))

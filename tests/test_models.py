@@ -39,7 +39,8 @@ def table(bars) -> pd.DataFrame:
     """The same bars on one machine, in date order, with what several tests derive from them."""
     table = bars.toPandas().sort_values(["symbol", "date"], ignore_index=True).eval("range = (high - low) / close")
     symbols = table.groupby("symbol")
-    return table.assign(earlier=symbols.cumcount(), last_close=symbols["close"].shift(), last_range=symbols["range"].shift())
+    last = symbols.shift()
+    return table.assign(earlier=symbols.cumcount(), last_close=last["close"], last_range=last["range"])
 
 
 def made_up_market(volatility: np.ndarray, symbols: int = 12) -> list[dict]:
@@ -50,8 +51,9 @@ def made_up_market(volatility: np.ndarray, symbols: int = 12) -> list[dict]:
             opened = close * math.exp(dice.normal(0, size / 3))
             close = opened * math.exp(dice.normal(0, size))
             above, below = 1 + size * dice.random(2)
-            prices = {"open": opened, "high": max(opened, close) * above, "low": min(opened, close) / below, "close": close}
-            rows.append({"symbol": f"S{number}", "date": day, "volume": int(1e6 * size * dice.lognormal(0, 0.3))} | prices)
+            volume = int(1e6 * size * dice.lognormal(0, 0.3))
+            values = opened, max(opened, close) * above, min(opened, close) / below, close, volume
+            rows.append({"symbol": f"S{number}", "date": day, **dict(zip(VALUES, values))})
     return rows
 
 
@@ -80,7 +82,8 @@ def garch_by_recurrence(returns: np.ndarray, alpha: np.ndarray, beta: np.ndarray
 
 def test_garch_is_at_least_as_likely_as_any_grid_point(bars, table):
     moves = (table["close"] / table["last_close"] - 1).where(lambda move: move.abs() <= 0.4).dropna()
-    series = {symbol: group.to_numpy() for symbol, group in moves.groupby(table["symbol"]) if len(group) >= 100 and group.any()}
+    symbols = moves.groupby(table["symbol"])
+    series = {symbol: group.to_numpy() for symbol, group in symbols if len(group) >= 100 and group.any()}
     grid = np.array([(alpha, beta) for alpha in range(50) for beta in range(50 - alpha)]).T / 50
     fits = garch_volatility(bars).collect()
     assert sorted(fit.symbol for fit in fits) == sorted(series)

@@ -17,6 +17,7 @@ WITH_ORDERED_GROUPS = [
     "daily_landing_profile",
     "fetch_health",
     "momentum_quintiles",
+    "provider_restatements",
     "stream_dlq_recovery",
     "symbol_routing_audit",
 ]

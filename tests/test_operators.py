@@ -27,14 +27,16 @@ def test_quotes_bind_by_position_and_skip_odd_entries(spark):
     five = {"v": "1", "c": 3, "l": "0.5", "h": "2", "o": "10"}
     entries = {"2024-01-02": five, "2024-01-03": [1, 2, 3, 4, 5], "2024-01-04": 5, "2024-01-05": json.dumps(five)}
     payloads = frame(spark, QUOTE_PAYLOADS, [(1, "AAA", START, json.dumps({SERIES_MEMBER: entries, "symbol": "ZZZ"}))])
-    assert_same_rows(flatten_quotes(payloads).drop("fetched_at"), [(1, "AAA", date(2024, 1, 2), 1.0, 3.0, 0.5, 2.0, 10.0)])
+    bars = flatten_quotes(payloads).drop("fetched_at")
+    assert_same_rows(bars, [(1, "AAA", date(2024, 1, 2), 1.0, 3.0, 0.5, 2.0, 10.0)])
     assert fetch_errors(payloads).isEmpty()
 
 
 def test_fetch_errors_give_the_providers_note(spark):
     documents = ['{"Note": "slow down"}', "{}", json.dumps({SERIES_MEMBER: [], "Note": ""}), payload({}, Note="fine")]
     payloads = frame(spark, QUOTE_PAYLOADS, [(number, "AAA", START, text) for number, text in enumerate(documents)])
-    assert_same_rows(fetch_errors(payloads).select("fetch_id", "error"), [(0, "slow down"), (1, "Unknown error"), (2, "")])
+    errors = fetch_errors(payloads).select("fetch_id", "error")
+    assert_same_rows(errors, [(0, "slow down"), (1, "Unknown error"), (2, "")])
 
 
 def test_each_fetch_comes_out_oldest_first(spark):
@@ -51,7 +53,8 @@ def test_routing_is_fixed(spark):
 
 def test_any_json_reader_gets_back_what_was_encoded(spark):
     folder = data_folder("sf0.01")
-    decoded = [(line, *map(json.loads(text).get, PRICE_FIELDS.names)) for line, text in encode_messages(spark, folder).collect()]
+    encoded = encode_messages(spark, folder).collect()
+    decoded = [(line, *map(json.loads(text).get, PRICE_FIELDS.names)) for line, text in encoded]
     expected = run_sql(folder, statement("topic_sink")).select(["msg_offset", *PRICE_FIELDS.names])
     assert_same_rows(decoded, zip(*expected.to_pydict().values()))
 
@@ -101,7 +104,8 @@ def test_sequence_rises_across_tasks(spark, tiny_slices):
 
 def test_scans_carry_over_the_slices_of_a_crowded_group(spark, tiny_slices):
     dice = random.Random(3)
-    groups = {name: [dice.randrange(-99, 99) for _ in range(size)] for name, size in (("a", 1), ("hot", 400), ("z", 40))}
+    sizes = {"a": 1, "hot": 400, "z": 40}
+    groups = {name: [dice.randrange(-99, 99) for _ in range(size)] for name, size in sizes.items()}
     rows = [(name, place, value) for name, values in groups.items() for place, value in enumerate(values)]
     ordered = OrderedGroups.of(frame(spark, "name string, place int, value int", rows * 2), ["name"], ["place"])
     value = F.col("value")

@@ -1,21 +1,24 @@
 """Stored tables, CSV files, topics and the reporting table, above all when a write fails."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from candlemill.schemas import GOLD, INT, TEXT, columns
+from candlemill.session import changed_settings
 from candlemill.sources.batches import BatchFolder
 from candlemill.sources.csv import FILE_ORDER, read_csv, write_csv
 from candlemill.sources.database import Database, ServingTable
+from candlemill.sources.frames import stream_parquet
 from candlemill.sources.scratch import materialize, shared_root
 from candlemill.sources.snapshots import MonthlyTable, Table
 from candlemill.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
-from tests.building import START, frame, settings
+from candlemill.streaming.consumer import Consumer
+from tests.building import START, WRITE_FAILURES, add_file, frame
 from tests.comparing import assert_same_rows
 
 ROWS = columns(key=TEXT, period=TEXT, value=INT)
@@ -23,7 +26,6 @@ OUTGOING = (
     "msg_key binary, msg_value binary, msg_headers map<string,string>, msg_partition int, "
     "kafka_timestamp timestamp, sequence long"
 )
-WRITE_FAILURES = (PySparkException, Py4JJavaError)
 
 
 def failing(rows, column: str):
@@ -64,6 +66,35 @@ def test_an_upsert_rewrites_only_its_own_months(spark, tmp_path):
     assert table.read().isEmpty()
 
 
+def test_an_upsert_keeps_a_stored_row_that_is_newer(spark, tmp_path):
+    table = Table(spark, str(tmp_path), ROWS, ["key"])
+    table.replace(frame(spark, ROWS, [("a", "stored", 5), ("b", "stored", 5), ("c", "stored", 5)]))
+    change = table.upsert(frame(spark, ROWS, [("a", "new", 4), ("b", "new", 5), ("c", "new", 6)]), newest=["value"])
+    assert [row.period for row in change.before.collect()] == ["stored"] * 3
+    assert_same_rows(change.after, [("a", "stored", 5), ("b", "new", 5), ("c", "new", 6)])
+
+
+def test_the_files_of_a_month_are_sorted_and_do_not_overlap(spark, tmp_path, tiny_slices):
+    def rows(numbers: range):
+        return frame(spark, ROWS, [(f"{number * 7 % 400:03}", f"2024-0{number % 2 + 1}", 0) for number in numbers])
+
+    table = MonthlyTable(spark, str(tmp_path), ROWS, ["key"], "month", F.col("period"))
+    for write, numbers in ((table.replace, range(300)), (table.upsert, range(200, 400))):
+        write(rows(numbers))
+        files = sorted(Path(table.snapshots.paths(["2024-01"])[0]).glob("*.parquet"))
+        keys = [key for file in files for key in pq.read_table(file)["key"].to_pylist()]
+        assert len(files) > 1 and keys == sorted(set(keys)) and len(keys) == numbers.stop // 2
+
+
+def test_a_stream_picks_up_a_file_with_an_old_date(spark, tmp_path):
+    consumer, folder = Consumer(str(tmp_path / "consumer")), tmp_path / "files"
+    add_file(folder / "new", ROWS, [("a", "x", 1)])
+    consumer.append(stream_parquet(spark, str(folder), ROWS), "seen")
+    (backfill,) = Path(add_file(folder / "old", ROWS, [("b", "x", 2)])).iterdir()
+    os.utime(backfill, (START.timestamp(), START.timestamp()))
+    assert consumer.append(stream_parquet(spark, str(folder), ROWS), "seen").count() == 2
+
+
 def test_a_failed_check_keeps_the_old_rows(spark, tmp_path):
     def refuse(written):
         raise ValueError(written.count())
@@ -85,6 +116,7 @@ def test_a_labelled_append_happens_once(spark, tmp_path):
 
 def test_csv_keeps_every_cell(spark, tmp_path):
     cells = [" a ", " ", None, "a,b", 'q"q', "\\", "#x", "two\nlines", "two\r\nlines", "NA", "null", "007", "\uff21"]
+    cells += ["a\rb", "\t", "\0x", '"', "\ufeffx"]
     rows = [(cell, str(number), cell) for number, cell in enumerate(cells)]
     assert write_csv(frame(spark, "a string, `b.c` string, d string", rows), str(tmp_path / "csv")) == len(rows)
     read_back = read_csv(spark, str(tmp_path / "csv"), multiline=True)
@@ -94,7 +126,7 @@ def test_csv_keeps_every_cell(spark, tmp_path):
 def test_file_order_holds_across_splits_and_files(spark, tmp_path):
     for name, numbers in (("a.csv", range(300)), ("b.csv", range(300, 3000))):
         (tmp_path / name).write_text("number\n" + "".join(f"{number}\n" for number in numbers))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         rows = read_csv(spark, str(tmp_path)).orderBy(FILE_ORDER).collect()
     assert [int(row.number) for row in rows] == list(range(3000))
 
@@ -102,13 +134,14 @@ def test_file_order_holds_across_splits_and_files(spark, tmp_path):
 def test_offsets_of_a_folder_topic_keep_rising(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path), "prices")
     for values in ([b"a", b"b"], [], [b"c"]):
-        topic.publish(frame(spark, OUTGOING, [(None, value, [], 0, START, place) for place, value in enumerate(values)]))
+        messages = [(None, value, [], 0, START, place) for place, value in enumerate(values)]
+        topic.publish(frame(spark, OUTGOING, messages))
     assert_same_rows(topic.read().select("msg_offset", "msg_value"), [(0, b"a"), (1, b"b"), (2, b"c")])
 
 
 def test_kafka_records_keep_order_and_content(spark):
-    outgoing = frame(spark, OUTGOING, [(b"AAA", b"%d" % place, [("row_no", "1")], 3, START, place) for place in (2, 0, 1)])
-    records = to_kafka_records(outgoing)
+    messages = [(b"AAA", b"%d" % place, [("row_no", "1")], 3, START, place) for place in (2, 0, 1)]
+    records = to_kafka_records(frame(spark, OUTGOING, messages))
     assert records.schema.simpleString() == (
         "struct<key:binary,value:binary,partition:int,headers:array<struct<key:string,value:binary>>>"
     )
@@ -120,7 +153,8 @@ def test_kafka_records_keep_order_and_content(spark):
 
 def test_kafka_is_read_from_the_start_and_written_to_all_replicas(spark):
     topic = KafkaTopic(spark, "broker.invalid:9092", "prices", {"kafka.client.id": "test"})
-    assert {"subscribe": "prices", "startingOffsets": "earliest", "failOnDataLoss": "false"}.items() <= topic.source_options().items()
+    from_the_start = {"subscribe": "prices", "startingOffsets": "earliest", "failOnDataLoss": "false"}
+    assert from_the_start.items() <= topic.source_options().items()
     assert {"topic": "prices", "kafka.acks": "all", "kafka.client.id": "test"}.items() <= topic.sink_options().items()
 
 

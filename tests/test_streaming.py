@@ -11,10 +11,13 @@ from candlemill.plans import streams
 from candlemill.plans.catalog import named_queries
 from candlemill.plans.statements import statement
 from candlemill.schemas import CSV_FILES, MESSAGES
+from candlemill.session import SHUFFLE_PARTITIONS, changed_settings, task_count
+from candlemill.sources.batches import BatchFolder
 from candlemill.sources.snapshots import MonthlyTable
 from candlemill.sources.tables import SCHEMAS, table_path
 from candlemill.streaming.consumer import Consumer
 from candlemill.streaming.live_tables import maintain_gold
+from candlemill.streaming.monitors import alert_on_moves
 from candlemill.streaming.publishing import publish_arriving_files, replay_dead_letters
 from candlemill.streaming.recovery import track_recoveries
 from candlemill.streaming.traffic import track_publish_runs
@@ -72,9 +75,27 @@ def test_a_correction_leaves_no_trace_even_after_a_stop_between_silver_and_gold(
     assert maintain_gold(prices.after(), consumer).select("bars", "max_high").collect() == [(2, 11.0)]
 
 
+def test_a_stop_just_after_an_alert_does_not_repeat_or_forget_it(prices, consumer, monkeypatch):
+    append, jump = BatchFolder.append, fields(close=11.0)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(BatchFolder, "append", lambda *arguments: stop(append(*arguments)))
+        alert_on_moves(prices.after(message(0, jump)), consumer)
+    alerts = alert_on_moves(prices.after(message(1, jump), message(2, fields(close=9.0))), consumer)
+    assert sorted(alert.direction for alert in alerts.collect()) == ["down", "up"]
+
+
+def test_a_stream_leaves_the_sessions_settings_alone(spark, prices, consumer):
+    with changed_settings(spark, {SHUFFLE_PARTITIONS: "5000"}):
+        before = spark.conf.getAll
+        track_publish_runs(prices.after(message(0, None)), consumer)
+        assert spark.conf.getAll == before
+        assert len(list(Path(consumer.path("checkpoint/state/0")).glob("[0-9]*"))) == task_count(spark) < 5000
+
+
 def test_a_late_message_joins_two_runs(prices, consumer):
     def run_sizes(*rows) -> list[int]:
-        return [run.messages for run in track_publish_runs(prices.after(*rows), consumer).orderBy("first_message").collect()]
+        runs = track_publish_runs(prices.after(*rows), consumer).orderBy("first_message")
+        return [run.messages for run in runs.collect()]
 
     times = [at(minutes=0), at(minutes=60), at(minutes=90, milliseconds=1)]
     assert run_sizes(*[message(offset, None, time) for offset, time in enumerate(times)]) == [1, 1, 1]
@@ -116,7 +137,7 @@ def test_a_letter_is_replayed_once(letters, lake, consumer):
     unsent = fields(error="timed out", timestamp="then", processed_at="long ago")
     first = [message(0, unsent), message(1, fields(open="x")), message(2, b"\xff"), message(3, fields(bad_line="1,,"))]
     replay_dead_letters(letters.after(*first), lake.prices, consumer)
-    parked = replay_dead_letters(letters.after(message(4, unsent)), lake.prices, consumer).orderBy("msg_offset").collect()
+    parked = sorted(replay_dead_letters(letters.after(message(4, unsent)), lake.prices, consumer).collect())
 
     replayed = sent_values(lake.prices)
     assert [value | {"processed_at": None} for value in replayed] == [fields(processed_at=None)] * 2
