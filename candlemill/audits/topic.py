@@ -13,7 +13,7 @@ from candlemill.schemas import ARRIVAL, BAR_KEY, POSITION, PRICE_FIELDS, VALUES
 from candlemill.sources.scratch import materialize
 
 # Offsets that agree above these bits are searched together, from small blocks to large ones.
-_BLOCK_BITS = (16, 36)
+_BLOCK_BITS = (12, 32)
 
 
 def landing_backlog(messages: DataFrame, bronze: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ _STREAMS: dict[str, Callable[[Lake, Consumer], DataFrame]] = {
     "publish-runs": lambda lake, consumer: traffic.track_publish_runs(lake.prices.stream(), consumer),
     "reject-rate": lambda lake, consumer: traffic.track_reject_rate(*_both_topics(lake), consumer),
     "recoveries": lambda lake, consumer: recovery.track_recoveries(*_both_topics(lake), consumer),
-    "replay": lambda lake, consumer: publishing.replay_dead_letters(lake.dead_letters.stream(), lake.prices, consumer),
+    "replay": lambda lake, consumer: publishing.replay_dead_letters(lake.dead_letters.stream(), lake.topics, consumer),
 }
 
 
@@ -112,7 +112,7 @@ class _Run:
         return self.spark.read.schema(schemas.MESSAGES).parquet(self.args.messages)
 
     def consumer(self, name: str) -> Consumer:
-        return Consumer(self.lake.path(f"consumers/{name}"), self.args.interval)
+        return self.lake.consumer(name, self.args.interval)
 
 
 _COMMANDS: list[tuple[Callable[[_Run], object], Sequence[str]]] = []

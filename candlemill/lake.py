@@ -11,9 +11,15 @@ from candlemill.schemas import ARRIVAL, BAR_KEY, DEAD_LETTER_TOPIC, MONTH_KEY, P
 from candlemill.sources.batches import BatchFolder
 from candlemill.sources.bronze import BronzeLayer
 from candlemill.sources.csv import CsvHistory
+from candlemill.sources.filesystem import Folder
+from candlemill.sources.kafka import KafkaTopics
 from candlemill.sources.scratch import scratch_folder
-from candlemill.sources.snapshots import MonthlyTable, Table
-from candlemill.sources.topics import FolderTopic, KafkaTopic, Topic
+from candlemill.sources.snapshots import MonthlyTable, Snapshots, Table
+from candlemill.sources.topics import FolderTopics, Topics
+from candlemill.streaming.consumer import Consumer
+
+_CONSUMERS = "consumers"
+_TOPICS = (PRICE_TOPIC, DEAD_LETTER_TOPIC)
 
 
 def silver_table(spark: SparkSession, path: str) -> MonthlyTable:
@@ -47,8 +53,12 @@ class Lake:
         self.payloads = BatchFolder(spark, self.path("payloads"), schemas.QUOTE_PAYLOADS)
         self.history = CsvHistory(spark, self.path("history"))
         self.fetch_errors = Table(spark, self.path("fetch_errors"), schemas.FETCH_ERRORS)
-        self.prices = self._topic(PRICE_TOPIC, kafka_servers, kafka_options)
-        self.dead_letters = self._topic(DEAD_LETTER_TOPIC, kafka_servers, kafka_options)
+        self.topics: Topics = (
+            KafkaTopics(spark, kafka_servers, _TOPICS, kafka_options or {})
+            if kafka_servers
+            else FolderTopics(spark, self.path("topics"), _TOPICS)
+        )
+        self.prices, self.dead_letters = (self.topics.by_name[name] for name in _TOPICS)
         self.bronze = BronzeLayer(spark, self.path("bronze"), bronze_archives)
         self.compacted_bronze = compacted_table(spark, self.path("compacted_bronze"))
         self.silver = silver_table(spark, self.path("silver"))
@@ -60,19 +70,17 @@ class Lake:
         """An empty lake in the cluster's shared folder that lasts as long as the application."""
         return cls(spark, scratch_folder(spark), bronze_archives=bronze_archives)
 
-    @property
-    def topics(self) -> tuple[Topic, Topic]:
-        return self.prices, self.dead_letters
-
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def consumer(self, name: str, interval: str | None = None) -> Consumer:
+        """The reader of that name, which goes on where it last stopped."""
+        return Consumer(self.path(f"{_CONSUMERS}/{name}"), interval)
+
     def expired(self) -> list[str]:
         """The folders of replaced table versions, which a retention rule may remove once no job reads them."""
         tables = [self.history, self.fetch_errors, self.compacted_bronze, self.silver, self.quarantine, self.gold]
-        return [path for table in tables for path in table.snapshots.expired()]
-
-    def _topic(self, name: str, kafka_servers: str | None, kafka_options: Mapping[str, str] | None) -> Topic:
-        if kafka_servers:
-            return KafkaTopic(self.spark, kafka_servers, name, kafka_options)
-        return FolderTopic(self.spark, self.path(f"topics/{name}"), name)
+        consumers = Folder(self.spark, self.path(_CONSUMERS))
+        outputs = [consumers / name / output for name in consumers.names() for output in (consumers / name).names()]
+        versioned = [table.snapshots for table in tables] + [Snapshots(self.spark, output.path) for output in outputs]
+        return [path for snapshots in versioned for path in snapshots.expired()]

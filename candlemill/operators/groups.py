@@ -30,6 +30,7 @@ class OrderedGroups:
     order: list[str]
     calm: DataFrame
     crowded: DataFrame | None
+    is_spread: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: list[str], order: list[str]) -> "OrderedGroups":
@@ -98,10 +99,15 @@ class OrderedGroups:
             .where(F.col(_CARRIED).isNotNull())
         )
         own = within(Window.partitionBy(*piece).orderBy(*self.order))
-        # A fixed number of partitions keeps adaptive execution from merging the slices again.
-        apart = self.crowded.repartition(shuffle_partitions(self.crowded.sparkSession), *piece)
-        crowded = apart.join(F.broadcast(carried), piece, "left").withColumn(name, combine(own, F.col(_CARRIED)))
-        return replace(self, calm=calm, crowded=crowded.drop(_CARRIED))
+        crowded = self._one_task_per_slice().join(F.broadcast(carried), piece, "left")
+        crowded = crowded.withColumn(name, combine(own, F.col(_CARRIED))).drop(_CARRIED)
+        return replace(self, calm=calm, crowded=crowded, is_spread=True)
+
+    def _one_task_per_slice(self) -> DataFrame:
+        """Hashing would put several slices on one task, and adaptive execution might merge them all again."""
+        if self.is_spread:
+            return self.crowded
+        return self.crowded.repartitionById(shuffle_partitions(self.crowded.sparkSession), _SLICE)
 
 
 def _crowded_buckets(rows: DataFrame, bucket: Column) -> list[int]:

@@ -12,47 +12,59 @@ from candlemill.functions.csv_text import by_first_name
 from candlemill.functions.json_text import TEXT_MAP, parse_members, parse_record, utf8_text
 from candlemill.functions.periods import iso_text
 from candlemill.functions.text import parse_number, whole_volume
-from candlemill.schemas import BAD_LINE, CSV_SOURCE, PRICE_FIELDS, PRICE_PARTITIONS, TEXT, VALUES, columns
+from candlemill.schemas import (
+    BAD_LINE,
+    CSV_SOURCE,
+    DEAD_LETTER_TOPIC,
+    PRICE_FIELDS,
+    PRICE_PARTITIONS,
+    PRICE_TOPIC,
+    TEXT,
+    VALUES,
+    columns,
+)
 
 _PRICE_TEXTS = [field.name for field in PRICE_FIELDS if field.dataType == TEXT]
 
 
+def destination() -> Column:
+    """The topic that a validated row goes to."""
+    return F.when(F.col("error").isNull(), PRICE_TOPIC).otherwise(DEAD_LETTER_TOPIC)
+
+
 def partition_of(symbol: Column, partitions: int = PRICE_PARTITIONS) -> Column:
     """A symbol's partition. It follows from a digest of the text, so it is the same in every run and language."""
     return (F.conv(F.substring(F.md5(symbol), 1, 8), 16, 10).cast("long") % partitions).cast("int")
 
 
-def stamp_provenance(valid: DataFrame, now: datetime) -> DataFrame:
-    """Say when and from where valid rows were published."""
-    return valid.withColumns({"processed_at": F.lit(iso_text(now)), "source": F.lit(CSV_SOURCE)})
+def stamp_provenance(rows: DataFrame, now: datetime) -> DataFrame:
+    """Say when and from where rows were published."""
+    return rows.withColumns({"processed_at": F.lit(iso_text(now)), "source": F.lit(CSV_SOURCE)})
 
 
-def stamp_rejection(rejected: DataFrame, now: datetime) -> DataFrame:
-    """Add `error` and `timestamp` to the cells of rejected rows, and the text of a line that didn't fit."""
-    cells = _with_members(F.col("cells"), error=F.col("error"), timestamp=F.lit(iso_text(now)))
-    if BAD_LINE in rejected.columns:
-        line = F.col(BAD_LINE)
-        cells = F.when(line.isNull(), cells).otherwise(_with_members(cells, bad_line=line))
-    return rejected.withColumn("cells", cells)
+def dead_letter_members(now: datetime) -> Column:
+    """A rejected row's original cells with its `error`, a `timestamp`, and the text of a line that didn't fit."""
+    line = F.col(BAD_LINE)
+    members = _with_members(F.col("cells"), error=F.col("error"), timestamp=F.lit(iso_text(now)))
+    return F.when(line.isNull(), members).otherwise(_with_members(members, bad_line=line))
 
 
-def encode_prices(valid: DataFrame, now: datetime, headers: Sequence[str] = ()) -> DataFrame:
-    """Validated rows as price messages, keyed and routed by symbol. Extra cells pass through as text.
+def encode_rows(checked: DataFrame, now: datetime, headers: Sequence[str] = ()) -> DataFrame:
+    """One message per validated row: a price message keyed and routed by symbol, or else a dead letter.
 
     The columns named in `headers` travel beside the value, where no cell can clash with them.
     """
-    extras = F.map_filter("cells", lambda name, _: ~name.isin(PRICE_FIELDS.names))
-    texts = F.to_json(F.map_concat(_map_of({name: F.col(name) for name in _PRICE_TEXTS}), extras))
-    # `to_json` would put NaN and the infinities in quotes, and a quoted number is no number.
-    numbers = [F.expr(f"""'"{name}":' || coalesce(string({name}), 'null')""") for name in VALUES]
-    value = F.concat(F.lit("{"), F.concat_ws(",", *numbers, F.substr(texts, F.lit(2))))
-    symbol = F.col("symbol")
-    return _envelope(stamp_provenance(valid, now), symbol, value, partition_of(symbol), now, headers)
-
-
-def encode_dead_letters(rejected: DataFrame, now: datetime, headers: Sequence[str] = ()) -> DataFrame:
-    """Rejected rows as messages for the dead-letter topic's only partition."""
-    return _envelope(stamp_rejection(rejected, now), F.lit(None), F.to_json("cells"), F.lit(0), now, headers)
+    valid, symbol = F.col("error").isNull(), F.col("symbol")
+    value = F.when(valid, _price_json()).otherwise(F.to_json(dead_letter_members(now)))
+    return stamp_provenance(checked, now).select(
+        destination().alias("topic"),
+        F.when(valid, symbol).cast("binary").alias("msg_key"),
+        value.cast("binary").alias("msg_value"),
+        _map_of({name: F.col(name) for name in headers}).alias("msg_headers"),
+        F.when(valid, partition_of(symbol)).otherwise(0).alias("msg_partition"),
+        F.lit(now).alias("kafka_timestamp"),
+        "sequence",
+    )
 
 
 def decode_prices(messages: DataFrame, fields: Sequence[str] = tuple(PRICE_FIELDS.names)) -> DataFrame:
@@ -103,14 +115,10 @@ def _with_members(cells: Column, **members: Column) -> Column:
     return F.map_concat(F.map_filter(cells, lambda name, _: ~name.isin(*members)), _map_of(members))
 
 
-def _envelope(
-    rows: DataFrame, key: Column, value: Column, partition: Column, now: datetime, headers: Sequence[str]
-) -> DataFrame:
-    return rows.select(
-        key.cast("binary").alias("msg_key"),
-        value.cast("binary").alias("msg_value"),
-        _map_of({name: F.col(name) for name in headers}).alias("msg_headers"),
-        partition.alias("msg_partition"),
-        F.lit(now).alias("kafka_timestamp"),
-        "sequence",
-    )
+def _price_json() -> Column:
+    """The nine fields, and any extra cells as text."""
+    extras = F.map_filter("cells", lambda name, _: ~name.isin(PRICE_FIELDS.names))
+    texts = F.to_json(F.map_concat(_map_of({name: F.col(name) for name in _PRICE_TEXTS}), extras))
+    # `to_json` would put NaN and the infinities in quotes, and a quoted number is no number.
+    numbers = [F.expr(f"""'"{name}":' || coalesce(string({name}), 'null')""") for name in VALUES]
+    return F.concat(F.lit("{"), F.concat_ws(",", *numbers, F.substr(texts, F.lit(2))))

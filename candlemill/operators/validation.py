@@ -1,7 +1,8 @@
 """The publisher's checks on untrusted rows.
 
-A row arrives as `cells`, a map from column name to text. That way one set of rules serves a CSV table,
-files that each have their own header, and dead letters that get a second chance.
+A row arrives as `cells`, a map from column name to text, and `bad_line`, which is null if its line fitted
+the header. That way one set of rules serves a CSV table, files that each have their own header, and dead
+letters that get a second chance.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +18,10 @@ REQUIRED = ["symbol", "open", "high", "low", "close", "volume"]
 
 def as_cells(rows: DataFrame, keep: list[str]) -> DataFrame:
     """Gather every column of a flat table into `cells`, apart from those in `keep`."""
-    names = [name for name in rows.columns if name not in keep]
+    bad_line = F.col(BAD_LINE) if BAD_LINE in rows.columns else F.lit(None).cast("string").alias(BAD_LINE)
+    names = [name for name in rows.columns if name not in (*keep, BAD_LINE)]
     texts = [F.col("`" + name.replace("`", "``") + "`").cast("string") for name in names]
-    return rows.select(*keep, F.map_from_arrays(F.lit(names), F.array(*texts)).alias("cells"))
+    return rows.select(*keep, bad_line, F.map_from_arrays(F.lit(names), F.array(*texts)).alias("cells"))
 
 
 def validate(rows: DataFrame) -> DataFrame:
@@ -36,7 +38,7 @@ def validate(rows: DataFrame) -> DataFrame:
     ).withColumn("volume", whole_volume(F.col("volume")))
     faults = {
         **{f"missing_field:{name}": f"NOT map_contains_key(cells, '{name}')" for name in REQUIRED},
-        "bad_line": f"{BAD_LINE} IS NOT NULL" if BAD_LINE in rows.columns else "false",
+        "bad_line": f"{BAD_LINE} IS NOT NULL",
         "bad_symbol": "symbol IS NULL",
         **{f"bad_number:{name}": f"{name} IS NULL AND cells['{name}'] != ''" for name in PRICES},
         "bad_number:volume": "volume IS NULL",

@@ -14,7 +14,7 @@ from candlemill.operators.ordering import union_feeds
 from candlemill.operators.quotes import flatten_quotes, quote_entries
 from candlemill.operators.validation import as_cells, split_valid, validate
 from candlemill.plans.inputs import FIXED_CLOCK, lake_with_history, new_consumer
-from candlemill.schemas import ARRIVAL, BAR_KEY, DEAD_LETTER_TOPIC, HISTORY_COLUMNS, PRICE_TOPIC, PRICES, VALUES
+from candlemill.schemas import ARRIVAL, BAR_KEY, HISTORY_COLUMNS, PRICES, VALUES
 from candlemill.sources.csv import FILE_ORDER
 from candlemill.sources.tables import read_documents, read_table, stream_table
 
@@ -84,8 +84,7 @@ def coerce_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_valid_rejected(spark: SparkSession, folder: str) -> DataFrame:
     """The topic that each history line is bound for."""
-    topic = F.when(F.col("error").isNull(), PRICE_TOPIC).otherwise(DEAD_LETTER_TOPIC)
-    return _checked(spark, folder).select("line_no", topic.alias("topic"), "error")
+    return _checked(spark, folder).select("line_no", messages.destination().alias("topic"), "error")
 
 
 def stamp_provenance(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,8 +96,8 @@ def stamp_provenance(spark: SparkSession, folder: str) -> DataFrame:
 def dlq_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """The rejected history lines with their original cells, the error and the time of rejection."""
     _, rejected = split_valid(_checked(spark, folder))
-    cells = [F.col("cells")[name].alias(name) for name in [*HISTORY_COLUMNS, "error", "timestamp"]]
-    return messages.stamp_rejection(rejected, FIXED_CLOCK).select("line_no", *cells)
+    members = [F.col("letter")[name].alias(name) for name in [*HISTORY_COLUMNS, "error", "timestamp"]]
+    return rejected.withColumn("letter", messages.dead_letter_members(FIXED_CLOCK)).select("line_no", *members)
 
 
 def route_by_symbol(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +109,7 @@ def route_by_symbol(spark: SparkSession, folder: str) -> DataFrame:
 def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON text of each valid history line's message."""
     valid, _ = split_valid(_checked(spark, folder))
-    encoded = messages.encode_prices(valid, FIXED_CLOCK)
+    encoded = messages.encode_rows(valid, FIXED_CLOCK)
     return encoded.select(F.col("sequence").alias("line_no"), utf8_text(F.col("msg_value")).alias("message"))
 
 
@@ -137,7 +136,7 @@ def _fetched(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _history_cells(spark: SparkSession, folder: str) -> DataFrame:
-    rows = read_table(spark, folder, "history_rows")
+    rows = read_documents(spark, folder, "history_rows")
     return as_cells(rows, keep=["line_no"]).withColumn("sequence", F.col("line_no"))
 
 

@@ -24,8 +24,7 @@ class BatchFolder:
 
     def stream(self) -> DataFrame:
         """Every row from the beginning."""
-        if not self.root.exists():
-            self.root.create()
+        self.root.create()
         return stream_parquet(self.spark, self.root.path, self.schema)
 
     def batches(self) -> list[str]:
@@ -45,14 +44,17 @@ class BatchFolder:
 
         Such rows are still computed, since a stream stores its state only while its batch is being read.
         """
-        label = label or uuid.uuid4().hex
-        done = self.batches()
-        if any(name.partition("-")[2] == label for name in done):
-            rows.write.format("noop").mode("append").save()
-            return 0
-        # Spark's readers skip names that start with an underscore.
-        pending = self.root / f"_pending-{uuid.uuid4().hex}"
         rows, count = counted(rows.select(self.schema.names))
-        rows.write.parquet(pending.path)
-        pending.rename(self.root / f"{len(done):09d}-{label}")
-        return count()
+        with self.root.draft() as draft:
+            rows.write.parquet((draft / "rows").path)
+            return count() if self.adopt(draft / "rows", label) else 0
+
+    def adopt(self, written: Folder, label: str | None = None) -> bool:
+        """Move a finished Parquet folder in as the next batch, unless there is one with this label already."""
+        label, done = label or uuid.uuid4().hex, self.batches()
+        if any(name.partition("-")[2] == label for name in done):
+            return False
+        self.root.create()
+        number = int(done[-1].partition("-")[0]) + 1 if done else 0
+        written.rename(self.root / f"{number:09d}-{label}")
+        return True

@@ -1,5 +1,8 @@
 """Folder operations on whatever storage Spark is configured for, through Hadoop's file system client."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
@@ -34,7 +37,8 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in self._storage.listStatus(self._path))
 
     def create(self) -> None:
-        if not self._storage.mkdirs(self._path):
+        """Create the folder and its parents, unless it exists."""
+        if not self.exists() and not self._storage.mkdirs(self._path):
             raise OSError(f"cannot create {self.path}")
 
     def create_temporary(self) -> None:
@@ -44,6 +48,16 @@ class Folder:
         self.create()
         self._storage.deleteOnExit(self._path)
 
+    @contextmanager
+    def draft(self) -> Iterator["Folder"]:
+        """A new sub-folder that Spark's readers skip. What hasn't been moved out by the end of the block is removed."""
+        folder = self / f"_draft-{uuid.uuid4().hex}"
+        folder.create()
+        try:
+            yield folder
+        finally:
+            self._storage.delete(folder._path, True)
+
     def rename(self, target: "Folder") -> None:
         if target.exists() or not self._storage.rename(self._path, target._path):
             raise OSError(f"cannot rename {self.path} to {target.path}")
@@ -57,13 +71,13 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Add a small file that readers see either whole or not at all."""
-        draft = self / f"{name}.draft"
-        stream = self._storage.create(draft._path, False)
+        unfinished = self / f"{name}.part"
+        stream = self._storage.create(unfinished._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.rename(self / name)
+        unfinished.rename(self / name)
 
     @cached_property
     def _path(self) -> JavaObject:

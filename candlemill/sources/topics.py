@@ -1,24 +1,18 @@
-"""Message topics: on Kafka, or in a Parquet folder where there is no broker.
+"""Message topics, and Parquet folders in their place where there is no Kafka."""
 
-Both kinds are read with the columns of `schemas.MESSAGES`. Both publish rows that have `msg_key`,
-`msg_value`, `msg_headers`, `msg_partition`, `kafka_timestamp` and a `sequence` that gives their order.
-"""
-
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.schemas import MESSAGES
 from candlemill.sources.batches import BatchFolder
-from candlemill.sources.frames import counted
-
-_BATCH_MESSAGES_PER_CORE = 10_000_000
+from candlemill.sources.filesystem import Folder
 
 
 class Topic(Protocol):
-    """What the jobs need of a topic."""
+    """One topic, read with the columns of `schemas.MESSAGES`."""
 
     name: str
 
@@ -28,95 +22,49 @@ class Topic(Protocol):
     def stream(self) -> DataFrame:
         """Every message from the earliest one kept, as a stream."""
 
-    def publish(self, messages: DataFrame, label: str | None = None) -> int:
-        """Send the messages, wait until they are stored and return their number. A failed write raises."""
 
+class Topics(Protocol):
+    """Topics that are written together, so that one pass over the rows feeds them all."""
+
+    by_name: Mapping[str, Topic]
+
+    def publish(self, messages: DataFrame, label: str | None = None) -> dict[str, int]:
+        """Send each message to its `topic` in `sequence`, and return the number per topic. A failed write raises."""
 
-class FolderTopic(BatchFolder):
-    """A folder in a topic's place. Publishing twice under one label sends the messages once.
 
-    Offsets rise in publishing order but aren't consecutive.
-    """
+class FolderTopic(BatchFolder):
+    """A folder in a topic's place. Its offsets rise in publishing order but aren't consecutive."""
 
     def __init__(self, spark: SparkSession, path: str, name: str):
         super().__init__(spark, path, MESSAGES)
         self.name = name
 
-    def publish(self, messages: DataFrame, label: str | None = None) -> int:
-        return self.append(messages.withColumn("msg_offset", F.col("sequence") + self._next_offset()), label)
+    def next_offset(self) -> int:
+        return self.latest().agg(F.max("msg_offset")).first()[0] + 1 if self.batches() else 0
 
-    def _next_offset(self) -> int:
-        for name in reversed(self.batches()):
-            last = self.read_batch(name).agg(F.max("msg_offset")).first()[0]
-            if last is not None:
-                return last + 1
-        return 0
 
+class FolderTopics:
+    """One folder per topic under `path`. Publishing twice under one label sends the messages once."""
 
-class KafkaTopic:
-    """A topic on a Kafka cluster; Spark's Kafka connector must be on the class path.
+    def __init__(self, spark: SparkSession, path: str, names: Sequence[str]):
+        self.root = Folder(spark, path)
+        self.by_name = {name: FolderTopic(spark, f"{path}/{name}", name) for name in names}
 
-    Delivery is at least once, so labels are ignored: silver absorbs a bar that is sent twice.
-    """
+    def publish(self, messages: DataFrame, label: str | None = None) -> dict[str, int]:
+        firsts = [F.when(F.col("topic") == name, topic.next_offset()) for name, topic in self.by_name.items()]
+        placed = messages.withColumn("msg_offset", F.coalesce(*firsts) + F.col("sequence"))
+        in_order = placed.select(*MESSAGES.names, "topic").sortWithinPartitions("topic", "msg_offset")
+        rows, counts = counted_by_topic(in_order, self.by_name)
+        with self.root.draft() as draft:
+            rows.write.partitionBy("topic").parquet((draft / "rows").path)
+            for name, topic in self.by_name.items():
+                if (written := draft / f"rows/topic={name}").exists():
+                    topic.adopt(written, label)
+        return counts()
 
-    def __init__(self, spark: SparkSession, servers: str, name: str, options: Mapping[str, str] | None = None):
-        self.spark = spark
-        self.name = name
-        self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
-
-    def source_options(self) -> dict[str, str]:
-        """Start from the earliest offset, go on if retention has removed some, and read with every core."""
-        return {
-            "subscribe": self.name,
-            "startingOffsets": "earliest",
-            "failOnDataLoss": "false",
-            "includeHeaders": "true",
-            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
-            **self.options,
-        }
-
-    def sink_options(self) -> dict[str, str]:
-        """Wait for all replicas, and keep the order of messages across the producer's retries."""
-        return {"topic": self.name, "kafka.acks": "all", "kafka.enable.idempotence": "true", **self.options}
 
-    def read(self) -> DataFrame:
-        return from_kafka_records(self.spark.read.format("kafka").options(**self.source_options()).load())
-
-    def stream(self) -> DataFrame:
-        batch_messages = _BATCH_MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        reader = self.spark.readStream.format("kafka").option("maxOffsetsPerTrigger", batch_messages)
-        return from_kafka_records(reader.options(**self.source_options()).load())
-
-    def publish(self, messages: DataFrame, label: str | None = None) -> int:
-        records, count = counted(to_kafka_records(messages))
-        records.write.format("kafka").options(**self.sink_options()).save()
-        return count()
-
-
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """The connector's columns under this library's names. Of a repeated header the first is kept."""
-    names = F.col("headers.key")
-    first_of_each = F.filter("headers", lambda header, index: F.array_position(names, header["key"]) == index + 1)
-    return records.select(
-        F.col("timestamp").alias("kafka_timestamp"),
-        F.col("partition").alias("msg_partition"),
-        F.col("offset").alias("msg_offset"),
-        F.col("key").alias("msg_key"),
-        F.col("value").alias("msg_value"),
-        F.map_from_entries(first_of_each).cast("map<string,string>").alias("msg_headers"),
-    )
-
-
-def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Rows for the connector. Kafka orders only what one producer sends, so each key goes through one task."""
-    sender = F.coalesce(F.col("msg_key"), F.col("sequence").cast("string").cast("binary"))
-    return (
-        messages.repartition(sender)
-        .sortWithinPartitions("sequence")
-        .select(
-            F.col("msg_key").alias("key"),
-            F.col("msg_value").alias("value"),
-            F.col("msg_partition").alias("partition"),
-            F.map_entries(F.col("msg_headers").cast("map<string,binary>")).alias("headers"),
-        )
-    )
+def counted_by_topic(messages: DataFrame, names: Iterable[str]) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
+    """`messages`, and a function that tells how many each topic got once they have been written."""
+    observation, zeros = Observation(), dict.fromkeys(names, 0)
+    counts = [F.count_if(F.col("topic") == name).alias(name) for name in zeros]
+    return messages.observe(observation, *counts), lambda: zeros | observation.get

@@ -1,5 +1,6 @@
 """Running a stream from its own checkpoint."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -12,6 +13,7 @@ from candlemill.sources.frames import empty_frame
 
 _FILE_MANAGER_SETTING = "spark.sql.streaming.checkpointFileManagerClass"
 _PLAIN_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+_ONE_START_AT_A_TIME = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,7 @@ class Consumer:
     def _run(self, spark: SparkSession, writer: DataStreamWriter, has_state: bool = False) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         # A stream takes its own copy of the settings when it starts.
-        with changed_settings(spark, self._settings(spark, has_state)):
+        with _ONE_START_AT_A_TIME, changed_settings(spark, self._settings(spark, has_state)):
             query = writer.option("checkpointLocation", self.path("checkpoint")).trigger(**trigger).start()
         try:
             query.awaitTermination()

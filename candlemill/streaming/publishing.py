@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from candlemill.functions.periods import run_time
 from candlemill.jobs.publish import publish_files
 from candlemill.lake import Lake
-from candlemill.operators.messages import decode_cells, encode_prices
+from candlemill.operators.messages import decode_cells, encode_rows
 from candlemill.operators.validation import validate
 from candlemill.schemas import BAD_LINE, BYTES, LONG, TEXT, TIMESTAMP, columns
 from candlemill.sources.batches import BatchFolder
 from candlemill.sources.frames import cached
-from candlemill.sources.topics import Topic
+from candlemill.sources.topics import Topics
 from candlemill.streaming.consumer import Consumer
 
 LETTER_HEADER = "dead_letter_offset"
@@ -37,7 +37,7 @@ def revalidate(letters: DataFrame) -> DataFrame:
     return checked.withColumns({"outcome": outcome, "error": F.when(cells.isNotNull(), error)})
 
 
-def replay_dead_letters(letters: DataFrame, prices: Topic, consumer: Consumer) -> DataFrame:
+def replay_dead_letters(letters: DataFrame, topics: Topics, consumer: Consumer) -> DataFrame:
     """Republish the letters that pass validation, each once, and return the others, parked with their bytes."""
     parked = BatchFolder(letters.sparkSession, consumer.path("parked"), PARKED)
     passed = F.col("outcome") == "replayed"
@@ -45,7 +45,7 @@ def replay_dead_letters(letters: DataFrame, prices: Topic, consumer: Consumer) -
     def replay(batch: DataFrame, label: str) -> None:
         with cached(revalidate(batch)) as checked:
             valid = checked.where(passed).withColumns(dict.fromkeys(["sequence", LETTER_HEADER], F.col("msg_offset")))
-            prices.publish(encode_prices(valid, run_time(), [LETTER_HEADER]), label)
+            topics.publish(encode_rows(valid, run_time(), [LETTER_HEADER]), label)
             parked.append(checked.where(~passed), label)
 
     consumer.each_batch(letters, replay)

@@ -40,7 +40,7 @@ def test_publishing(spark, lake, folder):
     rows = read_table(spark, folder, "history_rows").withColumnRenamed("line_no", "sequence")
     report = publish_rows(lake, as_cells(lost_once(rows), keep=["sequence"]))
     expected = [run_sql(folder, statement(name)).num_rows for name in ("topic_sink", "dlq_sink")]
-    assert [report.sent, report.failed] == [topic.read().count() for topic in lake.topics] == expected
+    assert [report.sent, report.failed] == [lake.prices.read().count(), lake.dead_letters.read().count()] == expected
 
 
 def test_writing_the_history(spark, lake, folder):

@@ -12,18 +12,19 @@ from candlemill.schemas import GOLD, INT, TEXT, columns
 from candlemill.session import changed_settings
 from candlemill.sources.batches import BatchFolder
 from candlemill.sources.csv import FILE_ORDER, read_csv, write_csv
-from candlemill.sources.database import Database, ServingTable
+from candlemill.sources.database import Database, ServingTable, embedded_database
 from candlemill.sources.frames import stream_parquet
+from candlemill.sources.kafka import KafkaTopics, from_kafka_records, to_kafka_records
 from candlemill.sources.scratch import materialize, shared_root
 from candlemill.sources.snapshots import MonthlyTable, Table
-from candlemill.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
+from candlemill.sources.topics import FolderTopics
 from candlemill.streaming.consumer import Consumer
 from tests.building import START, WRITE_FAILURES, add_file, frame
 from tests.comparing import assert_same_rows
 
 ROWS = columns(key=TEXT, period=TEXT, value=INT)
 OUTGOING = (
-    "msg_key binary, msg_value binary, msg_headers map<string,string>, msg_partition int, "
+    "topic string, msg_key binary, msg_value binary, msg_headers map<string,string>, msg_partition int, "
     "kafka_timestamp timestamp, sequence long"
 )
 
@@ -131,19 +132,27 @@ def test_file_order_holds_across_splits_and_files(spark, tmp_path):
     assert [int(row.number) for row in rows] == list(range(3000))
 
 
-def test_offsets_of_a_folder_topic_keep_rising(spark, tmp_path):
-    topic = FolderTopic(spark, str(tmp_path), "prices")
-    for values in ([b"a", b"b"], [], [b"c"]):
-        messages = [(None, value, [], 0, START, place) for place, value in enumerate(values)]
-        topic.publish(frame(spark, OUTGOING, messages))
-    assert_same_rows(topic.read().select("msg_offset", "msg_value"), [(0, b"a"), (1, b"b"), (2, b"c")])
+def test_each_folder_topic_has_its_own_rising_offsets(spark, tmp_path):
+    topics = FolderTopics(spark, str(tmp_path), ["x", "y"])
+    for names in ("xxy", "", "x"):
+        messages = [(name, None, None, [], 0, START, place) for place, name in enumerate(names)]
+        assert topics.publish(frame(spark, OUTGOING, messages)) == {name: names.count(name) for name in "xy"}
+    assert_same_rows(topics.by_name["x"].read().select("msg_offset"), [(0,), (1,), (2,)])
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["x", "y"]
+
+
+def test_a_failed_publication_is_reported_and_sends_nothing(spark, tmp_path):
+    topics = FolderTopics(spark, str(tmp_path), ["x"])
+    with pytest.raises(WRITE_FAILURES):
+        topics.publish(failing(frame(spark, OUTGOING, [("x", None, None, [], 0, START, 0)]), "msg_partition"))
+    assert topics.by_name["x"].read().isEmpty()
 
 
 def test_kafka_records_keep_order_and_content(spark):
-    messages = [(b"AAA", b"%d" % place, [("row_no", "1")], 3, START, place) for place in (2, 0, 1)]
+    messages = [("x", b"AAA", b"%d" % place, [("row_no", "1")], 3, START, place) for place in (2, 0, 1)]
     records = to_kafka_records(frame(spark, OUTGOING, messages))
     assert records.schema.simpleString() == (
-        "struct<key:binary,value:binary,partition:int,headers:array<struct<key:string,value:binary>>>"
+        "struct<topic:string,key:binary,value:binary,partition:int,headers:array<struct<key:string,value:binary>>>"
     )
     received = from_kafka_records(records.withColumns({"timestamp": F.lit(START), "offset": F.lit(0)}))
     assert [(row.msg_key, row.msg_value, row.msg_partition, row.msg_headers) for row in received.collect()] == [
@@ -152,10 +161,10 @@ def test_kafka_records_keep_order_and_content(spark):
 
 
 def test_kafka_is_read_from_the_start_and_written_to_all_replicas(spark):
-    topic = KafkaTopic(spark, "broker.invalid:9092", "prices", {"kafka.client.id": "test"})
+    topics = KafkaTopics(spark, "broker.invalid:9092", ["prices"], {"kafka.client.id": "test"})
     from_the_start = {"subscribe": "prices", "startingOffsets": "earliest", "failOnDataLoss": "false"}
-    assert from_the_start.items() <= topic.source_options().items()
-    assert {"topic": "prices", "kafka.acks": "all", "kafka.client.id": "test"}.items() <= topic.sink_options().items()
+    assert from_the_start.items() <= topics.by_name["prices"].options.items()
+    assert {"kafka.acks": "all", "kafka.client.id": "test"}.items() <= topics.options.items()
 
 
 def test_a_refresh_replaces_all_rows_and_keeps_symbols_apart(spark, serving_table):
@@ -217,3 +226,8 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(cluster)
+
+
+def test_a_cluster_cannot_use_the_embedded_database():
+    with pytest.raises(RuntimeError, match="embedded"):
+        embedded_database(SimpleNamespace(sparkContext=SimpleNamespace(master="yarn")))

@@ -126,7 +126,7 @@ def test_a_stop_between_the_two_outputs_loses_and_doubles_nothing(spark, tmp_pat
         return lake.prices.read().count(), lake.dead_letters.read().count()
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(lake.dead_letters, "publish", stop)
+        patch.setattr(lake.dead_letters, "adopt", stop)
         publish_arriving_files(files.after((1, "a.csv", content)), lake, consumer)
     assert topic_sizes() == (1, 0)
     publish_arriving_files(files.after((2, "a.csv", content)), lake, consumer)
@@ -136,8 +136,8 @@ def test_a_stop_between_the_two_outputs_loses_and_doubles_nothing(spark, tmp_pat
 def test_a_letter_is_replayed_once(letters, lake, consumer):
     unsent = fields(error="timed out", timestamp="then", processed_at="long ago")
     first = [message(0, unsent), message(1, fields(open="x")), message(2, b"\xff"), message(3, fields(bad_line="1,,"))]
-    replay_dead_letters(letters.after(*first), lake.prices, consumer)
-    parked = sorted(replay_dead_letters(letters.after(message(4, unsent)), lake.prices, consumer).collect())
+    replay_dead_letters(letters.after(*first), lake.topics, consumer)
+    parked = sorted(replay_dead_letters(letters.after(message(4, unsent)), lake.topics, consumer).collect())
 
     replayed = sent_values(lake.prices)
     assert [value | {"processed_at": None} for value in replayed] == [fields(processed_at=None)] * 2
