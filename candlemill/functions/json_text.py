@@ -1,8 +1,12 @@
-"""Strict readers for untrusted JSON. Text that isn't exactly one JSON object gives null."""
+"""Strict readers for untrusted JSON. Text that isn't exactly one JSON object gives null.
+
+The feeds spell non-finite numbers as bare `NaN`, `Infinity` and `-Infinity`. Spark reads them, but mixes
+them up with the strings of the same spelling, so the few texts that have any are adjusted beforehand.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from candlemill.functions.binding import let
 from candlemill.schemas import DOUBLE, TEXT, columns
@@ -10,11 +14,13 @@ from candlemill.schemas import DOUBLE, TEXT, columns
 TEXT_MAP = MapType(TEXT, TEXT)
 
 _STRICT = {"allowSingleQuotes": "false"}
-_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
+_END = "end_of_untrusted_text"
 _STRING_MARK = "s"
 
-# How Spark spells a bare NaN or infinity when it is asked for a member's JSON text.
-_NON_FINITE_TEXTS = ['"NaN"', '"Infinity"', '"-Infinity"']
+_INSIDE_STRING = r'(?:[^"\\]++|\\.)*+'
+_BARE_NON_FINITE = "(NaN|-?Infinity)"
+_QUOTED_NON_FINITE = '"(?:NaN|[+-]?(?:INF|Infinity))"'
+_UP_TO_BARE_NON_FINITE = rf'\G((?:"{_INSIDE_STRING}"|[^"NI-]++|-(?!I))*+)'
 
 
 def utf8_text(value: Column) -> Column:
@@ -26,27 +32,49 @@ def parse_object(text: Column, schema: StructType | MapType) -> Column:
     """The object in `text`, as a struct or a map.
 
     `from_json` stops after the first value and ignores the rest, so the text is parsed as the first
-    of two array elements: whatever trails the object then breaks the array or changes its length.
+    element of an array: whatever trails the object then breaks the array or displaces its end mark.
     """
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(schema), _STRICT)
-    return let(elements, lambda found: F.when(F.size(found) == 2, F.get(found, 0)))
+    is_struct = isinstance(schema, StructType)
+
+    def first_element(found: Column) -> Column:
+        return F.when(F.get(found, 1)[_END].isNotNull(), found[0].dropFields(_END) if is_struct else found[0])
+
+    element = columns(schema, **{_END: TEXT}) if is_struct else schema
+    array = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":""}}]'))
+    return let(F.from_json(array, ArrayType(element), _STRICT), first_element)
 
 
 def parse_record(text: Column, schema: StructType) -> Column:
-    """The object's declared members. A missing or wrongly typed member is null and leaves the others alone."""
-    if doubles := [field.name for field in schema if field.dataType == DOUBLE]:
-        text = let(text, lambda raw: _without_quoted_non_finite(raw, doubles))
-    return parse_object(text, schema)
+    """The object's declared members. A missing or wrongly typed member is null and leaves the others alone.
+
+    A text member takes any value, as its JSON text. A quoted number is no number, not even "NaN".
+    """
+
+    def before_value(kind: DataType) -> str:
+        names = "|".join(field.name for field in schema if field.dataType == kind)
+        return rf'("(?:{names})"\s*:\s*)'
+
+    def adjusted(raw: Column) -> Column:
+        numbers_checked = F.regexp_replace(raw, before_value(DOUBLE) + _QUOTED_NON_FINITE, "$1null")
+        texts_quoted = F.regexp_replace(numbers_checked, before_value(TEXT) + _BARE_NON_FINITE, '$1"$2"')
+        return F.when(_mentions_non_finite(raw), texts_quoted).otherwise(raw)
+
+    return parse_object(let(text, adjusted), schema)
+
+
+def quote_non_finite(text: Column) -> Column:
+    """The JSON text with every bare NaN and infinity in quotes, for reading all its values as text."""
 
+    def adjusted(raw: Column) -> Column:
+        quoted = F.regexp_replace(raw, _UP_TO_BARE_NON_FINITE + _BARE_NON_FINITE, '$1"$2"')
+        return F.when(_mentions_non_finite(raw), quoted).otherwise(raw)
 
-def member_text(value: Column) -> Column:
-    """A member that was read as text, with a bare NaN or infinity spelled as it was sent."""
-    return F.when(value.isin(_NON_FINITE_TEXTS), F.btrim(value, F.lit('"'))).otherwise(value)
+    return let(text, adjusted)
 
 
 def parse_members(text: Column) -> Column:
     """Every top-level member as text, in document order. Of a repeated name the last value counts."""
-    return F.transform_values(_last_of_each_name(parse_object(text, TEXT_MAP)), lambda _, value: member_text(value))
+    return _last_of_each_name(parse_object(quote_non_finite(text), TEXT_MAP))
 
 
 def member_types(text: Column) -> Column:
@@ -78,18 +106,15 @@ def nested_objects(text: Column) -> Column:
 
 def _mark_strings(text: Column) -> Column:
     """Read as text, a string may look like a number or an object, so every string gets a leading mark beforehand."""
-    return F.regexp_replace(text, _STRING_TOKEN, f'"{_STRING_MARK}$1')
+    return F.regexp_replace(text, f'"({_INSIDE_STRING}"?)', f'"{_STRING_MARK}$1')
 
 
 def _marked_members(text: Column) -> Column:
     return parse_object(_mark_strings(text), TEXT_MAP)
 
 
-def _without_quoted_non_finite(text: Column, names: list[str]) -> Column:
-    """Spark would take a quoted "NaN" or "Infinity" for a double, unlike any other quoted number."""
-    quoted = rf'("(?:{"|".join(names)})"\s*:\s*)"(?:NaN|[+-]?(?:INF|Infinity))"'
-    suspect = text.contains('NaN"') | text.contains('Infinity"') | text.contains('INF"')
-    return F.when(suspect, F.regexp_replace(text, quoted, "$1null")).otherwise(text)
+def _mentions_non_finite(text: Column) -> Column:
+    return text.contains("NaN") | text.contains("Infinity") | text.contains("INF")
 
 
 def _json_type(marked: Column) -> Column:

@@ -1,8 +1,8 @@
 WITH cells AS (
     SELECT strftime({{utc_day: kafka_timestamp}}, '%Y-%m') AS landing_month,
            unnest(['date', 'symbol', 'open', 'high', 'low', 'close', 'volume', 'processed_at', 'source']) AS field,
-           unnest([date, symbol, open::VARCHAR, high::VARCHAR, low::VARCHAR, close::VARCHAR, volume::VARCHAR, processed_at, source])
-               AS cell,
+           unnest([date, symbol, open::VARCHAR, high::VARCHAR, low::VARCHAR, close::VARCHAR, volume::VARCHAR,
+                   processed_at, source]) AS cell,
            unnest([NULL, NULL, open, high, low, close, volume::DOUBLE, NULL, NULL]) AS number
     FROM bronze_bars
 )

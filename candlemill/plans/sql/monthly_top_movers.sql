@@ -1,5 +1,7 @@
 SELECT month, side,
-       row_number() OVER (PARTITION BY month, side ORDER BY if(side = 'best', -1, 1) * relative_change, symbol)::INT AS position,
+       row_number() OVER (
+           PARTITION BY month, side ORDER BY if(side = 'best', -1, 1) * relative_change, symbol
+       )::INT AS position,
        symbol, net_price_change, relative_change
 FROM (
     SELECT *, net_price_change / avg_close AS relative_change, unnest(['best', 'worst']) AS side

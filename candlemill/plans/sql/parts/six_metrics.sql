@@ -1,4 +1,5 @@
-((2 * (sum({{millionths: close}}) * 1000000)::HUGEINT + 10000 * count(*)) // (20000 * count(*)))::DOUBLE / 100 AS avg_close,
+((2 * (sum({{millionths: close}}) * 1000000)::HUGEINT + 10000 * count(*)) // (20000 * count(*)))::DOUBLE / 100
+    AS avg_close,
 {{cents: max(high)}}::DOUBLE AS max_high,
 {{cents: min(low)}}::DOUBLE AS min_low,
 {{rounded_mean: volume}}::BIGINT AS avg_volume,

@@ -1,4 +1,5 @@
-SELECT * EXCLUDE (open, high, low, close, volume, o, h, l, c, v) REPLACE (nullif(symbol, '') AS symbol, nullif(date, '') AS date),
+SELECT * EXCLUDE (open, high, low, close, volume, o, h, l, c, v)
+         REPLACE (nullif(symbol, '') AS symbol, nullif(date, '') AS date),
        if(error IS NULL, o, NULL) AS open, if(error IS NULL, h, NULL) AS high, if(error IS NULL, l, NULL) AS low,
        if(error IS NULL, c, NULL) AS close, if(error IS NULL, v, NULL) AS volume
 FROM (

@@ -10,7 +10,8 @@ WITH RECURSIVE
         SELECT symbol, max(place), avg(gain), avg(loss), avg(true_range)
         FROM moves WHERE place BETWEEN 2 AND 15 GROUP BY symbol HAVING count(*) = 14
         UNION ALL
-        SELECT moves.symbol, moves.place, (13 * gains + gain) / 14, (13 * losses + loss) / 14, (13 * atr + true_range) / 14
+        SELECT moves.symbol, moves.place,
+               (13 * gains + gain) / 14, (13 * losses + loss) / 14, (13 * atr + true_range) / 14
         FROM steps JOIN moves ON moves.symbol = steps.symbol AND moves.place = steps.place + 1
     )
 SELECT symbol, date, true_range, atr, if(gains + losses = 0, 50, 100 * gains / (gains + losses)) AS rsi

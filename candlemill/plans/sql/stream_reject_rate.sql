@@ -1,5 +1,7 @@
 WITH events AS (
-    SELECT kafka_timestamp, false AS rejected FROM price_messages UNION ALL SELECT kafka_timestamp, true FROM dead_letters
+    SELECT kafka_timestamp, false AS rejected FROM price_messages
+    UNION ALL
+    SELECT kafka_timestamp, true FROM dead_letters
 )
 SELECT to_timestamp((floor(epoch(kafka_timestamp) / 900) - back) * 900) AS window_start,
        count(*) FILTER (NOT rejected) AS sent, count(*) FILTER (rejected) AS failed,

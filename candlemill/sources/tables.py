@@ -16,6 +16,12 @@ SCHEMAS = {
     "bronze_bars": schemas.BRONZE,
 }
 
+_ROW_IDS = {
+    "quote_payloads": "fetch_id",
+    "history_rows": "line_no",
+    "price_messages": "msg_offset",
+    "dead_letters": "msg_offset",
+}
 _BYTES_PER_SPLIT = 16 * 2**20
 
 
@@ -34,15 +40,18 @@ def stream_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """`read_table` for rows that are costly to parse: a table too small to give each core a split is spread out."""
-    return _spread(read_table(spark, folder, table), table_path(folder, table))
+    return _spread(read_table(spark, folder, table), folder, table)
 
 
 def stream_documents(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """`stream_table`, spread out like `read_documents`."""
-    return _spread(stream_table(spark, folder, table), table_path(folder, table))
+    return _spread(stream_table(spark, folder, table), folder, table)
 
 
-def _spread(rows: DataFrame, path: str) -> DataFrame:
+def _spread(rows: DataFrame, folder: str, table: str) -> DataFrame:
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if Folder(spark, path).size() < cores * _BYTES_PER_SPLIT else rows
+    if Folder(spark, table_path(folder, table)).size() >= cores * _BYTES_PER_SPLIT:
+        return rows
+    # Dealing rows out in turn would sort them first.
+    return rows.repartition(cores, _ROW_IDS[table])
