@@ -23,6 +23,7 @@ Series = dict[str, np.ndarray]
 
 
 def by_date() -> WindowSpec:
+    """Each symbol's bars from the oldest to the newest."""
     return Window.partitionBy("symbol").orderBy("date")
 
 
@@ -37,6 +38,7 @@ def preceding(bars: int) -> WindowSpec:
 
 
 def so_far() -> WindowSpec:
+    """The symbol's bars up to and including the current one."""
     return by_date().rowsBetween(Window.unboundedPreceding, 0)
 
 
@@ -46,10 +48,12 @@ def bar_number() -> Column:
 
 
 def previous(value: Column | str, back: int = 1) -> Column:
+    """The `value` of the bar that is `back` bars earlier, whatever the calendar gap."""
     return F.lag(value, back).over(by_date())
 
 
 def relative_range() -> Column:
+    """The day's range as a share of its close."""
     return (F.col("high") - F.col("low")) / F.col("close")
 
 

@@ -1,17 +1,19 @@
-"""The command line: run a job on a lake, follow a topic, or run a named query on a folder of tables."""
+"""The command line: run a job or a report on a lake, follow a topic, or run a named query on a folder of tables."""
 
 import argparse
 import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill import schemas
-from candlemill.jobs import bronze, fetch, layers, loads, publish
+from candlemill.jobs import bronze, fetch, layers, loads, publish, reports
 from candlemill.lake import Lake
+from candlemill.operators.messages import decode_prices
 from candlemill.plans.catalog import named_queries
 from candlemill.session import build_session
 from candlemill.sources.csv import read_csv
@@ -39,7 +41,9 @@ _OPTIONS = {
     "--kafka": {"help": "Kafka bootstrap servers; without them the topics are folders in the lake"},
     "--kafka-option": {**_SETTINGS, "help": "option of Spark's Kafka connector"},
     "--bronze-archive": {"action": "append", "default": [], "help": "Parquet path with earlier bronze rows"},
-    "--watchlist": {"required": True, "help": "Parquet table or .csv file with a symbol column"},
+    "watchlist": {"help": "Parquet table or .csv file with a symbol column"},
+    "--watchlist": {"help": "Parquet table or .csv file with a symbol column, for the reports on coverage"},
+    "--cutoff": {"type": date.fromisoformat, "help": "forecasts learn from the days before this one"},
     "--per-minute": {"type": float, "default": QuoteProvider.requests_per_minute, "help": "requests allowed"},
     "--connections": {"type": int, "default": QuoteProvider.connections, "help": "tasks that ask at the same time"},
     "--payloads": {"help": "Parquet table of quote documents, instead of those that the lake has fetched"},
@@ -97,8 +101,9 @@ class _Run:
         return QuoteProvider(os.environ[QUOTE_URL_VARIABLE], self.args.per_minute, self.args.connections)
 
     @property
-    def watchlist(self) -> DataFrame:
-        path = self.args.watchlist
+    def watchlist(self) -> DataFrame | None:
+        if not (path := self.args.watchlist):
+            return None
         return read_csv(self.spark, path) if path.endswith(".csv") else self.spark.read.parquet(path)
 
     @property
@@ -140,7 +145,13 @@ def daily_load(run: _Run) -> dict[str, int]:
     return loads.daily_load(run.lake, run.table)
 
 
-@_command(*_LAKE, "--watchlist", "--per-minute", "--connections")
+@_command(*_LAKE, *_DATABASE)
+def incremental_load(run: _Run) -> dict[str, int]:
+    """Land waiting messages, merge just those into silver and gold, and refresh the reporting table."""
+    return loads.incremental_load(run.lake, run.table)
+
+
+@_command("watchlist", *_LAKE, "--per-minute", "--connections")
 def fetch_quotes(run: _Run) -> int:
     """Ask the provider at CANDLEMILL_QUOTE_URL for each watched symbol, and keep its answers in the lake."""
     return fetch.fetch_quotes(run.lake, run.provider, run.watchlist).count()
@@ -210,7 +221,7 @@ def serve(run: _Run) -> int:
 @_command(*_LAKE, "--messages", "--out")
 def merge(run: _Run) -> DataFrame:
     """Upsert new price messages into silver and gold, and give the gold rows that changed."""
-    return layers.update_gold(run.lake, run.messages)
+    return layers.update_gold(run.lake, decode_prices(run.messages))
 
 
 @_command(*_LAKE)
@@ -237,6 +248,12 @@ def follow(run: _Run) -> DataFrame:
     return _STREAMS[run.args.stream](run.lake, run.consumer(run.args.stream))
 
 
+@_command("report", *_LAKE, "--watchlist", "--cutoff", "--out")
+def report(run: _Run) -> DataFrame:
+    """Run an audit, an analysis or a model on the lake."""
+    return reports.run_report(run.lake, run.args.report, run.watchlist, run.args.cutoff)
+
+
 @_command("name", "--tables", "--out")
 def query(run: _Run) -> DataFrame:
     """Run a named query on a folder of input tables."""
@@ -244,6 +261,7 @@ def query(run: _Run) -> DataFrame:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command and print or store its result."""
     args = _parser().parse_args(argv)
     if args.command == "queries":
         for name, function in named_queries().items():
@@ -263,6 +281,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     arguments = _OPTIONS | {
         "stream": {"choices": list(_STREAMS)},
+        "report": {"choices": sorted(reports.REPORTS), "metavar": "report", "help": "one of %(choices)s"},
         "name": {"choices": list(named_queries()), "metavar": "name", "help": "one of those that `queries` lists"},
     }
     parser = argparse.ArgumentParser(prog="candlemill", description=__doc__)

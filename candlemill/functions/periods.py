@@ -24,10 +24,12 @@ def month_number(date: Column) -> Column:
 
 
 def utc_day(instant: Column) -> Column:
+    """The date of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
 def utc_month(instant: Column) -> Column:
+    """The month of an instant in UTC, as `yyyy-MM`."""
     return month_key(utc_day(instant))
 
 

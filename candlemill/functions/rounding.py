@@ -28,6 +28,7 @@ def to_units(value: str, places: int) -> str:
 
 
 def from_units(units: str, places: int) -> str:
+    """A whole number of 10^-places as a double."""
     return f"(double({units}) / {10**places})"
 
 

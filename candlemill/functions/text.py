@@ -20,6 +20,7 @@ def is_blank(text: Column) -> Column:
 
 
 def blank_to_null(text: Column) -> Column:
+    """Null in place of empty text."""
     return F.when(text != "", text)
 
 

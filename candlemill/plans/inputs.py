@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.jobs.layers import rebuild_gold, rebuild_silver
 from candlemill.lake import Lake
 from candlemill.operators.gold import gold_rows
+from candlemill.operators.messages import decode_prices
 from candlemill.operators.silver import clean_bars
 from candlemill.sources.database import Database, ServingTable, embedded_database
 from candlemill.sources.scratch import materialize, scratch_folder
@@ -18,9 +19,15 @@ FIXED_CLOCK = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 
 def bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed message, valid or not."""
     return read_table(spark, folder, "bronze_bars")
 
 
+def arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """The decoded messages that wait on the price topic."""
+    return decode_prices(read_documents(spark, folder, "price_messages"))
+
+
 def bars(spark: SparkSession, folder: str) -> DataFrame:
     """The clean bars of the bronze table, derived on the fly."""
     return clean_bars(bronze(spark, folder))
@@ -32,6 +39,7 @@ def stored_bars(spark: SparkSession, folder: str, *values: str) -> DataFrame:
 
 
 def gold(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly metrics of the bronze table, derived on the fly."""
     return gold_rows(bars(spark, folder))
 
 
@@ -61,4 +69,5 @@ def new_consumer(spark: SparkSession) -> Consumer:
 
 
 def serving_table(spark: SparkSession, database: Database | None) -> ServingTable:
+    """The reporting table in the given database, or in a new embedded one."""
     return ServingTable(spark, database or embedded_database(spark))

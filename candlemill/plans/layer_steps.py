@@ -9,9 +9,8 @@ from candlemill.jobs.layers import refresh_serving, update_gold
 from candlemill.lake import Lake
 from candlemill.operators import silver
 from candlemill.operators.gold import monthly_metrics
-from candlemill.operators.messages import decode_prices
 from candlemill.operators.ordering import first_rows
-from candlemill.plans.inputs import FIXED_CLOCK, bars, bronze, gold, lake_with_gold, serving_table
+from candlemill.plans.inputs import FIXED_CLOCK, arrivals, bars, bronze, gold, lake_with_gold, serving_table
 from candlemill.schemas import ARRIVAL, BAR_KEY, MONTH_KEY, POSITION, PRICE_FIELDS, VALUES
 from candlemill.sources.database import Database, serving_rows
 from candlemill.sources.scratch import materialize
@@ -20,7 +19,7 @@ from candlemill.sources.tables import read_documents, stream_documents
 
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The nine declared fields of each price message."""
-    return decode_prices(read_documents(spark, folder, "price_messages")).select(*POSITION, *PRICE_FIELDS.names)
+    return arrivals(spark, folder).select(*POSITION, *PRICE_FIELDS.names)
 
 
 def flatten_message(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,7 +157,7 @@ def jdbc_full_refresh(spark: SparkSession, folder: str, database: Database | Non
     """Serve gold, update it from the waiting messages, and serve it again in place of the earlier rows."""
     lake, table = lake_with_gold(spark, folder), serving_table(spark, database)
     refresh_serving(lake, table)
-    update_gold(lake, read_documents(spark, folder, "price_messages"))
+    update_gold(lake, arrivals(spark, folder))
     refresh_serving(lake, table)
     return table.read()
 

@@ -8,12 +8,27 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.jobs.bronze import compact_bronze, land_messages
-from candlemill.jobs.layers import rebuild_quarantine, rebuild_silver, refresh_serving, update_gold, update_silver
+from candlemill.jobs.layers import (
+    catch_up,
+    rebuild_quarantine,
+    rebuild_silver,
+    refresh_serving,
+    update_gold,
+    update_silver,
+)
 from candlemill.jobs.loads import daily_load, full_load
 from candlemill.lake import Lake
 from candlemill.operators.gold import metrics_as_of
 from candlemill.operators.ordering import first_rows
-from candlemill.plans.inputs import bronze, gold, lake_with_bronze, lake_with_gold, lake_with_history, serving_table
+from candlemill.plans.inputs import (
+    arrivals,
+    bronze,
+    gold,
+    lake_with_bronze,
+    lake_with_gold,
+    lake_with_history,
+    serving_table,
+)
 from candlemill.schemas import BAR_KEY, BRONZE, MONTH_KEY, POSITION
 from candlemill.sources.database import Database
 from candlemill.sources.tables import read_documents, stream_documents
@@ -82,12 +97,20 @@ def silver_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Store silver, merge the waiting messages into it, and return what became of each of their bars."""
     lake = lake_with_bronze(spark, folder)
     rebuild_silver(lake)
-    return update_silver(lake, read_documents(spark, folder, "price_messages"))
+    return update_silver(lake, arrivals(spark, folder))
 
 
 def gold_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Store gold, update the months that the waiting messages affect, and return the rows that changed."""
-    return update_gold(lake_with_gold(spark, folder), read_documents(spark, folder, "price_messages"))
+    return update_gold(lake_with_gold(spark, folder), arrivals(spark, folder))
+
+
+def gold_catch_up_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the waiting messages, bring silver and gold up to date from the new bronze rows alone, and return gold."""
+    lake = lake_with_gold(spark, folder)
+    land_messages(lake, stream_documents(spark, folder, "price_messages"))
+    catch_up(lake)
+    return lake.gold.read()
 
 
 def bronze_compaction(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives its largest shuffle."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 

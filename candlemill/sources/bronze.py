@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.operators.ordering import union_feeds
 from candlemill.schemas import LANDED
 from candlemill.sources.filesystem import Folder
-from candlemill.sources.frames import empty_frame
+from candlemill.sources.frames import empty_frame, stream_parquet
 
 LANDED_FOLDER = "landed"
 
@@ -19,10 +19,15 @@ class BronzeLayer:
         self.spark = spark
         self.home = home
         self.archives = list(archives)
+        self._landed = Folder(spark, home) / LANDED_FOLDER
 
     def landed(self) -> DataFrame:
-        folder = Folder(self.spark, self.home) / LANDED_FOLDER
-        return self._scan(folder.path) if folder.exists() else empty_frame(self.spark, LANDED)
+        """The rows that this lake has landed itself."""
+        return self._scan(self._landed.path) if self._landed.exists() else empty_frame(self.spark, LANDED)
+
+    def stream(self) -> DataFrame:
+        """The rows of `landed` as a stream, each once its batch has been committed. Landing must have run before."""
+        return stream_parquet(self.spark, self._landed.path, LANDED)
 
     def read(self) -> DataFrame:
         """All rows. Their `generation` is greater for the landed ones, and settles a full tie in arrival."""

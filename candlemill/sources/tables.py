@@ -26,10 +26,12 @@ _BYTES_PER_SPLIT = 16 * 2**20
 
 
 def table_path(folder: str, table: str) -> str:
+    """Where a table lies in a folder of tables."""
     return f"{str(folder).rstrip('/')}/{table}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The whole table with its declared schema, which spares Spark from inferring one."""
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(folder, table))
 
 

@@ -11,7 +11,7 @@ from tests.building import add_file, at, fields, message, payload, weekdays
 
 NAN, INF = float("nan"), float("inf")
 
-# By code point the last two sort the other way round than in UTF-16.
+# By code point the last two sort differently than in UTF-16.
 SYMBOLS = ["AAA", "AAA ", " AAA", "aaa", "", 'Q"U,O\\TE', "\uff21", "\U0001f4c8"]
 
 FAULTS = [

@@ -2,11 +2,13 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from candlemill.sources.tables import SCHEMAS, table_path
@@ -16,6 +18,17 @@ def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def run_ahead(request: pytest.FixtureRequest, query: Callable[..., DataFrame]) -> Callable[..., pa.Table]:
+    """Run `query` with the parameters of every selected test that uses this fixture, and give a way to look it up.
+
+    One small query leaves most cores idle, so several run at a time. An error is raised in its own test.
+    """
+    cases = [test.callspec.params for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        results = [pool.submit(lambda case: query(**case).toArrow(), case) for case in cases]
+    return lambda **case: results[cases.index(case)].result()
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
@@ -26,9 +39,10 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> int:
+def assert_matches_sql(actual: DataFrame | pa.Table, folder: str, sql: str) -> int:
     """Require the same columns, types and rows, in any order, and return the number of rows."""
-    found, expected = _plain(actual.toArrow()), _plain(run_sql(folder, sql))
+    found = _plain(actual.toArrow() if isinstance(actual, DataFrame) else actual)
+    expected = _plain(run_sql(folder, sql))
     assert found.schema.names == expected.schema.names
     assert found.schema.types == expected.schema.types
     assert_same_rows(zip(*found.to_pydict().values()), zip(*expected.to_pydict().values()))

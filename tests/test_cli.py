@@ -51,9 +51,10 @@ def test_a_full_load_starts_from_the_provider(run, lake, serving_table, tmp_path
     monkeypatch.setenv(cli.QUOTE_URL_VARIABLE, f"{tmp_path.as_uri()}/{{symbol}}.json")
     place = ("--lake", lake.root)
 
-    assert int(run("fetch-quotes", *place, "--watchlist", str(tmp_path / "watchlist.csv"), "--per-minute", "6000")) == 2
+    assert int(run("fetch-quotes", str(tmp_path / "watchlist.csv"), *place, "--per-minute", "6000")) == 2
     run("full-load", *place, "--jdbc-url", serving_table.database.url, "--jdbc-option", "batchsize=10")
     assert serving_table.read().collect() == [("AAA", "2024-01", 2.0, 3.0, 0.5, 10, 1.0, 2.5)]
     assert "total=0" in run("publish-missing", *place)
+    assert "absent" in run("report", "symbol_freshness", *place, "--watchlist", str(tmp_path / "watchlist.csv"))
     run("gold", *place)
     assert run("expired", *place).split() == [lake.path("gold/v000000001")]

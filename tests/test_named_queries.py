@@ -1,12 +1,14 @@
 """Every named query against its SQL statement: on the given tables, on awkward ones and on empty ones."""
 
+from pathlib import Path
+
 import pytest
 
 from candlemill.plans import ingest_steps, layer_steps
 from candlemill.plans.catalog import named_queries
 from candlemill.plans.statements import stated_queries, statement
 from tests.awkward_tables import write_awkward_tables, write_tables
-from tests.comparing import assert_matches_sql, data_folder
+from tests.comparing import assert_matches_sql, data_folder, run_ahead
 
 QUERIES = named_queries()
 STATED = stated_queries()
@@ -24,38 +26,43 @@ WITH_ORDERED_GROUPS = [
 
 
 @pytest.fixture(scope="module")
-def awkward(tmp_path_factory) -> str:
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+def folders(tmp_path_factory) -> dict[str, str]:
+    return {
+        "given": data_folder("sf0.01"),
+        "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward")),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
+    }
 
 
 @pytest.fixture(scope="module")
-def empty(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
+def query_result(request, spark, folders):
+    return run_ahead(request, lambda name, tables: QUERIES[name](spark, folders[tables]))
 
 
 def test_every_statement_belongs_to_a_query():
     assert set(STATED) <= set(QUERIES)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_given_tables(spark, name):
-    folder = data_folder("sf0.01")
-    assert assert_matches_sql(QUERIES[name](spark, folder), folder, statement(name)) > 0
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in QUERIES if f"| `{name}` |" not in guide] == []
 
 
-@pytest.mark.parametrize("name", [name for name in WHOLE_JOBS if name in STATED])
-def test_awkward_tables(spark, awkward, name):
-    assert assert_matches_sql(QUERIES[name](spark, awkward), awkward, statement(name)) > 0
+@pytest.mark.parametrize(
+    "name, tables", [(name, "given") for name in STATED] + [(name, "awkward") for name in WHOLE_JOBS if name in STATED]
+)
+def test_against_sql(query_result, folders, name, tables):
+    assert assert_matches_sql(query_result(name=name, tables=tables), folders[tables], statement(name)) > 0
 
 
-@pytest.mark.parametrize("name", WITH_ORDERED_GROUPS)
-def test_slicing_crowded_groups_changes_no_result(spark, awkward, tiny_slices, name):
-    assert assert_matches_sql(QUERIES[name](spark, awkward), awkward, statement(name)) > 0
+@pytest.mark.parametrize("name, tables", [(name, "empty") for name in WHOLE_JOBS])
+def test_nothing_comes_of_nothing(query_result, name, tables):
+    rows_of_zeros = {"layer_row_counts": 7, "approx_distinct_bars": 1}
+    result = query_result(name=name, tables=tables)
+    assert result.num_rows == rows_of_zeros.get(name, 0)
+    assert all(count == 0 for column in result.columns[1:] for count in column.to_pylist())
 
 
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_empty_tables(spark, empty, name):
-    rows_of_zeros = {"layer_row_counts": 7, "approx_distinct_bars": 1}
-    rows = QUERIES[name](spark, empty).collect()
-    assert len(rows) == rows_of_zeros.get(name, 0)
-    assert all(count == 0 for row in rows for count in row[1:])
+@pytest.mark.parametrize("name", WITH_ORDERED_GROUPS)
+def test_slicing_crowded_groups_changes_no_result(spark, folders, tiny_slices, name):
+    assert assert_matches_sql(QUERIES[name](spark, folders["awkward"]), folders["awkward"], statement(name)) > 0
