@@ -31,8 +31,8 @@ def moving_average_bands(bars: DataFrame) -> DataFrame:
     )
 
 
-def average_crossovers(bars: DataFrame, short: int = 20, long: int = 50) -> DataFrame:
-    """The bars on which the short mean close changes sides with the long one, and the return until the next.
+def with_trend(bars: DataFrame, short: int, long: int) -> DataFrame:
+    """Each symbol's bars from its `long`th on, with a `lead` that is positive if the short mean close is the greater.
 
     The means are compared as exact sums, so a frozen price cannot cross through rounding noise.
     """
@@ -40,12 +40,20 @@ def average_crossovers(bars: DataFrame, short: int = 20, long: int = 50) -> Data
     def window_sum(size: int) -> Column:
         return F.col("total") - F.coalesce(previous("total", size), F.lit(0))
 
-    lead, side = F.col("lead"), F.col("side")
     total = F.expr(exact_sum(to_units("close", MILLIONTHS))).over(so_far())
     return (
         bars.withColumns({"total": total, "number": bar_number()})
         .withColumn("lead", window_sum(short) * long - window_sum(long) * short)
-        .where((F.col("number") >= long) & (lead != 0))
+        .where(F.col("number") >= long)
+    )
+
+
+def average_crossovers(bars: DataFrame, short: int = 20, long: int = 50) -> DataFrame:
+    """The bars on which the short mean close changes sides with the long one, and the return until the next."""
+    lead, side = F.col("lead"), F.col("side")
+    return (
+        with_trend(bars, short, long)
+        .where(lead != 0)
         .withColumn("side", F.when(lead > 0, "above").otherwise("below"))
         .withColumn("crosses", side != previous(side))
         .where("crosses")

@@ -37,18 +37,47 @@ def breadth_index(bars: DataFrame) -> DataFrame:
     )
 
 
+def listing_changes(bars: DataFrame) -> DataFrame:
+    """Per month, the symbols with bars and how many of them come and go, which shows a study's survivorship bias.
+
+    A symbol is `listed` in its first month and `delisted` in its last, unless the data ends there. It is
+    `halted` in the month before one or more without a bar, and `resumed` in the month after them.
+    """
+    number, before, after = F.col("number"), F.col("before"), F.col("after")
+    in_order = Window.partitionBy("symbol").orderBy(number)
+    months = (
+        bars.select("symbol", month_start(F.col("date")).alias("start"))
+        .distinct()
+        .withColumn("number", month_number(F.col("start")))
+        .withColumns({"before": F.lag(number).over(in_order), "after": F.lead(number).over(in_order)})
+        .groupBy(month_key(F.col("start")).alias("month"))
+        .agg(
+            F.count("*").alias("symbols"),
+            F.count_if(before.isNull()).alias("listed"),
+            F.count_if(before < number - 1).alias("resumed"),
+            F.count_if(after > number + 1).alias("halted"),
+            F.count_if(after.isNull()).alias("delisted"),
+        )
+    )
+    # By now there is one row per month, so a single ordered scan is small.
+    is_last = F.lead("month").over(Window.orderBy("month")).isNull()
+    return months.withColumn("delisted", F.when(is_last, 0).otherwise(F.col("delisted")))
+
+
+def with_market_return(returns: DataFrame) -> DataFrame:
+    """Add the mean `daily_return` of all symbols on each row's date. What is broadcast has one row per date."""
+    return returns.join(F.broadcast(returns.groupBy("date").agg(F.avg("daily_return").alias("market_return"))), "date")
+
+
 def betas(bars: DataFrame, min_days: int = 30) -> DataFrame:
     """Regress each symbol's returns on the mean return of all symbols on the same dates."""
-    returns = ordinary_returns(bars)
     own, market = F.col("daily_return"), F.col("market_return")
-    # One row per date.
-    daily = F.broadcast(returns.groupBy("date").agg(F.avg(own).alias("market_return")))
 
     def varies(value: Column) -> Column:
         return F.max(value) > F.min(value)
 
     return (
-        returns.join(daily, "date")
+        with_market_return(ordinary_returns(bars))
         .groupBy("symbol")
         .agg(
             F.count("*").alias("days"),

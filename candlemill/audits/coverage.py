@@ -1,4 +1,4 @@
-"""Whether the symbols that should have data do have it, and whether it is sound."""
+"""Whether the symbols that should have data do have it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -97,16 +97,3 @@ def reconcile_history(history: DataFrame, bars: DataFrame, order: str = "line_no
         F.count_if(F.col("clean").isNull()).alias("history_only"),
         F.count_if(F.col("recorded").isNull()).alias("silver_only"),
     )
-
-
-def impossible_bars(bars: DataFrame) -> DataFrame:
-    """One row per clean bar and rule of price logic that it breaks."""
-    open_, high, low, close = map(F.col, PRICES)
-    rules = {
-        "high_below_low": high < low,
-        "open_outside": ~open_.between(low, high),
-        "close_outside": ~close.between(low, high),
-        "non_positive_price": F.least(open_, high, low) <= 0,
-    }
-    broken = F.array_compact(F.array(*[F.when(is_broken, rule) for rule, is_broken in rules.items()]))
-    return bars.where(F.greatest(*rules.values())).select(*BAR_KEY, F.explode(broken).alias("rule"), *PRICES)

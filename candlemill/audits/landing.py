@@ -3,13 +3,14 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.functions.periods import month_key, month_start, utc_day
 from candlemill.functions.text import is_finite
 from candlemill.operators.groups import OrderedGroups
-from candlemill.operators.silver import valid_bars
+from candlemill.operators.ordering import keep_latest
+from candlemill.operators.silver import latest_bars, valid_bars
 from candlemill.schemas import ARRIVAL, BAR_KEY, DOUBLE, LONG, PRICE_FIELDS, TEXT, VALUES
 
 LATE_AFTER_DAYS = 1
@@ -99,6 +100,21 @@ def revision_history(bronze: DataFrame) -> DataFrame:
     )
 
 
+def closes_as_known(bronze: DataFrame) -> DataFrame:
+    """Each symbol's newest close as it was known at the end of every UTC day on which a valid message for it came.
+
+    A backtest on silver sees late bars and corrections before anyone could have. This is what was there to
+    act on, beside the `final_close` of the same bar.
+    """
+    messages = valid_bars(bronze).withColumn("known_on", utc_day(F.col("kafka_timestamp")))
+    # One row per symbol and landing day is left, so the calendar bounds the running maximum's window.
+    daily = keep_latest(messages, ["symbol", "known_on"], ["date", *ARRIVAL])
+    newest = F.max(F.struct("date", *ARRIVAL, "close")).over(Window.partitionBy("symbol").orderBy("known_on"))
+    known = daily.withColumn("newest", newest).select("symbol", "known_on", "newest.date", "newest.close")
+    final = latest_bars(messages).select(*BAR_KEY, F.col("close").alias("final_close"))
+    return known.join(final.hint("merge"), BAR_KEY).select(*known.columns, "final_close")
+
+
 def _publications(bronze: DataFrame) -> OrderedGroups:
     """Each bar's valid messages in arrival order: their `figures`, and the `previous` message's."""
     messages = valid_bars(bronze).select(*BAR_KEY, *ARRIVAL, F.struct(*VALUES).alias("figures"))

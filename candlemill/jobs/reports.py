@@ -9,8 +9,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from candlemill.analytics import calendar, correlation, factor, indicators, market, periods, returns, risk, similarity
-from candlemill.audits import coverage, dead_letters, estimates, landing, suppliers, topic
+from candlemill.analytics import (
+    calendar,
+    correlation,
+    factor,
+    indicators,
+    market,
+    periods,
+    returns,
+    risk,
+    similarity,
+    studies,
+)
+from candlemill.audits import coverage, dead_letters, estimates, landing, prices, suppliers, topic
 from candlemill.lake import Lake
 from candlemill.models import anomalies, forecasts, garch, regimes, segments
 from candlemill.sources.csv import FILE_ORDER
@@ -28,8 +39,8 @@ def _reading(*inputs: str, **functions: Callable[..., DataFrame]) -> dict[str, R
     return {name: Report(function, inputs) for name, function in functions.items()}
 
 
-def _layer_sizes(history: DataFrame, prices: DataFrame, letters: DataFrame, bronze: DataFrame) -> DataFrame:
-    return landing.layer_sizes({"history": history, "topic": prices, "dead_letters": letters}, bronze)
+def _layer_sizes(history: DataFrame, messages: DataFrame, letters: DataFrame, bronze: DataFrame) -> DataFrame:
+    return landing.layer_sizes({"history": history, "topic": messages, "dead_letters": letters}, bronze)
 
 
 REPORTS = {
@@ -53,6 +64,7 @@ REPORTS = {
         approx_publish_latency=estimates.publish_latency,
         bar_revision_history=landing.revision_history,
         bronze_column_profile=landing.column_profile,
+        closes_as_known=landing.closes_as_known,
         daily_landing_profile=landing.landing_profile,
         symbol_routing_audit=topic.routing_audit,
         topic_offset_gaps=topic.offset_gaps,
@@ -63,14 +75,17 @@ REPORTS = {
         approx_similar_symbols=similarity.similar_pairs,
         average_crossovers=indicators.average_crossovers,
         bar_anomaly_scores=anomalies.anomaly_scores,
-        bar_consistency_audit=coverage.impossible_bars,
+        bar_consistency_audit=prices.impossible_bars,
+        bar_repairs=prices.repairs,
         correlated_peers=correlation.closest_peers,
         correlation_clusters=correlation.clusters,
+        crossover_backtest=studies.crossover_backtest,
         daily_returns=returns.daily_returns,
         ema_macd=indicators.ema_macd,
         filled_daily_closes=calendar.fill_closes,
         garch_volatility=garch.garch_volatility,
         gold_rollup=periods.metrics_rollup,
+        listing_changes=market.listing_changes,
         market_breadth_index=market.breadth_index,
         market_factor=factor.market_factor,
         market_regimes=regimes.market_regimes,
@@ -85,6 +100,7 @@ REPORTS = {
         return_outliers=risk.return_outliers,
         rolling_volatility=risk.rolling_volatility,
         rsi_atr=indicators.rsi_atr,
+        spike_event_study=studies.spike_event_study,
         split_adjusted_bars=returns.adjust_for_splits,
         symbol_beta=market.betas,
         symbol_segments=segments.segment_symbols,

@@ -63,7 +63,7 @@ def encode_rows(checked: DataFrame, now: datetime, headers: Sequence[str] = ())
         _map_of({name: F.col(name) for name in headers}).alias("msg_headers"),
         F.when(valid, partition_of(symbol)).otherwise(0).alias("msg_partition"),
         F.lit(now).alias("kafka_timestamp"),
-        "sequence",
+        "msg_order",
     )
 
 

@@ -30,8 +30,8 @@ def union_feeds(*feeds: DataFrame) -> DataFrame:
 
 
 def in_sequence(rows: DataFrame, order: list[str]) -> DataFrame:
-    """`rows` spread evenly over tasks, with a `sequence` that rises in `order`, though not by ones.
+    """`rows` spread evenly over tasks, with a `msg_order` that rises in `order`, though not by ones.
 
     `order` must be unique, so that a repeated task numbers its rows alike.
     """
-    return rows.orderBy(*order).withColumn("sequence", F.monotonically_increasing_id())
+    return rows.orderBy(*order).withColumn("msg_order", F.monotonically_increasing_id())

@@ -2,7 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.analytics import calendar, correlation, factor, indicators, market, periods, returns, risk, similarity
+from candlemill.analytics import (
+    calendar,
+    correlation,
+    factor,
+    indicators,
+    market,
+    periods,
+    returns,
+    risk,
+    similarity,
+    studies,
+)
 from candlemill.plans.inputs import bars, gold, stored_bars
 
 
@@ -116,6 +127,11 @@ def market_breadth_index(spark: SparkSession, folder: str) -> DataFrame:
     return market.breadth_index(bars(spark, folder))
 
 
+def listing_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many symbols are listed, halted, resumed and delisted each month."""
+    return market.listing_changes(bars(spark, folder))
+
+
 def symbol_beta(spark: SparkSession, folder: str) -> DataFrame:
     """How strongly each symbol follows the market."""
     return market.betas(bars(spark, folder))
@@ -126,6 +142,16 @@ def momentum_quintiles(spark: SparkSession, folder: str) -> DataFrame:
     return market.momentum_quintiles(bars(spark, folder))
 
 
+def crossover_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """What following the 20 and 50 day crossovers would have earned on each symbol after costs, against holding it."""
+    return studies.crossover_backtest(bars(spark, folder))
+
+
+def spike_event_study(spark: SparkSession, folder: str) -> DataFrame:
+    """How prices move against the market in the days before and after a volume spike."""
+    return studies.spike_event_study(stored_bars(spark, folder, "close", "volume"))
+
+
 def approx_market_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated market-wide percentiles of price, volume and relative range for each month."""
     return market.monthly_quantiles(bars(spark, folder))

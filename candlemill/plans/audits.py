@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.audits import coverage, dead_letters, estimates, landing, suppliers, topic
+from candlemill.audits import coverage, dead_letters, estimates, landing, prices, suppliers, topic
 from candlemill.plans.inputs import bars, bronze, stored_bars
 from candlemill.sources.tables import read_documents, read_table
 
@@ -29,6 +29,11 @@ def bar_revision_history(spark: SparkSession, folder: str) -> DataFrame:
     return landing.revision_history(bronze(spark, folder))
 
 
+def closes_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol's newest close as it was known day by day, before late bars and corrections came."""
+    return landing.closes_as_known(bronze(spark, folder))
+
+
 def dlq_error_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Dead letters by day, reason and field."""
     return dead_letters.error_summary(read_table(spark, folder, "dead_letters"))
@@ -102,7 +107,12 @@ def history_silver_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 
 def bar_consistency_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Impossible bars that the silver rules let through, such as a high below the low."""
-    return coverage.impossible_bars(bars(spark, folder))
+    return prices.impossible_bars(bars(spark, folder))
+
+
+def bar_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Impossible bars that a swap of high and low or a moved decimal point makes sound, with the repaired prices."""
+    return prices.repairs(bars(spark, folder))
 
 
 def approx_distinct_bars(spark: SparkSession, folder: str) -> DataFrame:

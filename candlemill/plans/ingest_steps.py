@@ -110,7 +110,7 @@ def encode_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON text of each valid history line's message."""
     valid, _ = split_valid(_checked(spark, folder))
     encoded = messages.encode_rows(valid, FIXED_CLOCK)
-    return encoded.select(F.col("sequence").alias("line_no"), utf8_text(F.col("msg_value")).alias("message"))
+    return encoded.select(F.col("msg_order").alias("line_no"), utf8_text(F.col("msg_value")).alias("message"))
 
 
 def topic_sink(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,7 +137,7 @@ def _fetched(spark: SparkSession, folder: str) -> DataFrame:
 
 def _history_cells(spark: SparkSession, folder: str) -> DataFrame:
     rows = read_documents(spark, folder, "history_rows")
-    return as_cells(rows, keep=["line_no"]).withColumn("sequence", F.col("line_no"))
+    return as_cells(rows, keep=["line_no"]).withColumn("msg_order", F.col("line_no"))
 
 
 def _checked(spark: SparkSession, folder: str) -> DataFrame:

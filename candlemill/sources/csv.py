@@ -26,11 +26,12 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFra
 
     `file_order` sorts rows by their `line_no` column if there is one, and then by their place in the files.
     Short lines are padded with nulls. A line with surplus cells also keeps its whole text, as `bad_line`.
+    A file with another header than the rest fails the read, rather than having its cells taken by position.
     Pass `multiline` if quoted cells may hold line breaks; a large file can then not be split.
     """
     if not Folder(spark, path).exists():
         raise FileNotFoundError(f"no CSV input at {path}")
-    options = {**_DIALECT, "multiLine": multiline, "columnNameOfCorruptRecord": _MISFIT}
+    options = {**_DIALECT, "multiLine": multiline, "enforceSchema": False, "columnNameOfCorruptRecord": _MISFIT}
     header = spark.read.options(**options).csv(path).schema
     if not header:
         return _no_rows(spark)

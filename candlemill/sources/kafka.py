@@ -67,10 +67,10 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Rows for the connector. Kafka orders only what one producer sends, so each key goes through one task."""
-    sender = F.coalesce(F.col("msg_key"), F.col("sequence").cast("string").cast("binary"))
+    sender = F.coalesce(F.col("msg_key"), F.col("msg_order").cast("string").cast("binary"))
     return (
         messages.repartition(sender)
-        .sortWithinPartitions("sequence")
+        .sortWithinPartitions("msg_order")
         .select(
             "topic",
             F.col("msg_key").alias("key"),

@@ -29,7 +29,7 @@ class Topics(Protocol):
     by_name: Mapping[str, Topic]
 
     def publish(self, messages: DataFrame, label: str | None = None) -> dict[str, int]:
-        """Send each message to its `topic` in `sequence`, and return the number per topic. A failed write raises."""
+        """Send each message to its `topic` in `msg_order`, and return the number per topic. A failed write raises."""
 
 
 class FolderTopic(BatchFolder):
@@ -52,7 +52,7 @@ class FolderTopics:
 
     def publish(self, messages: DataFrame, label: str | None = None) -> dict[str, int]:
         firsts = [F.when(F.col("topic") == name, topic.next_offset()) for name, topic in self.by_name.items()]
-        placed = messages.withColumn("msg_offset", F.coalesce(*firsts) + F.col("sequence"))
+        placed = messages.withColumn("msg_offset", F.coalesce(*firsts) + F.col("msg_order"))
         in_order = placed.select(*MESSAGES.names, "topic").sortWithinPartitions("topic", "msg_offset")
         rows, counts = counted_by_topic(in_order, self.by_name)
         with self.root.draft() as draft:

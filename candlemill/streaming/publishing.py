@@ -40,11 +40,11 @@ def revalidate(letters: DataFrame) -> DataFrame:
 def replay_dead_letters(letters: DataFrame, topics: Topics, consumer: Consumer) -> DataFrame:
     """Republish the letters that pass validation, each once, and return the others, parked with their bytes."""
     parked = BatchFolder(letters.sparkSession, consumer.path("parked"), PARKED)
-    passed = F.col("outcome") == "replayed"
+    passed, offset = F.col("outcome") == "replayed", F.col("msg_offset")
 
     def replay(batch: DataFrame, label: str) -> None:
         with cached(revalidate(batch)) as checked:
-            valid = checked.where(passed).withColumns(dict.fromkeys(["sequence", LETTER_HEADER], F.col("msg_offset")))
+            valid = checked.where(passed).withColumns({"msg_order": offset, LETTER_HEADER: offset})
             topics.publish(encode_rows(valid, run_time(), [LETTER_HEADER]), label)
             parked.append(checked.where(~passed), label)
 

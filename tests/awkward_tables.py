@@ -70,6 +70,10 @@ def _bars(dice: random.Random) -> list[dict]:
 def _bronze(bars: list[dict], dice: random.Random) -> list[dict]:
     huge = fields(symbol="HUGE", high=9.9e10, low=-9.9e10, close=9.87654321005e10)
     extremes = [huge | {"date": f"2024-01-0{day}", "volume": 2**63 - day} for day in (2, 3, 4)]
+    extremes += [
+        fields(symbol="SLIP", high=9.0, low=11.0, open=1.0),
+        fields(symbol="SLIP", date="2024-01-03", close=110.0),
+    ]
     revisions = [bars[0] | {"close": dice.choice([20.0, 20.0, 21.0])} for _ in range(200)]
     faulty = [dice.choice(bars) | fault for fault in FAULTS]
     rows, offsets = [], [-70_000, 0, 2**16 - 400, 2**36 - 400]

@@ -37,8 +37,8 @@ def lost_once(rows: DataFrame) -> DataFrame:
 
 
 def test_publishing(spark, lake, folder):
-    rows = read_table(spark, folder, "history_rows").withColumnRenamed("line_no", "sequence")
-    report = publish_rows(lake, as_cells(lost_once(rows), keep=["sequence"]))
+    rows = read_table(spark, folder, "history_rows").withColumnRenamed("line_no", "msg_order")
+    report = publish_rows(lake, as_cells(lost_once(rows), keep=["msg_order"]))
     expected = [run_sql(folder, statement(name)).num_rows for name in ("topic_sink", "dlq_sink")]
     assert [report.sent, report.failed] == [lake.prices.read().count(), lake.dead_letters.read().count()] == expected
 

@@ -99,7 +99,7 @@ def test_feeds_align_by_name(spark):
 
 def test_sequence_rises_across_tasks(spark, tiny_slices):
     rows = in_sequence(spark.range(1000).repartition(7), ["id"]).collect()
-    assert [row.id for row in sorted(rows, key=lambda row: row.sequence)] == list(range(1000))
+    assert [row.id for row in sorted(rows, key=lambda row: row.msg_order)] == list(range(1000))
 
 
 def test_scans_carry_over_the_slices_of_a_crowded_group(spark, tiny_slices):

@@ -25,7 +25,7 @@ from tests.comparing import assert_same_rows
 ROWS = columns(key=TEXT, period=TEXT, value=INT)
 OUTGOING = (
     "topic string, msg_key binary, msg_value binary, msg_headers map<string,string>, msg_partition int, "
-    "kafka_timestamp timestamp, sequence long"
+    "kafka_timestamp timestamp, msg_order long"
 )
 
 

@@ -92,6 +92,12 @@ def test_a_stream_leaves_the_sessions_settings_alone(spark, prices, consumer):
         assert len(list(Path(consumer.path("checkpoint/state/0")).glob("[0-9]*"))) == task_count(spark) < 5000
 
 
+def test_replaced_versions_of_a_streams_table_are_listed_as_expired(prices, lake):
+    for offset in range(2):
+        track_publish_runs(prices.after(message(offset, None)), lake.consumer("runs"))
+    assert lake.expired() == [lake.path("consumers/runs/publish_runs/v000000001")]
+
+
 def test_a_late_message_joins_two_runs(prices, consumer):
     def run_sizes(*rows) -> list[int]:
         runs = track_publish_runs(prices.after(*rows), consumer).orderBy("first_message")
