@@ -51,6 +51,7 @@ _OPTIONS = {
     "--files": {"required": True, "help": "Parquet table of whole CSV files"},
     "--csv": {"required": True, "help": "CSV file or folder with a header"},
     "--multiline": {"action": "store_true", "help": "quoted cells may hold line breaks"},
+    "--by-month": {"action": "store_true", "help": "write a folder per trade month, at the cost of a shuffle"},
     "--jdbc-url": {"required": True, "help": "address of the reporting database"},
     "--jdbc-option": {**_SETTINGS, "help": "connection property or option of Spark's JDBC source"},
     "--user": {"help": f"database login; the password is read from {PASSWORD_VARIABLE}"},
@@ -97,7 +98,7 @@ class _Run:
     @property
     def provider(self) -> QuoteProvider:
         if QUOTE_URL_VARIABLE not in os.environ:
-            raise SystemExit(f"set {QUOTE_URL_VARIABLE} to the quote provider's address")
+            raise ValueError(f"set {QUOTE_URL_VARIABLE} to the quote provider's address")
         return QuoteProvider(os.environ[QUOTE_URL_VARIABLE], self.args.per_minute, self.args.connections)
 
     @property
@@ -200,10 +201,10 @@ def land(run: _Run) -> int:
     return bronze.land_messages(run.lake, interval=run.args.interval)
 
 
-@_command(*_LAKE)
+@_command(*_LAKE, "--by-month")
 def silver(run: _Run) -> int:
     """Rebuild the clean daily bars from bronze."""
-    return layers.rebuild_silver(run.lake).rows
+    return layers.rebuild_silver(run.lake, by_month=run.args.by_month).rows
 
 
 @_command(*_LAKE)
@@ -269,7 +270,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    result = args.action(_Run(build_session(), args))
+    try:
+        result = args.action(_Run(build_session(), args))
+    except (FileNotFoundError, ValueError) as mistake:
+        raise SystemExit(f"candlemill: {mistake}") from mistake
     if not isinstance(result, DataFrame):
         print("done" if result is None else result)
     elif args.out:

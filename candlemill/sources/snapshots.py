@@ -121,22 +121,25 @@ class MonthlyTable(Table):
         self.month_name = month_name
         self.month = month.alias(month_name)
 
-    def read(self, months: Iterable[str] | None = None) -> DataFrame:
-        """The current rows: all of them, or those of the given months."""
-        return self._scan(self.snapshots.paths(months))
-
     def replace(self, rows: DataFrame, check: Check | None = None) -> int:
         """Replace the whole table. `check` sees the written rows first and may raise to keep the old ones."""
         return self._write_months(rows.select(*self.schema.names, self.month).orderBy(self.key), {}, check)
 
+    def replace_unsorted(self, rows: DataFrame) -> int:
+        """Replace the whole table without the shuffle into months. The next upsert shuffles anyway and makes them."""
+        return self._write(rows.select(self.schema.names))
+
     def upsert(self, rows: DataFrame, newest: Sequence[str] = ()) -> Upsert:
-        # The calendar bounds this list, however many rows there are.
-        months = sorted(month for (month,) in rows.select(self.month).distinct().collect())
-        before = self.read(months)
-        if months:
-            both = union_feeds(before, rows.select(self.schema.names)).select("*", self.month)
-            self._write_months(_merge(both, self.key, newest), self.snapshots.parts())
-        return Upsert(before, self.read(months))
+        kept = {month: folder for month, folder in self.snapshots.parts().items() if month != _WHOLE}
+        months = self._months_of(rows) if kept else None
+        before = self._scan(self.snapshots.paths(months))
+        both = union_feeds(before, rows.select(self.schema.names)).select("*", self.month)
+        self._write_months(_merge(both, self.key, newest), kept)
+        return Upsert(before, self._scan(self.snapshots.paths(months)))
+
+    def _months_of(self, rows: DataFrame) -> list[str]:
+        """The calendar bounds this list, however many rows there are."""
+        return sorted(month for (month,) in rows.select(self.month).distinct().collect())
 
     def _write_months(self, rows: DataFrame, kept: dict[str, str], check: Check | None = None) -> int:
         version = self.snapshots.next_version()

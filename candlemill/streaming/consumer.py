@@ -63,7 +63,8 @@ class Consumer:
             query.stop()
 
     def _settings(self, spark: SparkSession, has_state: bool) -> dict[str, str]:
-        settings = {}
+        # Batches vary in size, and one that is cached should take no more tasks than it needs.
+        settings = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
         if has_state:
             # Every partition of the state writes a file per batch, so there are only a few per core.
             settings[SHUFFLE_PARTITIONS] = str(task_count(spark))

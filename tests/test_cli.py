@@ -24,6 +24,11 @@ def test_queries_are_listed_with_their_purpose(run):
     assert any(line.startswith("gold_job") and "monthly" in line for line in run("queries").splitlines())
 
 
+def test_a_missing_input_ends_with_a_plain_message(run, lake):
+    with pytest.raises(SystemExit, match="no CSV input at"):
+        run("publish-csv", "--lake", lake.root, "--csv", lake.path("absent.csv"))
+
+
 def test_a_named_query_is_written(spark, run, tmp_path):
     folder, out = data_folder("sf0.001"), str(tmp_path / "out")
     run("query", "gold_preview", "--tables", folder, "--out", out)

@@ -67,6 +67,17 @@ def test_an_upsert_rewrites_only_its_own_months(spark, tmp_path):
     assert table.read().isEmpty()
 
 
+def test_the_first_upsert_lays_an_unsorted_table_out_by_month(spark, tmp_path):
+    table = MonthlyTable(spark, str(tmp_path), ROWS, ["key"], "month", F.col("period"))
+    table.replace(frame(spark, ROWS, [("old", "2023-12", 0)]))
+    assert table.replace_unsorted(frame(spark, ROWS, [("a", "2024-01", 1), ("b", "2024-02", 2)])) == 2
+    for rewritten in (2, 1):
+        assert table.upsert(frame(spark, ROWS, [("b", "2024-02", 20)])).before.count() == rewritten
+        assert list(table.snapshots.parts()) == ["2024-01", "2024-02"]
+        assert_same_rows(table.read().select("key", "value"), [("a", 1), ("b", 20)])
+    assert table.upsert(frame(spark, ROWS, [])).after.isEmpty() and table.read().count() == 2
+
+
 def test_an_upsert_keeps_a_stored_row_that_is_newer(spark, tmp_path):
     table = Table(spark, str(tmp_path), ROWS, ["key"])
     table.replace(frame(spark, ROWS, [("a", "stored", 5), ("b", "stored", 5), ("c", "stored", 5)]))
