@@ -16,6 +16,7 @@ from candlemill.analytics.periods import months_earlier
 from candlemill.analytics.series import bar_number, preceding, previous, relative_range
 from candlemill.functions.periods import month_key, month_number, month_start
 from candlemill.functions.rounding import exact_sum, rounded_quotient
+from candlemill.functions.statistics import clip
 from candlemill.models.linear import Forecast, LinearModel, train
 from candlemill.schemas import BAR_KEY
 
@@ -38,7 +39,7 @@ def next_day_direction(bars: DataFrame, cutoff: date) -> Forecast:
     """
     close, move, went_up = F.col("close"), F.col("move"), F.col("went_up")
     moves = bars.withColumns(
-        {"move": _clip(close / previous(close) - 1, -_MAX_MOVE, _MAX_MOVE), "went_up": close > previous(close)}
+        {"move": clip(close / previous(close) - 1, -_MAX_MOVE, _MAX_MOVE), "went_up": close > previous(close)}
     )
     features = {
         "last_move": previous(move),
@@ -59,7 +60,7 @@ def next_day_direction(bars: DataFrame, cutoff: date) -> Forecast:
     def log_loss(p_up: Column) -> Column:
         return -F.ln(F.when(went_up, p_up).otherwise(1 - p_up))
 
-    log_odds = _clip(training.model.score(), -_MAX_LOG_ODDS, _MAX_LOG_ODDS)
+    log_odds = clip(training.model.score(), -_MAX_LOG_ODDS, _MAX_LOG_ODDS)
     rows = training.later.select(*BAR_KEY, went_up, (1 / (1 + F.exp(-log_odds))).alias("p_up"))
     share_up = training.mean_label if training.cases else 0.5
     return training.evaluate(rows, "log loss", log_loss(F.col("p_up")), log_loss(F.lit(share_up)))
@@ -72,7 +73,7 @@ def next_day_range(bars: DataFrame, cutoff: date) -> Forecast:
     """
     size = F.col("size")
     ranges = bars.withColumn("actual", relative_range()).withColumns(
-        {"baseline": previous("actual"), "size": F.ln(_clip(F.abs("actual"), _MIN_RANGE, _MAX_RANGE))}
+        {"baseline": previous("actual"), "size": F.ln(clip(F.abs("actual"), _MIN_RANGE, _MAX_RANGE))}
     )
     features = {
         "last_size": previous(size),
@@ -101,7 +102,7 @@ def next_month_volume(bars: DataFrame, cutoff: date) -> Forecast:
     """
 
     def growth_to(log_volume: Column) -> Column:
-        return _clip(log_volume - F.ln("baseline"), -_MAX_LOG_GROWTH, _MAX_LOG_GROWTH)
+        return clip(log_volume - F.ln("baseline"), -_MAX_LOG_GROWTH, _MAX_LOG_GROWTH)
 
     half_year = Window.partitionBy("symbol").orderBy("month_number").rangeBetween(-6, -1)
     features = {
@@ -117,17 +118,13 @@ def next_month_volume(bars: DataFrame, cutoff: date) -> Forecast:
         estimator=lambda _: LinearRegression(regParam=1e-2, solver="normal"),
         rule_of_thumb=LinearModel({"to_typical": 0.3}, 0.02),
     )
-    growth = F.exp(_clip(training.model.score(), -_MAX_LOG_GROWTH, _MAX_LOG_GROWTH))
+    growth = F.exp(clip(training.model.score(), -_MAX_LOG_GROWTH, _MAX_LOG_GROWTH))
     month, predicted = month_key(F.col("date")).alias("month"), (F.col("baseline") * growth).alias("predicted")
     rows = training.later.select("symbol", month, "actual", "baseline", predicted)
     errors = [F.abs(F.ln(F.col(name) / F.col("actual"))) for name in ("predicted", "baseline")]
     return training.evaluate(rows, "absolute log ratio", *errors)
 
 
-def _clip(value: Column, low: float, high: float) -> Column:
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
-
-
 def _daily_cases(bars: DataFrame, features: Mapping[str, Column], keep: list[str]) -> DataFrame:
     cases = bars.withColumns({**features, "number": bar_number()}).where(F.col("number") > HISTORY_BARS)
     return cases.select(*BAR_KEY, *keep, *features)

@@ -176,6 +176,13 @@ def test_few_different_symbols_use_as_many_segments_as_they_can(spark, levels):
     assert {row.segment for row in segment_symbols(bars).collect()} == set(range(min(4, len(set(levels)))))
 
 
+def test_a_symbol_with_an_infinite_feature_gets_a_segment_of_its_own(spark):
+    rows = made_up_market(np.full(20, 0.02))
+    rows += [row | {"symbol": "WORTHLESS", "close": 5e-324} for row in rows[:20]]
+    segments = dict(segment_symbols(frame(spark, SILVER, rows)).select("symbol", "segment").collect())
+    assert segments.pop("WORTHLESS") not in segments.values()
+
+
 def test_regimes_find_planted_phases_and_ignore_a_one_day_shock(spark):
     turbulent = np.repeat([False, True, False, True], [60, 30, 70, 20])
     volatility = np.where(turbulent, 0.025, 0.01)
