@@ -16,9 +16,8 @@ from candlemill.lake import Lake
 from candlemill.operators.messages import decode_prices
 from candlemill.plans.catalog import named_queries
 from candlemill.session import build_session
-from candlemill.sources.csv import read_csv
+from candlemill.sources.csv import read_csv, stream_csv_files
 from candlemill.sources.database import Database, ServingTable
-from candlemill.sources.frames import stream_parquet
 from candlemill.sources.provider import QuoteProvider
 from candlemill.streaming import live_tables, monitors, publishing, recovery, traffic
 from candlemill.streaming.consumer import Consumer
@@ -48,7 +47,7 @@ _OPTIONS = {
     "--connections": {"type": int, "default": QuoteProvider.connections, "help": "tasks that ask at the same time"},
     "--payloads": {"help": "Parquet table of quote documents, instead of those that the lake has fetched"},
     "--messages": {"required": True, "help": "Parquet table of new price messages"},
-    "--files": {"required": True, "help": "Parquet table of whole CSV files"},
+    "--files": {"required": True, "help": "folder into which .csv files are dropped, each with its own header"},
     "--csv": {"required": True, "help": "CSV file or folder with a header"},
     "--multiline": {"action": "store_true", "help": "quoted cells may hold line breaks"},
     "--by-month": {"action": "store_true", "help": "write a folder per trade month, at the cost of a shuffle"},
@@ -190,8 +189,8 @@ def publish_csv(run: _Run) -> publish.PublishReport:
 
 @_command(*_LAKE, "--files", "--interval")
 def publish_files(run: _Run) -> None:
-    """Publish the whole CSV files of a table that haven't been published yet."""
-    files = stream_parquet(run.spark, run.args.files, schemas.CSV_FILES)
+    """Publish those CSV files of a drop folder that haven't been published yet."""
+    files = stream_csv_files(run.spark, run.args.files)
     publishing.publish_arriving_files(files, run.lake, run.consumer("publish-files"))
 
 

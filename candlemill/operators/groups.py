@@ -67,6 +67,7 @@ class OrderedGroups:
         return self.with_running_sum(name, F.lit(1))
 
     def rows(self) -> DataFrame:
+        """All rows, with the columns added so far."""
         return self.calm if self.crowded is None else self.calm.unionByName(self.crowded.drop(_SLICE))
 
     def _running(self, name: str, value: Column, aggregate: Callable, combine: Callable) -> "OrderedGroups":

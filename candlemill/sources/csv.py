@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from candlemill.functions.csv_text import split_cells
 from candlemill.schemas import BAD_LINE, HISTORY, TEXT, columns
 from candlemill.sources.filesystem import Folder
-from candlemill.sources.frames import counted, empty_frame
+from candlemill.sources.frames import counted, empty_frame, stream_files
 from candlemill.sources.snapshots import Snapshots
 
 LINE_NUMBER = "line_no"
 FILE_ORDER = "file_order"
 
 _MISFIT = "_corrupt_record"
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 # Standard CSV that keeps every cell as it is: quotes are doubled and nothing is trimmed.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -29,9 +30,10 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFra
     A file with another header than the rest fails the read, rather than having its cells taken by position.
     Pass `multiline` if quoted cells may hold line breaks; a large file can then not be split.
     """
-    if not Folder(spark, path).exists():
+    source = Folder(spark, path)
+    if not source.exists():
         raise FileNotFoundError(f"no CSV input at {path}")
-    options = {**_DIALECT, "multiLine": multiline, "enforceSchema": False, "columnNameOfCorruptRecord": _MISFIT}
+    options = dict(_DIALECT, multiLine=multiline, enforceSchema=source.is_file(), columnNameOfCorruptRecord=_MISFIT)
     header = spark.read.options(**options).csv(path).schema
     if not header:
         return _no_rows(spark)
@@ -43,6 +45,19 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFra
     return rows.withColumns({FILE_ORDER: order, BAD_LINE: overlong}).drop(_MISFIT)
 
 
+def stream_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `.csv` files that are dropped under `path`, each whole in one row of `schemas.CSV_FILES`.
+
+    A `file_id` is the file's modification second followed by a hash of its path, so later files sort last.
+    """
+    files = stream_files(spark).format("binaryFile").schema(_BINARY_FILE).load(path, pathGlobFilter="*.csv")
+    return files.selectExpr(
+        "shiftleft(unix_seconds(modificationTime), 31) + pmod(xxhash64(path), shiftleft(1L, 31)) AS file_id",
+        "substring_index(path, '/', -1) AS file_name",
+        "make_valid_utf8(string(content)) AS content",
+    )
+
+
 def write_csv(rows: DataFrame, path: str) -> int:
     """Write a new folder of CSV files, in the order of `rows`, and return the number of rows."""
     rows, count = counted(rows)
@@ -64,6 +79,7 @@ class CsvHistory:
         return rows.drop(BAD_LINE)
 
     def replace(self, rows: DataFrame) -> int:
+        """Make `rows` the whole history, in their order, and return their number."""
         version = self.snapshots.next_version()
         count = write_csv(rows, (self.snapshots.root / version).path)
         self.snapshots.commit(version)

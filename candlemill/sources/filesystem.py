@@ -23,6 +23,9 @@ class Folder:
     def exists(self) -> bool:
         return self._storage.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._storage.getFileStatus(self._path).isFile()
+
     def is_local(self) -> bool:
         return self._storage.getUri().getScheme() == "file"
 

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 _BATCH_BYTES_PER_CORE = 2**30
@@ -18,11 +19,15 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All files at or under `path`, present and future. A backlog comes in bounded batches, so a stop loses little."""
+def stream_files(spark: SparkSession) -> DataStreamReader:
+    """A reader of all files under a path. A backlog comes in bounded batches, so that a stop loses little work."""
     batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
-    return reader.option("maxFileAge", _ANY_AGE).parquet(path)
+    return spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)
+
+
+def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of all Parquet files at or under `path`, present and future."""
+    return stream_files(spark).schema(schema).parquet(path)
 
 
 def counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:

@@ -1,11 +1,15 @@
 """The command line, run in this process."""
 
+import os
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from candlemill import cli
 from candlemill.plans.statements import statement
 from candlemill.sources.tables import table_path
-from tests.building import payload
+from tests.building import at, payload, sent_values
 from tests.comparing import assert_matches_sql, assert_same_rows, data_folder
 
 
@@ -20,6 +24,11 @@ def run(spark, monkeypatch, capsys):
     return command
 
 
+@pytest.fixture
+def drop_folder(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("drop")
+
+
 def test_queries_are_listed_with_their_purpose(run):
     assert any(line.startswith("gold_job") and "monthly" in line for line in run("queries").splitlines())
 
@@ -35,11 +44,13 @@ def test_a_named_query_is_written(spark, run, tmp_path):
     assert_matches_sql(spark.read.parquet(out), folder, statement("gold_preview"))
 
 
-def test_the_stages_run_one_by_one(run, lake, serving_table):
+def test_the_stages_run_one_by_one(run, lake, serving_table, drop_folder):
     folder, place = data_folder("sf0.001"), ("--lake", lake.root)
     assert "skipped=" in run("update-history", *place, "--payloads", table_path(folder, "quote_payloads"))
     assert "topic='stock_prices'" in run("publish-history", *place)
-    run("publish-files", *place, "--files", table_path(folder, "csv_files"))
+    for file in pq.read_table(table_path(folder, "csv_files")).to_pylist():
+        (drop_folder / f"{file['file_id']}.csv").write_text(file["content"] or "")
+    run("publish-files", *place, "--files", str(drop_folder))
     landed, bars, months = (int(run(stage, *place)) for stage in ("land", "silver", "gold"))
     assert landed > bars > months > 0
     assert int(run("quarantine", *place)) == landed - bars
@@ -63,3 +74,12 @@ def test_a_full_load_starts_from_the_provider(run, lake, serving_table, tmp_path
     assert "absent" in run("report", "symbol_freshness", *place, "--watchlist", str(tmp_path / "watchlist.csv"))
     run("gold", *place)
     assert run("expired", *place).split() == [lake.path("gold/v000000001")]
+
+
+def test_dropped_files_are_published_once_and_oldest_first(run, lake, drop_folder):
+    for minute, name in enumerate(["c.csv", "a.csv", "notes.txt", "b.csv"]):
+        (drop_folder / name).write_text(f"symbol,open,high,low,close,volume\nAAA,1,1,1,1,{minute}")
+        os.utime(drop_folder / name, (at(minutes=minute).timestamp(),) * 2)
+    for _ in range(2):
+        run("publish-files", "--lake", lake.root, "--files", str(drop_folder))
+        assert [price["volume"] for price in sent_values(lake.prices)] == [0, 1, 3]
