@@ -86,8 +86,8 @@ def merge_outcomes(stored: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def left_out(bronze: DataFrame) -> DataFrame:
     """Every message that isn't a clean bar, once, with the first `reason` that applies and its number of `copies`."""
-    fields = [F.first(name).alias(name) for name in PRICE_FIELDS.names]
-    messages = bronze.groupBy(*ARRIVAL).agg(*fields, F.count("*").alias("copies"))
+    fields, copies = F.first(F.struct(*PRICE_FIELDS.names)).alias("fields"), F.count("*").alias("copies")
+    messages = bronze.groupBy(*ARRIVAL).agg(fields, copies).select("fields.*", *ARRIVAL, "copies")
     # There are nearly as many winners as messages, so they must never be broadcast.
     winners = latest_bars(valid_bars(bronze)).select(ARRIVAL).hint("merge")
     reason = F.coalesce(invalidity(), F.lit("superseded"))
