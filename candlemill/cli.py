@@ -39,6 +39,8 @@ _OPTIONS = {
     "--lake": {"required": True, "help": "root folder of the lake"},
     "--kafka": {"help": "Kafka bootstrap servers; without them the topics are folders in the lake"},
     "--kafka-option": {**_SETTINGS, "help": "option of Spark's Kafka connector"},
+    "--topic": {"default": schemas.PRICE_TOPIC, "help": "name of the price topic"},
+    "--dead-letter-topic": {"default": schemas.DEAD_LETTER_TOPIC, "help": "name of the topic for rejected rows"},
     "--bronze-archive": {"action": "append", "default": [], "help": "Parquet path with earlier bronze rows"},
     "watchlist": {"help": "Parquet table or .csv file with a symbol column"},
     "--watchlist": {"help": "Parquet table or .csv file with a symbol column, for the reports on coverage"},
@@ -59,7 +61,7 @@ _OPTIONS = {
     "--tables": {"required": True, "help": "folder of input tables"},
     "--out": {"help": "new Parquet folder for the result, which is otherwise shown"},
 }
-_LAKE = ("--lake", "--kafka", "--kafka-option", "--bronze-archive")
+_LAKE = ("--lake", "--kafka", "--kafka-option", "--topic", "--dead-letter-topic", "--bronze-archive")
 _DATABASE = ("--jdbc-url", "--jdbc-option", "--user", "--table")
 
 _STREAMS: dict[str, Callable[[Lake, Consumer], DataFrame]] = {
@@ -86,7 +88,8 @@ class _Run:
 
     @cached_property
     def lake(self) -> Lake:
-        return Lake(self.spark, self.args.lake, self.args.kafka, dict(self.args.kafka_option), self.args.bronze_archive)
+        args, topics = self.args, schemas.TopicNames(self.args.topic, self.args.dead_letter_topic)
+        return Lake(self.spark, args.lake, args.kafka, dict(args.kafka_option), topics, args.bronze_archive)
 
     @property
     def table(self) -> ServingTable:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candlemill import schemas
 from candlemill.functions.periods import month_key, utc_month
-from candlemill.schemas import ARRIVAL, BAR_KEY, DEAD_LETTER_TOPIC, MONTH_KEY, PRICE_TOPIC
+from candlemill.schemas import ARRIVAL, BAR_KEY, DEFAULT_TOPICS, MONTH_KEY, TopicNames
 from candlemill.sources.batches import BatchFolder
 from candlemill.sources.bronze import BronzeLayer
 from candlemill.sources.csv import CsvHistory
@@ -19,7 +19,6 @@ from candlemill.sources.topics import FolderTopics, Topics
 from candlemill.streaming.consumer import Consumer
 
 _CONSUMERS = "consumers"
-_TOPICS = (PRICE_TOPIC, DEAD_LETTER_TOPIC)
 
 
 def silver_table(spark: SparkSession, path: str) -> MonthlyTable:
@@ -46,6 +45,7 @@ class Lake:
         root: str,
         kafka_servers: str | None = None,
         kafka_options: Mapping[str, str] | None = None,
+        topic_names: TopicNames = DEFAULT_TOPICS,
         bronze_archives: Sequence[str] = (),
     ):
         self.spark = spark
@@ -54,11 +54,11 @@ class Lake:
         self.history = CsvHistory(spark, self.path("history"))
         self.fetch_errors = Table(spark, self.path("fetch_errors"), schemas.FETCH_ERRORS)
         self.topics: Topics = (
-            KafkaTopics(spark, kafka_servers, _TOPICS, kafka_options or {})
+            KafkaTopics(spark, kafka_servers, topic_names, kafka_options or {})
             if kafka_servers
-            else FolderTopics(spark, self.path("topics"), _TOPICS)
+            else FolderTopics(spark, self.path("topics"), topic_names)
         )
-        self.prices, self.dead_letters = (self.topics.by_name[name] for name in _TOPICS)
+        self.prices, self.dead_letters = (self.topics.by_name[name] for name in topic_names)
         self.bronze = BronzeLayer(spark, self.path("bronze"), bronze_archives)
         self.compacted_bronze = compacted_table(spark, self.path("compacted_bronze"))
         self.silver = silver_table(spark, self.path("silver"))

@@ -15,21 +15,21 @@ from candlemill.functions.text import parse_number, whole_volume
 from candlemill.schemas import (
     BAD_LINE,
     CSV_SOURCE,
-    DEAD_LETTER_TOPIC,
+    DEFAULT_TOPICS,
     PRICE_FIELDS,
     PRICE_PARTITIONS,
-    PRICE_TOPIC,
     TEXT,
     VALUES,
+    TopicNames,
     columns,
 )
 
 _PRICE_TEXTS = [field.name for field in PRICE_FIELDS if field.dataType == TEXT]
 
 
-def destination() -> Column:
+def destination(topics: TopicNames = DEFAULT_TOPICS) -> Column:
     """The topic that a validated row goes to."""
-    return F.when(F.col("error").isNull(), PRICE_TOPIC).otherwise(DEAD_LETTER_TOPIC)
+    return F.when(F.col("error").isNull(), topics.prices).otherwise(topics.dead_letters)
 
 
 def partition_of(symbol: Column, partitions: int = PRICE_PARTITIONS) -> Column:
@@ -49,7 +49,9 @@ def dead_letter_members(now: datetime) -> Column:
     return F.when(line.isNull(), members).otherwise(_with_members(members, bad_line=line))
 
 
-def encode_rows(checked: DataFrame, now: datetime, headers: Sequence[str] = ()) -> DataFrame:
+def encode_rows(
+    checked: DataFrame, now: datetime, headers: Sequence[str] = (), topics: TopicNames = DEFAULT_TOPICS
+) -> DataFrame:
     """One message per validated row: a price message keyed and routed by symbol, or else a dead letter.
 
     The columns named in `headers` travel beside the value, where no cell can clash with them.
@@ -57,7 +59,7 @@ def encode_rows(checked: DataFrame, now: datetime, headers: Sequence[str] = ())
     valid, symbol = F.col("error").isNull(), F.col("symbol")
     value = F.when(valid, _price_json()).otherwise(F.to_json(dead_letter_members(now)))
     return stamp_provenance(checked, now).select(
-        destination().alias("topic"),
+        destination(topics).alias("topic"),
         F.when(valid, symbol).cast("binary").alias("msg_key"),
         value.cast("binary").alias("msg_value"),
         _map_of({name: F.col(name) for name in headers}).alias("msg_headers"),

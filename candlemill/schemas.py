@@ -1,5 +1,7 @@
 """Names and types of the data at each stage."""
 
+from typing import NamedTuple
+
 from pyspark.sql.types import (
     BinaryType,
     BooleanType,
@@ -43,6 +45,16 @@ GENERATION = "generation"
 BAD_LINE = "bad_line"
 
 
+class TopicNames(NamedTuple):
+    """Where valid rows and rejected rows go."""
+
+    prices: str
+    dead_letters: str
+
+
+DEFAULT_TOPICS = TopicNames(PRICE_TOPIC, DEAD_LETTER_TOPIC)
+
+
 def columns(*bases: StructType, **types: DataType) -> StructType:
     """A schema made of the columns of `bases`, followed by the named ones."""
     inherited = [field for base in bases for field in base]

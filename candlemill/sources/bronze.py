@@ -34,5 +34,12 @@ class BronzeLayer:
         archived = [self._scan(*self.archives)] if self.archives else []
         return union_feeds(*archived, self.landed())
 
+    def read_identified(self) -> DataFrame:
+        """`read` for jobs that tell messages from their copies, which an archive without positions doesn't allow."""
+        rows = self.read()
+        if self.archives and (unknown := rows.where("msg_partition IS NULL OR msg_offset IS NULL").count()):
+            raise ValueError(f"{unknown} archived bronze rows have no partition or offset")
+        return rows
+
     def _scan(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(LANDED).parquet(*paths).select(LANDED.names)

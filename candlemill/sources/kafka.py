@@ -1,10 +1,11 @@
 """Topics on a Kafka cluster. Spark's Kafka connector must be on the class path."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candlemill.schemas import TopicNames
 from candlemill.sources.topics import counted_by_topic
 
 _BATCH_MESSAGES_PER_CORE = 10_000_000
@@ -40,8 +41,9 @@ class KafkaTopics:
     Delivery is at least once, so labels are ignored: silver absorbs a bar that is sent twice.
     """
 
-    def __init__(self, spark: SparkSession, servers: str, names: Sequence[str], options: Mapping[str, str]):
+    def __init__(self, spark: SparkSession, servers: str, names: TopicNames, options: Mapping[str, str]):
         options = {"kafka.bootstrap.servers": servers, **options}
+        self.names = names
         self.by_name = {name: KafkaTopic(spark, name, options) for name in names}
         self.options = {"kafka.acks": "all", "kafka.enable.idempotence": "true", **options}
 

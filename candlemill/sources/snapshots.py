@@ -32,12 +32,20 @@ class Snapshots:
     def __init__(self, spark: SparkSession, path: str):
         self.root = Folder(spark, path)
 
+    def current(self) -> str | None:
+        """The newest version that was committed, if any."""
+        newest_first = reversed(self._versions())
+        return next((version for version in newest_first if (self.root / f"{version}/{_MANIFEST}").exists()), None)
+
+    def require(self) -> None:
+        """Raise if the table was never written, so that a wrong path doesn't pass for an empty table."""
+        if not self.current():
+            raise FileNotFoundError(f"nothing has been written to {self.root.path}")
+
     def parts(self) -> dict[str, str]:
         """The current manifest, with folders relative to the table's root. Empty before the first commit."""
-        for version in reversed(self._versions()):
-            if (self.root / f"{version}/{_MANIFEST}").exists():
-                return json.loads(self.root.read_text(f"{version}/{_MANIFEST}"))
-        return {}
+        version = self.current()
+        return json.loads(self.root.read_text(f"{version}/{_MANIFEST}")) if version else {}
 
     def paths(self, only: Iterable[str] | None = None) -> list[str]:
         """The folders that hold the current rows, for any Parquet or CSV reader."""
@@ -45,6 +53,7 @@ class Snapshots:
         return [f"{self.root.path}/{parts[name]}" for name in (parts if only is None else only) if name in parts]
 
     def next_version(self) -> str:
+        """A name that no write has used yet, finished or not."""
         versions = self._versions()
         return f"v{int(versions[-1][1:]) + 1 if versions else 1:09d}"
 
@@ -54,10 +63,8 @@ class Snapshots:
 
     def expired(self) -> list[str]:
         """Versions older than the current one that hold none of its rows."""
-        committed = [name for name in self._versions() if (self.root / f"{name}/{_MANIFEST}").exists()]
-        used = {folder.split("/")[0] for folder in self.parts().values()}
-        older = [name for name in self._versions() if committed and name < committed[-1]]
-        return [f"{self.root.path}/{name}" for name in older if name not in used]
+        current, used = self.current() or "", {folder.split("/")[0] for folder in self.parts().values()}
+        return [f"{self.root.path}/{name}" for name in self._versions() if name < current and name not in used]
 
     def _versions(self) -> list[str]:
         return [name for name in self.root.names() if _VERSION.fullmatch(name)]

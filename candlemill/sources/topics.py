@@ -1,12 +1,12 @@
 """Message topics, and Parquet folders in their place where there is no Kafka."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.schemas import MESSAGES
+from candlemill.schemas import MESSAGES, TopicNames
 from candlemill.sources.batches import BatchFolder
 from candlemill.sources.filesystem import Folder
 
@@ -24,8 +24,9 @@ class Topic(Protocol):
 
 
 class Topics(Protocol):
-    """Topics that are written together, so that one pass over the rows feeds them all."""
+    """The two topics, which are written together so that one pass over the rows feeds both."""
 
+    names: TopicNames
     by_name: Mapping[str, Topic]
 
     def publish(self, messages: DataFrame, label: str | None = None) -> dict[str, int]:
@@ -46,7 +47,8 @@ class FolderTopic(BatchFolder):
 class FolderTopics:
     """One folder per topic under `path`. Publishing twice under one label sends the messages once."""
 
-    def __init__(self, spark: SparkSession, path: str, names: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, names: TopicNames):
+        self.names = names
         self.root = Folder(spark, path)
         self.by_name = {name: FolderTopic(spark, f"{path}/{name}", name) for name in names}
 

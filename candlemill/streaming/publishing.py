@@ -45,7 +45,7 @@ def replay_dead_letters(letters: DataFrame, topics: Topics, consumer: Consumer)
     def replay(batch: DataFrame, label: str) -> None:
         with cached(revalidate(batch)) as checked:
             valid = checked.where(passed).withColumns({"msg_order": offset, LETTER_HEADER: offset})
-            topics.publish(encode_rows(valid, run_time(), [LETTER_HEADER]), label)
+            topics.publish(encode_rows(valid, run_time(), [LETTER_HEADER], topics.names), label)
             parked.append(checked.where(~passed), label)
 
     consumer.each_batch(letters, replay)

@@ -83,3 +83,11 @@ def test_dropped_files_are_published_once_and_oldest_first(run, lake, drop_folde
     for _ in range(2):
         run("publish-files", "--lake", lake.root, "--files", str(drop_folder))
         assert [price["volume"] for price in sent_values(lake.prices)] == [0, 1, 3]
+
+
+def test_the_topics_can_have_other_names(run, lake, drop_folder):
+    (drop_folder / "bars.csv").write_text("symbol,open,high,low,close,volume\nAAA,1,1,1,1,1\n,1,1,1,1,1")
+    place = ("--lake", lake.root, "--topic", "bars", "--dead-letter-topic", "rejects")
+    assert "sent=1, failed=1, topic='bars'" in run("publish-csv", *place, "--csv", str(drop_folder))
+    assert sorted(os.listdir(lake.path("topics"))) == ["bars", "rejects"]
+    assert int(run("land", *place)) == 1

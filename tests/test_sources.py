@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from candlemill.schemas import GOLD, INT, TEXT, columns
+from candlemill.schemas import GOLD, INT, TEXT, TopicNames, columns
 from candlemill.session import changed_settings
 from candlemill.sources.batches import BatchFolder
 from candlemill.sources.csv import FILE_ORDER, read_csv, write_csv
@@ -144,7 +144,7 @@ def test_file_order_holds_across_splits_and_files(spark, tmp_path):
 
 
 def test_each_folder_topic_has_its_own_rising_offsets(spark, tmp_path):
-    topics = FolderTopics(spark, str(tmp_path), ["x", "y"])
+    topics = FolderTopics(spark, str(tmp_path), TopicNames("x", "y"))
     for names in ("xxy", "", "x"):
         messages = [(name, None, None, [], 0, START, place) for place, name in enumerate(names)]
         assert topics.publish(frame(spark, OUTGOING, messages)) == {name: names.count(name) for name in "xy"}
@@ -153,7 +153,7 @@ def test_each_folder_topic_has_its_own_rising_offsets(spark, tmp_path):
 
 
 def test_a_failed_publication_is_reported_and_sends_nothing(spark, tmp_path):
-    topics = FolderTopics(spark, str(tmp_path), ["x"])
+    topics = FolderTopics(spark, str(tmp_path), TopicNames("x", "y"))
     with pytest.raises(WRITE_FAILURES):
         topics.publish(failing(frame(spark, OUTGOING, [("x", None, None, [], 0, START, 0)]), "msg_partition"))
     assert topics.by_name["x"].read().isEmpty()
@@ -172,7 +172,7 @@ def test_kafka_records_keep_order_and_content(spark):
 
 
 def test_kafka_is_read_from_the_start_and_written_to_all_replicas(spark):
-    topics = KafkaTopics(spark, "broker.invalid:9092", ["prices"], {"kafka.client.id": "test"})
+    topics = KafkaTopics(spark, "broker.invalid:9092", TopicNames("prices", "rejects"), {"kafka.client.id": "test"})
     from_the_start = {"subscribe": "prices", "startingOffsets": "earliest", "failOnDataLoss": "false"}
     assert from_the_start.items() <= topics.by_name["prices"].options.items()
     assert {"kafka.acks": "all", "kafka.client.id": "test"}.items() <= topics.options.items()
