@@ -34,28 +34,15 @@ def track_recoveries(
     An outer join of two streams needs a watermark, which would drop late rows and hold back the newest
     letters. So events are logged, and each batch matches anew the bars that it mentions.
     """
-    spark, reach = letters.sparkSession, within // _MICROSECOND
+    spark, month = letters.sparkSession, utc_month(F.col("rejected_at"))
     log = BatchFolder(spark, consumer.path("events"), EVENTS)
-    month = utc_month(F.col("rejected_at"))
     recoveries = MonthlyTable(spark, consumer.path("recoveries"), RECOVERIES, ["msg_offset"], "rejected_month", month)
-    time = F.col("kafka_timestamp").alias("time")
-    events = identified_letters(letters).select(*BAR_KEY, time, "msg_offset")
-    events = events.unionByName(valid_bars(decode_prices(messages)).select(*BAR_KEY, time), allowMissingColumns=True)
 
     def match(batch: DataFrame, label: str) -> None:
         log.append(batch.distinct(), label)
-        arrived = log.latest()
-        first, last = arrived.agg(F.min(F.unix_micros("time")), F.max(F.unix_micros("time"))).first()
-        if first is None:
-            return
-        # New sightings can change letters from `within` before them, and letters need those that long after.
-        since, until = (F.timestamp_micros(F.lit(micros)) for micros in (first - reach, last))
-        horizon = F.timestamp_micros(F.lit(last + reach))
-        with cached(_about_rejected_bars(log.read().where(F.col("time").between(since, horizon)), arrived)) as relevant:
-            with cached(match_recoveries(relevant, within).where(F.col("rejected_at") <= until)) as matched:
-                recoveries.upsert(matched)
-
-    consumer.each_batch(events, match)
+        _match_anew(recoveries, log.read(), log.latest(), within)
+
+    consumer.each_batch(_events(messages, letters), match)
     return recoveries.read()
 
 
@@ -71,6 +58,30 @@ def match_recoveries(events: DataFrame, within: timedelta = RECOVERY_TIME) -> Da
     )
 
 
+def _events(messages: DataFrame, letters: DataFrame) -> DataFrame:
+    time = F.col("kafka_timestamp").alias("time")
+    rejections = identified_letters(letters).select(*BAR_KEY, time, "msg_offset")
+    sightings = valid_bars(decode_prices(messages)).select(*BAR_KEY, time)
+    return rejections.unionByName(sightings, allowMissingColumns=True)
+
+
+def _match_anew(recoveries: MonthlyTable, logged: DataFrame, arrived: DataFrame, within: timedelta) -> None:
+    """Upsert the letters that the events which just `arrived` can affect.
+
+    A new sighting can change letters from `within` before it, and a new letter needs the sightings that long after.
+    """
+    first, last = arrived.agg(F.min(F.unix_micros("time")), F.max(F.unix_micros("time"))).first()
+    if first is None:
+        return
+    reach = within // _MICROSECOND
+    since, until, horizon = (F.timestamp_micros(F.lit(micros)) for micros in (first - reach, last, last + reach))
+    with (
+        cached(_about_rejected_bars(logged.where(F.col("time").between(since, horizon)), arrived)) as relevant,
+        cached(match_recoveries(relevant, within).where(F.col("rejected_at") <= until)) as matched,
+    ):
+        recoveries.upsert(matched)
+
+
 def _about_rejected_bars(events: DataFrame, arrived: DataFrame) -> DataFrame:
     """The events of the bars that have a letter and occur in `arrived`. The join is salted against a flooded bar."""
     rejected = events.where(F.col("msg_offset").isNotNull()).select(BAR_KEY).distinct()
