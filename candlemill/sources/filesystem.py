@@ -20,6 +20,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}", self)
 
+    def uri(self) -> str:
+        """The full, escaped address, which means the same folder on every machine and to any client."""
+        return self._storage.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._storage.exists(self._path)
 
