@@ -1,26 +1,30 @@
 """Strict readers for untrusted JSON. Text that isn't exactly one JSON object gives null.
 
-The feeds spell non-finite numbers as bare `NaN`, `Infinity` and `-Infinity`. Spark reads them, but mixes
-them up with the strings of the same spelling, so the few texts that have any are adjusted beforehand.
+The feeds spell non-finite numbers as bare `NaN`, `Infinity` and `-Infinity`. Spark can read those, but then also
+takes other spellings and quoted ones for numbers, and it rewrites a number that is read as text. So its parser is
+kept strict, and where it matters, bare numbers are put in quotes beforehand.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
+from candlemill.functions.arrays import last_places
 from candlemill.functions.binding import let
-from candlemill.schemas import DOUBLE, TEXT, columns
+from candlemill.schemas import TEXT, columns
 
 TEXT_MAP = MapType(TEXT, TEXT)
 
-_STRICT = {"allowSingleQuotes": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "end_of_untrusted_text"
 _STRING_MARK = "s"
 
 _INSIDE_STRING = r'(?:[^"\\]++|\\.)*+'
-_BARE_NON_FINITE = "(NaN|-?Infinity)"
-_QUOTED_NON_FINITE = '"(?:NaN|[+-]?(?:INF|Infinity))"'
-_UP_TO_BARE_NON_FINITE = rf'\G((?:"{_INSIDE_STRING}"|[^"NI-]++|-(?!I))*+)'
+_NUMBER = r"NaN|-?Infinity|-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# Each match goes on from the last one and steps over whole strings, so it never looks inside one.
+_NEXT_BARE_NUMBER = rf'\G((?:"{_INSIDE_STRING}"|[^"NI\d-]++)*+)({_NUMBER})(?=\s*+[,}}\]])'
 
 
 def utf8_text(value: Column) -> Column:
@@ -29,52 +33,38 @@ def utf8_text(value: Column) -> Column:
 
 
 def parse_object(text: Column, schema: StructType | MapType) -> Column:
-    """The object in `text`, as a struct or a map.
+    """The object in `text`, as a struct or a map whose innermost values are text."""
 
-    `from_json` stops after the first value and ignores the rest, so the text is parsed as the first
-    element of an array: whatever trails the object then breaks the array or displaces its end mark.
-    """
-    is_struct = isinstance(schema, StructType)
+    def readable(raw: Column) -> Column:
+        return F.when(_mentions_non_finite(raw), _quote_numbers(raw)).otherwise(raw)
 
-    def first_element(found: Column) -> Column:
-        return F.when(F.get(found, 1)[_END].isNotNull(), found[0].dropFields(_END) if is_struct else found[0])
-
-    element = columns(schema, **{_END: TEXT}) if is_struct else schema
-    array = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":""}}]'))
-    return let(F.from_json(array, ArrayType(element), _STRICT), first_element)
+    return _parse_strictly(let(text, readable), schema)
 
 
 def parse_record(text: Column, schema: StructType) -> Column:
     """The object's declared members. A missing or wrongly typed member is null and leaves the others alone.
 
-    A text member takes any value, as its JSON text. A quoted number is no number, not even "NaN".
+    A text member takes any value, as its JSON text with numbers as written. A quoted number is no number.
     """
+    mark, texts = _secret(), "|".join(field.name for field in schema if field.dataType == TEXT)
 
-    def before_value(kind: DataType) -> str:
-        names = "|".join(field.name for field in schema if field.dataType == kind)
-        return rf'("(?:{names})"\s*:\s*)'
-
-    def adjusted(raw: Column) -> Column:
-        numbers_checked = F.regexp_replace(raw, before_value(DOUBLE) + _QUOTED_NON_FINITE, "$1null")
-        texts_quoted = F.regexp_replace(numbers_checked, before_value(TEXT) + _BARE_NON_FINITE, '$1"$2"')
-        return F.when(_mentions_non_finite(raw), texts_quoted).otherwise(raw)
+    def typed(members: Column) -> Column:
+        values = [_unquoted(members[field.name], mark, field.dataType).alias(field.name) for field in schema]
+        return F.when(members.isNotNull(), F.struct(*values))
 
-    return parse_object(let(text, adjusted), schema)
+    def parsed(raw: Column) -> Column:
+        is_unusual = _mentions_non_finite(raw) | raw.rlike(rf'"(?:{texts})"\s*+:\s*+[-\d\[{{]')
+        as_texts = _parse_strictly(_quote_numbers(raw, mark), columns(**dict.fromkeys(schema.names, TEXT)))
+        return F.when(is_unusual, let(as_texts, typed)).otherwise(_parse_strictly(raw, schema))
 
-
-def quote_non_finite(text: Column) -> Column:
-    """The JSON text with every bare NaN and infinity in quotes, for reading all its values as text."""
-
-    def adjusted(raw: Column) -> Column:
-        quoted = F.regexp_replace(raw, _UP_TO_BARE_NON_FINITE + _BARE_NON_FINITE, '$1"$2"')
-        return F.when(_mentions_non_finite(raw), quoted).otherwise(raw)
-
-    return let(text, adjusted)
+    return let(text, parsed)
 
 
 def parse_members(text: Column) -> Column:
-    """Every top-level member as text, in document order. Of a repeated name the last value counts."""
-    return _last_of_each_name(parse_object(quote_non_finite(text), TEXT_MAP))
+    """Every top-level member as text, numbers as written, in document order. Of a repeated name the last counts."""
+    mark = _secret()
+    members = _last_of_each_name(_parse_strictly(_quote_numbers(text, mark), TEXT_MAP))
+    return F.transform_values(members, lambda _, value: _unquoted(value, mark, TEXT))
 
 
 def member_types(text: Column) -> Column:
@@ -104,6 +94,38 @@ def nested_objects(text: Column) -> Column:
     return F.zip_with(F.map_entries(parse_object(text, TEXT_MAP)), F.map_values(_marked_members(text)), members_of)
 
 
+def _secret() -> str:
+    """A mark that no input can contain, since it is drawn only now."""
+    return uuid.uuid4().hex
+
+
+def _parse_strictly(text: Column, schema: StructType | MapType) -> Column:
+    """`from_json` stops after the first value and ignores the rest, so the text is parsed as the first of an array.
+
+    Whatever trails the object then breaks the array or displaces its end mark.
+    """
+    is_struct, mark = isinstance(schema, StructType), _secret()
+
+    def first_element(found: Column) -> Column:
+        is_alone = (F.size(found) == 2) & (F.get(found, 1)[_END] == mark)
+        return F.when(is_alone, found[0].dropFields(_END) if is_struct else found[0])
+
+    element = columns(schema, **{_END: TEXT}) if is_struct else schema
+    array = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"{mark}"}}]'))
+    return let(F.from_json(array, ArrayType(element), _STRICT), first_element)
+
+
+def _quote_numbers(text: Column, mark: str = "") -> Column:
+    return F.regexp_replace(text, _NEXT_BARE_NUMBER, f'$1"{mark}$2"')
+
+
+def _unquoted(value: Column, mark: str, kind: DataType) -> Column:
+    """A member that was read as text after `_quote_numbers`, as the text that it was or as a number."""
+    if kind == TEXT:
+        return F.regexp_replace(value, f'"?{mark}([^"]*+)"?', "$1")
+    return F.when(value.startswith(mark), F.substr(value, F.lit(len(mark) + 1)).try_cast(kind))
+
+
 def _mark_strings(text: Column) -> Column:
     """Read as text, a string may look like a number or an object, so every string gets a leading mark beforehand."""
     return F.regexp_replace(text, f'"({_INSIDE_STRING}"?)', f'"{_STRING_MARK}$1')
@@ -114,7 +136,7 @@ def _marked_members(text: Column) -> Column:
 
 
 def _mentions_non_finite(text: Column) -> Column:
-    return text.contains("NaN") | text.contains("Infinity") | text.contains("INF")
+    return text.contains("NaN") | text.contains("Infinity")
 
 
 def _json_type(marked: Column) -> Column:
@@ -133,11 +155,10 @@ def _last_of_each_name(members: Column) -> Column:
     """Drop the repeated keys that a map from `from_json` may have."""
 
     def resolve(found: Column) -> Column:
-        names, values = F.map_keys(found), F.map_values(found)
-        distinct = F.array_distinct(names)
-        last = F.transform(
-            distinct, lambda name: F.get(F.reverse(values), F.array_position(F.reverse(names), name).cast("int") - 1)
-        )
-        return F.when(F.size(distinct) == F.size(found), found).otherwise(F.map_from_arrays(distinct, last))
+        def last_entries(entries: Column) -> Column:
+            return F.map_from_entries(F.transform(last_places(entries["key"]), lambda place: entries[place]))
+
+        is_distinct = F.size(F.array_distinct(F.map_keys(found))) == F.size(found)
+        return F.when(is_distinct, found).otherwise(let(F.map_entries(found), last_entries))
 
     return let(members, resolve)

@@ -111,6 +111,21 @@ def test_records_keep_their_well_typed_members(spark):
     assert_maps(spark, lambda text: parse_record(text, schema), "string", cases | dict.fromkeys(no_object))
 
 
+def test_records_cannot_be_fooled_and_leave_nested_text_alone(spark):
+    cases = {
+        '{"s": {"d": "NaN"}}': ('{"d":"NaN"}', None, None),
+        '{"s": {"s": NaN, "x": [1.50, -Infinity]}, "n": -7}': ('{"s":NaN,"x":[1.50,-Infinity]}', None, -7),
+        '{"s": 1.50, "d": 1e400}': ("1.50", INF, None),
+        '{"s": Infinity, "d": [NaN], "n": NaN}': ("Infinity", None, None),
+        r'{"s": "a", "d": "\u004eaN"}': ("a", None, None),
+        r'{"s": "\"d\": NaN,", "d": NaN}': ('"d": NaN,', NAN, None),
+    }
+    forged_ends = [f'{{"d": 1}},{{"end_of_untrusted_text":"{mark}"}}{tail}' for mark in ("", "x") for tail in ("", "]")]
+    no_json = [f'{{"d": {word}}}' for word in ("-INF", "+Infinity", "INF", "-NaN", "NaNs")] + ["{NaN: 1}", '{"s": 01}']
+    schema = columns(s=TEXT, d=DOUBLE, n=LONG)
+    assert_maps(spark, lambda text: parse_record(text, schema), "string", cases | dict.fromkeys(forged_ends + no_json))
+
+
 def test_members_as_text(spark):
     cases = {'{"a": 1, "b": NaN, "c": null, "a": "last"}': "{a -> last, b -> NaN, c -> null}", "{}": "{}", "[]": None}
     assert_maps(spark, lambda text: parse_members(text).cast("string"), "string", cases)
