@@ -11,7 +11,7 @@ from candlemill.operators import messages
 from candlemill.operators.csv_documents import LINE_KEY, bind_cells, data_lines
 from candlemill.operators.history import in_date_order, merge_history, typed_history
 from candlemill.operators.ordering import union_feeds
-from candlemill.operators.quotes import flatten_quotes, quote_entries
+from candlemill.operators.quotes import bars_of, flatten_quotes, read_payloads
 from candlemill.operators.validation import as_cells, split_valid, validate
 from candlemill.plans.inputs import FIXED_CLOCK, lake_with_history, new_consumer
 from candlemill.schemas import ARRIVAL, BAR_KEY, HISTORY_COLUMNS, PRICES, VALUES
@@ -39,7 +39,7 @@ def union_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def history_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The bars that the history would hold after a merge, without writing it."""
-    fetched = quote_entries(read_documents(spark, folder, "quote_payloads"))
+    fetched = bars_of(read_payloads(read_documents(spark, folder, "quote_payloads")))
     merged = merge_history(read_table(spark, folder, "history_rows"), fetched, "line_no")
     return typed_history(merged).select(_BAR)
 

@@ -3,6 +3,7 @@
 import itertools
 import json
 import random
+import time
 from datetime import date
 
 import pytest
@@ -16,10 +17,11 @@ from candlemill.operators.ordering import in_sequence, union_feeds
 from candlemill.operators.quotes import SERIES_MEMBER, fetch_errors, flatten_quotes
 from candlemill.operators.silver import clean_bars, merge_outcomes
 from candlemill.plans.ingest_steps import encode_messages, sort_bars_by_date
+from candlemill.plans.layer_steps import sort_monthly
 from candlemill.plans.statements import statement
 from candlemill.schemas import BRONZE, PRICE_FIELDS, QUOTE_PAYLOADS
 from candlemill.sources.tables import read_table
-from tests.building import START, at, frame, landed, payload
+from tests.building import START, at, frame, landed, payload, weekdays
 from tests.comparing import assert_same_rows, data_folder, run_sql
 
 
@@ -129,3 +131,21 @@ def test_components_follow_long_chains(spark, shuffled):
     edges = [*itertools.pairwise(chain), (42, 41), (41, 42), (42, 40), (50, 50)]
     expected = [(node, 0, 30) for node in chain] + [(node, 40, 3) for node in (40, 41, 42)]
     assert_same_rows(connected_components(frame(spark, "a int, b int", edges)), expected)
+
+
+def test_monthly_metrics_come_by_symbol_and_month(spark, tiny_slices):
+    keys = [row[:2] for row in sort_monthly(spark, data_folder("sf0.001")).collect()]
+    assert len(keys) > 100 and keys == sorted(keys)
+
+
+def test_a_repeated_day_in_a_long_document_costs_no_search_per_entry(spark):
+    series = {day.isoformat(): [1, 1, 1, 1, 1] for day in weekdays(40_000)}
+
+    def timed(entries: dict) -> tuple[float, tuple]:
+        bars = flatten_quotes(frame(spark, QUOTE_PAYLOADS, [(1, "AAA", START, payload(entries))]))
+        start = time.perf_counter()
+        totals = bars.agg(F.count("*"), F.sum("close")).first()
+        return time.perf_counter() - start, totals
+
+    (plain, _), (repeated, totals) = timed(series), timed(series | {"2023-1-2": [1, 1, 1, 8, 1]})
+    assert totals == (40_000, 40_007) and repeated < 2 * plain + 2
