@@ -37,3 +37,9 @@ def by_first_name(header: Column, values: Column) -> Column:
 def _unquote(cell: Column) -> Column:
     inside = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
     return F.when(cell.startswith('"'), F.concat(inside, F.regexp_extract(cell, _QUOTED_CELL, 2))).otherwise(cell)
+
+
+def cells_by_name(names: list[str]) -> Column:
+    """The named columns as one map of text."""
+    texts = [F.col("`" + name.replace("`", "``") + "`").cast("string") for name in names]
+    return F.map_from_arrays(F.lit(names), F.array(*texts))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.functions.binding import once
+from candlemill.functions.csv_text import cells_by_name
 from candlemill.functions.text import blank_to_null, parse_number, whole_volume
 from candlemill.schemas import BAD_LINE, PRICE_TOPIC, PRICES, VALUES
 
@@ -20,8 +21,7 @@ def as_cells(rows: DataFrame, keep: list[str]) -> DataFrame:
     """Gather every column of a flat table into `cells`, apart from those in `keep`."""
     bad_line = F.col(BAD_LINE) if BAD_LINE in rows.columns else F.lit(None).cast("string").alias(BAD_LINE)
     names = [name for name in rows.columns if name not in (*keep, BAD_LINE)]
-    texts = [F.col("`" + name.replace("`", "``") + "`").cast("string") for name in names]
-    return rows.select(*keep, bad_line, F.map_from_arrays(F.lit(names), F.array(*texts)).alias("cells"))
+    return rows.select(*keep, bad_line, cells_by_name(names).alias("cells"))
 
 
 def validate(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,2 @@
-WITH last_rows AS (
-    SELECT symbol, date, max(line_no) AS line_no FROM ({{csv_history_scan}}) GROUP BY ALL
-),
-missing AS (
-    SELECT line_no FROM last_rows ANTI JOIN ({{clean_bars}}) USING (symbol, date)
-)
+WITH missing AS (SELECT line_no FROM ({{csv_history_scan}}) ANTI JOIN ({{clean_bars}}) USING (symbol, date))
 SELECT * FROM ({{publish_job}}) SEMI JOIN missing USING (line_no)

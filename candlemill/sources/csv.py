@@ -1,9 +1,12 @@
 """CSV files with a header, and the stored history that is kept as such files."""
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.csv_text import split_cells
+from candlemill.functions.csv_text import cells_by_name, split_cells
 from candlemill.schemas import BAD_LINE, HISTORY, TEXT, columns
 from candlemill.sources.filesystem import Folder
 from candlemill.sources.frames import counted, empty_frame, stream_files
@@ -12,7 +15,6 @@ from candlemill.sources.snapshots import Snapshots
 LINE_NUMBER = "line_no"
 FILE_ORDER = "file_order"
 
-_MISFIT = "_corrupt_record"
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 # Standard CSV that keeps every cell as it is: quotes are doubled and nothing is trimmed.
@@ -30,19 +32,14 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFra
     A file with another header than the rest fails the read, rather than having its cells taken by position.
     Pass `multiline` if quoted cells may hold line breaks; a large file can then not be split.
     """
-    source = Folder(spark, path)
-    if not source.exists():
-        raise FileNotFoundError(f"no CSV input at {path}")
-    options = dict(_DIALECT, multiLine=multiline, enforceSchema=source.is_file(), columnNameOfCorruptRecord=_MISFIT)
-    header = spark.read.options(**options).csv(path).schema
-    if not header:
-        return _no_rows(spark)
-    rows = spark.read.options(**options).schema(columns(header, **{_MISFIT: TEXT})).csv(path)
-    line_number = F.col(LINE_NUMBER).try_cast("long") if LINE_NUMBER in header.names else F.lit(0).cast("long")
-    order = _file_order(line_number, F.col("_metadata.file_name"), F.col("_metadata.file_block_start"))
-    misfit = F.col(_MISFIT)
-    overlong = F.when(F.size(split_cells(misfit)) > len(header), misfit)
-    return rows.withColumns({FILE_ORDER: order, BAD_LINE: overlong}).drop(_MISFIT)
+    rows, names, helpers = _scan(spark, path, multiline)
+    return rows.withColumns(helpers).drop(*set(rows.columns) - set(names))
+
+
+def read_cells(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """Like `read_csv`, but with the columns in one map, `cells`, where any name can stand beside the added two."""
+    rows, names, helpers = _scan(spark, path, multiline)
+    return rows.select(cells_by_name(names).alias("cells"), *[value.alias(name) for name, value in helpers.items()])
 
 
 def stream_csv_files(spark: SparkSession, path: str) -> DataFrame:
@@ -75,8 +72,14 @@ class CsvHistory:
     def read(self) -> DataFrame:
         """The cells as text, with their `file_order`. No file means no history."""
         paths = self.snapshots.paths()
-        rows = read_csv(self.spark, paths[0], multiline=True) if paths else _no_rows(self.spark)
-        return rows.drop(BAD_LINE)
+        if paths:
+            return read_csv(self.spark, paths[0], multiline=True).drop(BAD_LINE)
+        rows, _, helpers = _nothing(self.spark)
+        return rows.withColumn(FILE_ORDER, helpers[FILE_ORDER])
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> int:
+        """Replace the rows with what `change` makes of them, still in `file_order`, and return their number."""
+        return self.replace(change(self.read()).orderBy(FILE_ORDER).drop(FILE_ORDER))
 
     def replace(self, rows: DataFrame) -> int:
         """Make `rows` the whole history, in their order, and return their number."""
@@ -86,6 +89,23 @@ class CsvHistory:
         return count
 
 
+def _scan(spark: SparkSession, path: str, multiline: bool) -> tuple[DataFrame, list[str], dict[str, Column]]:
+    """The rows, the names in their header, and the expressions for `file_order` and `bad_line`."""
+    source, misfit = Folder(spark, path), f"misfit_{uuid.uuid4().hex}"
+    if not source.exists():
+        raise FileNotFoundError(f"no CSV input at {path}")
+    options = dict(_DIALECT, multiLine=multiline, enforceSchema=source.is_file(), columnNameOfCorruptRecord=misfit)
+    header = spark.read.options(**options).csv(path).schema
+    if not header:
+        return _nothing(spark)
+    rows = spark.read.options(**options).schema(columns(header, **{misfit: TEXT})).csv(path)
+    line_number = F.col(LINE_NUMBER).try_cast("long") if LINE_NUMBER in header.names else F.lit(0).cast("long")
+    file = rows.metadataColumn("_metadata")
+    order = _file_order(line_number, file["file_name"], file["file_block_start"])
+    overlong = F.when(F.size(split_cells(F.col(misfit))) > len(header), F.col(misfit))
+    return rows, header.names, {FILE_ORDER: order, BAD_LINE: overlong}
+
+
 def _file_order(line_number: Column, file_name: Column, block_start: Column) -> Column:
     return F.struct(
         line_number.alias("line"),
@@ -95,7 +115,7 @@ def _file_order(line_number: Column, file_name: Column, block_start: Column) ->
     )
 
 
-def _no_rows(spark: SparkSession) -> DataFrame:
+def _nothing(spark: SparkSession) -> tuple[DataFrame, list[str], dict[str, Column]]:
     zero = F.lit(0).cast("long")
-    nothing = empty_frame(spark, columns(HISTORY, **{BAD_LINE: TEXT}))
-    return nothing.withColumn(FILE_ORDER, _file_order(zero, F.lit(""), zero))
+    helpers = {FILE_ORDER: _file_order(zero, F.lit(""), zero), BAD_LINE: F.lit(None).cast(TEXT)}
+    return empty_frame(spark, HISTORY), HISTORY.names, helpers

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from candlemill.audits.dead_letters import identified_letters
 from candlemill.functions.periods import utc_month
 from candlemill.operators.groups import OrderedGroups
+from candlemill.operators.joins import salted_semi_join
 from candlemill.operators.messages import decode_prices
 from candlemill.operators.silver import valid_bars
 from candlemill.schemas import BAR_KEY, DATE, LONG, TEXT, TIMESTAMP, columns
@@ -23,7 +24,6 @@ EVENTS = columns(symbol=TEXT, date=DATE, time=TIMESTAMP, msg_offset=LONG)
 RECOVERIES = columns(msg_offset=LONG, symbol=TEXT, date=DATE, rejected_at=TIMESTAMP, recovered_at=TIMESTAMP)
 
 _MICROSECOND = timedelta(microseconds=1)
-_SALTS = 16
 
 
 def track_recoveries(
@@ -86,6 +86,4 @@ def _about_rejected_bars(events: DataFrame, arrived: DataFrame) -> DataFrame:
     """The events of the bars that have a letter and occur in `arrived`. The join is salted against a flooded bar."""
     rejected = events.where(F.col("msg_offset").isNotNull()).select(BAR_KEY).distinct()
     wanted = rejected.join(arrived.select(BAR_KEY).distinct(), BAR_KEY, "left_semi")
-    salted = events.withColumn("salt", F.pmod(F.hash("time", "msg_offset"), F.lit(_SALTS)))
-    every_salt = wanted.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
-    return salted.join(every_salt, [*BAR_KEY, "salt"], "left_semi").drop("salt")
+    return salted_semi_join(events, wanted, ["time", "msg_offset"])
