@@ -29,21 +29,26 @@ def publish_arriving_files(files: DataFrame, lake: Lake, consumer: Consumer) ->
     consumer.each_batch(files, lambda batch, label: publish_files(lake, batch, label))
 
 
-def revalidate(letters: DataFrame) -> DataFrame:
-    """Check dead letters by today's rules; `outcome` is `replayed`, `rejected` or `unreadable`. Nothing is repaired."""
+def revalidate(letters: DataFrame, hold_cut_lines: bool = False) -> DataFrame:
+    """Check dead letters by today's rules; `outcome` is `replayed`, `rejected` or `unreadable`. Nothing is repaired.
+
+    `hold_cut_lines` also rejects a letter with a `bad_line` member, whose cells may have been shifted.
+    """
     cells, error = F.col("cells"), F.col("error")
     outcome = F.when(cells.isNull(), "unreadable").when(error.isNull(), "replayed").otherwise("rejected")
-    checked = validate(decode_cells(letters).withColumn(BAD_LINE, cells[BAD_LINE]))
+    checked = validate(decode_cells(letters).withColumn(BAD_LINE, F.when(F.lit(hold_cut_lines), cells[BAD_LINE])))
     return checked.withColumns({"outcome": outcome, "error": F.when(cells.isNotNull(), error)})
 
 
-def replay_dead_letters(letters: DataFrame, topics: Topics, consumer: Consumer) -> DataFrame:
+def replay_dead_letters(
+    letters: DataFrame, topics: Topics, consumer: Consumer, hold_cut_lines: bool = False
+) -> DataFrame:
     """Republish the letters that pass validation, each once, and return the others, parked with their bytes."""
     parked = BatchFolder(letters.sparkSession, consumer.path("parked"), PARKED)
     passed, offset = F.col("outcome") == "replayed", F.col("msg_offset")
 
     def replay(batch: DataFrame, label: str) -> None:
-        with cached(revalidate(batch)) as checked:
+        with cached(revalidate(batch, hold_cut_lines)) as checked:
             valid = checked.where(passed).withColumns({"msg_order": offset, LETTER_HEADER: offset})
             topics.publish(encode_rows(valid, run_time(), [LETTER_HEADER], topics.names), label)
             parked.append(checked.where(~passed), label)

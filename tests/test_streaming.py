@@ -142,7 +142,7 @@ def test_a_stop_between_the_two_outputs_loses_and_doubles_nothing(spark, tmp_pat
 def test_a_letter_is_replayed_once(letters, lake, consumer):
     unsent = fields(error="timed out", timestamp="then", processed_at="long ago")
     first = [message(0, unsent), message(1, fields(open="x")), message(2, b"\xff"), message(3, fields(bad_line="1,,"))]
-    replay_dead_letters(letters.after(*first), lake.topics, consumer)
+    replay_dead_letters(letters.after(*first), lake.topics, consumer, hold_cut_lines=True)
     parked = sorted(replay_dead_letters(letters.after(message(4, unsent)), lake.topics, consumer).collect())
 
     replayed = sent_values(lake.prices)
@@ -150,3 +150,10 @@ def test_a_letter_is_replayed_once(letters, lake, consumer):
     assert replayed[0]["processed_at"].endswith("+00:00")
     assert [row.outcome for row in parked] == ["rejected", "unreadable", "rejected"]
     assert [row.msg_value for row in parked] == [letter["msg_value"] for letter in first[1:]]
+
+
+def test_a_sound_letter_is_replayed_with_any_member_and_its_numbers_as_written(letters, lake, consumer):
+    letter = '{"symbol": 1.50, "open": 1, "high": 1, "low": 1, "close": 1e400, "volume": 5, "bad_line": "1,,"}'
+    assert replay_dead_letters(letters.after(message(0, letter)), lake.topics, consumer).isEmpty()
+    (replayed,) = sent_values(lake.prices)
+    assert (replayed["symbol"], replayed["close"], replayed["bad_line"]) == ("1.50", float("inf"), "1,,")
