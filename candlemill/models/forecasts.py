@@ -23,7 +23,8 @@ from candlemill.schemas import BAR_KEY
 HISTORY_BARS = 20
 
 _MAX_MOVE = 0.1
-_MIN_RANGE, _MAX_RANGE = 1e-3, 0.5
+_MIN_RANGE, _MAX_RANGE = 1e-3, 2.0
+_LARGEST_FINITE_LOG = 700.0
 _MAX_LOG_ODDS = 5.0
 _MAX_LOG_GROWTH = 3.0
 
@@ -88,7 +89,7 @@ def next_day_range(bars: DataFrame, cutoff: date) -> Forecast:
         estimator=lambda _: LinearRegression(regParam=1e-4, solver="normal"),
         rule_of_thumb=LinearModel({"week_size": 0.4, "month_size": 0.6}),
     )
-    predicted = F.least(F.exp(training.model.score()), F.lit(_MAX_RANGE))
+    predicted = F.exp(F.least(training.model.score(), F.lit(_LARGEST_FINITE_LOG)))
     rows = training.later.select(*BAR_KEY, "actual", "baseline", predicted.alias("predicted"))
     errors = [F.abs(F.col(name) - F.col("actual")) for name in ("predicted", "baseline")]
     return training.evaluate(rows, "absolute error", *errors)

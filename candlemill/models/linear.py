@@ -14,8 +14,6 @@ from candlemill.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-MIN_TRAINING_CASES = 100
-
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -30,10 +28,14 @@ class LinearModel:
 
 @dataclass(frozen=True)
 class Forecast:
-    """The scored cases, the model, and its mean loss on them beside the baseline's (None without cases)."""
+    """The scored cases, the model, and its mean loss on them beside the baseline's (None without cases).
+
+    Unless `is_fitted`, there was nothing to learn from, and the model is a rule of thumb.
+    """
 
     rows: DataFrame = field(repr=False)
     model: LinearModel
+    is_fitted: bool
     training_cases: int
     loss: float | None
     baseline_loss: float | None
@@ -44,15 +46,17 @@ class Training:
     """A model, the number and the mean label of the cases that it learned from, and the `later` cases."""
 
     model: LinearModel
+    is_fitted: bool
     cases: int
     mean_label: float | None
     later: DataFrame
 
     def evaluate(self, rows: DataFrame, measure: str, loss: Column, baseline_loss: Column) -> Forecast:
         """Average and report both losses over the scored `rows`."""
-        forecast = Forecast(rows, self.model, self.cases, *rows.agg(F.avg(loss), F.avg(baseline_loss)).first())
-        log.info("trained on %d cases: %s %s, baseline %s", self.cases, measure, forecast.loss, forecast.baseline_loss)
-        return forecast
+        losses = rows.agg(F.avg(loss), F.avg(baseline_loss)).first()
+        outcome = "trained" if self.is_fitted else "nothing was fitted"
+        log.info("%s on %d cases: %s %s, baseline %s", outcome, self.cases, measure, *losses)
+        return Forecast(rows, self.model, self.is_fitted, self.cases, *losses)
 
 
 def train(
@@ -66,7 +70,7 @@ def train(
     """Fit a model to the cases whose `date` is before the cutoff.
 
     `estimator` is given the number of different dates among them, on which its penalty may depend.
-    With too few cases, or all labels equal, `rule_of_thumb` stands in for the fitted model.
+    Any two cases with different labels are fitted. With none, `rule_of_thumb` stands in, and the report says so.
     """
     stored = materialize(cases)
     earlier, later = stored.where(F.col("date") < cutoff), stored.where(F.col("date") >= cutoff)
@@ -74,8 +78,8 @@ def train(
     count, dates, mean, varies = examples.agg(
         F.count("*"), F.size(F.collect_set("date")), F.avg("label"), F.max("label") > F.min("label")
     ).first()
-    if count < MIN_TRAINING_CASES or not varies:
-        return Training(rule_of_thumb, count, mean, later)
+    if not varies:
+        return Training(rule_of_thumb, False, count, mean, later)
     fitted = estimator(dates).fit(examples)
     model = LinearModel(dict(zip(features, fitted.coefficients.toArray().tolist())), fitted.intercept)
-    return Training(model, count, mean, later)
+    return Training(model, True, count, mean, later)

@@ -148,13 +148,31 @@ def test_forecasts_do_not_see_their_own_bar_or_later_ones(spark, forecast):
 
 
 @pytest.mark.parametrize("forecast", FORECASTS)
-def test_forecasts_work_without_training_cases(spark, forecast):
+def test_forecasts_work_without_training_cases_and_say_so(spark, forecast, caplog):
+    caplog.set_level("INFO", "candlemill")
     result = forecast(frame(spark, SILVER, made_up_market(np.full(60, 0.02), symbols=2)), date(2020, 1, 1))
     predictions = {row[-1] for row in result.rows.collect()}
-    assert result.training_cases == 0
+    assert result.training_cases == 0 and not result.is_fitted and "nothing was fitted" in caplog.text
     assert len(predictions) > 1 and all(0 < value < math.inf for value in predictions)
 
 
+@pytest.mark.parametrize("moves, sign", [([1, -1] * 30, -1), (([1] * 10 + [-1] * 10) * 3, 1)], ids=["zigzag", "trends"])
+def test_the_weights_follow_the_labels_with_few_cases(spark, moves, sign):
+    bars = bars_from_closes(spark, {"AAA": 100 + np.cumsum(moves)})
+    forecast = forecasts.next_day_direction(bars, weekdays(60)[50])
+    assert forecast.is_fitted and forecast.training_cases == 30
+    assert np.sign(forecast.model.weights["last_move"]) == sign
+
+
+def test_a_few_months_teach_growth_and_wide_ranges_are_forecast_as_wide(spark):
+    days = [date(2023 + month // 12, month % 12 + 1, 1) for month in range(30)]
+    rows = [("AAA", day, 1.8 + 0.05 * (at % 2), 1.0, 1.0, 100 * 2**at + at) for at, day in enumerate(days)]
+    bars = frame(spark, "symbol string, date date, high double, low double, close double, volume long", rows)
+    for forecast in (forecasts.next_month_volume, forecasts.next_day_range):
+        scored = forecast(bars, days[27]).rows.collect()
+        assert [row.predicted for row in scored] == pytest.approx([row.actual for row in scored], rel=0.05) != []
+
+
 def test_segments_are_tight_and_settled(bars, table):
     symbols = table.assign(close=np.log(table["close"]), volume=np.log(table["volume"])).groupby("symbol")
     profiles = symbols.agg({"close": "mean", "volume": "mean", "range": "median"})[symbols.size() >= 20]
