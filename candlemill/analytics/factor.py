@@ -4,8 +4,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +26,8 @@ def market_factor(bars: DataFrame, min_days: int = MIN_DAYS, basis_size: int = _
     vectors = ReturnVectors.of(bars, min_days)
     if not vectors.symbols:
         return vectors.rows.select("symbol", F.lit(0.0).alias("loading"), F.lit(0.0).alias("explained_share"))
-    calendar = np.sort([day for (day,) in vectors.rows.select(F.explode("days")).distinct().collect()])
-    eigenvalue, factor = _leading_eigenpair(vectors.rows, calendar, basis_size)
+    calendar = vectors.calendar()
+    eigenvalue, factor = _leading_eigenpair(vectors, calendar, basis_size)
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -40,7 +38,7 @@ def market_factor(bars: DataFrame, min_days: int = MIN_DAYS, basis_size: int = _
     return loadings.withColumn("explained_share", F.lit(eigenvalue / vectors.symbols))
 
 
-def _leading_eigenpair(vectors: DataFrame, calendar: np.ndarray, basis_size: int) -> tuple[float, np.ndarray]:
+def _leading_eigenpair(vectors: ReturnVectors, calendar: np.ndarray, basis_size: int) -> tuple[float, np.ndarray]:
     """Subspace iteration on Xᵀ X. Up to a thousand days the basis spans them all, and one pass is exact."""
     days = len(calendar)
     image = np.random.default_rng(0).standard_normal((days, min(days, max(_MIN_WIDTH, basis_size // days))))
@@ -54,17 +52,12 @@ def _leading_eigenpair(vectors: DataFrame, calendar: np.ndarray, basis_size: int
     raise ArithmeticError("no single factor dominates the returns")
 
 
-def _multiply(vectors: DataFrame, calendar: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _multiply(vectors: ReturnVectors, calendar: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Xᵀ X times the basis, and the sum of X's rows, both added up over all tasks."""
 
-    def partial_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(calendar), basis.shape[1] + 1))
-        for batch in batches:
-            units = Panel.of(batch, calendar).unit_vectors
-            total += units.T @ np.column_stack([units @ basis, np.ones(len(units))])
-        yield pa.record_batch({"day": np.arange(len(calendar)), "part": pa.array(list(total))})
+    def product(panel: Panel) -> np.ndarray:
+        units = panel.unit_vectors
+        return units.T @ np.column_stack([units @ basis, np.ones(len(units))])
 
-    parts = vectors.mapInArrow(partial_product, "day long, part array<double>")
-    sums = dict(parts.groupBy("day").agg(Summarizer.sum(array_to_vector(F.col("part")))).collect())
-    total = np.array([sums[day].toArray() for day in range(len(calendar))])
+    total = vectors.add_up(calendar, product)
     return total[:, :-1], total[:, -1]

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from candlemill.analytics.vectors import MIN_DAYS, Panel, ReturnVectors, calendar_of, compare_in_blocks
 from candlemill.sources.scratch import materialize
 
-_MAX_BITS = 16
+# From 16 buckets per table to as many as a 64-bit number can name.
+_BITS = range(4, 64)
 _SEED = 20240901
 
 # For choosing the hash: the similarity of two typical shares, and the comparisons that one shuffled vector costs.
@@ -27,7 +28,7 @@ _COMPARISONS_PER_COPY = 2_000
 def similar_pairs(
     bars: DataFrame,
     threshold: float = 0.75,
-    recall: float = 0.98,
+    recall: float = 0.995,
     min_days: int = MIN_DAYS,
     bits: int | None = None,
     block_symbols: int | None = None,
@@ -35,7 +36,7 @@ def similar_pairs(
     """Pairs whose centered return vectors have a cosine of at least `threshold`.
 
     A pair just at the threshold is found with probability `recall`, and closer pairs more surely.
-    `bits` is the number of hyperplanes per table; by default it suits the size of the market.
+    `bits` is the number of hyperplanes per table; by default it grows with the market, at the same `recall`.
     """
     vectors = ReturnVectors.of(bars, min_days, block_symbols)
     bits = cheapest_bits(vectors.symbols, threshold, recall) if bits is None else bits
@@ -46,14 +47,11 @@ def similar_pairs(
         first, second = np.nonzero(np.triu(close, 1) if left is right else close)
         names = {"first": left.symbols.take(first), "second": right.symbols.take(second)}
         pairs = pa.record_batch({**names, "similarity": similarity[first, second]})
-        return pairs.filter(pa.array(~_met_in_earlier_table(left, first, right, second))) if bits else pairs
+        return pairs.filter(pa.array(~_met_in_earlier_table(left, first, right, second)))
 
     schema = "first string, second string, similarity double"
-    if bits:
-        buckets = _hash_buckets(vectors, bits, tables_needed(bits, threshold, recall))
-        pairs = compare_in_blocks(buckets, ["table", "bucket"], F.col("blocks"), close_pairs, schema)
-    else:
-        pairs = vectors.compare_all(close_pairs, schema)
+    buckets = _hash_buckets(vectors, bits, tables_needed(bits, threshold, recall))
+    pairs = compare_in_blocks(buckets, ["table", "bucket"], F.col("blocks"), close_pairs, schema)
     return pairs.select(
         F.least("first", "second").alias("symbol_a"),
         F.greatest("first", "second").alias("symbol_b"),
@@ -68,13 +66,13 @@ def tables_needed(bits: int, threshold: float, recall: float) -> int:
 
 
 def cheapest_bits(symbols: int, threshold: float, recall: float) -> int:
-    """More bits mean fewer comparisons per table but more tables. A small market is best kept in one bucket."""
+    """More bits mean fewer comparisons per table but more tables."""
 
     def cost_per_symbol(bits: int) -> float:
         comparisons = symbols / 2 * _same_side(_TYPICAL_SIMILARITY) ** bits
         return tables_needed(bits, threshold, recall) * (_COMPARISONS_PER_COPY + comparisons)
 
-    return min(range(_MAX_BITS + 1), key=cost_per_symbol)
+    return min(_BITS, key=cost_per_symbol)
 
 
 def _same_side(cosine: float) -> float:
@@ -89,9 +87,9 @@ def _hash_buckets(vectors: ReturnVectors, bits: int, tables: int) -> DataFrame:
             calendar = calendar_of(batch)
             planes = _hyperplanes(calendar, tables * bits)
             sides = (Panel.of(batch, calendar).unit_vectors @ planes > 0).reshape(-1, tables, bits)
-            yield batch.append_column("buckets", pa.array(list(sides @ 2 ** np.arange(bits)), pa.list_(pa.int32())))
+            yield batch.append_column("buckets", pa.array(list(sides @ 2 ** np.arange(bits)), pa.list_(pa.int64())))
 
-    signed = materialize(vectors.rows.mapInArrow(sign, f"{vectors.rows.schema.toDDL()}, buckets array<int>"))
+    signed = materialize(vectors.rows.mapInArrow(sign, f"{vectors.rows.schema.toDDL()}, buckets array<long>"))
     copies = signed.select("*", F.posexplode("buckets").alias("table", "bucket"))
     sizes = copies.groupBy("table", "bucket").agg(F.ceil(F.count("*") / vectors.block_symbols).alias("blocks"))
     # Stored, so that Spark knows its size and broadcasts it only if it is small.

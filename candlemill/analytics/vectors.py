@@ -14,6 +14,8 @@ from itertools import combinations_with_replacement, product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +57,22 @@ class ReturnVectors:
             block_symbols = max(_SMALLEST_BLOCK, min(keeps_cores_busy, _BLOCK_RETURNS // (longest or 1)))
         return cls(rows, symbols, block_symbols)
 
+    def calendar(self) -> np.ndarray:
+        """The sorted days on which any symbol has a return."""
+        return np.sort([day for (day,) in self.rows.select(F.explode("days")).distinct().collect()])
+
+    def add_up(self, calendar: np.ndarray, contribution: Callable[["Panel"], np.ndarray]) -> np.ndarray:
+        """The sum over all panels of a matrix whose shape depends only on the calendar, added up row by row."""
+
+        def subtotal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = sum(contribution(Panel.of(batch, calendar)) for batch in batches)
+            if np.ndim(total):
+                yield pa.record_batch({"row": np.arange(len(total)), "part": pa.array(list(total))})
+
+        parts = self.rows.mapInArrow(subtotal, "row long, part array<double>")
+        sums = dict(parts.groupBy("row").agg(Summarizer.sum(array_to_vector(F.col("part")))).collect())
+        return np.array([sums[row].toArray() for row in range(len(sums))])
+
     def compare_all(self, compare: "Comparison", schema: str) -> DataFrame:
         """What `compare` finds among all symbols."""
         blocks = max(1, math.ceil(self.symbols / self.block_symbols))
@@ -84,9 +102,17 @@ class Panel:
     @cached_property
     def unit_vectors(self) -> np.ndarray:
         """Each symbol's returns minus their mean, scaled to length 1, so that a dot product is a cosine."""
+        return self._centered / np.linalg.norm(self._centered, axis=1, keepdims=True)
+
+    @cached_property
+    def deviations(self) -> np.ndarray:
+        """Each symbol's sample standard deviation."""
+        return np.linalg.norm(self._centered, axis=1) / np.sqrt(self.present.sum(axis=1) - 1)
+
+    @property
+    def _centered(self) -> np.ndarray:
         means = self.returns.sum(axis=1, keepdims=True) / self.present.sum(axis=1, keepdims=True)
-        centered = self.returns - means * self.present
-        return centered / np.linalg.norm(centered, axis=1, keepdims=True)
+        return self.returns - means * self.present
 
 
 Comparison = Callable[[Panel, Panel], pa.RecordBatch]

@@ -9,6 +9,7 @@ from candlemill.analytics import (
     indicators,
     market,
     periods,
+    portfolio,
     returns,
     risk,
     similarity,
@@ -175,3 +176,8 @@ def approx_similar_symbols(spark: SparkSession, folder: str) -> DataFrame:
 def market_factor(spark: SparkSession, folder: str) -> DataFrame:
     """Each symbol's loading on the dominant common factor of returns."""
     return factor.market_factor(bars(spark, folder))
+
+
+def min_variance_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+    """The weights of the fully invested portfolio without short positions that has the least variance."""
+    return portfolio.min_variance_portfolio(stored_bars(spark, folder, "close"))
