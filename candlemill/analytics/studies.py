@@ -36,23 +36,28 @@ def crossover_backtest(bars: DataFrame, short: int = 20, long: int = 50, cost: f
 
 
 def spike_event_study(bars: DataFrame, before: int = 5, after: int = 10) -> DataFrame:
-    """The mean return in excess of the market's at each `distance` from a volume spike, counted in returns.
+    """The mean return in excess of the market's at each `distance`, in bars, from a volume spike.
 
-    Only the spikes are expanded, each into its own neighbors, so no join pairs up a symbol's days.
+    `events` counts the spikes that have a bar at that distance, and `measured` those whose return there is known and
+    not so large that it must be a split or a bad tick. Only the spikes are expanded, each into its own neighbors,
+    so no join pairs up a symbol's days.
     """
-    excess = F.col("excess")
+    excess = F.col("neighbor.excess")
     returns = with_market_return(ordinary_returns(bars)).withColumn("excess", F.expr("daily_return - market_return"))
-    neighbors = F.array(*[F.lead(excess, distance).over(by_date()) for distance in range(-before, after + 1)])
+    neighbors = [F.lead(F.struct("excess"), distance).over(by_date()) for distance in range(-before, after + 1)]
     return (
-        returns.select(*BAR_KEY, neighbors.alias("neighbors"))
+        bars.select(BAR_KEY)
+        .join(returns, BAR_KEY, "left")
+        .select(*BAR_KEY, F.array(*neighbors).alias("neighbors"))
         .join(volume_spikes(bars).select(BAR_KEY), BAR_KEY)
-        .select(F.posexplode("neighbors").alias("place", "excess"))
-        .where(excess.isNotNull())
+        .select(F.posexplode("neighbors").alias("place", "neighbor"))
+        .where("neighbor IS NOT NULL")
         .groupBy((F.col("place") - before).alias("distance"))
         .agg(
             F.count("*").alias("events"),
+            F.count(excess).alias("measured"),
             F.avg(excess).alias("mean_excess"),
-            (F.stddev_samp(excess) / F.sqrt(F.count("*"))).alias("standard_error"),
+            F.try_divide(F.stddev_samp(excess), F.sqrt(F.count(excess))).alias("standard_error"),
             F.avg(F.abs(excess)).alias("mean_absolute_excess"),
         )
     )

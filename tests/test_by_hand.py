@@ -4,16 +4,20 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from candlemill.analytics.market import listing_changes
-from candlemill.analytics.studies import crossover_backtest
-from candlemill.audits.coverage import refetch_plan
+from candlemill.analytics.indicators import rsi_atr
+from candlemill.analytics.market import listing_changes, momentum_quintiles
+from candlemill.analytics.returns import adjust_for_splits
+from candlemill.analytics.studies import crossover_backtest, spike_event_study
+from candlemill.audits.coverage import refetch_plan, spelling_variants
 from candlemill.audits.landing import closes_as_known
 from candlemill.audits.prices import repairs
+from candlemill.audits.suppliers import repeated_files, restated_values
 from candlemill.audits.topic import landing_backlog, salvageable_bars
 from candlemill.operators.silver import clean_bars
-from candlemill.schemas import BRONZE, MESSAGES, WATCHLIST
-from tests.building import at, bars_from_closes, fields, frame, landed, message, weekdays
+from candlemill.schemas import BRONZE, CSV_FILES, MESSAGES, QUOTE_PAYLOADS, WATCHLIST
+from tests.building import at, bars_from_closes, fields, frame, landed, message, payload, weekdays
 from tests.comparing import assert_same_rows
 
 GAP = np.nan
@@ -80,3 +84,71 @@ def test_the_backtest_trades_at_the_close_that_gave_the_signal(spark):
     result = crossover_backtest(bars, short=1, long=2, cost=0.01).first()
     assert (result.days, result.days_held, result.trades) == (4, 2, 2)
     assert (result.strategy_return, result.hold_return) == pytest.approx((9 / 11 * 0.99**2 - 1, 0))
+
+
+def test_a_spike_on_the_day_of_a_split_takes_part_and_distances_are_in_bars(spark):
+    bars = bars_from_closes(spark, {"split": [100] * 20 + [110, 55, 66], "still": [10] * 23})
+    is_spike = (F.col("symbol") == "split") & (F.col("date") == weekdays(22)[-1])
+    study = spike_event_study(bars.withColumn("volume", F.when(is_spike, 900).otherwise(100)), before=2, after=2)
+    assert_same_rows(
+        study.select("distance", "events", "measured", "mean_excess"),
+        [(-2, 1, 1, 0.0), (-1, 1, 1, 0.05), (0, 1, 0, None), (1, 1, 1, 0.1)],
+    )
+
+
+def test_a_restatement_is_measured_from_the_last_fetch_that_had_the_bar(spark):
+    fetches = [
+        (7, "AAA", at(hours=0), payload({"2024-01-02": [1, 2, 1, 1.5, 10]})),
+        (2, "AAA", at(hours=1), payload({"2024-01-03": [9, 9, 9, 9, 9]})),
+        (3, "AAA", at(hours=2), payload({"2024-01-02": [1, 2, 1, 1.6, 11]})),
+        (4, "AAA", at(hours=2), payload({"2024-01-02": [1, 2, 1, 1.6, 11]})),
+        (5, "BBB", at(hours=3), payload({"2024-01-02": [5, 5, 5, 5, 5]})),
+    ]
+    assert_same_rows(
+        restated_values(frame(spark, QUOTE_PAYLOADS, fetches)).drop("date"),
+        [("AAA", 3, 7, "close", 1.5, 1.6), ("AAA", 3, 7, "volume", 10.0, 11.0)],
+    )
+
+
+def test_files_repeat_by_content_not_by_name(spark):
+    same = "\u00e9,1"
+    files = [(5, "b", same), (2, "a", same), (9, "c", same), (3, "a", "x"), (6, "e", ""), (7, "e", "")]
+    assert_same_rows(repeated_files(frame(spark, CSV_FILES, files)).drop("digest"), [(4, 3, 2, 9, "a")])
+
+
+def test_the_most_frequent_spelling_is_the_usual_one(spark):
+    bars = bars_from_closes(spark, {"abc": [1] * 3, "ABC": [1] * 2, " ABC": [1], "X": [1], "x": [1], "A BC": [1]})
+    assert_same_rows(
+        spelling_variants(bars).drop("first_date", "last_date"),
+        [("ABC", 2, "abc", 3), (" ABC", 1, "abc", 3), ("x", 1, "X", 1)],
+    )
+
+
+def test_wilders_averages_start_with_a_plain_mean(spark):
+    bars = bars_from_closes(spark, {"rises": [*range(100, 115), 101], "flat": [5] * 15, "short": [5] * 14})
+    assert_same_rows(
+        rsi_atr(bars).drop("date"),
+        [("rises", 1.0, 1.0, 100.0), ("rises", 13.0, 26 / 14, 50.0), ("flat", 0.0, 0.0, 50.0)],
+    )
+
+
+def test_splits_compound_backwards(spark):
+    adjusted = adjust_for_splits(bars_from_closes(spark, {"AAA": [120, 61, 44, 220]})).orderBy("date").collect()
+    expected = [(1, 0.4, 300, 40), (2, 0.2, 305, 20), (1, 0.2, 220, 20), (0.2, 1, 220, 100)]
+    assert np.array([row[2:] for row in adjusted]) == pytest.approx(np.array(expected))
+
+
+def test_six_symbols_fall_into_five_quintiles(spark):
+    closes = {1: [10] * 6, 4: [8, 9, 10, 10, 12, 20], 5: [4, 9, 11, 12, 6, 30]}
+    rows = [("ABCDEF"[at], date(2024, month, 9), float(closes[month][at])) for month in closes for at in range(6)]
+    rows += [("A", date(2024, 5, 1), 99.0), ("too new", date(2024, 4, 9), 1.0), ("too new", date(2024, 5, 9), 1.0)]
+    assert_same_rows(
+        momentum_quintiles(frame(spark, "symbol string, date date, close double", rows)).drop("median_outcome"),
+        [
+            ("2024-05", 1, 2, -0.15, -0.25),
+            ("2024-05", 2, 1, 0.0, 0.1),
+            ("2024-05", 3, 1, 0.0, 0.2),
+            ("2024-05", 4, 1, 0.2, -0.5),
+            ("2024-05", 5, 1, 1.0, 0.5),
+        ],
+    )
