@@ -16,6 +16,7 @@ from candlemill.analytics import (
     indicators,
     market,
     periods,
+    portfolio,
     returns,
     risk,
     similarity,
@@ -25,6 +26,7 @@ from candlemill.audits import coverage, dead_letters, estimates, landing, prices
 from candlemill.lake import Lake
 from candlemill.models import anomalies, forecasts, garch, regimes, segments
 from candlemill.sources.csv import FILE_ORDER
+from candlemill.sources.topics import FolderTopics
 
 
 @dataclass(frozen=True)
@@ -90,6 +92,7 @@ REPORTS = {
         market_factor=factor.market_factor,
         market_regimes=regimes.market_regimes,
         max_drawdown=risk.max_drawdown,
+        min_variance_portfolio=portfolio.min_variance_portfolio,
         missing_market_days=calendar.missing_days,
         momentum_quintiles=market.momentum_quintiles,
         monthly_change_split=periods.change_split,
@@ -125,4 +128,7 @@ def run_report(lake: Lake, name: str, watchlist: DataFrame | None = None, cutoff
     report, given = REPORTS[name], {"watchlist": watchlist, "cutoff": cutoff}
     if missing := [part for part in report.inputs if part in given and given[part] is None]:
         raise ValueError(f"{name} needs a {missing[0]}")
+    if report.compute is topic.offset_gaps and isinstance(lake.topics, FolderTopics):
+        if not lake.bronze.landed().isEmpty():
+            raise ValueError("the offsets of a folder topic aren't consecutive, so their gaps are no losses")
     return report.compute(*[given[part] if part in given else getattr(lake, part).read() for part in report.inputs])

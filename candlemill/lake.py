@@ -23,7 +23,7 @@ _CONSUMERS = "consumers"
 
 def silver_table(spark: SparkSession, path: str) -> MonthlyTable:
     """Clean bars by trade month, and within it by symbol and date."""
-    return MonthlyTable(spark, path, schemas.SILVER, BAR_KEY, "trade_month", month_key(F.col("date")))
+    return MonthlyTable(spark, path, schemas.SILVER, BAR_KEY, "trade_month", month_key(F.col("date")), ["ingested_at"])
 
 
 def compacted_table(spark: SparkSession, path: str) -> MonthlyTable:
@@ -64,6 +64,7 @@ class Lake:
         self.silver = silver_table(spark, self.path("silver"))
         self.quarantine = Table(spark, self.path("quarantine"), schemas.QUARANTINE)
         self.gold = Table(spark, self.path("gold"), schemas.GOLD, MONTH_KEY)
+        self.held_changes = Table(spark, self.path("held_changes"), schemas.HELD_CHANGES, [*BAR_KEY, *ARRIVAL])
 
     @classmethod
     def scratch(cls, spark: SparkSession, bronze_archives: Sequence[str] = ()) -> "Lake":
@@ -77,10 +78,18 @@ class Lake:
         """The reader of that name, which goes on where it last stopped."""
         return Consumer(self.path(f"{_CONSUMERS}/{name}"), interval)
 
+    def folders(self) -> dict[str, list[str]]:
+        """The folders that each versioned table uses now, patches last."""
+        return {name: snapshots.paths() for name, snapshots in self._versioned().items()}
+
     def expired(self) -> list[str]:
         """The folders of replaced table versions, which a retention rule may remove once no job reads them."""
-        tables = [self.history, self.fetch_errors, self.compacted_bronze, self.silver, self.quarantine, self.gold]
         consumers = Folder(self.spark, self.path(_CONSUMERS))
         outputs = [consumers / name / output for name in consumers.names() for output in (consumers / name).names()]
-        versioned = [table.snapshots for table in tables] + [Snapshots(self.spark, output.path) for output in outputs]
+        versioned = [*self._versioned().values(), *(Snapshots(self.spark, output.path) for output in outputs)]
         return [path for snapshots in versioned for path in snapshots.expired()]
+
+    def _versioned(self) -> dict[str, Snapshots]:
+        names = ("history", "fetch_errors", "compacted_bronze", "silver", "quarantine", "gold", "held_changes")
+        tables = {name: getattr(self, name) for name in names} | {"rewritten_bronze": self.bronze.rewritten}
+        return {name: table.snapshots for name, table in tables.items()}

@@ -22,7 +22,7 @@ from candlemill.schemas import GOLD, METRICS, MONTH_KEY
 _SUMS = ["close_millionths", "total_volume", "change_cents", "range_cents"]
 
 
-def monthly_totals(bars: DataFrame) -> DataFrame:
+def monthly_totals(bars: DataFrame, in_ranges: bool = False) -> DataFrame:
     """Per symbol and month `start`, the exact totals from which `metrics` follow.
 
     A month has at most 31 bars, so its prices add up within 64 bits. Volumes have no such limit.
@@ -36,7 +36,8 @@ def monthly_totals(bars: DataFrame) -> DataFrame:
         high="max(high)",
         low="min(low)",
     )
-    return bars.groupBy("symbol", month_start(F.col("date")).alias("start")).agg(*totals)
+    dated = bars.withColumn("start", month_start(F.col("date")))
+    return (dated.repartitionByRange("symbol", "start") if in_ranges else dated).groupBy("symbol", "start").agg(*totals)
 
 
 def combined_totals() -> list[Column]:
@@ -69,6 +70,11 @@ def gold_rows(bars: DataFrame) -> DataFrame:
     return monthly_metrics(bars).select(GOLD.names)
 
 
+def sorted_gold_rows(bars: DataFrame) -> DataFrame:
+    """`gold_rows` by symbol and month, for stored bars: the one shuffle that gathers each month also sorts them."""
+    return _to_metrics(monthly_totals(bars, in_ranges=True)).select(GOLD.names).sortWithinPartitions(MONTH_KEY)
+
+
 def affected_metrics(bars: DataFrame, arrivals: DataFrame) -> DataFrame:
     """`monthly_metrics` of just the symbols and months in which `arrivals` has a bar.
 

@@ -56,7 +56,7 @@ def latest_bars(valid: DataFrame) -> DataFrame:
 
 
 def with_daily_changes(bars: DataFrame) -> DataFrame:
-    """Add the day's range and its change from open to close, in whole cents."""
+    """Add the day's range and its change from open to close, rounded to two places."""
     return bars.withColumns({name: F.expr(round_cents(change)) for name, change in _DAILY_CHANGES.items()})
 
 

@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     BooleanType,
     DataType,
@@ -98,3 +99,7 @@ METRICS = columns(
     avg_daily_range=DOUBLE,
 )
 GOLD = columns(columns(symbol=TEXT, month=TEXT), METRICS)
+
+HELD_CHANGES = columns(
+    columns(symbol=TEXT, date=DATE), _PRICES_AND_VOLUME, _ARRIVAL, broken_rules=ArrayType(TEXT), is_jump=BOOLEAN
+)

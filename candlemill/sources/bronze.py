@@ -1,13 +1,15 @@
 """The append-only bronze layer."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.operators.ordering import union_feeds
-from candlemill.schemas import LANDED
+from candlemill.schemas import GENERATION, INT, LANDED, columns
 from candlemill.sources.filesystem import Folder
 from candlemill.sources.frames import empty_frame, stream_parquet
+from candlemill.sources.snapshots import Table
 
 LANDED_FOLDER = "landed"
 
@@ -19,6 +21,7 @@ class BronzeLayer:
         self.spark = spark
         self.home = home
         self.archives = list(archives)
+        self.rewritten = Table(spark, f"{home}/rewritten", columns(LANDED, **{GENERATION: INT}))
         self._landed = Folder(spark, home) / LANDED_FOLDER
 
     def landed(self) -> DataFrame:
@@ -32,7 +35,16 @@ class BronzeLayer:
     def read(self) -> DataFrame:
         """All rows. Their `generation` is greater for the landed ones, and settles a full tie in arrival."""
         archived = [self._scan(*self.archives)] if self.archives else []
-        return union_feeds(*archived, self.landed())
+        feeds = [*archived, self.landed()]
+        if not (superseded := set(self.rewritten.origin())):
+            return union_feeds(*feeds)
+        newer = [self._scan(*sorted(_files(feed) - superseded)) for feed in feeds]
+        return union_feeds(*newer).unionByName(self.rewritten.read())
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> int:
+        """Let what `change` makes of the rows stand in for all files so far, which are left as they are."""
+        rows = self.read()
+        return self.rewritten.replace(change(rows), origin=sorted(_files(rows).union(self.rewritten.origin())))
 
     def read_identified(self) -> DataFrame:
         """`read` for jobs that tell messages from their copies, which an archive without positions doesn't allow."""
@@ -42,4 +54,10 @@ class BronzeLayer:
         return rows
 
     def _scan(self, *paths: str) -> DataFrame:
+        if not paths:
+            return empty_frame(self.spark, LANDED)
         return self.spark.read.schema(LANDED).parquet(*paths).select(LANDED.names)
+
+
+def _files(rows: DataFrame) -> set[str]:
+    return set(map(unquote, rows.inputFiles()))

@@ -1,33 +1,47 @@
-"""Stored tables that are replaced all at once, or not at all.
+"""Stored tables that change all at once, or not at all.
 
 Overwriting a folder in place deletes the old rows before the new ones exist, and breaks a job that is
 still reading them. Here every write goes to a new numbered folder, and a small manifest written last
 makes it the current one. A stopped run leaves a folder without a manifest, which readers ignore.
 Nothing is ever deleted: `expired` lists what a retention rule may remove. One writer at a time.
+
+An upsert writes only the rows that it changes, as a patch that readers lay over the rest.
 """
 
 import json
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from candlemill.operators.ordering import keep_latest, union_feeds
-from candlemill.schemas import GENERATION
+from candlemill.operators.ordering import keep_latest
 from candlemill.sources.filesystem import Folder
 from candlemill.sources.frames import counted, empty_frame
 
+MAX_PATCHES = 16
+
 _MANIFEST = "_manifest.json"
 _VERSION = re.compile(r"v(\d{9})")
 _WHOLE = "all"
+_MAX_PATCH_SHARE = 0.2
+_MAX_PUSHED_KEYS = 100
 
 Check = Callable[[DataFrame], None]
 
 
+class Manifest(NamedTuple):
+    """The folder of each part of a table, those of its patches from old to new, and what it was built from."""
+
+    parts: Mapping[str, str]
+    patches: Sequence[str] = ()
+    origin: Sequence[str] = ()
+
+
 class Snapshots:
-    """The numbered versions of one table. A manifest maps each part of the table to the folder holding it."""
+    """The numbered versions of one table."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.root = Folder(spark, path)
@@ -42,28 +56,31 @@ class Snapshots:
         if not self.current():
             raise FileNotFoundError(f"nothing has been written to {self.root.path}")
 
-    def parts(self) -> dict[str, str]:
+    def manifest(self) -> Manifest:
         """The current manifest, with folders relative to the table's root. Empty before the first commit."""
         version = self.current()
-        return json.loads(self.root.read_text(f"{version}/{_MANIFEST}")) if version else {}
+        stored = json.loads(self.root.read_text(f"{version}/{_MANIFEST}")) if version else {}
+        # Version 0.1 of the library stored just the parts.
+        return Manifest(**stored) if "parts" in stored else Manifest(stored)
 
-    def paths(self, only: Iterable[str] | None = None) -> list[str]:
-        """The folders that hold the current rows, for any Parquet or CSV reader."""
-        parts = self.parts()
-        return [f"{self.root.path}/{parts[name]}" for name in (parts if only is None else only) if name in parts]
+    def paths(self) -> list[str]:
+        """The folders in use. Unless patches are among them, any Parquet or CSV reader gets the current rows."""
+        parts, patches, _ = self.manifest()
+        return [f"{self.root.path}/{folder}" for folder in (*parts.values(), *patches)]
 
     def next_version(self) -> str:
         """A name that no write has used yet, finished or not."""
         versions = self._versions()
         return f"v{int(versions[-1][1:]) + 1 if versions else 1:09d}"
 
-    def commit(self, version: str, parts: dict[str, str] | None = None) -> None:
-        """Make `version` current: with the given parts, or else as the whole table."""
-        (self.root / version).write_text(_MANIFEST, json.dumps({_WHOLE: version} if parts is None else parts))
+    def commit(self, version: str, manifest: Manifest | None = None) -> None:
+        """Make `version` current: as the manifest says, or else as the whole table."""
+        (self.root / version).write_text(_MANIFEST, json.dumps((manifest or Manifest({_WHOLE: version}))._asdict()))
 
     def expired(self) -> list[str]:
         """Versions older than the current one that hold none of its rows."""
-        current, used = self.current() or "", {folder.split("/")[0] for folder in self.parts().values()}
+        parts, patches, _ = self.manifest()
+        current, used = self.current() or "", {folder.split("/")[0] for folder in (*parts.values(), *patches)}
         return [f"{self.root.path}/{name}" for name in self._versions() if name < current and name not in used]
 
     def _versions(self) -> list[str]:
@@ -71,96 +88,169 @@ class Snapshots:
 
 
 class Upsert(NamedTuple):
-    """The part of a table that an upsert rewrote, as it was and as it is."""
+    """The part of a table `around` the rows of an upsert, as it was and as it is."""
 
     before: DataFrame
     after: DataFrame
 
 
 class Table:
-    """A Parquet table that is always written in full, sorted by its unique `key`. It reads as empty until then."""
+    """A Parquet table, sorted by its unique `key` if it has one. It reads as empty until it is written.
+
+    A difference in the `incidental` columns alone is no reason for an upsert to replace a row.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str] = (),
+        incidental: Sequence[str] = (),
+    ):
         self.spark = spark
         self.schema = schema
         self.key = list(key)
+        self.incidental = list(incidental)
         self.snapshots = Snapshots(spark, path)
 
     def read(self) -> DataFrame:
-        """The current rows. The result keeps showing them after the table has been replaced."""
-        return self._scan(self.snapshots.paths())
+        """The current rows. The result keeps showing them after the table has changed."""
+        return self._rows(self.snapshots.manifest())
+
+    def origin(self) -> list[str]:
+        """What the last `replace` said that the table was built from."""
+        return list(self.snapshots.manifest().origin)
+
+    def replace(self, rows: DataFrame, check: Check | None = None, origin: Sequence[str] = ()) -> int:
+        """Make `rows` the table's only rows and return their number. They may be derived from the table.
+
+        `check` sees the written rows first and may raise to keep the old ones.
+        """
+        version = self.snapshots.next_version()
+        parts, count = self._write_sorted(rows.select(self.schema.names), version)
+        if check:
+            check(self._scan(list(parts.values())))
+        self.snapshots.commit(version, Manifest(parts, (), origin))
+        return count
+
+    def replace_unsorted(self, rows: DataFrame, origin: Sequence[str] = ()) -> int:
+        """`replace` without a shuffle, for rows that are in order already or needn't be."""
+        version = self.snapshots.next_version()
+        count = self._write(rows.select(self.schema.names), version)
+        self.snapshots.commit(version, Manifest({_WHOLE: version}, (), origin))
+        return count
 
-    def replace(self, rows: DataFrame) -> int:
-        """Make `rows` the table's only rows and return their number. They may be derived from the table."""
-        rows = rows.select(self.schema.names)
-        return self._write(rows.orderBy(self.key) if self.key else rows)
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> int:
+        """Replace the rows with what `change` makes of them, and return their number."""
+        return self.replace(change(self.read()), origin=self.origin())
 
     def upsert(self, rows: DataFrame, newest: Sequence[str] = ()) -> Upsert:
         """Insert `rows`, one per key. Each replaces the stored row with its key, unless that is greater in `newest`."""
-        before = self.read()
-        self._write(_merge(union_feeds(before, rows.select(self.schema.names)), self.key, newest))
-        return Upsert(before, self.read())
-
-    def _write(self, rows: DataFrame) -> int:
+        rows, manifest = rows.select(self.schema.names), self.snapshots.manifest()
+        if not manifest.parts:
+            self.replace(rows, origin=manifest.origin)
+            return Upsert(self._scan([]), self.read())
+        around = self._around(rows)
+        before = around(manifest)
+        manifest = self._add_patch(manifest, self._changes(before, rows, newest))
+        if len(manifest.patches) > MAX_PATCHES:
+            self.compact(_MAX_PATCH_SHARE)
+        return Upsert(before, around(self.snapshots.manifest()))
+
+    def compact(self, min_share: float = 0.0) -> None:
+        """Fold the patches into the table; or, while they have under `min_share` of its bytes, into one patch."""
+        manifest = self.snapshots.manifest()
+        if self._size(manifest.patches) < min_share * self._size(list(manifest.parts.values())):
+            self._add_patch(manifest._replace(patches=()), self._patched(manifest))
+        elif manifest.patches:
+            self.replace(self.read(), origin=manifest.origin)
+
+    def _around(self, rows: DataFrame) -> Callable[[Manifest], DataFrame]:
+        """A reader that may skip whatever has a first key column that `rows` lack, by Parquet's own statistics."""
+        values = [value for (value,) in rows.select(self.key[0]).distinct().take(_MAX_PUSHED_KEYS + 1)]
+        wanted = F.col(self.key[0]).isin(values) if len(values) <= _MAX_PUSHED_KEYS else F.lit(True)
+        return lambda manifest: self._rows(manifest).where(wanted)
+
+    def _changes(self, stored: DataFrame, rows: DataFrame, newest: Sequence[str]) -> DataFrame:
+        content = F.struct(*[name for name in self.schema.names if name not in self.incidental])
+        pairs = rows.join(stored.select(*self.key, content.alias("stored")), self.key, "left")
+        changed = pairs.where(~content.eqNullSafe(F.col("stored")))
+        if newest:
+            is_older = F.struct(*newest) < F.struct(*[f"stored.{name}" for name in newest])
+            changed = changed.where(~is_older)
+        return changed.select(self.schema.names)
+
+    def _add_patch(self, manifest: Manifest, rows: DataFrame) -> Manifest:
         version = self.snapshots.next_version()
+        if self._write(rows.sortWithinPartitions(self.key), version):
+            manifest = manifest._replace(patches=[*manifest.patches, version])
+        self.snapshots.commit(version, manifest)
+        return manifest
+
+    def _rows(self, manifest: Manifest) -> DataFrame:
+        rows = self._scan(list(manifest.parts.values()))
+        if not manifest.patches:
+            return rows
+        untouched = rows.join(self._scan(manifest.patches), self.key, "left_anti")
+        return self._patched(manifest).unionByName(untouched)
+
+    def _patched(self, manifest: Manifest) -> DataFrame:
+        rows = self._scan(manifest.patches)
+        if len(manifest.patches) < 2:
+            return rows
+        # A path starts with its version's number, so the newest patch sorts last.
+        return keep_latest(rows.withColumn("patch", F.col("_metadata.file_path")), self.key, ["patch"]).drop("patch")
+
+    def _write_sorted(self, rows: DataFrame, version: str) -> tuple[dict[str, str], int]:
+        return {_WHOLE: version}, self._write(rows.orderBy(self.key) if self.key else rows, version)
+
+    def _write(self, rows: DataFrame, version: str, folders_by: str | None = None) -> int:
         rows, count = counted(rows)
-        rows.write.parquet((self.snapshots.root / version).path)
-        self.snapshots.commit(version)
+        rows.write.parquet((self.snapshots.root / version).path, partitionBy=folders_by)
         return count()
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*[(self.snapshots.root / name).path for name in folders])
+
+    def _size(self, folders: Sequence[str]) -> int:
+        return sum((self.snapshots.root / name).size() for name in folders)
 
 
 class MonthlyTable(Table):
-    """A table with one folder per month, so that an upsert reads and rewrites only its own months.
+    """A table with one folder per month, so that an upsert reads only its own months.
 
     `month` derives a row's month, and the folders are named `<month_name>=<month>`. Rows are cut into even
     ranges of month and key: a small month takes one file, a large one many, and no two files overlap.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], month_name: str, month: Column
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        month_name: str,
+        month: Column,
+        incidental: Sequence[str] = (),
     ):
-        super().__init__(spark, path, schema, [month_name, *key])
+        super().__init__(spark, path, schema, key, incidental)
         self.month_name = month_name
         self.month = month.alias(month_name)
 
-    def replace(self, rows: DataFrame, check: Check | None = None) -> int:
-        """Replace the whole table. `check` sees the written rows first and may raise to keep the old ones."""
-        return self._write_months(rows.select(*self.schema.names, self.month).orderBy(self.key), {}, check)
+    def _around(self, rows: DataFrame) -> Callable[[Manifest], DataFrame]:
+        # The calendar bounds this set, however many rows there are.
+        wanted = {_WHOLE, *(month for (month,) in rows.select(self.month).distinct().collect())}
+        read = super()._around(rows)
 
-    def replace_unsorted(self, rows: DataFrame) -> int:
-        """Replace the whole table without the shuffle into months. The next upsert shuffles anyway and makes them."""
-        return self._write(rows.select(self.schema.names))
-
-    def upsert(self, rows: DataFrame, newest: Sequence[str] = ()) -> Upsert:
-        kept = {month: folder for month, folder in self.snapshots.parts().items() if month != _WHOLE}
-        months = self._months_of(rows) if kept else None
-        before = self._scan(self.snapshots.paths(months))
-        both = union_feeds(before, rows.select(self.schema.names)).select("*", self.month)
-        self._write_months(_merge(both, self.key, newest), kept)
-        return Upsert(before, self._scan(self.snapshots.paths(months)))
-
-    def _months_of(self, rows: DataFrame) -> list[str]:
-        """The calendar bounds this list, however many rows there are."""
-        return sorted(month for (month,) in rows.select(self.month).distinct().collect())
-
-    def _write_months(self, rows: DataFrame, kept: dict[str, str], check: Check | None = None) -> int:
-        version = self.snapshots.next_version()
-        folder = self.snapshots.root / version
-        rows, count = counted(rows)
-        rows.write.partitionBy(self.month_name).parquet(folder.path)
-        written = [entry for entry in folder.names() if entry.startswith(f"{self.month_name}=")]
-        if check:
-            check(self._scan([f"{folder.path}/{entry}" for entry in written]))
-        self.snapshots.commit(version, kept | {entry.split("=")[1]: f"{version}/{entry}" for entry in written})
-        return count()
+        def read_months(manifest: Manifest) -> DataFrame:
+            return read(manifest._replace(parts={name: manifest.parts[name] for name in wanted & set(manifest.parts)}))
 
+        return read_months
 
-def _merge(feeds: DataFrame, key: list[str], newest: Sequence[str]) -> DataFrame:
-    """No key has more than two rows, so the one shuffle and sort that lay out the files also pick the winners."""
-    winners = keep_latest(feeds.repartitionByRange(*key), key, [*newest, GENERATION])
-    return winners.drop(GENERATION).sortWithinPartitions(key)
+    def _write_sorted(self, rows: DataFrame, version: str) -> tuple[dict[str, str], int]:
+        count = self._write(rows.select("*", self.month).orderBy(self.month_name, *self.key), version, self.month_name)
+        written = [name for name in (self.snapshots.root / version).names() if name.startswith(f"{self.month_name}=")]
+        return {name.split("=")[1]: f"{version}/{name}" for name in written}, count

@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from candlemill.audits.landing import revision_history
-from candlemill.jobs.bronze import land_messages
+from candlemill.jobs.bronze import bronze_size, land_messages
 from candlemill.jobs.publish import publish_rows
 from candlemill.operators.gold import gold_rows
 from candlemill.operators.silver import silver_rows
@@ -49,7 +49,8 @@ def test_writing_the_history(spark, lake, folder):
 
 
 def test_landing(spark, lake, folder):
-    rows = land_messages(lake, lost_once(stream_table(spark, folder, "price_messages")))
+    land_messages(lake, lost_once(stream_table(spark, folder, "price_messages")))
+    rows = bronze_size(lake)
     assert assert_matches_sql(lake.bronze.read().select(BRONZE.names), folder, statement("bronze_job")) == rows
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from candlemill.schemas import GOLD, INT, TEXT, TopicNames, columns
 from candlemill.session import changed_settings
+from candlemill.sources import snapshots
 from candlemill.sources.batches import BatchFolder
 from candlemill.sources.csv import FILE_ORDER, read_csv, write_csv
 from candlemill.sources.database import Database, ServingTable, embedded_database
@@ -54,28 +55,40 @@ def test_a_table_is_replaced_whole_or_not_at_all(spark, tmp_path):
     assert Path(table.snapshots.expired()[0]).name == "v000000001"
 
 
-def test_an_upsert_rewrites_only_its_own_months(spark, tmp_path):
+def test_an_upsert_reads_only_its_own_months_and_writes_only_its_own_rows(spark, tmp_path):
     table = MonthlyTable(spark, str(tmp_path), ROWS, ["key"], "month", F.col("period"))
     table.replace(frame(spark, ROWS, [("a", "2024-01", 1), ("b", "2024-02", 2), ("c", "2024-02", 3)]))
-    january = table.snapshots.paths(["2024-01"])
-    table.upsert(frame(spark, ROWS, [("b", "2024-02", 20), ("d", "2024-03", 4)]))
+    months = table.snapshots.paths()
+    change = table.upsert(frame(spark, ROWS, [("b", "2024-02", 20), ("c", "2024-02", 3), ("d", "2024-03", 4)]))
 
     assert_same_rows(table.read().select("key", "value"), [("a", 1), ("b", 20), ("c", 3), ("d", 4)])
-    assert table.snapshots.paths(["2024-01"]) == january
+    assert {Path(file).parent.name for file in change.before.inputFiles()} == {"month=2024-02"}
+    *unchanged, patch = table.snapshots.paths()
+    assert unchanged == months and sorted(pq.read_table(patch)["key"].to_pylist()) == ["b", "d"]
     assert table.snapshots.expired() == []
+    assert table.upsert(frame(spark, ROWS, [])).after.isEmpty() and table.read().count() == 4
     assert table.replace(frame(spark, ROWS, [])) == 0
     assert table.read().isEmpty()
 
 
-def test_the_first_upsert_lays_an_unsorted_table_out_by_month(spark, tmp_path):
-    table = MonthlyTable(spark, str(tmp_path), ROWS, ["key"], "month", F.col("period"))
-    table.replace(frame(spark, ROWS, [("old", "2023-12", 0)]))
-    assert table.replace_unsorted(frame(spark, ROWS, [("a", "2024-01", 1), ("b", "2024-02", 2)])) == 2
-    for rewritten in (2, 1):
-        assert table.upsert(frame(spark, ROWS, [("b", "2024-02", 20)])).before.count() == rewritten
-        assert list(table.snapshots.parts()) == ["2024-01", "2024-02"]
-        assert_same_rows(table.read().select("key", "value"), [("a", 1), ("b", 20)])
-    assert table.upsert(frame(spark, ROWS, [])).after.isEmpty() and table.read().count() == 2
+@pytest.mark.parametrize("size, folders", [(1, 1), (50_000, 2)], ids=["small table", "large table"])
+def test_patches_never_pile_up_and_the_newest_counts(spark, tmp_path, monkeypatch, size, folders):
+    monkeypatch.setattr(snapshots, "MAX_PATCHES", 2)
+    table = Table(spark, str(tmp_path), ROWS, ["key"])
+    table.replace(spark.range(size).selectExpr("string(id) AS key", "'x' AS period", "0 AS value"), origin=["here"])
+    for value in (7, 9, 8):
+        table.upsert(frame(spark, ROWS, [("0", "x", value)]))
+        assert table.read().agg(F.count("*"), F.sum("value")).first() == (size, value)
+    assert len(table.snapshots.paths()) == folders
+    table.compact()
+    assert spark.read.parquet(*table.snapshots.paths()).agg(F.count("*"), F.sum("value")).first() == (size, 8)
+    assert table.origin() == ["here"]
+
+
+def test_a_manifest_that_lists_only_parts_is_understood(spark, tmp_path):
+    add_file(tmp_path / "v000000001", ROWS, [("a", "x", 1)])
+    (tmp_path / "v000000001/_manifest.json").write_text('{"all": "v000000001"}')
+    assert_same_rows(Table(spark, str(tmp_path), ROWS).read(), [("a", "x", 1)])
 
 
 def test_an_upsert_keeps_a_stored_row_that_is_newer(spark, tmp_path):
@@ -93,7 +106,8 @@ def test_the_files_of_a_month_are_sorted_and_do_not_overlap(spark, tmp_path, tin
     table = MonthlyTable(spark, str(tmp_path), ROWS, ["key"], "month", F.col("period"))
     for write, numbers in ((table.replace, range(300)), (table.upsert, range(200, 400))):
         write(rows(numbers))
-        files = sorted(Path(table.snapshots.paths(["2024-01"])[0]).glob("*.parquet"))
+        table.compact()
+        files = sorted(Path(table.snapshots.paths()[0]).glob("*.parquet"))
         keys = [key for file in files for key in pq.read_table(file)["key"].to_pylist()]
         assert len(files) > 1 and keys == sorted(set(keys)) and len(keys) == numbers.stop // 2
 
@@ -192,6 +206,22 @@ def test_a_refresh_replaces_all_rows_and_keeps_symbols_apart(spark, serving_tabl
     assert serving_table.read().isEmpty()
 
 
+def test_declared_text_can_be_searched_and_is_never_cut(spark, serving_table):
+    table = ServingTable(spark, serving_table.database, text_type="VARCHAR(7)")
+    rows = [metrics("A"), metrics("A "), metrics("a"), ("A", "2024-02", *metrics("A")[2:])]
+    table.refresh(frame(spark, GOLD, rows))
+    condition = """"symbol" = 'a' AND "month" < '2024-02'"""
+    assert_same_rows(spark.read.jdbc(table.database.url, table.name, predicates=[condition]), [metrics("a")])
+    watched = frame(spark, "symbol string", [("A",), ("A",), ("B",)])
+    assert_same_rows(table.look_up(watched, "2023-12", "2024-01"), [metrics("A")])
+
+    with pytest.raises(ValueError, match="doesn't fit"):
+        table.refresh(frame(spark, GOLD, [metrics("SEVEN77 ")]))
+    with pytest.raises(ValueError, match="not a range of months"):
+        table.look_up(watched, "2024-01", "' OR ''='")
+    assert_same_rows(table.read(), rows)
+
+
 def test_a_refresh_that_fails_while_staging_leaves_the_earlier_rows(spark, serving_table):
     serving_table.refresh(frame(spark, GOLD, [metrics("OLD")]))
     with pytest.raises(WRITE_FAILURES):
