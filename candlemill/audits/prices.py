@@ -16,10 +16,14 @@ FAULTS = {
 _IMPOSSIBLE = " OR ".join(FAULTS.values())
 
 
+def broken_rules() -> Column:
+    """The names of the rules of price logic that a bar breaks."""
+    return F.array_compact(F.array(*[F.when(F.expr(fault), rule) for rule, fault in FAULTS.items()]))
+
+
 def impossible_bars(bars: DataFrame) -> DataFrame:
     """One row per clean bar and rule of price logic that it breaks."""
-    broken = F.array_compact(F.array(*[F.when(F.expr(fault), rule) for rule, fault in FAULTS.items()]))
-    return bars.where(_IMPOSSIBLE).select(*BAR_KEY, F.explode(broken).alias("rule"), *PRICES)
+    return bars.where(_IMPOSSIBLE).select(*BAR_KEY, F.explode(broken_rules()).alias("rule"), *PRICES)
 
 
 def repairs(bars: DataFrame) -> DataFrame:

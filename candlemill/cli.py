@@ -4,14 +4,15 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill import schemas
-from candlemill.jobs import bronze, fetch, layers, loads, publish, reports
+from candlemill.analytics.series import RETURN_LIMIT
+from candlemill.jobs import bronze, export, fetch, gate, layers, loads, publish, reports, retire
 from candlemill.lake import Lake
 from candlemill.operators.messages import decode_prices
 from candlemill.plans.catalog import named_queries
@@ -57,12 +58,18 @@ _OPTIONS = {
     "--jdbc-option": {**_SETTINGS, "help": "connection property or option of Spark's JDBC source"},
     "--user": {"help": f"database login; the password is read from {PASSWORD_VARIABLE}"},
     "--table": {"default": schemas.SERVING_TABLE, "help": "name of the reporting table"},
+    "--text-type": {"default": "STRING", "help": "type of a new table's text columns: STRING or VARCHAR(n)"},
+    "--months": {"required": True, "nargs": 2, "metavar": ("FIRST", "LAST"), "help": "range of months, as yyyy-MM"},
+    "--silver-path": {"required": True, "help": "folder at which other readers find silver"},
+    "--gold-path": {"required": True, "help": "folder at which other readers find gold"},
+    "--max-move": {"type": float, "default": RETURN_LIMIT, "help": "largest credible change of a close, as a share"},
+    "--hold-cut-lines": {"action": "store_true", "help": "keep back the letters of lines that had surplus cells"},
     "--interval": {"help": "keep following at this interval, such as '1 minute', instead of stopping"},
     "--tables": {"required": True, "help": "folder of input tables"},
     "--out": {"help": "new Parquet folder for the result, which is otherwise shown"},
 }
 _LAKE = ("--lake", "--kafka", "--kafka-option", "--topic", "--dead-letter-topic", "--bronze-archive")
-_DATABASE = ("--jdbc-url", "--jdbc-option", "--user", "--table")
+_DATABASE = ("--jdbc-url", "--jdbc-option", "--user", "--table", "--text-type")
 
 _STREAMS: dict[str, Callable[[Lake, Consumer], DataFrame]] = {
     "prices": lambda lake, consumer: monitors.monitor_prices(lake.prices.stream(), consumer),
@@ -75,7 +82,6 @@ _STREAMS: dict[str, Callable[[Lake, Consumer], DataFrame]] = {
     "publish-runs": lambda lake, consumer: traffic.track_publish_runs(lake.prices.stream(), consumer),
     "reject-rate": lambda lake, consumer: traffic.track_reject_rate(*_both_topics(lake), consumer),
     "recoveries": lambda lake, consumer: recovery.track_recoveries(*_both_topics(lake), consumer),
-    "replay": lambda lake, consumer: publishing.replay_dead_letters(lake.dead_letters.stream(), lake.topics, consumer),
 }
 
 
@@ -95,7 +101,7 @@ class _Run:
     def table(self) -> ServingTable:
         login = {"user": self.args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
         properties = dict(self.args.jdbc_option) | {key: value for key, value in login.items() if value}
-        return ServingTable(self.spark, Database(self.args.jdbc_url, properties), self.args.table)
+        return ServingTable(self.spark, Database(self.args.jdbc_url, properties), self.args.table, self.args.text_type)
 
     @property
     def provider(self) -> QuoteProvider:
@@ -200,7 +206,8 @@ def publish_files(run: _Run) -> None:
 @_command(*_LAKE, "--interval")
 def land(run: _Run) -> int:
     """Append the price topic's new messages to bronze."""
-    return bronze.land_messages(run.lake, interval=run.args.interval)
+    bronze.land_messages(run.lake, interval=run.args.interval)
+    return bronze.bronze_size(run.lake)
 
 
 @_command(*_LAKE, "--by-month")
@@ -227,6 +234,43 @@ def merge(run: _Run) -> DataFrame:
     return layers.update_gold(run.lake, decode_prices(run.messages))
 
 
+@_command(*_LAKE, "--messages", "--max-move", "--out")
+def gated_merge(run: _Run) -> DataFrame:
+    """Like merge, but hold back each symbol and month that would get an impossible bar or a price jump."""
+    return gate.gated_merge(run.lake, decode_prices(run.messages), run.args.max_move).months
+
+
+@_command(*_LAKE)
+def compact_layers(run: _Run) -> None:
+    """Fold the patches that merges have left into silver and gold."""
+    layers.compact_layers(run.lake)
+
+
+@_command(*_LAKE, "--silver-path", "--gold-path")
+def export_layers(run: _Run) -> Mapping[str, int]:
+    """Put the current silver and gold at fixed paths, as plain Parquet folders."""
+    return export.export_layers(run.lake, run.args.silver_path, run.args.gold_path)
+
+
+@_command("watchlist", *_DATABASE, "--months", "--out")
+def look_up(run: _Run) -> DataFrame:
+    """Get the watched symbols' metrics for a range of months from the reporting table."""
+    return run.table.look_up(run.watchlist, *run.args.months)
+
+
+@_command("watchlist", *_LAKE)
+def retire_symbols(run: _Run) -> Mapping[str, retire.Retirement]:
+    """Move the symbols that the watchlist lacks out of the history and all layers, into archives."""
+    return retire.retire_symbols(run.lake, run.watchlist)
+
+
+@_command(*_LAKE, "--hold-cut-lines", "--interval", "--out")
+def replay(run: _Run) -> DataFrame:
+    """Validate new dead letters again, republish those that pass, and give the others."""
+    letters = run.lake.dead_letters.stream()
+    return publishing.replay_dead_letters(letters, run.lake.topics, run.consumer("replay"), run.args.hold_cut_lines)
+
+
 @_command(*_LAKE)
 def quarantine(run: _Run) -> int:
     """Store the bronze messages that silver leaves out, with the reason."""
@@ -239,6 +283,12 @@ def compact(run: _Run) -> DataFrame:
     return bronze.compact_bronze(run.lake)
 
 
+@_command(*_LAKE)
+def folders(run: _Run) -> str:
+    """List the folders that each table uses now. A row in a later one replaces an earlier row with its key."""
+    return "\n".join(f"{table}\t{path}" for table, paths in run.lake.folders().items() for path in paths)
+
+
 @_command(*_LAKE)
 def expired(run: _Run) -> str:
     """List the folders of replaced table versions, which can be removed once no job reads them."""

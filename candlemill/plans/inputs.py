@@ -1,5 +1,6 @@
 """What the named queries start from."""
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,9 +57,9 @@ def lake_with_gold(spark: SparkSession, folder: str) -> Lake:
     return lake
 
 
-def lake_with_history(spark: SparkSession, folder: str) -> Lake:
+def lake_with_history(spark: SparkSession, folder: str, bronze_archives: Sequence[str] = ()) -> Lake:
     """A scratch lake whose CSV history holds the history table's rows, unchanged and with their line numbers."""
-    lake = Lake.scratch(spark)
+    lake = Lake.scratch(spark, bronze_archives)
     lake.history.replace(read_documents(spark, folder, "history_rows"))
     return lake
 
@@ -68,6 +69,6 @@ def new_consumer(spark: SparkSession) -> Consumer:
     return Consumer(scratch_folder(spark))
 
 
-def serving_table(spark: SparkSession, database: Database | None) -> ServingTable:
+def serving_table(spark: SparkSession, database: Database | None, text_type: str = "STRING") -> ServingTable:
     """The reporting table in the given database, or in a new embedded one."""
-    return ServingTable(spark, database or embedded_database(spark))
+    return ServingTable(spark, database or embedded_database(spark), text_type=text_type)

@@ -70,12 +70,12 @@ def dedup_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_range(spark: SparkSession, folder: str) -> DataFrame:
-    """Each bar's high minus its low, in cents."""
+    """Each bar's high minus its low, rounded to two places."""
     return bars(spark, folder).select(*BAR_KEY, "daily_range")
 
 
 def price_change(spark: SparkSession, folder: str) -> DataFrame:
-    """Each bar's close minus its open, in cents."""
+    """Each bar's close minus its open, rounded to two places."""
     return bars(spark, folder).select(*BAR_KEY, "price_change")
 
 

@@ -7,9 +7,13 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.analytics.series import RETURN_LIMIT
 from candlemill.jobs.bronze import compact_bronze, land_messages
+from candlemill.jobs.export import control_totals, export_layers
+from candlemill.jobs.gate import gated_merge
 from candlemill.jobs.layers import (
     catch_up,
+    rebuild_gold,
     rebuild_quarantine,
     rebuild_silver,
     refresh_serving,
@@ -17,6 +21,7 @@ from candlemill.jobs.layers import (
     update_silver,
 )
 from candlemill.jobs.loads import daily_load, full_load
+from candlemill.jobs.retire import holdings, retire_symbols
 from candlemill.lake import Lake
 from candlemill.operators.gold import metrics_as_of
 from candlemill.operators.ordering import first_rows
@@ -30,10 +35,11 @@ from candlemill.plans.inputs import (
     serving_table,
 )
 from candlemill.schemas import BAR_KEY, BRONZE, MONTH_KEY, POSITION
-from candlemill.sources.database import Database
-from candlemill.sources.tables import read_documents, stream_documents
+from candlemill.sources.database import LONGEST_EMBEDDED_VARCHAR, Database
+from candlemill.sources.tables import read_documents, read_table, stream_documents, table_path
 
 AS_OF = datetime(2024, 10, 1, tzinfo=timezone.utc)
+LOOKUP_MONTHS = ("2023-11", "2024-10")
 
 
 def bronze_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,11 +87,53 @@ def end_to_end_job(spark: SparkSession, folder: str, database: Database | None =
 
 def daily_rerun_job(spark: SparkSession, folder: str, database: Database | None = None) -> DataFrame:
     """Land the waiting messages on top of bronze, rebuild silver and gold, and return the refreshed table."""
-    table = serving_table(spark, database)
-    daily_load(lake_with_bronze(spark, folder), table, stream_documents(spark, folder, "price_messages"))
+    lake, table = lake_with_gold(spark, folder), serving_table(spark, database)
+    if database is None:
+        refresh_serving(lake, table)
+    daily_load(lake, table, stream_documents(spark, folder, "price_messages"))
     return table.read()
 
 
+def serving_lookup_job(
+    spark: SparkSession,
+    folder: str,
+    database: Database | None = None,
+    months: tuple[str, str] = LOOKUP_MONTHS,
+    text_type: str = LONGEST_EMBEDDED_VARCHAR,
+) -> DataFrame:
+    """Serve gold in a table that SQL can search, and look up the watched symbols in it for a range of months."""
+    table = serving_table(spark, database, text_type)
+    refresh_serving(lake_with_gold(spark, folder), table)
+    return table.look_up(read_table(spark, folder, "watchlist"), *months)
+
+
+def layer_export_job(
+    spark: SparkSession, folder: str, silver_path: str | None = None, gold_path: str | None = None
+) -> DataFrame:
+    """Export silver and gold to fixed paths before and after the waiting messages, and return control totals."""
+    lake = lake_with_gold(spark, folder)
+    paths = silver_path or lake.path("export/silver"), gold_path or lake.path("export/gold")
+    export_layers(lake, *paths)
+    update_gold(lake, arrivals(spark, folder))
+    export_layers(lake, *paths)
+    return control_totals(spark, *paths)
+
+
+def quality_gate_job(spark: SparkSession, folder: str, max_move: float = RETURN_LIMIT) -> DataFrame:
+    """Merge the waiting messages except where a month gets an impossible bar or a jump, and return each verdict."""
+    return gated_merge(lake_with_gold(spark, folder), arrivals(spark, folder), max_move).months
+
+
+def retire_symbols_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Move the unwatched symbols out of the history and all layers, and count each symbol's kept and archived rows."""
+    lake = lake_with_history(spark, folder, [table_path(folder, "bronze_bars")])
+    lake.bronze.rewrite(lambda rows: rows)
+    rebuild_silver(lake)
+    rebuild_gold(lake)
+    retire_symbols(lake, read_table(spark, folder, "watchlist"))
+    return holdings(lake)
+
+
 def silver_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the bronze messages that silver leaves out, and return each with its reason."""
     lake = lake_with_bronze(spark, folder)

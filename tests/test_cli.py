@@ -59,6 +59,12 @@ def test_the_stages_run_one_by_one(run, lake, serving_table, drop_folder):
     assert "old_avg_close" in run("merge", *place, "--messages", table_path(folder, "price_messages"))
     run("serve", *place, "--jdbc-url", serving_table.database.url)
     assert_same_rows(serving_table.read(), lake.gold.read())
+    assert "status" in run("gated-merge", *place, "--messages", table_path(folder, "price_messages"))
+    assert "rejected" in run("replay", *place, "--hold-cut-lines")
+    run("compact-layers", *place)
+    folders = dict(line.split("\t") for line in run("folders", *place).splitlines())
+    run("export-layers", *place, "--silver-path", lake.path("bars"), "--gold-path", lake.path("metrics"))
+    assert len(pq.read_table(folders["gold"])) == len(pq.read_table(lake.path("metrics"))) == lake.gold.read().count()
 
 
 def test_a_full_load_starts_from_the_provider(run, lake, serving_table, tmp_path, monkeypatch):
@@ -75,6 +81,12 @@ def test_a_full_load_starts_from_the_provider(run, lake, serving_table, tmp_path
     run("gold", *place)
     assert run("expired", *place).split() == [lake.path("gold/v000000001")]
 
+    searchable = ("--jdbc-url", serving_table.database.url, "--table", "searchable", "--text-type", "VARCHAR(20)")
+    run("serve", *place, *searchable)
+    assert "AAA" in run("look-up", str(tmp_path / "watchlist.csv"), *searchable, "--months", "2024-01", "2024-01")
+    (tmp_path / "watchlist.csv").write_text("symbol\nBBB\n")
+    assert "kept=0, archived=1" in run("retire-symbols", str(tmp_path / "watchlist.csv"), *place)
+
 
 def test_dropped_files_are_published_once_and_oldest_first(run, lake, drop_folder):
     for minute, name in enumerate(["c.csv", "a.csv", "notes.txt", "b.csv"]):
