@@ -9,7 +9,9 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from candlemill.llm.arrays import offsets_of, owners_of, ranges
 from candlemill.llm.rows import utf8
@@ -18,7 +20,8 @@ from candlemill.llm.texts import chunks, cut, decode, flatten
 ID_TYPE = np.dtype("<u4")
 
 _CHUNK_BYTES = 2**24
-_STRINGS_PER_CALL = 2**10
+_WORDS_PER_STRING = 256
+_AFTER_LETTERS = ".,"
 
 
 def default_tokenizer() -> str:
@@ -34,7 +37,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     The file is read where the job starts and travels with the tasks.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    by_word = _keeps_words_apart(json.loads(definition))
+    token_bytes = _token_bytes(json.loads(definition))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task on each core.
@@ -43,55 +46,79 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
         for batch in batches:
             tokenizer = tokenizer or Tokenizer.from_str(definition)
             for rows in chunks(batch["text"], _CHUNK_BYTES):
-                ids, offsets = _encode(tokenizer, batch["text"][rows], by_word)
+                ids, offsets = _encode(tokenizer, batch["text"][rows], token_bytes)
                 ended = np.insert(ids, offsets[1:], end_id)
                 yield _pieces(batch["doc_id"][rows], ended, np.diff(offsets) + 1, capacity)
 
-    texts = docs.select(docs["doc_id"].cast("long"), utf8("text").alias("text"))
+    texts = docs.select(docs["doc_id"].cast("long"), utf8(F.make_valid_utf8("text")).alias("text"))
     return texts.mapInArrow(encode, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def _keeps_words_apart(definition: dict) -> bool:
-    """Whether a text can be cut where white space follows a word without changing its tokens."""
-    splitter = definition["pre_tokenizer"] or {}
-    added = definition["added_tokens"]
-    return (
-        splitter.get("type") == "ByteLevel"
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """The bytes that each id stands for; None unless a text can be cut at `_word_ends` without changing its tokens."""
+    splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
+    is_plain_byte_level = (
+        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
+        and set(ByteLevel.alphabet()) <= set(model["vocab"])
+        and not any(model.get(option) for option in ("continuing_subword_prefix", "end_of_word_suffix", "dropout"))
         and not any(definition[step] for step in ("normalizer", "padding", "truncation"))
-        and not any(token["rstrip"] or token["content"].split() != [token["content"]] for token in added)
+        and not any(token[option] for token in added for option in ("lstrip", "rstrip", "single_word"))
+        and not any(set(token["content"]) & set(f" \n{_AFTER_LETTERS}") for token in added)
     )
+    if not is_plain_byte_level:
+        return None
+    sizes = {number: len(token) for token, number in model["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """True at each space or line feed that follows visible ASCII or a character from U+00C0 to U+07FF."""
-    after_word = np.zeros(len(data), bool)
-    after_word[1:] = (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-    after_word[2:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-    return after_word & ((data == 0x20) | (data == 0x0A))
-
-
-def _encode(tokenizer: Tokenizer, texts: pa.Array, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
+    """For each place up to the end, whether white space follows a visible character there, or a mark a letter."""
+    ends = np.zeros(len(data) + 1, bool)
+    before, after = data[:-1], data[1:]
+    is_visible = (before > 0x20) & (before < 0x7F)
+    # None of the two-byte characters from U+00C0 on is white space.
+    is_visible[1:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
+    is_letter = ((before | 0x20) >= ord("a")) & ((before | 0x20) <= ord("z"))
+    for marks, allowed in ((" \n", is_visible), (_AFTER_LETTERS, is_letter)):
+        for mark in marks:
+            ends[1:-1] |= allowed & (after == ord(mark))
+    return ends
+
+
+def _encode(tokenizer: Tokenizer, texts: pa.Array, token_bytes: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts end to end, and each text's offset. A word that recurs is tokenized only once."""
+    if token_bytes is None:
+        return _encode_whole(tokenizer, texts)
     data, text_offsets = flatten(texts)
-    is_cut = np.append(_word_ends(data) if by_word else np.zeros(len(data), bool), True)
+    is_cut = _word_ends(data)
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = cut(data, cuts).dictionary_encode()
-    known, sizes = _encode_each(tokenizer, words.dictionary)
+    known, offsets = _encode_words(tokenizer, words.dictionary, token_bytes)
     used = words.indices.to_numpy()
-    ids = known[ranges(offsets_of(sizes)[used], sizes[used])]
-    return ids, offsets_of(sizes[used])[np.searchsorted(cuts, text_offsets)]
+    sizes = np.diff(offsets)[used]
+    return known[ranges(offsets[used], sizes)], offsets_of(sizes)[np.searchsorted(cuts, text_offsets)]
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array, token_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A string costs far more than a word, so words that cannot fuse share one, and are told apart by their bytes."""
+    data, offsets = flatten(words)
+    is_cut = ~_word_ends(data)[offsets]
+    is_cut[::_WORDS_PER_STRING] = True
+    ids, _ = _encode_whole(tokenizer, cut(data, offsets[is_cut]))
+    return ids, np.searchsorted(offsets_of(token_bytes[ids]), offsets)
 
 
-def _encode_each(tokenizer: Tokenizer, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _encode_whole(tokenizer: Tokenizer, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ids, sizes = [np.empty(0, ID_TYPE)], []
-    for rows in chunks(strings, max_rows=_STRINGS_PER_CALL):
+    for rows in chunks(strings):
         lists = [found.ids for found in tokenizer.encode_batch_fast(decode(strings[rows]), add_special_tokens=False)]
         ids.append(np.fromiter(chain.from_iterable(lists), ID_TYPE))
         sizes.extend(map(len, lists))
-    return np.concatenate(ids), np.array(sizes, np.int64)
+    return np.concatenate(ids), offsets_of(sizes)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:

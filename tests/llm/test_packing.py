@@ -62,7 +62,7 @@ def test_the_plan_does_not_grow_with_the_corpus():
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_equal_tokenizing_each_text_whole(spark, name):
-    marks = "a é ß 's ' 1 ! 語 <|endoftext|>"
+    marks = "a é ß 's ' 1 ! . , a. 語 <|endoftext|>"
     spaced = [prose(number, 40, marks).replace("1", "\n ").replace("!", "\u00a0\u0085\t") for number in range(60)]
     rows = corpora.awkward_rows() + [(number, text, None) for number, text in enumerate(spaced)]
     docs = corpora.with_clashing_columns(spark.createDataFrame(rows, corpora.DOCUMENTS))
