@@ -15,6 +15,7 @@ from candlemill.llm.suffixes import STOP, are_tied, sort_stably, suffix_array
 
 # The 256 bytes, each shifted up by one, and the stop.
 _ALPHABET = 257
+_USUAL_STRIDE = 20
 
 
 class Transform(NamedTuple):
@@ -47,19 +48,18 @@ def merge(shards: Sequence[np.ndarray], depth: int, stride: int | None = None) -
 
     If rows are in order by their first h symbols, then distributing them stably by the symbols before them, and
     stepping each back over those, puts them in order by that many more. Each pass steps back `stride` symbols, a
-    divisor of `depth`; by default the largest that fits a sort key. Common prefixes are rounded down to a multiple
-    of `stride`, and end at `depth`.
+    divisor of `depth`. Common prefixes are rounded down to a multiple of `stride`, and end at `depth`.
     """
     size = sum(map(len, shards))
-    stride = stride or _widest_stride(depth, size)
+    stride = stride or max(width for width in range(1, _USUAL_STRIDE + 1) if depth % width == 0)
     if depth % stride:
         raise ValueError("the stride must divide the depth")
-    context, back = _step_back(shards, stride)
+    context, kinds, has_stop, back = _step_back(_one_step_back(shards), stride)
 
-    heads = np.empty(size, np.int64)
-    heads[back] = context
-    interleave, heads = sort_stably(heads, _ALPHABET**stride)
-    first = changes(heads) | (heads % _ALPHABET == STOP)
+    ahead = np.empty(size, np.int64)
+    ahead[back] = np.arange(size)
+    interleave, heads = sort_stably(context[ahead], kinds)
+    first = changes(heads) | has_stop[ahead[interleave]]
     common = np.where(first, 0, depth)
 
     is_open = np.ones(size, bool)
@@ -73,7 +73,7 @@ def merge(shards: Sequence[np.ndarray], depth: int, stride: int | None = None) -
         # The rows that follow an open row were all open a pass ago, so they are still in `rows`.
         earlier = back[rows]
         sources = np.flatnonzero(is_open[earlier])
-        sources = sources[sort_stably(context[rows[sources]], _ALPHABET**stride)[0]]
+        sources = sources[sort_stably(context[rows[sources]], kinds)[0]]
         parted = changes(np.cumsum(first, dtype=np.int32)[sources])
 
         rows, slots, first = earlier[sources], slots[tied], first[tied]
@@ -83,22 +83,43 @@ def merge(shards: Sequence[np.ndarray], depth: int, stride: int | None = None) -
     return Merge(interleave, common)
 
 
-def _widest_stride(depth: int, size: int) -> int:
-    fitting = int((62 - size.bit_length()) / np.log2(_ALPHABET))
-    return max(stride for stride in range(1, fitting + 1) if depth % stride == 0)
-
-
-def _step_back(shards: Sequence[np.ndarray], stride: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each row, the `stride` symbols before its suffix as one number, blank after a stop, and their own row."""
-    contexts, backs = [], []
-    for preceding, first_row in zip(shards, offsets_of([len(shard) for shard in shards])):
-        one_back = np.empty(len(preceding), np.int64)
-        one_back[np.argsort(preceding, kind="stable")] = np.arange(len(preceding))
-        context, back = preceding.astype(np.int64), one_back
-        for digit in range(1, stride):
-            symbol = preceding[back]
-            context = context * (symbol != STOP) + symbol.astype(np.int64) * _ALPHABET**digit
-            back = one_back[back]
-        contexts.append(context)
-        backs.append(back + first_row)
-    return np.concatenate(contexts), np.concatenate(backs)
+class _Step(NamedTuple):
+    """For each row, some symbols before its suffix: their `context` number, below `kinds`, and their own row."""
+
+    context: np.ndarray
+    kinds: int
+    has_stop: np.ndarray
+    back: np.ndarray
+
+
+def _one_step_back(shards: Sequence[np.ndarray]) -> _Step:
+    """The n-th occurrence of a symbol in a transform precedes the n-th suffix that starts with that symbol."""
+    preceding = np.concatenate(shards)
+    back = np.empty(len(preceding), np.int64)
+    for shard, first_row in zip(shards, offsets_of([len(shard) for shard in shards])):
+        back[np.argsort(shard, kind="stable") + first_row] = np.arange(first_row, first_row + len(shard))
+    return _Step(preceding.astype(np.int64), _ALPHABET, preceding == STOP, back)
+
+
+def _step_back(single: _Step, stride: int) -> _Step:
+    if stride == 1:
+        return single
+    half = _step_back(single, stride // 2)
+    return _chained(_chained(half, half), single) if stride % 2 else _chained(half, half)
+
+
+def _chained(near: _Step, far: _Step) -> _Step:
+    """One step and then another. Whatever follows a stop belongs to another string, and is left blank."""
+    if near.kinds * far.kinds << len(near.back).bit_length() >= 2**63:
+        near, far = (_renumbered(near),) * 2 if near is far else (_renumbered(near), far)
+    stops_early = far.has_stop[near.back]
+    context = far.context[near.back] * near.kinds + near.context * ~stops_early
+    return _Step(context, near.kinds * far.kinds, stops_early | near.has_stop, far.back[near.back])
+
+
+def _renumbered(step: _Step) -> _Step:
+    """The same contexts under consecutive numbers, which leaves room in a sort key."""
+    order, ordered = sort_stably(step.context, step.kinds)
+    numbers = np.empty_like(order)
+    numbers[order] = np.cumsum(changes(ordered)) - 1
+    return step._replace(context=numbers, kinds=len(numbers))

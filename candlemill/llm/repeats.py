@@ -53,8 +53,8 @@ class Sizing:
     """
 
     crowd: int = 32
-    group_bytes: int = 2**18
-    shard_bytes: int = 2**16
+    group_bytes: int = 2**17
+    shard_bytes: int = 2**15
 
 
 def find_repeats(docs: DataFrame, min_bytes: int = 100, sizing: Sizing = Sizing()) -> DataFrame:

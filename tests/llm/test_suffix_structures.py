@@ -32,7 +32,7 @@ def test_the_suffix_array_is_the_sorted_order(texts):
 
 
 @examples
-@given(st.lists(collections, min_size=1, max_size=4), st.integers(1, 5), st.integers(1, 12))
+@given(st.lists(collections, min_size=1, max_size=4), st.integers(1, 15), st.integers(1, 12))
 def test_merging_transforms_equals_sorting_all_suffixes(shards, stride, passes):
     depth = stride * passes
     transforms = [bwt.transform(symbols_of(texts)) for texts in shards]
