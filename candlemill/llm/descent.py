@@ -6,7 +6,7 @@ from collections.abc import Callable
 import numpy as np
 
 _MEMORY = 10
-_TOLERANCE = 1e-7
+_TOLERANCE = 1e-6
 
 
 def logistic(values: np.ndarray) -> np.ndarray:

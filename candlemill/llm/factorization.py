@@ -13,8 +13,8 @@ from candlemill.llm.descent import logistic, minimize
 
 _VECTOR_SURCHARGE = 5.0
 _FIRST_SPREAD = 0.1
-# The penalty's corner at zero is rounded off by this much, and anything as small counts as zero.
-_NEGLIGIBLE = 0.02
+# The penalty's corner at zero is rounded off by this much.
+_ROUNDING = 0.02
 
 
 @dataclass(frozen=True)
@@ -68,15 +68,13 @@ def fit_machine(
     """Minimize the log loss, with a `penalty` on each weight's size and on each vector's length.
 
     The weights get `steps` to themselves before the vectors join in for as many more. Otherwise chance pairs of
-    rare features would explain the cases first. The penalty drives most features to zero, and those are left out.
+    rare features would explain the cases first.
     """
     rate = (labels @ importance + 0.5) / (importance.sum() + 1)
     blank = Machine(features, np.log(rate / (1 - rate)), np.zeros(len(features)), np.zeros((0, len(features))))
     additive = _improve(blank, cases, labels, importance, penalty, steps)
     vectors = np.random.default_rng(0).normal(0, _FIRST_SPREAD, (factors, len(features)))
-    fitted = _improve(replace(additive, vectors=vectors), cases, labels, importance, penalty, steps)
-    used = np.maximum(np.abs(fitted.weights), np.linalg.norm(fitted.vectors, axis=0)) > _NEGLIGIBLE
-    return Machine(features[used], fitted.bias, fitted.weights[used], fitted.vectors[:, used])
+    return _improve(replace(additive, vectors=vectors), cases, labels, importance, penalty, steps)
 
 
 def _improve(
@@ -95,8 +93,8 @@ def _improve(
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         machine = machine_at(point)
         loss, slopes = machine.loss(cases, labels, importance)
-        sizes = np.hypot(machine.weights, _NEGLIGIBLE)
-        lengths = np.hypot(np.linalg.norm(machine.vectors, axis=0), _NEGLIGIBLE)
+        sizes = np.hypot(machine.weights, _ROUNDING)
+        lengths = np.hypot(np.linalg.norm(machine.vectors, axis=0), _ROUNDING)
         return loss + penalty * sizes.sum() + vector_penalties @ lengths, flat(
             slopes.bias,
             slopes.weights + penalty * machine.weights / sizes,

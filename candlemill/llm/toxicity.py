@@ -1,7 +1,8 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-A term is a word or its first 3, 5 or 7 letters, so that other endings of a known word count too. Besides a weight
-for each term, the machine learns what pairs of terms mean together, such as an insult and the name of a group.
+A term is a word or its first 3, 5 or 7 letters, so that other endings of a known word count too. A term that makes
+up a hundredth of a text's words counts once more, as a frequent one. Besides a weight for each term, the machine
+learns what pairs of terms mean together, such as an insult and the name of a group.
 """
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.arrays import changes, offsets_of, owners_at, ranges
+from candlemill.llm.arrays import offsets_of, owners_at, ranges
 from candlemill.llm.factorization import Cases, Machine, fit_machine
 from candlemill.llm.rows import with_fields
 from candlemill.llm.sampling import labelled_sample
@@ -19,6 +20,7 @@ from candlemill.operators.ordering import keep_latest
 from candlemill.sources.scratch import materialize
 
 _STEMS = (3, 5, 7)
+_FREQUENT_SHARE = 0.01
 _TERM_BITS = 31
 _PLACES = 64
 _RARITY_DISCOUNT = 10
@@ -81,8 +83,10 @@ def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = np.flatnonzero(lengths >= max(stem, 1))
         hashes = extend_hash(sums[gaps[words] + (stem or lengths[words])] - sums[gaps[words]], np.uint64(stem))
         pairs.append(text[words] << _TERM_BITS | (hashes >> np.uint64(64 - _TERM_BITS)).astype(np.int64))
-    pairs = np.sort(np.concatenate(pairs))
-    pairs = pairs[changes(pairs)]
+    # A term's hash is even, and the odd number after it stands for its being frequent.
+    pairs, counts = np.unique(np.concatenate(pairs) & ~1, return_counts=True)
+    is_frequent = counts >= _FREQUENT_SHARE * np.bincount(text[lengths > 0])[pairs >> _TERM_BITS]
+    pairs = np.sort(np.concatenate((pairs, pairs[is_frequent] + 1)))
     return pairs >> _TERM_BITS, (pairs & (2**_TERM_BITS - 1)).astype(np.int32)
 
 

@@ -50,7 +50,8 @@ def test_repetitive_texts_match_a_plain_search(spark, sizes):
 
 
 def test_awkward_rows(spark):
-    items = [(1, prose(1, 30)), (1, prose(1, 30)), (None, prose(2, 12)), (3, None), (4, "?!"), (5, "日本語\u00a0😀")]
+    items = [(1, prose(1, 30)), (1, prose(1, 30)), (None, prose(2, 12)), (3, None), (4, "?!")]
+    items.append((5, "日本語\u00a0😀"))
     rows = find_contamination(corpora.awkward_documents(spark), spark.createDataFrame(items, BENCHMARK)).collect()
     expected = [(doc_id, *searched_plainly(text, items, 10)) for doc_id, text, _ in corpora.awkward_rows()]
     assert_same_bag(((row.doc_id, row.n_words, row.n_hit, tuple(row["items"])) for row in rows), expected)

@@ -37,7 +37,12 @@ def test_the_machine_sums_all_pairs_and_knows_its_slopes():
 def test_terms_are_words_and_stems_in_any_case():
     text, terms = hashed_terms(pa.array([b"Grumpiest, GRUMPIEST", b"grumpiness", b"", b"no on"]))
     own = [set(terms[text == number]) for number in range(4)]
-    assert list(map(len, own)) == [4, 4, 0, 2] and len(own[0] & own[1]) == 2
+    assert list(map(len, own)) == [8, 8, 0, 4] and len(own[0] & own[1]) == 4
+
+
+def test_a_term_is_frequent_from_one_word_in_a_hundred():
+    text, _ = hashed_terms(pa.array([b"b" + b" a" * 99, b"b" + b" a" * 100]))
+    assert np.bincount(text).tolist() == [4, 3]
 
 
 def test_a_pair_is_learned_that_no_additive_weights_can_express(spark):
@@ -87,7 +92,7 @@ def test_the_query_finds_held_out_toxic_documents(spark):
     assert all(row.predicted == (row.score >= 0.7) for row in rows)
     truth = dict(table_rows(spark, "labels", "doc_id", "toxic", folder=folder))
     flagged, toxic = np.array([(row.predicted, truth[row[0]]) for row in rows if row.held_out and row[0] in truth]).T
-    assert toxic[flagged == 1].mean() > 0.9 and flagged[toxic == 1].mean() > 0.75
+    assert toxic[flagged == 1].mean() > 0.9 and flagged[toxic == 1].mean() > 0.8
 
 
 def test_held_out_labels_have_no_effect(spark, tmp_path):
