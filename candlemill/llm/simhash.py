@@ -4,19 +4,19 @@ Flipping one bit changes a population count by one. So distinct fingerprints are
 counts, pairs of tiles whose counts differ by more than the radius are skipped, and the others are compared with
 exclusive-or and bit counts. No link is missed.
 
-With many fingerprints, the counts are taken over 2 to 8 parts of the 64 bits and their differences added up. That
-leaves 22 percent of all pairs to compare with two parts, 4 with four and 0.1 with eight, against 46 with one. The
-arithmetic stays quadratic, but no task holds more than two tiles or emits more links than they have fingerprints.
+That alone leaves nearly half of all pairs. But linked fingerprints also agree on at least one of `radius + 1` bands
+of their bits. So as a corpus outgrows its tiles, they are laid out once per band and divided by more and more of
+that band's bits. At radius 3 this keeps the work per fingerprint level up to two billion of them, and loses nothing.
+No task holds more than a batch of tiles, and a pair of tiles emits fewer links than it has fingerprints.
 """
 
-import math
 from collections.abc import Iterator
-from itertools import pairwise, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.rows import IDENTITY, boxed, identity, unboxed
@@ -27,30 +27,33 @@ from candlemill.session import task_count
 from candlemill.sources.scratch import materialize
 
 _SEED = 42
-_MAX_PARTS = 8
 _WORTHWHILE_TILE = 2048
+# Two random fingerprints have the same population count about once in this many times.
+_USUAL_COUNTS = 14
 _CACHED_COMPARISONS = 2**17
+_PAIRS_PER_TASK = 1024
+_TILE, _OTHER_TILE = ["band", "ones", "tile"], ["band", "other_ones", "other_tile"]
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle: int = 3, radius: int = 3, tile_size: int = 2**15, parts: int | None = None
+    docs: DataFrame, shingle: int = 3, radius: int = 3, tile_size: int = 2**15, band_bits: int | None = None
 ) -> DataFrame:
     """`doc_id`, `fingerprint` (64 bits as a long) and `component_id` for each row; other columns are left out.
 
     Fingerprints that differ in at most `radius` bits are linked, and `component_id` is the least id that links
     lead to. It is null only if no row of the group has an id. Texts without words have fingerprint 0 and are linked
-    like any other. `tile_size` and `parts` change the cost, never the result.
+    like any other. `tile_size` and `band_bits` change the cost, never the result.
     """
-    rows, leaders = _fingerprints_and_leaders(docs, shingle, radius, tile_size, parts)
+    rows, leaders = _fingerprints_and_leaders(docs, shingle, radius, tile_size, band_bits)
     grouped = rows.join(leaders, "fingerprint")
     return grouped.select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle: int = 3, radius: int = 3, tile_size: int = 2**15, parts: int | None = None
+    docs: DataFrame, shingle: int = 3, radius: int = 3, tile_size: int = 2**15, band_bits: int | None = None
 ) -> DataFrame:
     """Exactly one row of each of the `near_duplicate_groups`, unchanged: one with the least id."""
-    _, leaders = _fingerprints_and_leaders(docs, shingle, radius, tile_size, parts)
+    _, leaders = _fingerprints_and_leaders(docs, shingle, radius, tile_size, band_bits)
     staying = leaders.where("fingerprint = leader.fingerprint").select("leader.doc", "leader.variant")
     rows = boxed(docs, *identity()).withColumn("tie", F.xxhash64(F.col("row").dropFields("text").cast("string")))
     return unboxed(keep_latest(rows, IDENTITY, ["tie"]).join(staying, IDENTITY, "left_semi"))
@@ -69,17 +72,16 @@ def fingerprint(text: bytes, shingle: int = 3) -> int:
 
 
 def link_fingerprints(
-    distinct: DataFrame, radius: int = 3, tile_size: int = 2**15, parts: int | None = None
+    distinct: DataFrame, radius: int = 3, tile_size: int = 2**15, band_bits: int | None = None
 ) -> DataFrame:
     """Pairs of the `distinct` values of `fingerprint` that connect the same groups as all pairs within `radius`."""
-    parts = parts or _worthwhile_parts(distinct.count())
-    tiles = _tiles(distinct, parts, tile_size)
-    ours = tiles.select("counts", "tile", F.col("members").alias("ours"))
-    theirs = tiles.select("counts", "tile", "members").toDF("other_counts", "other_tile", "theirs")
+    band_bits = _band_bits(distinct.count(), radius) if band_bits is None else band_bits
+    tiles = _tiles(distinct, radius, band_bits, tile_size)
+    ours, theirs = tiles.toDF(*_TILE, "ours"), tiles.toDF(*_OTHER_TILE, "theirs")
     # A row that names a pair is tiny, but stands for much work, so the tasks are counted by hand.
-    pairs = materialize(_tile_pairs(tiles, parts, radius))
-    tasks = max(task_count(distinct.sparkSession), pairs.count() // 256)
-    loaded = pairs.join(ours, ["counts", "tile"]).join(theirs, ["other_counts", "other_tile"])
+    pairs = materialize(_tile_pairs(tiles, radius))
+    tasks = max(task_count(distinct.sparkSession), pairs.count() // _PAIRS_PER_TASK)
+    loaded = pairs.join(ours, _TILE).join(theirs, _OTHER_TILE)
     loaded = loaded.repartition(tasks, *pairs.columns).select("ours", "theirs")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +94,7 @@ def link_fingerprints(
 
 
 def _fingerprints_and_leaders(
-    docs: DataFrame, shingle: int, radius: int, tile_size: int, parts: int | None
+    docs: DataFrame, shingle: int, radius: int, tile_size: int, band_bits: int | None
 ) -> tuple[DataFrame, DataFrame]:
     """Each row's fingerprint, and for each distinct fingerprint the first document of its group."""
     if shingle < 1 or radius < 0:
@@ -104,7 +106,7 @@ def _fingerprints_and_leaders(
     rows = materialize(docs.select("doc_id", *identity(), per_text(measure, "bits long")["bits"].alias("fingerprint")))
     first = F.min(F.struct(*IDENTITY, "doc_id", "fingerprint")).alias("first")
     distinct = materialize(rows.groupBy("fingerprint").agg(first))
-    components = connected_components(link_fingerprints(distinct, radius, tile_size, parts))
+    components = connected_components(link_fingerprints(distinct, radius, tile_size, band_bits))
     placed = materialize(distinct.join(components, F.col("fingerprint") == F.col("node"), "left").drop("node", "size"))
     linked = placed.where("component IS NOT NULL")
     led = linked.join(linked.groupBy("component").agg(F.min("first").alias("leader")), "component")
@@ -112,42 +114,32 @@ def _fingerprints_and_leaders(
     return rows, alone.union(led.select(*alone.columns))
 
 
-def _worthwhile_parts(count: int) -> int:
-    """The most parts that leave a typical tile large enough to be worth shipping."""
-    # Two random words of n bits have the same population count about once in sqrt(pi n) times.
-    sizes = {parts: count / math.sqrt(math.pi * 64 / parts) ** parts for parts in range(1, _MAX_PARTS + 1)}
-    return max((parts for parts, size in sizes.items() if size >= _WORTHWHILE_TILE), default=1)
-
-
-def _population_counts(parts: int) -> Column:
-    edges = [64 * part // parts for part in range(parts + 1)]
-    words = [F.shiftrightunsigned(F.shiftleft("fingerprint", low), 64 - high + low) for low, high in pairwise(edges)]
-    return F.array(*map(F.bit_count, words))
-
-
-def _tiles(distinct: DataFrame, parts: int, tile_size: int) -> DataFrame:
-    """The fingerprints with the same population `counts`, dealt into tiles of about `tile_size` at most."""
-    counted = distinct.select("fingerprint", _population_counts(parts).alias("counts"))
-    sizes = materialize(counted.groupBy("counts").agg(F.ceil(F.count("*") / tile_size).alias("tiles")))
-    dealt = counted.join(sizes, "counts").withColumn("tile", F.pmod(F.xxhash64("fingerprint"), F.col("tiles")))
-    return materialize(dealt.groupBy("counts", "tile").agg(F.collect_list("fingerprint").alias("members")))
-
-
-def _steps(parts: int, radius: int) -> list[tuple[int, ...]]:
-    """All ways in which `radius` flips or fewer can change the population counts."""
-    if not parts:
-        return [()]
-    return [(step, *rest) for step in range(-radius, radius + 1) for rest in _steps(parts - 1, radius - abs(step))]
-
-
-def _tile_pairs(tiles: DataFrame, parts: int, radius: int) -> DataFrame:
-    """Each pair of tiles that can hold a link, once. The other pairs are never formed."""
-    upward = [list(step) for step in _steps(parts, radius) if step >= (0,) * parts]
-    names = tiles.select("counts", "tile")
-    stepped = names.withColumn("step", F.explode(F.from_json(F.lit(str(upward)), "array<array<int>>")))
-    near = stepped.select("counts", "tile", F.zip_with("counts", "step", lambda a, b: a + b).alias("other_counts"))
-    pairs = near.join(names.toDF("other_counts", "other_tile"), "other_counts")
-    return pairs.where("counts != other_counts OR tile <= other_tile")
+def _band_bits(count: int, radius: int) -> int:
+    """The most bits that leave a typical tile worth shipping; none unless they save more than the copies cost."""
+    bits = min((count // (_USUAL_COUNTS * _WORTHWHILE_TILE)).bit_length() - 1, 64 // (radius + 1))
+    return bits if 2**bits > radius + 1 else 0
+
+
+def _tiles(distinct: DataFrame, radius: int, band_bits: int, tile_size: int) -> DataFrame:
+    """The fingerprints with the same bits in a `band` and as many `ones`, in tiles of about `tile_size` at most."""
+    if band_bits * (radius + 1) > 64:
+        raise ValueError(f"{radius + 1} bands of {band_bits} bits don't fit a fingerprint")
+    bands = [
+        F.array(F.lit(band), F.shiftrightunsigned(F.shiftleft("fingerprint", band * band_bits), 64 - band_bits))
+        for band in range(radius + 1)
+    ]
+    band = F.explode(F.array(*bands)) if band_bits else F.lit(0)
+    counted = distinct.select("fingerprint", band.alias("band"), F.bit_count("fingerprint").alias("ones"))
+    sizes = materialize(counted.groupBy("band", "ones").agg(F.ceil(F.count("*") / tile_size).alias("tiles")))
+    dealt = counted.join(sizes, ["band", "ones"]).withColumn("tile", F.pmod(F.xxhash64("fingerprint"), F.col("tiles")))
+    return materialize(dealt.groupBy(_TILE).agg(F.collect_list("fingerprint").alias("members")))
+
+
+def _tile_pairs(tiles: DataFrame, radius: int) -> DataFrame:
+    """Each pair of tiles whose population counts are within the radius, once. The other pairs are never formed."""
+    names = tiles.select(_TILE)
+    near = names.withColumn("other_ones", F.explode(F.sequence("ones", F.col("ones") + radius)))
+    return near.join(names.toDF(*_OTHER_TILE), ["band", "other_ones"]).where("ones < other_ones OR tile <= other_tile")
 
 
 def _spanning_links(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
