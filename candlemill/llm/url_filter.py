@@ -37,7 +37,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
     rows = boxed(pages, _lower(host).alias("host"), path.alias("path"))
     winners = materialize(_winning_rules(rows.select("host", "path").distinct(), _canonical(rules)))
-    judged = rows.join(winners, ["host", "path"], "left")
+    # The winners compress so well that Spark would take them for small enough to broadcast.
+    judged = rows.join(winners.hint("merge"), ["host", "path"], "left")
     return unboxed(judged, "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))
 
 
