@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlemill.llm.rows import boxed, unboxed
-from candlemill.sources.scratch import materialize
+from candlemill.llm.steps import store_compactly
 
 
 class Slots(NamedTuple):
@@ -58,7 +58,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     A length that is null or not between 1 and `capacity` is an error.
     """
     spark = pieces.sparkSession
-    pieces = materialize(pieces)
+    pieces = store_compactly(pieces)
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(pieces.groupBy(fitting).agg(F.count("*")).collect())
     if None in counts:

@@ -29,9 +29,8 @@ from candlemill.llm import bwt
 from candlemill.llm.anchors import anchor_runs
 from candlemill.llm.arrays import changes, offsets_of, owners_at, unite
 from candlemill.llm.rows import IDENTITY, boxed, identity, unboxed, utf8, with_fields
+from candlemill.llm.steps import Store, passing_steps, store_compactly
 from candlemill.llm.texts import chunks, flatten, per_text
-from candlemill.session import changed_settings
-from candlemill.sources.scratch import materialize
 
 _ANCHOR_BYTES = 32
 _HOME_BYTES = 2**12
@@ -39,10 +38,6 @@ _CACHED_BYTES = 2**16
 _RUNS = "passage long, first int, end int, anchor long, recurs boolean"
 _SPANS = "doc long, variant long, start long, end long"
 _REMAINS = "n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
-_LEAN_STORAGE = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-}
 
 
 @dataclass(frozen=True)
@@ -88,32 +83,27 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, sizing: Sizing = Sizin
 def _with_remains(docs: DataFrame, min_bytes: int, sizing: Sizing, join: Callable[[list[bytes]], bytes]) -> DataFrame:
     if min_bytes < 1:
         raise ValueError("a repeat has at least one byte")
-    spans = reduce(DataFrame.unionByName, _spans(docs, min_bytes, sizing)).groupBy(*IDENTITY)
-    spans = _store(spans.agg(F.collect_set(F.struct("start", "end")).alias("found")))
+    with passing_steps(docs.sparkSession) as store:
+        spans = reduce(DataFrame.unionByName, _spans(docs, min_bytes, sizing, store)).groupBy(*IDENTITY)
+        spans = store_compactly(spans.agg(F.collect_set(F.struct("start", "end")).alias("found")))
     rows = boxed(docs, *identity()).join(spans, IDENTITY, "left").select("row", "row.text", "found")
     return with_fields(rows, per_text(lambda texts, found: _remove(texts, found, join), _REMAINS, F.col("found")))
 
 
-def _spans(docs: DataFrame, min_bytes: int, sizing: Sizing) -> Iterator[DataFrame]:
+def _spans(docs: DataFrame, min_bytes: int, sizing: Sizing, store: Store) -> Iterator[DataFrame]:
     """Tables of `_SPANS`, which may overlap, and together cover exactly the repeated bytes."""
     passages = docs.select(*identity(), F.lit(0).cast("long").alias("start"), utf8("text").alias("content"))
     for anchor_bytes in (min(_ANCHOR_BYTES, math.ceil(min_bytes / 2)), min_bytes):
-        regions = _regions(passages, min_bytes, anchor_bytes, sizing.crowd)
-        yield _store(_merge_groups(regions.where("home IS NOT NULL"), min_bytes, sizing))
+        regions = _regions(passages, min_bytes, anchor_bytes, sizing.crowd, store)
+        yield store(_merge_groups(regions.where("home IS NOT NULL"), min_bytes, sizing))
         crowded = regions.where("home IS NULL")
         if crowded.isEmpty():
             return
-        passages, copies = _first_and_later_copies(crowded)
+        passages, copies = _first_and_later_copies(crowded, store)
         yield copies
 
 
-def _store(rows: DataFrame) -> DataFrame:
-    """Materialize a step and free its shuffle files, so that the steps' needs of disk don't add up."""
-    with changed_settings(rows.sparkSession, _LEAN_STORAGE):
-        return materialize(rows)
-
-
-def _regions(passages: DataFrame, min_bytes: int, anchor_bytes: int, crowd: int) -> DataFrame:
+def _regions(passages: DataFrame, min_bytes: int, anchor_bytes: int, crowd: int, store: Store) -> DataFrame:
     """The parts of `passages` that may repeat, each with its `home`, or with none if its anchor is crowded."""
     # Passages that share this key get each other's regions as well, which is needless but not wrong.
     passages = passages.withColumn("passage", F.xxhash64(*IDENTITY, "start"))
@@ -128,14 +118,14 @@ def _regions(passages: DataFrame, min_bytes: int, anchor_bytes: int, crowd: int)
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_cut_regions(batch, min_bytes) for batch in batches)
 
-    runs = _store(passages.select("passage", "content").mapInArrow(scan, _RUNS))
+    runs = store(passages.select("passage", "content").mapInArrow(scan, _RUNS))
     stretch = F.xxhash64("passage", F.floor(F.col("first") / _HOME_BYTES))
     count = F.sum(1 + F.col("recurs").cast("int")).alias("count")
     anchors = runs.groupBy("anchor").agg(count, F.min(stretch).alias("home")).where("count > 1")
-    homes = _store(anchors.select("anchor", F.when(F.col("count") <= crowd, F.col("home")).alias("home")))
+    homes = store(anchors.select("anchor", F.when(F.col("count") <= crowd, F.col("home")).alias("home")))
     wanted = runs.join(homes, "anchor").groupBy("passage")
-    wanted = _store(wanted.agg(F.collect_set(F.struct("first", "end", "home")).alias("runs")))
-    return _store(passages.join(wanted, "passage").mapInArrow(extract, f"{_SPANS}, content binary, home long"))
+    wanted = store(wanted.agg(F.collect_set(F.struct("first", "end", "home")).alias("runs")))
+    return store(passages.join(wanted, "passage").mapInArrow(extract, f"{_SPANS}, content binary, home long"))
 
 
 def _cut_regions(passages: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
@@ -160,11 +150,11 @@ def _cut_regions(passages: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     ).filter(high - low >= min_bytes)
 
 
-def _first_and_later_copies(regions: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _first_and_later_copies(regions: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     """The earliest of the regions with the same bytes, as passages, and the spans of all the later ones."""
-    firsts = _store(regions.groupBy("content").agg(F.min(F.struct("doc", "start")).alias("first")))
+    firsts = store(regions.groupBy("content").agg(F.min(F.struct("doc", "start")).alias("first")))
     content_if_first = F.when(F.struct("doc", "start") == F.col("first"), F.col("content")).alias("content")
-    marked = _store(regions.join(firsts, "content").select(*IDENTITY, "start", "end", content_if_first))
+    marked = store(regions.join(firsts, "content").select(*IDENTITY, "start", "end", content_if_first))
     return marked.where("content IS NOT NULL").drop("end").distinct(), marked.where("content IS NULL").drop("content")
 
 

@@ -1,11 +1,13 @@
 import hashlib
 import random
 import re
+from pathlib import Path
 
 import pytest
 
 from candlemill.llm import queries
 from candlemill.llm.repeats import Sizing, find_repeats, remove_repeats
+from candlemill.sources.scratch import shared_root
 from tests.llm import corpora
 from tests.llm.corpora import TABLES, assert_same_bag, documents, prose, table_rows
 
@@ -77,6 +79,15 @@ def test_removal_leaves_whole_characters_and_drops_only_emptied_rows(spark):
     assert rows == [(0, "abcdeé", "en", 7), (1, "x!", "en", 7), (3, "", "en", 7), (4, None, "en", 7)]
 
 
+def test_only_the_spans_stay_in_the_shared_folder(spark):
+    def stored() -> set[Path]:
+        return set(Path(shared_root(spark).removeprefix("file:")).rglob("_SUCCESS"))
+
+    before = stored()
+    assert find_repeats(documents(spark, [prose(1, 50)] * 2)).where("n_removed > 0").count() == 1
+    assert len(stored() - before) == 1
+
+
 def test_an_empty_table(spark):
     assert find_repeats(documents(spark, [])).collect() == []
 
