@@ -46,9 +46,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
         for batch in batches:
             tokenizer = tokenizer or Tokenizer.from_str(definition)
             for rows in chunks(batch["text"], _CHUNK_BYTES):
-                ids, offsets = _encode(tokenizer, batch["text"][rows], token_bytes)
-                ended = np.insert(ids, offsets[1:], end_id)
-                yield _pieces(batch["doc_id"][rows], ended, np.diff(offsets) + 1, capacity)
+                for part, ids, offsets in _encode(tokenizer, batch["text"][rows], token_bytes):
+                    ended = np.insert(ids, offsets[1:], end_id)
+                    yield _pieces(batch["doc_id"][rows][part], ended, np.diff(offsets) + 1, capacity)
 
     texts = docs.select(docs["doc_id"].cast("long"), utf8(F.make_valid_utf8("text")).alias("text"))
     return texts.mapInArrow(encode, "doc_id long, piece int, start long, length long, ids binary")
@@ -88,19 +88,26 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     return ends
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array, token_bytes: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts end to end, and each text's offset. A word that recurs is tokenized only once."""
+def _encode(tokenizer: Tokenizer, texts: pa.Array, token_bytes: np.ndarray | None) -> Iterator[tuple]:
+    """Slices of the texts, each with its ids end to end and their offsets. A recurring word is tokenized once."""
     if token_bytes is None:
-        return _encode_whole(tokenizer, texts)
-    data, text_offsets = flatten(texts)
+        yield from ((part, *_encode_whole(tokenizer, texts[part])) for part in chunks(texts))
+        return
+    words, word_offsets = _words(texts)
+    known, offsets = _encode_words(tokenizer, words.dictionary, token_bytes)
+    for part in chunks(texts):
+        edges = word_offsets[part.start : part.stop + 1]
+        used = words.indices.to_numpy()[edges[0] : edges[-1]]
+        sizes = offsets[used + 1] - offsets[used]
+        yield part, known[ranges(offsets[used], sizes)], offsets_of(sizes)[edges - edges[0]]
+
+
+def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    data, offsets = flatten(texts)
     is_cut = _word_ends(data)
-    is_cut[text_offsets] = True
+    is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    words = cut(data, cuts).dictionary_encode()
-    known, offsets = _encode_words(tokenizer, words.dictionary, token_bytes)
-    used = words.indices.to_numpy()
-    sizes = np.diff(offsets)[used]
-    return known[ranges(offsets[used], sizes)], offsets_of(sizes)[np.searchsorted(cuts, text_offsets)]
+    return cut(data, cuts).dictionary_encode(), np.searchsorted(cuts, offsets)
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array, token_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
