@@ -34,12 +34,18 @@ def per_text(
         for rows in chunks(columns[0], chunk_bytes, chunk_rows):
             found = measure(*[column[rows] for column in columns])
             parts.append(pa.record_batch(dict(found), pa.schema(kind)).to_struct_array())
+        release_memory()
         return pa.concat_arrays(parts)
 
     # Unmarked, the function would be copied into every filter on its result, and run twice.
     return F.arrow_udf(apply, result).asNondeterministic()(utf8("text"), *others)
 
 
+def release_memory() -> None:
+    """Give back what Arrow keeps for reuse. Spark keeps idle Python workers alive, each with all that it holds."""
+    pa.default_memory_pool().release_unused()
+
+
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES, max_rows: int = CHUNK_ROWS) -> Iterator[slice]:
     """Consecutive rows within both bounds. A longer text is a chunk by itself."""
     _, offsets = flatten(texts)

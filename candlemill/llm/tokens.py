@@ -15,7 +15,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from candlemill.llm.arrays import offsets_of, owners_of, ranges
 from candlemill.llm.rows import utf8
-from candlemill.llm.texts import chunks, cut, decode, flatten
+from candlemill.llm.texts import chunks, cut, decode, flatten, release_memory
 
 ID_TYPE = np.dtype("<u4")
 
@@ -49,6 +49,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
                 for part, ids, offsets in _encode(tokenizer, batch["text"][rows], token_bytes):
                     ended = np.insert(ids, offsets[1:], end_id)
                     yield _pieces(batch["doc_id"][rows][part], ended, np.diff(offsets) + 1, capacity)
+                release_memory()
 
     texts = docs.select(docs["doc_id"].cast("long"), utf8(F.make_valid_utf8("text")).alias("text"))
     return texts.mapInArrow(encode, "doc_id long, piece int, start long, length long, ids binary")
