@@ -32,7 +32,6 @@ from candlemill.llm.rows import IDENTITY, boxed, identity, unboxed, utf8, with_f
 from candlemill.llm.steps import Store, passing_steps, store_compactly
 from candlemill.llm.texts import chunks, flatten, per_text
 
-_ANCHOR_BYTES = 32
 _HOME_BYTES = 2**12
 _CACHED_BYTES = 2**16
 _RUNS = "passage long, first int, end int, anchor long, recurs boolean"
@@ -45,11 +44,13 @@ class Sizing:
     """What changes the cost but never the result.
 
     An anchor with over `crowd` occurrences is crowded. A merge takes about `group_bytes`, in shards of `shard_bytes`.
+    `anchor_bytes` are the lengths to try before the whole window; add 64 for text with very many stock phrases.
     """
 
     crowd: int = 32
     group_bytes: int = 2**17
     shard_bytes: int = 2**15
+    anchor_bytes: tuple[int, ...] = (32,)
 
 
 def find_repeats(docs: DataFrame, min_bytes: int = 100, sizing: Sizing = Sizing()) -> DataFrame:
@@ -93,7 +94,8 @@ def _with_remains(docs: DataFrame, min_bytes: int, sizing: Sizing, join: Callabl
 def _spans(docs: DataFrame, min_bytes: int, sizing: Sizing, store: Store) -> Iterator[DataFrame]:
     """Tables of `_SPANS`, which may overlap, and together cover exactly the repeated bytes."""
     passages = docs.select(*identity(), F.lit(0).cast("long").alias("start"), utf8("text").alias("content"))
-    for anchor_bytes in (min(_ANCHOR_BYTES, math.ceil(min_bytes / 2)), min_bytes):
+    longest = math.ceil(2 * min_bytes / 3)
+    for anchor_bytes in sorted({min_bytes, *(min(length, longest) for length in sizing.anchor_bytes)}):
         regions = _regions(passages, min_bytes, anchor_bytes, sizing.crowd, store)
         yield store(_merge_groups(regions.where("home IS NOT NULL"), min_bytes, sizing))
         crowded = regions.where("home IS NULL")

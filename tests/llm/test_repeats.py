@@ -49,7 +49,14 @@ def test_a_text_that_barely_overlaps_itself(spark):
 
 
 @pytest.mark.parametrize(
-    ("width", "sizing"), [(100, Sizing()), (100, Sizing(2, 3000, 500)), (13, Sizing(4, 2000, 300)), (1, Sizing())]
+    ("width", "sizing"),
+    [
+        (100, Sizing()),
+        (100, Sizing(2, 3000, 500)),
+        (100, Sizing(crowd=3, anchor_bytes=(32, 64))),
+        (13, Sizing(4, 2000, 300)),
+        (1, Sizing()),
+    ],
 )
 def test_overlapping_and_crowded_passages_match_a_dictionary_of_all_windows(spark, width, sizing):
     dice = random.Random(width)
