@@ -13,6 +13,8 @@ from candlemill.llm.descent import logistic, minimize
 
 _VECTOR_SURCHARGE = 5.0
 _FIRST_SPREAD = 0.1
+# The multiples of the penalty that the weights with the most and with the least evidence pay.
+_LIGHTEST, _HEAVIEST = 0.2, 16.0
 # The penalty's corner at zero is rounded off by this much.
 _ROUNDING = 0.02
 
@@ -58,6 +60,7 @@ class Machine:
 
 def fit_machine(
     features: np.ndarray,
+    evidence: np.ndarray,
     cases: Cases,
     labels: np.ndarray,
     importance: np.ndarray,
@@ -67,22 +70,32 @@ def fit_machine(
 ) -> Machine:
     """Minimize the log loss, with a `penalty` on each weight's size and on each vector's length.
 
+    A weight pays in inverse proportion to its feature's own `evidence` (Zou, "The Adaptive Lasso and Its Oracle
+    Properties", 2006). With few cases, that lets a telling feature decide alone, and keeps chance ones out.
+
     The weights get `steps` to themselves before the vectors join in for as many more. Otherwise chance pairs of
     rare features would explain the cases first.
     """
     rate = (labels @ importance + 0.5) / (importance.sum() + 1)
     blank = Machine(features, np.log(rate / (1 - rate)), np.zeros(len(features)), np.zeros((0, len(features))))
-    additive = _improve(blank, cases, labels, importance, penalty, steps)
+    strength = evidence / (evidence.max(initial=0) or 1)
+    weight_penalties = penalty * _LIGHTEST / np.maximum(strength, _LIGHTEST / _HEAVIEST)
+    # Chance pulls on a feature's vector with the square root of its frequency, so its penalty grows alike.
+    vector_penalties = penalty * (_VECTOR_SURCHARGE + np.sqrt(np.bincount(cases.feature, None, len(features))))
+    problem = cases, labels, importance, weight_penalties, vector_penalties, steps
     vectors = np.random.default_rng(0).normal(0, _FIRST_SPREAD, (factors, len(features)))
-    return _improve(replace(additive, vectors=vectors), cases, labels, importance, penalty, steps)
+    return _improve(replace(_improve(blank, *problem), vectors=vectors), *problem)
 
 
 def _improve(
-    start: Machine, cases: Cases, labels: np.ndarray, importance: np.ndarray, penalty: float, steps: int
+    start: Machine,
+    cases: Cases,
+    labels: np.ndarray,
+    importance: np.ndarray,
+    weight_penalties: np.ndarray,
+    vector_penalties: np.ndarray,
+    steps: int,
 ) -> Machine:
-    # Chance pulls on a feature's vector with the square root of its frequency, so its penalty grows alike.
-    vector_penalties = penalty * (_VECTOR_SURCHARGE + np.sqrt(np.bincount(cases.feature, None, len(start.features))))
-
     def flat(bias: float, weights: np.ndarray, vectors: np.ndarray) -> np.ndarray:
         return np.concatenate(([bias], weights, vectors.ravel()))
 
@@ -95,9 +108,9 @@ def _improve(
         loss, slopes = machine.loss(cases, labels, importance)
         sizes = np.hypot(machine.weights, _ROUNDING)
         lengths = np.hypot(np.linalg.norm(machine.vectors, axis=0), _ROUNDING)
-        return loss + penalty * sizes.sum() + vector_penalties @ lengths, flat(
+        return loss + weight_penalties @ sizes + vector_penalties @ lengths, flat(
             slopes.bias,
-            slopes.weights + penalty * machine.weights / sizes,
+            slopes.weights + weight_penalties * machine.weights / sizes,
             slopes.vectors + vector_penalties * machine.vectors / lengths,
         )
 

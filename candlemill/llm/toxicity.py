@@ -46,7 +46,7 @@ def fit_toxicity(
     sample = docs.select("doc_id", "text").join(F.broadcast(labelled_sample(marks, "doc_id", max_rows)), "doc_id")
     sample = with_fields(sample, per_text(_term_lists, "terms array<int>")).drop("text")
     sample = materialize(keep_latest(sample, ["doc_id"], ["terms"]))
-    features = _telling_terms(sample, max_terms)
+    features, evidence = _telling_terms(sample, max_terms)
 
     def keep_features(terms: pa.Array) -> pa.Array:
         found = _cases(len(terms), terms.value_parent_indices().to_numpy(), terms.flatten().to_numpy(), features)
@@ -57,7 +57,7 @@ def fit_toxicity(
     terms, toxic = table["terms"].combine_chunks(), table["label"].to_numpy()
     training = Cases(len(table), terms.value_parent_indices().to_numpy(), terms.flatten().to_numpy().astype(np.int64))
     importance = table["share"].to_numpy() * len(toxic) / np.bincount(toxic)[toxic]
-    return fit_machine(features, training, toxic, importance, factors, penalty, steps)
+    return fit_machine(features, evidence, training, toxic, importance, factors, penalty, steps)
 
 
 def score_toxicity(docs: DataFrame, machine: Machine) -> DataFrame:
@@ -100,11 +100,13 @@ def _cases(count: int, text: np.ndarray, terms: np.ndarray, features: np.ndarray
     return Cases(count, text[numbers >= 0], numbers[numbers >= 0])
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
-    """Of the terms in two texts or more, those with the greatest chi-square against the label, sorted."""
+def _telling_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of the terms in two texts or more, those with the greatest chi-square against the label, sorted, and theirs."""
     total, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     counts = sample.select("label", F.explode("terms").alias("term")).groupBy("term")
     counts = counts.agg(F.count("*").alias("texts"), F.sum("label").alias("toxic")).where("texts > 1")
     share = F.col("texts") / max(total, 1)
     chi_square = (F.col("toxic") - share * toxic) ** 2 / (F.col("texts") * (1 - share) + _RARITY_DISCOUNT)
-    return np.sort(counts.orderBy(chi_square.desc(), "term").limit(max_terms).toArrow()["term"].to_numpy())
+    best = counts.select("term", chi_square.alias("evidence")).orderBy(F.desc("evidence"), "term").limit(max_terms)
+    table = best.toArrow().sort_by("term")
+    return table["term"].to_numpy(), table["evidence"].to_numpy()

@@ -62,6 +62,16 @@ def test_a_pair_is_learned_that_no_additive_weights_can_express(spark):
     assert accuracy(factors=8) > 0.97 and accuracy(factors=0) < 0.75
 
 
+def test_a_few_labels_are_enough_for_one_telling_word_to_decide(spark):
+    # Made-up insults, of which each toxic text has one.
+    insults = ["blorf", "snarg", "quux", "drell"]
+    texts = [f"{prose(number, 60)} {'' if number % 5 else insults[number % 4]}" for number in range(400)]
+    labels = spark.createDataFrame([(number, int(number % 5 == 0)) for number in range(100)], LABELS)
+    docs = documents(spark, texts)
+    rows = score_toxicity(docs.where("doc_id >= 100"), fit_toxicity(docs, labels)).collect()
+    assert {row.doc_id for row in rows if row.score >= 0.7} == set(range(100, 400, 5))
+
+
 def test_a_bounded_sample_keeps_the_base_rate(spark):
     labels = spark.createDataFrame([(number, int(number < 100)) for number in range(1000)], LABELS)
     docs = documents(spark, ["the same words"] * 1000)
