@@ -5,7 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -41,7 +41,10 @@ class Folder:
         """The sorted names of the entries in this folder; none if it doesn't exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._storage.listStatus(self._path))
+        # Every call into the JVM is a round trip, so the paths come over as one text.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._storage.listStatus(self._path))
+        listing = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def create(self) -> None:
         """Create the folder and its parents, unless it exists."""
@@ -86,9 +89,12 @@ class Folder:
             stream.close()
         unfinished.rename(self / name)
 
+    def _java(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, name)
+
     @cached_property
     def _path(self) -> JavaObject:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _storage(self) -> JavaObject:

@@ -14,6 +14,7 @@ from candlemill.sources import snapshots
 from candlemill.sources.batches import BatchFolder
 from candlemill.sources.csv import FILE_ORDER, read_csv, write_csv
 from candlemill.sources.database import Database, ServingTable, embedded_database
+from candlemill.sources.filesystem import Folder
 from candlemill.sources.frames import stream_parquet
 from candlemill.sources.kafka import KafkaTopics, from_kafka_records, to_kafka_records
 from candlemill.sources.scratch import materialize, shared_root
@@ -85,6 +86,14 @@ def test_patches_never_pile_up_and_the_newest_counts(spark, tmp_path, monkeypatc
     assert table.origin() == ["here"]
 
 
+def test_a_folder_lists_any_names(spark, tmp_path):
+    assert Folder(spark, str(tmp_path)).names() == []
+    names = ["a b", "a,b", "a%20b", "line\nbreak", "month=2024-01"]
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert Folder(spark, str(tmp_path)).names() == sorted(names)
+
+
 def test_a_manifest_that_lists_only_parts_is_understood(spark, tmp_path):
     add_file(tmp_path / "v000000001", ROWS, [("a", "x", 1)])
     (tmp_path / "v000000001/_manifest.json").write_text('{"all": "v000000001"}')
