@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from candlemill.functions.periods import month_key, month_start, utc_day
 from candlemill.functions.text import is_finite
 from candlemill.operators.groups import OrderedGroups
-from candlemill.operators.ordering import keep_latest
-from candlemill.operators.silver import latest_bars, valid_bars
+from candlemill.operators.silver import arrival_order, valid_bars
 from candlemill.schemas import ARRIVAL, BAR_KEY, DOUBLE, LONG, PRICE_FIELDS, TEXT, VALUES
 
 LATE_AFTER_DAYS = 1
@@ -106,13 +105,20 @@ def closes_as_known(bronze: DataFrame) -> DataFrame:
     A backtest on silver sees late bars and corrections before anyone could have. This is what was there to
     act on, beside the `final_close` of the same bar.
     """
-    messages = valid_bars(bronze).withColumn("known_on", utc_day(F.col("kafka_timestamp")))
-    # One row per symbol and landing day is left, so the calendar bounds the running maximum's window.
-    daily = keep_latest(messages, ["symbol", "known_on"], ["date", *ARRIVAL])
-    newest = F.max(F.struct("date", *ARRIVAL, "close")).over(Window.partitionBy("symbol").orderBy("known_on"))
-    known = daily.withColumn("newest", newest).select("symbol", "known_on", "newest.date", "newest.close")
-    final = latest_bars(messages).select(*BAR_KEY, F.col("close").alias("final_close"))
-    return known.join(final.hint("merge"), BAR_KEY).select(*known.columns, "final_close")
+    message = F.struct("date", *arrival_order(bronze), "close").alias("message")
+    messages = valid_bars(bronze).select(*BAR_KEY, utc_day(F.col("kafka_timestamp")).alias("known_on"), message)
+    # One pass leaves a row per landing day and a row per bar, so the calendar bounds a symbol's windows.
+    groups = messages.groupingSets([["symbol", "known_on"], BAR_KEY], *BAR_KEY, "known_on")
+    is_bar, latest = F.col("date").isNotNull(), F.col("latest")
+    so_far = F.max(F.when(~is_bar, latest)).over(Window.partitionBy("symbol").orderBy("known_on"))
+    final = F.max(F.when(is_bar, latest["close"])).over(Window.partitionBy("symbol", "newest.date"))
+    return (
+        groups.agg(F.max("message").alias("latest"))
+        .withColumn("newest", F.when(is_bar, latest).otherwise(so_far))
+        .withColumn("final_close", final)
+        .where(~is_bar)
+        .select("symbol", "known_on", "newest.date", "newest.close", "final_close")
+    )
 
 
 def _publications(bronze: DataFrame) -> OrderedGroups:

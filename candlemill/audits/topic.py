@@ -37,19 +37,23 @@ def offset_gaps(bronze: DataFrame) -> DataFrame:
     """Every range of offsets that is missing between two landed messages of a partition.
 
     A topic has only a few partitions, so gaps are first sought inside blocks of offsets. Each block
-    then shrinks to its two ends, and the search is repeated between the blocks.
+    then shrinks to its two ends, and the search is repeated between the blocks. Only gaps and ends are
+    stored on the way, and bronze is read once.
     """
     message = F.struct(F.col("msg_offset").alias("offset"), F.col("kafka_timestamp").alias("time"))
     spans = bronze.select(ARRIVAL).distinct().select("msg_partition", message.alias("first"), message.alias("last"))
     below, above = F.col("below.offset"), F.col("first.offset")
+    follows_gap = below < above - 1
     gaps = []
     for block in [*[F.shiftright(above, bits) for bits in _BLOCK_BITS], F.lit(0)]:
-        spans = spans.withColumn("block", block)
         in_block = Window.partitionBy("msg_partition", "block").orderBy(above)
-        neighbors = spans.select("msg_partition", F.lag("last").over(in_block).alias("below"), "first")
-        gaps.append(neighbors.where(below < above - 1))
-        spans = spans.groupBy("msg_partition", "block").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    return reduce(DataFrame.union, gaps).select(
+        neighbors = spans.withColumn("block", block).withColumns(
+            {"below": F.lag("last").over(in_block), "is_last": F.lead(above).over(in_block).isNull()}
+        )
+        edges = materialize(neighbors.where(follows_gap | below.isNull() | F.col("is_last")))
+        gaps.append(edges.where(follows_gap))
+        spans = edges.groupBy("msg_partition", "block").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return reduce(DataFrame.unionByName, gaps).select(
         "msg_partition",
         (below + 1).alias("first_missing"),
         (above - 1).alias("last_missing"),

@@ -1,5 +1,6 @@
 """From clean bars to the six price and volume metrics per symbol and month."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -16,14 +17,14 @@ from candlemill.functions.rounding import (
     rounded_quotient,
     to_units,
 )
-from candlemill.operators.silver import clean_bars
-from candlemill.schemas import GOLD, METRICS, MONTH_KEY
+from candlemill.operators.silver import arrival_order, valid_bars, with_daily_changes
+from candlemill.schemas import BAR_KEY, GOLD, METRICS, MONTH_KEY, VALUES
 
 _SUMS = ["close_millionths", "total_volume", "change_cents", "range_cents"]
 
 
-def monthly_totals(bars: DataFrame, in_ranges: bool = False) -> DataFrame:
-    """Per symbol and month `start`, the exact totals from which `metrics` follow.
+def monthly_totals(bars: DataFrame, in_ranges: bool = False, by: Sequence[str] = ()) -> DataFrame:
+    """Per symbol, month `start` and any further columns to group `by`, the exact totals from which `metrics` follow.
 
     A month has at most 31 bars, so its prices add up within 64 bits. Volumes have no such limit.
     """
@@ -37,7 +38,8 @@ def monthly_totals(bars: DataFrame, in_ranges: bool = False) -> DataFrame:
         low="min(low)",
     )
     dated = bars.withColumn("start", month_start(F.col("date")))
-    return (dated.repartitionByRange("symbol", "start") if in_ranges else dated).groupBy("symbol", "start").agg(*totals)
+    keys = ["symbol", "start", *by]
+    return (dated.repartitionByRange(*keys) if in_ranges else dated).groupBy(keys).agg(*totals)
 
 
 def combined_totals() -> list[Column]:
@@ -86,26 +88,29 @@ def affected_metrics(bars: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 def changed_metrics(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows of `new` that `old` lacks (`insert`) or has with other metrics (`update`)."""
-    before = F.col("other")
-    changed = _beside(new, old).where(~before.eqNullSafe(F.struct(*METRICS.names)))
+    before = F.col("before")
+    pairs = new.join(old.select(*MONTH_KEY, F.struct(*METRICS.names).alias("before")), MONTH_KEY, "left")
+    changed = pairs.where(~before.eqNullSafe(F.struct(*METRICS.names)))
     action = F.when(before.isNull(), "insert").otherwise("update").alias("action")
     return changed.select(*MONTH_KEY, action, before["avg_close"].alias("old_avg_close"), *METRICS.names)
 
 
 def metrics_as_of(bronze: DataFrame, moment: datetime) -> DataFrame:
-    """The gold rows that the messages before `moment` gave, and whether later ones have restated them."""
-    past = gold_rows(clean_bars(bronze.where(F.col("kafka_timestamp") < F.lit(moment))))
-    present = F.col("other")
-    return _beside(past, gold_rows(clean_bars(bronze))).select(
-        *GOLD.names,
-        present["avg_close"].alias("current_avg_close"),
-        (present != F.struct(*METRICS.names)).alias("restated"),
-    )
-
-
-def _to_metrics(totals: DataFrame) -> DataFrame:
-    return totals.select("symbol", month_key(F.col("start")).alias("month"), "bars", *metrics())
+    """The gold rows that the messages before `moment` gave, and whether later ones have restated them.
 
-
-def _beside(gold: DataFrame, other: DataFrame) -> DataFrame:
-    return gold.join(other.select(*MONTH_KEY, F.struct(*METRICS.names).alias("other")), MONTH_KEY, "left")
+    One pass over bronze finds both winners of each bar: the one of that moment and the present one.
+    """
+    eras = ["past", "present"]
+    message = F.struct(*arrival_order(bronze), *VALUES)
+    early = F.when(F.col("kafka_timestamp") < F.lit(moment), message)
+    winners = valid_bars(bronze).groupBy(BAR_KEY).agg(F.max(early).alias("past"), F.max(message).alias("present"))
+    bars = winners.unpivot(BAR_KEY, eras, "era", "bar").where("bar IS NOT NULL").select(*BAR_KEY, "era", "bar.*")
+    months = _to_metrics(monthly_totals(with_daily_changes(bars), by=["era"]), "era")
+    sides = [F.max(F.when(F.col("era") == era, F.struct(*METRICS.names))).alias(era) for era in eras]
+    pairs = months.groupBy(MONTH_KEY).agg(*sides).where("past IS NOT NULL")
+    comparison = formulas(current_avg_close="present.avg_close", restated="past != present")
+    return pairs.select(*MONTH_KEY, "past.*", *comparison)
+
+
+def _to_metrics(totals: DataFrame, *kept: str) -> DataFrame:
+    return totals.select("symbol", month_key(F.col("start")).alias("month"), "bars", *metrics(), *kept)

@@ -50,9 +50,14 @@ def invalidity() -> Column:
     )
 
 
+def arrival_order(messages: DataFrame) -> list[str]:
+    """The columns in which a later message is greater. On a full tie the newer `generation` is later, if any."""
+    return [*ARRIVAL, GENERATION] if GENERATION in messages.columns else ARRIVAL
+
+
 def latest_bars(valid: DataFrame) -> DataFrame:
-    """Per symbol and day, the message that arrived last. On a full tie the newer `generation` wins, if any."""
-    return keep_latest(valid, BAR_KEY, [*ARRIVAL, GENERATION] if GENERATION in valid.columns else ARRIVAL)
+    """Per symbol and day, the message that is last in `arrival_order`."""
+    return keep_latest(valid, BAR_KEY, arrival_order(valid))
 
 
 def with_daily_changes(bars: DataFrame) -> DataFrame:
