@@ -3,10 +3,12 @@
 import uuid
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.csv_text import cells_by_name, split_cells
+from candlemill.operators.ordering import in_sequence
 from candlemill.schemas import BAD_LINE, HISTORY, TEXT, columns
 from candlemill.sources.filesystem import Folder
 from candlemill.sources.frames import counted, empty_frame, stream_files
@@ -23,6 +25,9 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 # A file whose cells may span lines is read by one task, so written files stay at about 60 MB.
 _ROWS_PER_FILE = 1_000_000
 
+# `monotonically_increasing_id` gives each task this many numbers.
+_IDS_PER_TASK = 2**33
+
 
 def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """A CSV file, or a folder of files with one header, as text columns plus `file_order` and `bad_line`.
@@ -77,6 +82,23 @@ class CsvHistory:
         rows, _, helpers = _nothing(self.spark)
         return rows.withColumn(FILE_ORDER, helpers[FILE_ORDER])
 
+    def read_in_sequence(self, choose: Callable[[DataFrame], DataFrame] = lambda lines: lines) -> DataFrame:
+        """The lines that `choose` picks from `read`, with a rising `msg_order` in place of their `file_order`.
+
+        Each file is read whole by one task, so its rank and the task's count of rows give the order without a
+        shuffle. Only lines that carry a `line_no` have to be sorted.
+        """
+        lines = self.read()
+        if LINE_NUMBER in lines.columns:
+            return in_sequence(choose(lines), [FILE_ORDER]).drop(FILE_ORDER)
+        names = sorted(path.rpartition("/")[2] for path in lines.inputFiles())
+        ranks = {"file": pa.array(names, pa.string()), "rank": pa.array(range(len(names)), pa.int64())}
+        files, chosen = self.spark.createDataFrame(pa.table(ranks)), choose(lines)
+        place = chosen[FILE_ORDER]
+        order = files["rank"] * _IDS_PER_TASK + place["row"] % _IDS_PER_TASK
+        ranked = chosen.join(files, place["file"] == files["file"])
+        return ranked.select(chosen["*"], order.alias("msg_order")).drop(FILE_ORDER)
+
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> int:
         """Replace the rows with what `change` makes of them, still in `file_order`, and return their number."""
         return self.replace(change(self.read()).orderBy(FILE_ORDER).drop(FILE_ORDER))
