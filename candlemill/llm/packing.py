@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlemill.llm.copies import dealt_to, number_copies
 from candlemill.llm.rows import boxed, unboxed
 from candlemill.llm.steps import store_compactly
 
@@ -92,8 +93,8 @@ def _ranked(pieces: DataFrame, counts: Mapping[int, int]) -> DataFrame:
     content = F.xxhash64(*[pieces[f"`{name}`"] for name, kind in pieces.dtypes if "map<" not in kind])
     rows = boxed(pieces, F.col("length").cast("long"), "doc_id", "piece", content.alias("content"))
     lane_count = F.get(F.from_json(F.lit(str(lanes)), "array<long>"), F.col("length").cast("int"))
-    rows = rows.withColumn("lane", F.pmod("content", lane_count))
+    rows = number_copies(rows).withColumn("lane", dealt_to(lane_count))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     starts = rows.groupBy("length", "lane").count().select("length", "lane", before.alias("before"))
-    within = F.row_number().over(Window.partitionBy("length", "lane").orderBy("doc_id", "piece", "content"))
+    within = F.row_number().over(Window.partitionBy("length", "lane").orderBy("doc_id", "piece", "content", "copy"))
     return rows.join(starts, ["length", "lane"]).withColumn("rank", F.col("before") + within - 1)

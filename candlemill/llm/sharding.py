@@ -13,6 +13,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from candlemill.llm.copies import dealt_to, number_copies
 from candlemill.llm.rows import boxed, unboxed, utf8
 from candlemill.sources.filesystem import Folder
 
@@ -61,18 +62,17 @@ def assign_shards(
     The latest of `maps` is used as it is while the largest and smallest shard differ by at most `tolerance` times
     the mean. Otherwise it is rebalanced and saved as the next version. `virtual_slots` matters only for the first
     version. Id and text together decide the slot, so copies of a text and rows without an id spread evenly.
-    Repeated rows share a shard and take a position each.
+    Rows that repeat both take that slot and the following ones in turn, so even a flood of one row is balanced.
     """
     latest = maps.latest()
     count = len(latest.owners) if latest else virtual_slots
-    content = F.xxhash64(F.col("doc_id").cast("long"), "text")
     rows = boxed(
         docs,
         "doc_id",
-        content.alias("content"),
+        F.xxhash64(F.col("doc_id").cast("long"), "text").alias("content"),
         (F.octet_length(utf8("text")).cast("long") + 1).alias("size"),
-        F.pmod(content, F.lit(count)).cast("int").alias("virtual_slot"),
     )
+    rows = number_copies(rows).withColumn("virtual_slot", dealt_to(F.lit(count)).cast("int"))
 
     sizes, records = [0] * count, [0] * count
     for slot, size, number in rows.groupBy("virtual_slot").agg(F.sum("size"), F.count("*")).collect():
@@ -82,7 +82,7 @@ def assign_shards(
         latest = SlotMap(latest.version + 1 if latest else 1, shards, owners)
         maps.add(latest)
 
-    within = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id", "content")) - 1
+    within = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id", "content", "copy")) - 1
     return unboxed(
         rows,
         "size",

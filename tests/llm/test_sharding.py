@@ -49,6 +49,14 @@ def test_changing_the_shard_count_edits_the_map_and_moves_few_rows(spark, maps):
     assert {old.shard for old, new in zip(nine, seven) if old.shard != new.shard} == {7, 8}
 
 
+def test_a_flood_of_one_row_is_dealt_over_all_shards(spark, maps):
+    flooded = corpus(spark).selectExpr("if(doc_id % 3 = 0, NULL, doc_id) AS doc_id", "text")
+    rows = assign_shards(flooded, maps, 8).collect()
+    assert len(rows) == 6000 and spread(rows) < 1.01
+    assert max(Counter(row.virtual_slot for row in rows).values()) < 10
+    assert_gapless([(row.shard, row.position) for row in rows])
+
+
 def test_rebalancing_by_hand():
     assert rebalance([0, 0, 0, 1], [5, 3, 1, 3], 2, 0.01) == [0, 1, 0, 1]
     assert rebalance([0, 1, 1, 2], [100, 4, 4, 0], 3, 0.01) == [0, 2, 1, 2]
