@@ -24,7 +24,7 @@ RECENT_BARS = columns(**{name: SILVER[name].dataType for name in [*BAR_KEY, "clo
 
 
 def maintain_silver(messages: DataFrame, consumer: Consumer) -> DataFrame:
-    """Upsert every valid message into a silver table, rewriting only the trade months that a batch touches."""
+    """Upsert every valid message into a silver table, writing only the bars that a batch changes."""
     silver = silver_table(messages.sparkSession, consumer.path("silver"))
 
     def upsert(batch: DataFrame, _: str) -> None:
