@@ -9,7 +9,8 @@ groups that can be merged apart from each other:
 2. A group of homes is cut into shards, each shard is transformed, and the transforms are merged by interleave
    refinement. Merged rows with a common prefix of `min_bytes` form an interval, in which all but the earliest repeat.
 3. An anchor that occurs very often would overload its home. Its regions are first reduced to one copy of each, and
-   those go through the same steps again with the whole window as the anchor.
+   those go through the same steps again with the whole window as the anchor. What is crowded even then is cut into
+   single windows, of which all but the earliest copy repeat.
 
 Hashes only decide where text goes. Whether it repeats is always decided on the bytes.
 """
@@ -101,6 +102,9 @@ def _spans(docs: DataFrame, min_bytes: int, sizing: Sizing, store: Store) -> Ite
         crowded = regions.where("home IS NULL")
         if crowded.isEmpty():
             return
+        if anchor_bytes == min_bytes:
+            crowded, tails = _single_windows(crowded, min_bytes)
+            yield tails
         passages, copies = _first_and_later_copies(crowded, store)
         yield copies
 
@@ -152,6 +156,25 @@ def _cut_regions(passages: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     ).filter(high - low >= min_bytes)
 
 
+def _single_windows(regions: DataFrame, min_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The windows of `regions` as regions of their own, and the spans of those that are already known to repeat.
+
+    In a run of one byte, every window repeats the one before, so only the first has to meet the windows of others.
+    """
+    size = F.length("content")
+    uniform = F.substring("content", 2, size) == F.substring("content", 1, size - 1)
+    shifts = F.sequence(F.lit(0), F.when(uniform, 0).otherwise(size - min_bytes))
+    start = F.col("start") + F.col("shift")
+    windows = regions.withColumn("shift", F.explode(shifts)).select(
+        *IDENTITY,
+        start.alias("start"),
+        (start + min_bytes).alias("end"),
+        F.substring("content", F.col("shift") + 1, min_bytes).alias("content"),
+    )
+    tails = regions.where(uniform & (size > min_bytes)).select(*IDENTITY, (F.col("start") + 1).alias("start"), "end")
+    return windows, tails
+
+
 def _first_and_later_copies(regions: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     """The earliest of the regions with the same bytes, as passages, and the spans of all the later ones."""
     firsts = store(regions.groupBy("content").agg(F.min(F.struct("doc", "start")).alias("first")))

@@ -73,6 +73,13 @@ def test_overlapping_and_crowded_passages_match_a_dictionary_of_all_windows(spar
     assert_same_bag(outcomes(rows), removed_plainly(list(enumerate(texts)), width))
 
 
+def test_crowded_runs_of_one_byte_repeat_whatever_their_lengths(spark):
+    lengths = random.Random(0).sample(range(100, 140), 40)
+    texts = [f"{prose(length, 9)}{'-' * length}{prose(length + 100, 9)}" for length in [*lengths, 450]]
+    rows = find_repeats(documents(spark, texts)).collect()
+    assert_same_bag(outcomes(rows), removed_plainly(list(enumerate(texts)), 100))
+
+
 def test_awkward_rows(spark):
     rows = find_repeats(corpora.awkward_documents(spark)).collect()
     assert_same_bag(outcomes(rows), removed_plainly(corpora.awkward_rows(), 100))
