@@ -6,9 +6,11 @@ of the sum, less the sum of the squares.
 """
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 
+from candlemill.llm.arrays import offsets_of, owners_of, ranges
 from candlemill.llm.descent import logistic, minimize
 
 _VECTOR_SURCHARGE = 5.0
@@ -17,6 +19,8 @@ _FIRST_SPREAD = 0.1
 _LIGHTEST, _HEAVIEST = 0.2, 16.0
 # The penalty's corner at zero is rounded off by this much.
 _ROUNDING = 0.02
+_BUNDLE_SIZE = 32
+_CACHED_BUNDLES = 2**8
 
 
 @dataclass(frozen=True)
@@ -29,8 +33,38 @@ class Cases:
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         """For each row of `values` and each case, the sum over the case's features."""
-        sums = [np.bincount(self.case, row[self.feature], self.count) for row in values]
-        return np.array(sums, float).reshape(len(values), self.count)
+        return self._by_case.sums(values, self.count)
+
+    def feature_totals(self, values: np.ndarray, features: int) -> np.ndarray:
+        """For each row of `values` and each of so many `features`, the sum over the cases that have it."""
+        return self._by_feature.sums(values, features)
+
+    @cached_property
+    def _by_case(self) -> "_Bundles":
+        return _Bundles(self.case, self.feature)
+
+    @cached_property
+    def _by_feature(self) -> "_Bundles":
+        return _Bundles(self.feature, self.case)
+
+
+class _Bundles:
+    """Each owner's members in bundles of one size, filled up with -1, so that many bundles are summed at once."""
+
+    def __init__(self, owners: np.ndarray, members: np.ndarray):
+        sizes = np.bincount(owners)
+        offsets = offsets_of(-(-sizes // _BUNDLE_SIZE))
+        table = np.full(offsets[-1] * _BUNDLE_SIZE, -1, np.int32)
+        table[ranges(offsets[:-1] * _BUNDLE_SIZE, sizes)] = members[np.argsort(owners, kind="stable")]
+        blocks = np.array_split(table.reshape(-1, _BUNDLE_SIZE), 1 + offsets[-1] // _CACHED_BUNDLES)
+        self.owners, self.blocks = owners_of(offsets), [block.T.copy() for block in blocks]
+
+    def sums(self, values: np.ndarray, count: int) -> np.ndarray:
+        """For each row of `values` and each of `count` owners, the sum over its members."""
+        by_member = np.zeros((values.shape[1] + 1, len(values)))
+        by_member[:-1] = values.T
+        bundles = np.concatenate([by_member.take(block, axis=0).sum(axis=0) for block in self.blocks])
+        return np.array([np.bincount(self.owners, row, count) for row in bundles.T], float)
 
 
 @dataclass(frozen=True)
@@ -49,7 +83,7 @@ class Machine:
         """The weighted log loss, and its slope in each parameter."""
         log_odds, sums = self._log_odds(cases)
         errors = (logistic(log_odds) - labels) * importance
-        pulls = Cases(len(self.features), cases.feature, cases.case).totals(np.vstack((errors, errors * sums)))
+        pulls = cases.feature_totals(np.vstack((errors, errors * sums)), len(self.features))
         slopes = Machine(self.features, errors.sum(), pulls[0], pulls[1:] - self.vectors * pulls[0])
         return importance @ (np.logaddexp(0, log_odds) - labels * log_odds), slopes
 

@@ -3,6 +3,9 @@
 A term is a word or its first 3, 5 or 7 letters, so that other endings of a known word count too. A term that makes
 up a hundredth of a text's words counts once more, as a frequent one. Besides a weight for each term, the machine
 learns what pairs of terms mean together, such as an insult and the name of a group.
+
+The most telling terms are features of their own. All others are hashed into shared buckets, which have weights and
+vectors too, so that a term that tells nothing alone can still tell in a pair.
 """
 
 import numpy as np
@@ -11,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.llm.arrays import offsets_of, owners_at, ranges
+from candlemill.llm.arrays import changes, offsets_of, owners_at, ranges
 from candlemill.llm.factorization import Cases, Machine, fit_machine
 from candlemill.llm.rows import with_fields
 from candlemill.llm.sampling import labelled_sample
@@ -24,6 +27,7 @@ _FREQUENT_SHARE = 0.01
 _TERM_BITS = 31
 _PLACES = 64
 _RARITY_DISCOUNT = 10
+_BUCKET_BITS = 13
 
 
 def fit_toxicity(
@@ -38,30 +42,35 @@ def fit_toxicity(
     """Fit on the documents that `labels` marks, by `doc_id`, with a `toxic` of 1 or 0. Other marks are ignored.
 
     A document with several marks is toxic if any says so, and repeated rows count once. At most `max_rows`
-    documents of each kind are sampled, and weighted to restore the kinds' shares. Spark counts their terms, and only
-    the `max_terms` most telling ones are collected for the fit. Without any marks, every text scores 0.5.
+    documents of each kind are sampled, and weighted to restore the kinds' shares. Spark counts their terms. The
+    `max_terms` most telling ones stand alone, and all others share buckets. Without any marks, every text scores 0.5.
     """
     marks = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)").groupBy("doc_id")
     marks = marks.agg(F.max("toxic").alias("label")).join(docs.select("doc_id").distinct(), "doc_id")
     sample = docs.select("doc_id", "text").join(F.broadcast(labelled_sample(marks, "doc_id", max_rows)), "doc_id")
     sample = with_fields(sample, per_text(_term_lists, "terms array<int>")).drop("text")
     sample = materialize(keep_latest(sample, ["doc_id"], ["terms"]))
-    features, evidence = _telling_terms(sample, max_terms)
+    telling, evidence = _telling_terms(sample, max_terms)
+    buckets = np.arange(-(2**_BUCKET_BITS), 0, dtype=np.int32)
+    # Buckets earn no lighter penalty. With it, chance weights would explain the cases before any pair could.
+    features, evidence = np.concatenate((buckets, telling)), np.concatenate((np.zeros(len(buckets)), evidence))
 
-    def keep_features(terms: pa.Array) -> pa.Array:
+    def as_features(terms: pa.Array) -> pa.Array:
         found = _cases(len(terms), terms.value_parent_indices().to_numpy(), terms.flatten().to_numpy(), features)
         return pa.ListArray.from_arrays(offsets_of(np.bincount(found.case, minlength=found.count)), found.feature)
 
-    reduced = sample.withColumn("terms", F.arrow_udf(keep_features, "array<int>")("terms"))
-    table = reduced.toArrow().sort_by("doc_id")
+    table = sample.withColumn("terms", F.arrow_udf(as_features, "array<int>")("terms")).toArrow().sort_by("doc_id")
     terms, toxic = table["terms"].combine_chunks(), table["label"].to_numpy()
-    training = Cases(len(table), terms.value_parent_indices().to_numpy(), terms.flatten().to_numpy().astype(np.int64))
+    text, numbers = terms.value_parent_indices().to_numpy(), terms.flatten().to_numpy()
+    # Nothing can be learned about a bucket that no text of the sample falls into.
+    seen = np.bincount(numbers, minlength=len(features)) > 0
+    training = Cases(len(table), text, (np.cumsum(seen, dtype=np.int32) - 1)[numbers])
     importance = table["share"].to_numpy() * len(toxic) / np.bincount(toxic)[toxic]
-    return fit_machine(features, evidence, training, toxic, importance, factors, penalty, steps)
+    return fit_machine(features[seen], evidence[seen], training, toxic, importance, factors, penalty, steps)
 
 
 def score_toxicity(docs: DataFrame, machine: Machine) -> DataFrame:
-    """Add `score`, the estimated probability that the text is toxic. A text without known terms gets the bias alone."""
+    """Add `score`, the estimated probability that the text is toxic. A text without words gets the bias alone."""
 
     def measure(texts: pa.Array) -> dict:
         return {"score": machine.probabilities(_cases(len(texts), *hashed_terms(texts), machine.features))}
@@ -96,8 +105,12 @@ def _term_lists(texts: pa.Array) -> dict:
 
 
 def _cases(count: int, text: np.ndarray, terms: np.ndarray, features: np.ndarray) -> Cases:
-    numbers = pc.index_in(terms, pa.array(features)).fill_null(-1).to_numpy()
-    return Cases(count, text[numbers >= 0], numbers[numbers >= 0])
+    """Each term as itself if it is one of `features`, or else as its bucket, which is a negative number."""
+    known, buckets = pa.array(features), ~(terms >> (_TERM_BITS - _BUCKET_BITS))
+    numbers = pc.coalesce(pc.index_in(terms, known), pc.index_in(buckets, known)).fill_null(-1).to_numpy()
+    pairs = np.sort((text << _TERM_BITS | numbers)[numbers >= 0])
+    pairs = pairs[changes(pairs)]
+    return Cases(count, pairs >> _TERM_BITS, (pairs & (2**_TERM_BITS - 1)).astype(np.int32))
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,7 +1,7 @@
 import random
 import zlib
 from dataclasses import replace
-from itertools import combinations
+from itertools import combinations, cycle, islice, product
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +62,21 @@ def test_a_pair_is_learned_that_no_additive_weights_can_express(spark):
     assert accuracy(factors=8) > 0.97 and accuracy(factors=0) < 0.75
 
 
+def test_a_pair_is_learned_among_a_hundred_thousand_words(spark):
+    # Made-up insults, groups and filler words. Each insult or group is as common in toxic texts as in others.
+    insults, groups = ["blorf", "snarg", "quux", "drell"], ["zibs", "morps", "yarls", "feeps"]
+    dice, words, texts = random.Random(0), ["".join(word) for word in product("acehijktuw", repeat=5)], []
+    dice.shuffle(words)
+    filler = cycle(words)
+    for number in range(4600):
+        pair = [dice.sample(insults, 2), dice.sample(groups, 2), [dice.choice(insults), dice.choice(groups)]]
+        texts.append(" ".join([*islice(filler, 25), *dice.sample(words, 10), *pair[number % 3]]))
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(number, int(number % 3 == 2)) for number in range(4000)], LABELS)
+    rows = score_toxicity(docs.where("doc_id >= 4000"), fit_toxicity(docs, labels)).collect()
+    assert np.mean([(row.score >= 0.7) == (row.doc_id % 3 == 2) for row in rows]) > 0.97
+
+
 def test_a_few_labels_are_enough_for_one_telling_word_to_decide(spark):
     # Made-up insults, of which each toxic text has one.
     insults = ["blorf", "snarg", "quux", "drell"]
