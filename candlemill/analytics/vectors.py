@@ -1,15 +1,14 @@
 """Return histories as vectors, and comparing many of them without ever making a row per pair.
 
 Symbols are hashed into blocks, and a task gets two blocks. It compares them by matrix products and
-emits only what it found, such as each symbol's best peers. Blocks have a bounded size, so a task's
-memory doesn't grow with the market.
+emits only what it found, such as each symbol's best peers. Blocks have a bounded size, and a task keeps
+them just once, as they arrived. Only the two panels that it is comparing are laid out as matrices.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -132,12 +131,16 @@ def compare_in_blocks(
     """
 
     def compare_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.concat_batches(list(batches)).sort_by("symbol")
-        calendar = calendar_of(tile)
-        low, high = tile["low"][0], tile["high"][0]
-        sides = [_panels(tile.filter(pc.equal(tile["block"], block)), calendar) for block in {low, high}]
-        for left, right in combinations_with_replacement(sides[0], 2) if low == high else product(*sides):
-            yield compare(left, right)
+        tile = list(batches)
+        calendar = np.unique(np.concatenate([calendar_of(batch) for batch in tile]))
+        one_block = tile[0]["low"][0] == tile[0]["high"][0]
+        lows, highs = _panel_rows(tile, "low"), _panel_rows(tile, "high")
+        for number, (batch, rows) in enumerate(lows):
+            left = Panel.of(batch.take(rows), calendar)
+            if one_block:
+                yield compare(left, left)
+            for other, other_rows in highs[number + 1 :] if one_block else highs:
+                yield compare(left, Panel.of(other.take(other_rows), calendar))
 
     tile_key = [*group, "low", "high"]
     return (
@@ -150,5 +153,11 @@ def compare_in_blocks(
     )
 
 
-def _panels(rows: pa.RecordBatch, calendar: np.ndarray) -> list[Panel]:
-    return [Panel.of(rows.slice(start, _PANEL_SYMBOLS), calendar) for start in range(0, rows.num_rows, _PANEL_SYMBOLS)]
+def _panel_rows(tile: Sequence[pa.RecordBatch], side: str) -> list[tuple[pa.RecordBatch, pa.Array]]:
+    """For each panel of the block on one `side` of a tile, its batch and its row numbers there, sorted by symbol."""
+    panels = []
+    for batch in tile:
+        by_name = pc.sort_indices(batch["symbol"])
+        rows = by_name.filter(pc.equal(batch["block"], batch[side]).take(by_name))
+        panels += [(batch, rows.slice(start, _PANEL_SYMBOLS)) for start in range(0, len(rows), _PANEL_SYMBOLS)]
+    return panels
