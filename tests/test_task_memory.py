@@ -39,3 +39,8 @@ def two_panels_at_most(spark, monkeypatch):
 def test_peers_are_found_with_two_panels_in_memory(bars, two_panels_at_most):
     peers = correlation.closest_peers(bars, count=1, block_symbols=8)
     assert_same_rows(peers.select("symbol", "peer"), TWINS + [pair[::-1] for pair in TWINS])
+
+
+def test_clusters_are_found_with_two_panels_in_memory(bars, two_panels_at_most):
+    expected = [(symbol, pair[0], 2, 1) for pair in TWINS for symbol in pair]
+    assert_same_rows(correlation.clusters(bars, block_symbols=8), expected)
