@@ -17,6 +17,7 @@ from candlemill.functions.rounding import (
     rounded_quotient,
     to_units,
 )
+from candlemill.operators.joins import possible_matches
 from candlemill.operators.silver import arrival_order, valid_bars, with_daily_changes
 from candlemill.schemas import BAR_KEY, GOLD, METRICS, MONTH_KEY, VALUES
 
@@ -82,8 +83,10 @@ def affected_metrics(bars: DataFrame, arrivals: DataFrame) -> DataFrame:
 
     They are computed afresh from all of the month's bars, since a correction can take back a high or a low.
     """
-    affected = arrivals.select("symbol", month_start(F.col("date")).alias("start")).distinct()
-    return _to_metrics(monthly_totals(bars).join(affected, ["symbol", "start"], "left_semi"))
+    keys, start = ["symbol", "start"], month_start(F.col("date"))
+    affected = arrivals.select("symbol", start.alias("start"))
+    totals = monthly_totals(possible_matches(bars.withColumn("start", start), affected, keys))
+    return _to_metrics(totals.join(affected.distinct(), keys, "left_semi"))
 
 
 def changed_metrics(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -1,12 +1,16 @@
-"""Joins that stay even when one key has a large share of the rows."""
+"""Joins that stay even when one key has a large share of the rows, and cheap when few rows have a match."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SALTS = 16
 
+# A sieve has at most this many 64-bit words, so it can always be broadcast. Each key sets a few bits in one of them.
+_SIEVE_WORDS = 2**20
+_BITS_PER_KEY = 3
+
 
 def salted_semi_join(rows: DataFrame, keys: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     """The `rows` that match one of the `keys`. The rows of one key are dealt over several tasks by `spread_by`.
@@ -16,3 +20,30 @@ def salted_semi_join(rows: DataFrame, keys: DataFrame, spread_by: Sequence[str])
     salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(_SALTS)))
     every_salt = keys.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
     return salted.join(every_salt, every_salt.columns, "left_semi").drop("salt")
+
+
+def possible_matches(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All `rows` with a match in `others`, and some without, found with no shuffle of `rows`.
+
+    It thins out a large table ahead of an exact join. The more keys `others` has, the more rows pass needlessly.
+    """
+    return rows.join(*_sieve(rows, others, on), "left_semi")
+
+
+def sieved_anti_join(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Exactly the `rows` without a match in `others`. They are read twice, but only `possible_matches` are shuffled."""
+    sieve, passes = _sieve(rows, others, on)
+    near_misses = rows.join(sieve, passes, "left_semi").join(others, list(on), "left_anti")
+    return near_misses.unionByName(rows.join(sieve, passes, "left_anti"))
+
+
+def _sieve(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The hashed keys of `others`, and a condition for joining them that holds for each of `rows` with such a key."""
+    # Equal values of different types have different hashes.
+    hashed = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in on])
+    word, bits = F.pmod(F.shiftright(hashed, 32), F.lit(_SIEVE_WORDS)), F.lit(0)
+    for number in range(_BITS_PER_KEY):
+        place = F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    sieve = others.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))
+    return F.broadcast(sieve), (F.col("sieve_word") == word) & (F.col("sieve_bits").bitwiseAND(bits) == bits)

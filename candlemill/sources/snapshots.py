@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from candlemill.operators.joins import possible_matches, sieved_anti_join
 from candlemill.operators.ordering import keep_latest
 from candlemill.sources.filesystem import Folder
 from candlemill.sources.frames import counted, empty_frame
@@ -28,6 +29,7 @@ _VERSION = re.compile(r"v(\d{9})")
 _WHOLE = "all"
 _MAX_PATCH_SHARE = 0.2
 _MAX_PUSHED_KEYS = 100
+_MAX_BROADCAST_PATCH_BYTES = 4 * 2**20
 
 Check = Callable[[DataFrame], None]
 
@@ -174,7 +176,8 @@ class Table:
 
     def _changes(self, stored: DataFrame, rows: DataFrame, newest: Sequence[str]) -> DataFrame:
         content = F.struct(*[name for name in self.schema.names if name not in self.incidental])
-        pairs = rows.join(stored.select(*self.key, content.alias("stored")), self.key, "left")
+        touched = possible_matches(stored, rows, self.key)
+        pairs = rows.join(touched.select(*self.key, content.alias("stored")), self.key, "left")
         changed = pairs.where(~content.eqNullSafe(F.col("stored")))
         if newest:
             is_older = F.struct(*newest) < F.struct(*[f"stored.{name}" for name in newest])
@@ -192,7 +195,11 @@ class Table:
         rows = self._scan(list(manifest.parts.values()))
         if not manifest.patches:
             return rows
-        untouched = rows.join(self._scan(manifest.patches), self.key, "left_anti")
+        keys = self._scan(manifest.patches).select(self.key)
+        if self._size(manifest.patches) <= _MAX_BROADCAST_PATCH_BYTES:
+            untouched = rows.join(F.broadcast(keys), self.key, "left_anti")
+        else:
+            untouched = sieved_anti_join(rows, keys, self.key)
         return self._patched(manifest).unionByName(untouched)
 
     def _patched(self, manifest: Manifest) -> DataFrame:
