@@ -7,6 +7,7 @@ import pytest
 
 from candlemill.jobs import layers
 from candlemill.jobs.export import export_layers
+from candlemill.jobs.gate import gated_merge
 from candlemill.lake import Lake
 from candlemill.operators import joins
 from candlemill.operators.gold import gold_rows
@@ -72,3 +73,10 @@ def test_a_sieve_loses_no_match_and_changes_no_anti_join(spark, monkeypatch, wor
     passed = joins.possible_matches(rows, others, rows.columns)
     assert_same_rows(passed.join(others, rows.columns, "left_semi"), rows.join(others, rows.columns, "left_semi"))
     assert_same_rows(joins.sieved_anti_join(rows, others, rows.columns), rows.join(others, rows.columns, "left_anti"))
+
+
+def test_the_gate_shuffles_the_stored_closes_just_once(spark, lake, corrections):
+    months = []
+    moved = shuffled_rows(spark, lambda: months.extend(gated_merge(lake, corrections).months.collect()))
+    assert 0 < moved < 1.25 * BARS
+    assert_same_rows(months, [(f"S{number}", "2024-01", 1, 0, 0, "released", 23, 10.48) for number in range(SYMBOLS)])
