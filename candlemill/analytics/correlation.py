@@ -6,9 +6,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlemill.analytics.vectors import MIN_DAYS, Panel, ReturnVectors
+from candlemill.analytics.vectors import MIN_DAYS, Panel, ReturnVectors, run_comparisons
 from candlemill.operators.components import connected_components
-from candlemill.sources.scratch import materialize
 
 # Correlations are compared in billionths, so that the noise of floating point decides nothing.
 _BILLIONTHS = 1e9
@@ -33,7 +32,7 @@ def closest_peers(
     candidates = ReturnVectors.of(bars, min_days, block_symbols).compare_all(best_peers, schema)
     best_first = Window.partitionBy("symbol").orderBy(F.desc("score"), "peer")
     ranked = candidates.withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= count)
-    return ranked.select("symbol", "position", "peer", "correlation", "shared_days")
+    return run_comparisons(ranked.select("symbol", "position", "peer", "correlation", "shared_days"))
 
 
 def clusters(
@@ -59,7 +58,7 @@ def clusters(
         return rows.filter(pa.array(links > 0))
 
     vectors = ReturnVectors.of(bars, min_days, block_symbols)
-    found = materialize(vectors.compare_all(local_clusters, "symbol string, leader string, links long"))
+    found = run_comparisons(vectors.compare_all(local_clusters, "symbol string, leader string, links long"))
     members = connected_components(found.select("symbol", "leader")).toDF("symbol", "cluster", "cluster_size")
     links = found.groupBy("symbol").agg(F.sum("links").alias("links"))
     everyone = bars.select("symbol").distinct().join(members, "symbol", "left").join(links, "symbol", "left")

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlemill.analytics.vectors import MIN_DAYS, Panel, ReturnVectors, calendar_of, compare_in_blocks
+from candlemill.analytics.vectors import MIN_DAYS, Panel, ReturnVectors, calendar_of, compare_in_blocks, run_comparisons
 from candlemill.sources.scratch import materialize
 
 # From 16 buckets per table to as many as a 64-bit number can name.
@@ -51,7 +51,7 @@ def similar_pairs(
 
     schema = "first string, second string, similarity double"
     buckets = _hash_buckets(vectors, bits, tables_needed(bits, threshold, recall))
-    pairs = compare_in_blocks(buckets, ["table", "bucket"], F.col("blocks"), close_pairs, schema)
+    pairs = run_comparisons(compare_in_blocks(buckets, ["table", "bucket"], F.col("blocks"), close_pairs, schema))
     return pairs.select(
         F.least("first", "second").alias("symbol_a"),
         F.greatest("first", "second").alias("symbol_b"),

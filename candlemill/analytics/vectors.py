@@ -1,14 +1,17 @@
 """Return histories as vectors, and comparing many of them without ever making a row per pair.
 
 Symbols are hashed into blocks, and a task gets two blocks. It compares them by matrix products and
-emits only what it found, such as each symbol's best peers. Blocks have a bounded size, and a task keeps
-them just once, as they arrived. Only the two panels that it is comparing are laid out as matrices.
+emits only what it found, such as each symbol's best peers. Blocks have a bounded size, and wait in a
+temporary file of the task. It loads two panels at a time, so its memory doesn't grow with the market.
 """
 
 import math
+import tempfile
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
+from typing import IO
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.analytics.series import ordinary_returns
-from candlemill.session import task_count
+from candlemill.session import changed_settings, task_count
 from candlemill.sources.scratch import materialize
 
 MIN_DAYS = 60
@@ -29,6 +32,9 @@ _BLOCK_RETURNS = 4_000_000
 _SMALLEST_BLOCK = 256
 _PANEL_SYMBOLS = 512
 
+# Blocks reach a task in batches of this size. A tile that is no larger needs no file.
+_BATCH_BYTES = 2**20
+
 
 @dataclass(frozen=True)
 class ReturnVectors:
@@ -128,19 +134,19 @@ def compare_in_blocks(
     """Cut each group into `blocks` blocks and call `compare` so that any two of its symbols meet exactly once.
 
     A panel is sorted by symbol. Symbols of the same panel meet in a call that gets it as both arguments.
+    Evaluate the result, or what is derived from it, with `run_comparisons`.
     """
 
     def compare_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = list(batches)
-        calendar = np.unique(np.concatenate([calendar_of(batch) for batch in tile]))
-        one_block = tile[0]["low"][0] == tile[0]["high"][0]
-        lows, highs = _panel_rows(tile, "low"), _panel_rows(tile, "high")
-        for number, (batch, rows) in enumerate(lows):
-            left = Panel.of(batch.take(rows), calendar)
-            if one_block:
-                yield compare(left, left)
-            for other, other_rows in highs[number + 1 :] if one_block else highs:
-                yield compare(left, Panel.of(other.take(other_rows), calendar))
+        with tempfile.SpooledTemporaryFile(_BATCH_BYTES) as file:
+            lows, highs, calendar = _write_panels(_panel_rows(batches), file)
+            stored, one_block = pa.ipc.open_file(file), lows == highs
+            for number in lows:
+                left = Panel.of(stored.get_batch(number), calendar)
+                if one_block:
+                    yield compare(left, left)
+                for other in highs[number + 1 :] if one_block else highs:
+                    yield compare(left, Panel.of(stored.get_batch(other), calendar))
 
     tile_key = [*group, "low", "high"]
     return (
@@ -153,11 +159,36 @@ def compare_in_blocks(
     )
 
 
-def _panel_rows(tile: Sequence[pa.RecordBatch], side: str) -> list[tuple[pa.RecordBatch, pa.Array]]:
-    """For each panel of the block on one `side` of a tile, its batch and its row numbers there, sorted by symbol."""
-    panels = []
+def run_comparisons(found: DataFrame) -> DataFrame:
+    """Store rows that derive from `compare_in_blocks`. In batches of Spark's usual size, blocks would arrive whole."""
+    with changed_settings(found.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)}):
+        return materialize(found)
+
+
+def _panel_rows(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup a tile's batches, as they arrive, into panels that each come from one block."""
+    waiting = {}
     for batch in tile:
-        by_name = pc.sort_indices(batch["symbol"])
-        rows = by_name.filter(pc.equal(batch["block"], batch[side]).take(by_name))
-        panels += [(batch, rows.slice(start, _PANEL_SYMBOLS)) for start in range(0, len(rows), _PANEL_SYMBOLS)]
-    return panels
+        for block in pc.unique(batch["block"]).to_pylist():
+            rows = batch.filter(pc.equal(batch["block"], block))
+            if block in waiting:
+                rows = pa.concat_batches([waiting[block], rows])
+            while rows.num_rows > _PANEL_SYMBOLS:
+                yield rows.slice(0, _PANEL_SYMBOLS)
+                rows = rows.slice(_PANEL_SYMBOLS)
+            waiting[block] = rows
+    yield from waiting.values()
+
+
+def _write_panels(panels: Iterator[pa.RecordBatch], file: IO[bytes]) -> tuple[list[int], list[int], np.ndarray]:
+    """Write each panel sorted by symbol. Returns the panel numbers of the low and the high block, and their days."""
+    first = next(panels)
+    sides, calendar = {"low": [], "high": []}, calendar_of(first)
+    with pa.ipc.new_file(file, first.schema) as writer:
+        for number, rows in enumerate(chain([first], panels)):
+            writer.write_batch(rows.sort_by("symbol"))
+            calendar = np.union1d(calendar, calendar_of(rows))
+            for side, numbers in sides.items():
+                if rows["block"][0] == rows[side][0]:
+                    numbers.append(number)
+    return sides["low"], sides["high"], calendar

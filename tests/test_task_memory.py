@@ -3,7 +3,9 @@
 import gc
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from candlemill.analytics import correlation, vectors
 from candlemill.session import changed_settings
@@ -11,6 +13,7 @@ from tests.building import bars_from_closes
 from tests.comparing import assert_same_rows
 
 TWINS = [(f"A{number}", f"B{number}") for number in range(8)]
+MANY_TWINS = [(f"A{number}", f"B{number}") for number in range(3_000)]
 
 
 @pytest.fixture
@@ -44,3 +47,44 @@ def test_peers_are_found_with_two_panels_in_memory(bars, two_panels_at_most):
 def test_clusters_are_found_with_two_panels_in_memory(bars, two_panels_at_most):
     expected = [(symbol, pair[0], 2, 1) for pair in TWINS for symbol in pair]
     assert_same_rows(correlation.clusters(bars, block_symbols=8), expected)
+
+
+@pytest.fixture
+def many_bars(spark):
+    """A hundred days of made-up closes for a larger market of twins."""
+    number, day = F.col("id") % len(MANY_TWINS), (F.col("id") / len(MANY_TWINS)).cast("int")
+    return spark.range(100 * len(MANY_TWINS)).select(
+        F.explode(F.array(*[F.format_string(f"{twin}%d", number) for twin in "AB"])).alias("symbol"),
+        F.date_from_unix_date(day).alias("date"),
+        (50 + F.pmod(F.xxhash64("id"), F.lit(1_000)) / 500).alias("close"),
+    )
+
+
+@pytest.fixture
+def no_whole_blocks(monkeypatch):
+    """A comparison fails if the returns of over half of the larger market are in its task's memory."""
+    correlations, limit = correlation.correlations, len(MANY_TWINS)
+
+    def checked(left, right, min_days):
+        batches = [held for held in gc.get_objects() if type(held) is pa.RecordBatch and "returns" in held.schema.names]
+        symbols = {symbol for batch in batches for symbol in batch["symbol"].to_pylist()}
+        if not len(left.symbols) <= len(symbols) <= limit:
+            raise MemoryError(f"the returns of {len(symbols)} symbols are held at once")
+        return correlations(left, right, min_days)
+
+    monkeypatch.setattr(correlation, "correlations", checked)
+
+
+def test_peers_are_found_without_holding_whole_blocks(many_bars, no_whole_blocks):
+    peers = correlation.closest_peers(many_bars, count=1, block_symbols=len(MANY_TWINS))
+    assert_same_rows(peers.select("symbol", "peer"), MANY_TWINS + [pair[::-1] for pair in MANY_TWINS])
+
+
+def test_clusters_are_found_without_holding_whole_blocks(many_bars, no_whole_blocks):
+    expected = [(symbol, pair[0], 2, 1) for pair in MANY_TWINS for symbol in pair]
+    assert_same_rows(correlation.clusters(many_bars, block_symbols=len(MANY_TWINS)), expected)
+
+
+def test_a_block_whose_partner_is_empty_adds_no_links(bars):
+    expected = [(symbol, pair[0], 2, 1) for pair in TWINS for symbol in pair]
+    assert_same_rows(correlation.clusters(bars, block_symbols=1), expected)
